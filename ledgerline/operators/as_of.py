@@ -13,13 +13,13 @@ from ledgerline.sources.scratch import materialize
 def next_occurrence(probes: DataFrame, occurrences: DataFrame, keys: Sequence[str], at: str, name: str) -> DataFrame:
     """Add to each probe, as `name`, the earliest time at or after its own among the occurrences of its keys.
 
-    Both tables hold the time in column `at`.
+    Both tables hold the time in column `at`, and each probe has its own `row_id`.
     """
-    asked = probes.withColumns({"_is_probe": F.lit(True), "_tie": F.xxhash64(*probes.columns)})
+    asked = probes.withColumn("_is_probe", F.lit(True))
     known = occurrences.select(*keys, at).distinct().withColumn("_is_probe", F.lit(False))
     both = asked.unionByName(known, allowMissingColumns=True).withColumn("_age", -epoch_micros(F.col(at)))
     both = materialize(both)
-    backwards = Timeline.fit(both, keys, ["_age", "_is_probe", "_tie"])
+    backwards = Timeline.fit(both, keys, ["_age", "_is_probe", "row_id"])
     answered = backwards.scan(both, **{name: running_min(F.when(~F.col("_is_probe"), F.col(at)))})
     return answered.where("_is_probe").select(*probes.columns, name)
 
@@ -30,17 +30,16 @@ def previous_span(spans: DataFrame, keys: Sequence[str], rank: Column, probe: Co
     `rank` is a struct, greater for better, that includes `row_id`. Each span that meets `probe` gives a row with
     its keys, its `eff_at`, its own struct as `span` and that of its predecessor, if any, as `previous`.
     """
-
-    def mark(at: str, is_start: bool) -> Column:
-        return F.struct(F.col(at).alias("at"), F.lit(is_start).alias("is_start"))
-
-    marks = F.array_compact(F.array(mark("term_at", False), F.when(probe, mark("eff_at", True))))
-    points = spans.select(*keys, "row_id", rank.alias("span"), F.inline(marks))
-    timeline = Timeline.fit(points, keys, ["at", "is_start", "row_id"])
     is_end = ~F.col("is_start")
+    points = (
+        spans.withColumn("is_start", F.explode(F.when(probe, F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumn("at", F.when(is_end, F.col("term_at")).otherwise(F.col("eff_at")))
+        .select(*keys, "at", "is_start", "row_id", rank.alias("span"))
+    )
+    timeline = Timeline.fit(points, keys, ["at", "is_start", "row_id"])
 
     # A span that ends no later than it starts may lead at its own start, so the runner-up is tracked as well.
-    points = timeline.scan(points, best=max_before(F.when(is_end, F.col("span"))))
+    points = timeline.scan(timeline.slice(points), best=max_before(F.when(is_end, F.col("span"))))
     beaten = F.when(is_end & F.col("best").isNotNull(), F.least("span", "best"))
     points = timeline.scan(points, runner_up=running_max(beaten))
     previous = F.when(F.col("best.row_id") == F.col("row_id"), F.col("runner_up")).otherwise(F.col("best"))

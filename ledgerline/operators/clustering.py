@@ -8,8 +8,6 @@ from ledgerline.sources.scratch import materialize
 
 # The cluster of the baskets that fit no other.
 LEFTOVER = 0
-# A basket is compared with the clusters of which it holds one of this many rarest core items.
-_ANCHORS = 2
 
 
 def cluster_baskets(baskets: DataFrame, min_size: int, passes: int = 2) -> DataFrame:
@@ -53,7 +51,8 @@ def _cores(holdings: DataFrame, placed: DataFrame, min_size: int) -> DataFrame:
 
 
 def _nearest_cores(profiles: DataFrame, holdings: DataFrame, cores: DataFrame) -> DataFrame:
-    anchors = cores.select("core", F.explode(F.slice("core", 1, _ANCHORS)).alias("token"))
+    """A basket is compared only with the cores whose rarest item it holds, so a popular item pairs up very few."""
+    anchors = cores.selectExpr("core", "core[0] AS token")
     shared = F.size(F.array_intersect("tokens", "core"))
     overlap = shared / (F.size("tokens") + F.size("core") - shared)
     cluster = F.shiftrightunsigned(F.xxhash64("core"), 1)

@@ -16,6 +16,8 @@ from ledgerline.sources.scratch import materialize, materialize_measuring
 _LEAST_LABEL = -(2**63)
 # Path lengths on a circle double in every iteration; no path without one comes near this.
 _ENDLESS = 2**60
+# Following a node's leader this much further halves the number of contractions.
+_EXTRA_STEPS = 2
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
@@ -87,11 +89,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash, which shrinks the graph by a constant factor per iteration.
     """
     merges = []
-    links, remaining = materialize_measuring(edges.select("src", "dst"), F.count("*"))
+    links = materialize(edges.select("src", "dst"))
     for seed in count():
-        both_ends = links.select(F.explode(F.array("src", "dst")).alias("node"), _lighter_end(seed).alias("end"))
-        leader = F.min_by("end", F.xxhash64(F.lit(seed), "end"))
-        merges.append(materialize(both_ends.groupBy("node").agg(leader.alias("component"))))
+        merges.append(materialize(_leaders(links, seed)))
         for end in ("src", "dst"):
             links = links.join(merges[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         links = links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
@@ -100,9 +100,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return reduce(_merge_further, reversed(merges))
 
 
-def _lighter_end(seed: int) -> Column:
-    src_is_lighter = F.xxhash64(F.lit(seed), "src") < F.xxhash64(F.lit(seed), "dst")
-    return F.when(src_is_lighter, F.col("src")).otherwise(F.col("dst"))
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """The `component` that each `node` arrives at by a few steps to the neighbour, or itself, with the least hash."""
+    lighter_end = f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS lighter"
+    steps = links.selectExpr("stack(2, src, dst) AS node", lighter_end).groupBy("node")
+    steps = steps.agg(F.expr(f"min_by(lighter, xxhash64({seed}, lighter)) AS component"))
+    leaders = steps
+    for _ in range(_EXTRA_STEPS):
+        leaders = _merge_further(steps, leaders)
+    return leaders
 
 
 def _merge_further(later: DataFrame, earlier: DataFrame) -> DataFrame:

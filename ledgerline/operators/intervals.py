@@ -1,4 +1,7 @@
-"""Operations on periods, by one ordered sweep and without pairing them up."""
+"""Operations on periods, by one ordered sweep and without pairing them up.
+
+An interval has a `start`, an `end` and a `row_id` that tells it from others of its key with the same start.
+"""
 
 from collections.abc import Sequence
 
@@ -7,14 +10,16 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.timeline import Timeline, max_before, running_max
 
+_ORDER = ("start", "row_id")
+
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str], slack: Column) -> DataFrame:
-    """Merge each key's intervals (`start`, `end`, `weight`) where one starts at most `slack` after another ends.
+    """Merge each key's intervals, which have a `weight`, where one starts at most `slack` after another ends.
 
     Returns the merged intervals with their summed `weight` and the `previous_end` of the one before.
     """
-    timeline = Timeline.fit(intervals, keys, ["start", "end"])
-    swept = timeline.scan(_without_copies(intervals, keys), reached=max_before(F.col("end")))
+    timeline = Timeline.fit(intervals, keys, _ORDER)
+    swept = timeline.scan(timeline.slice(intervals), reached=max_before(F.col("end")))
     opens = F.col("reached").isNull() | (F.col("start") > F.col("reached") + slack)
     return (
         timeline.scan(swept, opened=running_max(F.when(opens, F.col("start"))))
@@ -29,15 +34,14 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], slack: Column) ->
 
 
 def contested_days(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Disjoint runs of days (`start`, `end`) on which intervals (`start`, `end`, `owner`) of two owners overlap.
+    """Disjoint runs of days (`start`, `end`) on which intervals with two different values of `owner` overlap.
 
     Taken by start, an interval need only be compared with the earlier one that reaches furthest: any other earlier
     interval that it overlaps is overlapped by that one too.
     """
-    timeline = Timeline.fit(intervals, keys, ["start", "end"])
-    distinct = intervals.select(*keys, "start", "end", "owner").distinct()
+    timeline = Timeline.fit(intervals, keys, _ORDER)
     overlaps = (
-        timeline.scan(distinct, rival=max_before(F.struct("end", "owner")))
+        timeline.scan(timeline.slice(intervals), rival=max_before(F.struct("end", "owner")))
         .where((F.col("rival.owner") != F.col("owner")) & (F.col("rival.end") >= F.col("start")))
         .withColumn("until", F.least("end", "rival.end"))
     )
@@ -46,8 +50,3 @@ def contested_days(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select(*keys, F.greatest("start", F.date_add("counted", 1)).alias("start"), F.col("until").alias("end"))
         .where(F.col("start") <= F.col("end"))
     )
-
-
-def _without_copies(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Equal intervals fall in the same slice however many they are, so they are summed first.
-    return intervals.groupBy(*keys, "start", "end").agg(F.sum("weight").alias("weight"))

@@ -45,38 +45,49 @@ def following(value: Column) -> Scan:
 
 
 def running_sum(value: Column) -> Scan:
-    """The sum up to this row and those tied with it. The value must not be null."""
+    """The sum up to and including this row. The value must not be null."""
     return _running(F.sum, value, lambda inside, carried: inside + F.coalesce(carried, F.lit(0)))
 
 
 def running_min(value: Column) -> Scan:
-    """The least value up to this row and those tied with it."""
+    """The least value up to and including this row."""
     return _running(F.min, value, F.least)
 
 
 def running_max(value: Column) -> Scan:
-    """The greatest value up to this row and those tied with it."""
+    """The greatest value up to and including this row."""
     return _running(F.max, value, F.greatest)
 
 
 def max_before(value: Column) -> Scan:
     """The greatest value on earlier rows."""
-    whole = running_max(value)
-    return Scan(lambda window: F.max(value).over(_earlier(window)), whole.summarize, whole.carry, whole.combine)
+    return _running(F.max, value, F.greatest, last_row=-1)
 
 
 def position() -> Scan:
-    """The row's number from 1, given an order without ties."""
+    """The row's number, from 1."""
     return running_sum(F.lit(1))
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the oversized keys are cut, as a complete binary search tree."""
+
+    oversized: Column
+    """Whether a row belongs to such a key."""
+    point: Column
+    """A row's place among the cuts: its key's hash, then its order."""
+    levels: list[Column]
+    """The tree's levels from the root down, as constant arrays of 1, 2, 4, ... points."""
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """An ascending order of rows within keys, with the cuts that keep its windows balanced."""
+    """An ascending order without ties within each key, and the cuts that keep its windows balanced."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slice_number: Column | None
+    cuts: _Cuts | None
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -89,29 +100,37 @@ class Timeline:
         total = rows.count()
         affordable = total // int(settings.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE))) if keys else total
         slices = min(affordable, 2 * partitions, _MAX_SLICES)
-        return cls(tuple(keys), tuple(order), _slice_number(rows, keys, order, slices / total) if slices > 2 else None)
+        return cls(tuple(keys), tuple(order), _choose_cuts(rows, keys, order, total // slices) if slices > 2 else None)
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_slice`. Doing so before several scans lets them share one shuffle and one sort."""
+        if self.cuts is None or "_slice" in rows.columns:
+            return rows
+        node = F.col("_slice")
+        rows = rows.withColumns({"_point": F.when(self.cuts.oversized, self.cuts.point), "_slice": F.lit(0)})
+        for level in self.cuts.levels:
+            rows = rows.withColumn("_slice", node * 2 + F.when(level[node] <= F.col("_point"), 1).otherwise(0))
+        return rows.drop("_point")
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column for each named scan."""
-        if self.slice_number is None:
+        if self.cuts is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: scan.inside(window) for name, scan in scans.items()})
 
-        sliced = rows.withColumn("_slice", self.slice_number)
+        sliced = self.slice(rows)
         window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
         partial = sliced.withColumns({name: scan.inside(window) for name, scan in scans.items()})
-        # One row per slice of an oversized key: fewer than 2 * _MAX_SLICES, whatever the size of the input.
-        carried = F.broadcast(self._carried(sliced, scans))
+        # One row per slice of an oversized key: a few times _MAX_SLICES at most, whatever the size of the input.
+        carried = F.broadcast(self._carried(sliced.where(self.cuts.oversized), scans))
         joined = partial.join(carried, F.struct(*self.keys, "_slice") == F.col("_receiver"), "left")
-        results = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-        return joined.withColumns(results).drop("_slice", "_receiver", "_carried")
+        results = [scan.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, scan in scans.items()]
+        return joined.select(*rows.columns, *results)
 
     def _carried(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         place = F.struct(*self.order)
-        summaries = (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy(*self.keys, "_slice")
-            .agg(*[scan.summarize(place).alias(name) for name, scan in scans.items()])
+        summaries = sliced.groupBy(*self.keys, "_slice").agg(
+            *[scan.summarize(place).alias(name) for name, scan in scans.items()]
         )
         across = Window.partitionBy(*self.keys).orderBy("_slice")
         return summaries.select(
@@ -120,38 +139,35 @@ class Timeline:
         )
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
+def _running(
+    aggregate: Callable[[Column], Column], value: Column, combine: Callable[..., Column], last_row: int = 0
+) -> Scan:
+    return Scan(
+        lambda window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row)),
+        lambda _: aggregate(value),
+        lambda summary, window: aggregate(summary).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        combine,
+    )
 
-def _running(aggregate: Callable[[Column], Column], value: Column, combine: Callable[..., Column]) -> Scan:
-    total = aggregate(value)
-    return Scan(total.over, lambda _: total, lambda summary, window: aggregate(summary).over(_earlier(window)), combine)
 
-
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts_per_row: float) -> Column | None:
-    """How many cuts lie at or before a row of an oversized key; null for other rows, None if no key is oversized."""
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> _Cuts | None:
+    """Evenly spaced cuts through the keys that would fill at least two slices; None if there is no such key."""
     key = F.xxhash64(*keys) if keys else F.lit(0)
     point = F.struct(key.alias("_key"), *order)
     points = rows.select(point.alias("point"))
-    sample = points.sample(min(1.0, cuts_per_row * _SAMPLES_PER_SLICE), seed=0).select(F.to_json("point", _JSON))
-    spacing = min(_SAMPLES_PER_SLICE, int(1 / cuts_per_row))
-    cuts = _choose_cuts([json.loads(text) for (text,) in sample.collect()], spacing)
-    if not cuts:
-        return None
-
-    ordered = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), ArrayType(points.schema["point"].dataType), _JSON))
+    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    drawn = points.sample(per_slice / slice_rows, seed=0).select(F.to_json("point", _JSON))
+    sample = [json.loads(text) for (text,) in drawn.collect()]
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(ordered, count + step) <= point, count + step).otherwise(count)
-
-    halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    return F.when(key.isin({cut["_key"] for cut in cuts}), F.aggregate(halving_steps, F.lit(0), advance))
+    oversized = {digest for digest, seen in Counter(p["_key"] for p in sample).items() if seen >= 2 * per_slice}
+    if not oversized:
+        return None
+    crowded = [p for p in sample if p["_key"] in oversized]
+    crowded.sort(key=lambda p: [(value is not None, value) for value in p.values()])
 
+    def level(width: int) -> Column:
+        medians = [crowded[(2 * node + 1) * len(crowded) // (2 * width)] for node in range(width)]
+        return F.from_json(F.lit(json.dumps(medians)), ArrayType(points.schema["point"].dataType), _JSON)
 
-def _choose_cuts(sample: list[dict], spacing: int) -> list[dict]:
-    """Evenly spaced points of the keys that fill at least two slices."""
-    weight = Counter(point["_key"] for point in sample)
-    crowded = [point for point in sample if weight[point["_key"]] >= 2 * spacing]
-    crowded.sort(key=lambda point: [(value is not None, value) for value in point.values()])
-    return crowded[spacing::spacing]
+    depth = (len(crowded) // per_slice).bit_length()
+    return _Cuts(key.isin(oversized), point, [level(2**power) for power in range(depth)])

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import moment, month_starts_within
@@ -97,17 +97,28 @@ def monthly_census(spans: DataFrame, first: date, last: date) -> DataFrame:
         )
     )
     now, before = F.expr("getbit(mask, bit) = 1"), F.expr("getbit(mask, bit - 1) = 1")
-    return (
+    moves = (
         masks.withColumn("bit", F.explode(F.sequence("from_bit", "to_bit")))
-        .where(now | before)
-        .groupBy("group_key", "category", F.expr(f"int(block * {size} + bit - 1) AS month"))
-        .agg(
-            F.count_if(now).alias("enrolled"),
-            F.count_if(now & ~before).alias("gained"),
-            F.count_if(before & ~now).alias("lost"),
-        )
-        .select("group_key", "category", _month_start(first).alias("census_date"), "enrolled", "gained", "lost")
-        .where(F.col("census_date") <= F.lit(last))
+        .where(now != before)
+        .groupBy("group_key", "category", F.expr(f"int(block * {size} + bit - 1) AS moved_in"))
+        .agg(F.count_if(now).alias("gained"), F.count_if(before).alias("lost"))
+    )
+    return _fill_months(moves, first).where(F.col("census_date") <= F.lit(last))
+
+
+def _fill_months(moves: DataFrame, first: date) -> DataFrame:
+    """The census of every month from the gains and losses, of which a group has at most one row per month."""
+    by_month = Window.partitionBy("group_key", "category").orderBy("moved_in")
+    levels = moves.withColumns(
+        {"enrolled": F.sum(F.expr("gained - lost")).over(by_month), "next_move": F.lead("moved_in").over(by_month)}
+    )
+    months = F.expr("sequence(moved_in, if(enrolled > 0, next_move - 1, moved_in))")
+    return levels.withColumn("month", F.explode(months)).select(
+        "group_key",
+        "category",
+        _month_start(first).alias("census_date"),
+        "enrolled",
+        *[F.expr(f"if(month = moved_in, {name}, 0) AS {name}") for name in ("gained", "lost")],
     )
 
 
@@ -162,17 +173,15 @@ def merge_span_changes(table: KeyedTable, changes: DataFrame, label: str) -> Non
     columns = [*COVER_KEY, *_CHANGE_ORDER, "group_key", "eligible", "term_at", "product_id"]
     winners = latest_per_key(changes.select(*columns), COVER_KEY, _CHANGE_ORDER)
     if table.exists():
-        stored = table.read().select(*COVER_KEY, F.struct(*_CHANGE_ORDER).alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.struct(*_CHANGE_ORDER) > F.col("stored"))
-        winners = winners.join(stored, list(COVER_KEY), "left").where(is_newer).select(*columns)
+        stored = table.history().select(*COVER_KEY, F.struct(*_CHANGE_ORDER).alias("stored"))
+        same_record = [winners[name] == stored[name] for name in COVER_KEY]
+        winners = winners.join(stored, [*same_record, F.col("stored") >= F.struct(*_CHANGE_ORDER)], "left_anti")
     table.upsert(winners, label)
 
 
 def current_cover(table: KeyedTable) -> DataFrame:
     """The records of a cover table that are not void."""
-    return (
-        table.read().where("term_at > eff_at").select(*COVER_KEY, "row_id", "group_key", "eligible", "term_at", "product_id")
-    )
+    return table.read().where("term_at > eff_at").drop("created_at")
 
 
 def _covered_days(spans: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import code
 from ledgerline.functions.times import moment
 from ledgerline.operators.joins import lookup
-from ledgerline.operators.ranking import latest, latest_per_key
+from ledgerline.operators.ranking import latest_per_key
 from ledgerline.plans.enrolment.extracts import (
     MEDICAL,
     SPAN_ORDER,
@@ -30,6 +30,7 @@ NAME_LIMITS = dict.fromkeys(("subscriber_last_name", "subscriber_first_name", "l
 GRACE_DAYS = 30
 
 _PLAN_KEY = ("group_key", "class_id", "plan_id", "product_id")
+_ENROLMENT = ("member_id", "batch_date", *_PLAN_KEY)
 
 
 @dataclass(frozen=True)
@@ -88,19 +89,31 @@ def new_enrolments(spans: DataFrame, first_date: date, last_date: date) -> DataF
     due = (
         latest_per_key(recent, ["member_id", "batch_date"], SPAN_ORDER)
         .where(grace_ends == F.col("batch_date"))
-        .select("member_id", "batch_date", *_PLAN_KEY)
+        .select(*_ENROLMENT, F.col("eff_at").alias("standing_since"))
     )
+    return _previous_products(due, medical).where("previous_product IS DISTINCT FROM product_id").select(*_ENROLMENT)
 
+
+def _previous_products(due: DataFrame, medical: DataFrame) -> DataFrame:
+    """Add the product, if it was eligible, of the best-ranked span that ended by the start of any current span.
+
+    The history is joined once and reduced before it is shuffled: all spans that ended before the standing one began
+    become one row, as do all that end after the batch date, leaving one row for each end date in between.
+    """
+    batch_time, term_at = F.col("batch_date").cast("timestamp_ntz"), F.col("term_at")
     history = medical.withColumn("held_product", F.when(is_eligible(), F.col("product_id"))).drop(*_PLAN_KEY)
-    began = lookup(history, due, ["member_id"], "inner").where(current).groupBy(*due.columns)
-    began = began.agg(F.max("eff_at").alias("began_at"))
-    previous_product = latest("held_product", SPAN_ORDER, F.col("term_at") <= F.col("began_at"))
+    ended_by = F.when(term_at <= batch_time, F.greatest(term_at, "standing_since"))
+    previous = F.max(F.when(F.col("ended_by") <= F.col("began_at"), F.col("best")))
     return (
-        lookup(history, began, ["member_id"], "inner")
-        .groupBy(*due.columns)
-        .agg(previous_product.alias("previous_product"))
-        .where("previous_product IS DISTINCT FROM product_id")
-        .select(*due.columns)
+        lookup(history, due, ["member_id"], "inner")
+        .groupBy(*_ENROLMENT, ended_by.alias("ended_by"))
+        .agg(
+            F.max(F.struct(*SPAN_ORDER, "held_product")).alias("best"),
+            F.max(F.when(is_current_medical(batch_time), F.col("eff_at"))).alias("began_at"),
+        )
+        .withColumn("began_at", F.max("began_at").over(Window.partitionBy("member_id", "batch_date")))
+        .groupBy(*_ENROLMENT)
+        .agg(previous["held_product"].alias("previous_product"))
     )
 
 

@@ -90,8 +90,9 @@ def most_referenced(catalog: DataFrame, share: float) -> DataFrame:
     return (
         names.groupBy((F.spark_partition_id() % 256).alias("merger"))
         .agg(F.expr(f"approx_top_k_accumulate(lower(name), {tracked}) AS sketch"), F.count("*").alias("refs"))
+        # Combining no sketches is an error; with a key, an empty input makes no group instead.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("refs").alias("refs"))
-        .where("refs > 0")
         .select("refs", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / share)})")))
         .where(F.col("count") >= F.col("refs") * share * 0.75)
         .selectExpr("item AS ref_object", "count AS ref_count")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,15 @@ def with_runtimes(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def in_local_range(log: DataFrame, start: datetime, end: datetime, zone: str) -> DataFrame:
     """The entries whose local time, to the nearest second, lies from `start` to `end`."""
-    at, margin = F.col("logged_at"), timedelta(days=1)
-    # A converted time cannot prune the scan, so a wider range on the stored UTC time goes first.
-    nearby = log.where(at.between(moment(start - margin), moment(end + margin)))
-    return nearby.where(round_to_second(to_zone(at, zone)).between(moment(start), moment(end)))
+    if start.microsecond or end.microsecond:
+        raise ValueError("the range must start and end on whole seconds")
+    at, half_second, day = F.col("logged_at"), timedelta(milliseconds=500), timedelta(days=1)
+    start, end = start - half_second, end + half_second
+    # A converted time cannot prune the scan, so the range goes first on the stored UTC time, with room for a change
+    # of the zone's offset near either end.
+    offsets = [ZoneInfo(zone).utcoffset(edge + shift) for edge in (start, end) for shift in (-day, day)]
+    nearby = log.where(at.between(moment(start - max(offsets)), moment(end - min(offsets))))
+    return nearby.where((to_zone(at, zone) >= moment(start)) & (to_zone(at, zone) < moment(end)))
 
 
 def runtime_report(log: DataFrame) -> DataFrame:

@@ -153,6 +153,10 @@ class KeyedTable(Table):
             rows = rows.join(newest, [*same_key, F.col("_write") < F.col("_newest")], "left_anti")
         return rows.where(~F.col("_cleared")).drop("_cleared", "_write")
 
+    def history(self) -> DataFrame:
+        """The current rows together with those superseded since the last compaction, which takes no join."""
+        return super().read().where(~F.col("_cleared")).drop("_cleared", "_write")
+
 
 def publish(rows: DataFrame, path: str | None) -> DataFrame:
     """Replace the table at `path` with the rows, and read it back."""

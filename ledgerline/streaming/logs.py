@@ -37,10 +37,10 @@ def extend_sessions(table: KeyedTable, batch: DataFrame, label: str, idle_minute
 
     Spark's session windows need a watermark, which would drop the late entries that join two sessions into one.
     """
-    points = batch.selectExpr("run_id", "logged_at AS start", "logged_at AS end", "1L AS weight")
+    points = batch.selectExpr("run_id", "logged_at AS start", "logged_at AS end", "1L AS weight", "id AS row_id")
     intervals, stored = _with_stored_runs(table, points)
     if stored is not None:
-        intervals = intervals.union(stored.select("run_id", "first_at", "last_at", "entries"))
+        intervals = intervals.union(stored.selectExpr("run_id", "first_at", "last_at", "entries", "NULL"))
     sessions = merge_intervals(intervals, ["run_id"], F.make_dt_interval(mins=F.lit(idle_minutes)))
     table.upsert(sessions.selectExpr("run_id", "start AS first_at", "end AS last_at", "weight AS entries"), label)
 
