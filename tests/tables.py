@@ -1,7 +1,9 @@
 """Writes and compares small tables."""
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,5 +45,13 @@ def assert_equals_sql(result: DataFrame, folder: str, sql: str) -> int:
     columns, rows = run_sql(folder, sql)
     assert result.columns == columns
     actual, expected = bag(result), bag(rows)
-    assert {"missing": list(expected - actual)[:5], "extra": list(actual - expected)[:5]} == {"missing": [], "extra": []}
+    missing, extra = list(expected - actual), list(actual - expected)
+    assert (missing[:5], extra[:5]) == ([], [])
     return len(rows)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
