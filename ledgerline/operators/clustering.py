@@ -8,6 +8,8 @@ from ledgerline.sources.scratch import materialize
 
 # The cluster of the baskets that fit no other.
 LEFTOVER = 0
+# An item points to a cluster that has at least this share of its holders, so it points to at most 50.
+_POINTER_SHARE = 0.02
 
 
 def cluster_baskets(baskets: DataFrame, min_size: int, passes: int = 2) -> DataFrame:
@@ -27,8 +29,10 @@ def cluster_baskets(baskets: DataFrame, min_size: int, passes: int = 2) -> DataF
     placed = holdings.where(F.col("holders") >= min_size).groupBy("profile", "weight")
     placed = materialize(placed.agg(F.min_by("token", F.struct("holders", "token")).alias("cluster")))
     for _ in range(passes):
-        placed = materialize(_nearest_cores(profiles, holdings, _cores(holdings, placed, min_size)))
-    placed = lookup(placed, _sizes(placed, min_size), ["cluster"], "left_semi").select("profile", "cluster")
+        overlaps = materialize(_overlaps(profiles, holdings, _pointers(holdings, placed, min_size)))
+        placed = _best(overlaps)
+    # Baskets of clusters that came out too small take their next best; the other clusters can only grow by that.
+    placed = _best(lookup(overlaps, _sizes(placed, min_size), ["cluster"], "left_semi"))
     cluster = F.coalesce("cluster", F.lit(LEFTOVER))
     return keyed.join(placed, "profile", "left").select(*baskets.columns, cluster.alias("cluster"))
 
@@ -37,29 +41,36 @@ def _sizes(placed: DataFrame, min_size: int) -> DataFrame:
     return placed.groupBy("cluster").agg(F.sum("weight").alias("size")).where(F.col("size") >= min_size)
 
 
-def _cores(holdings: DataFrame, placed: DataFrame, min_size: int) -> DataFrame:
-    """The distinct cores, rarest item first. A core is less than twice as long as its cluster's average basket."""
+def _pointers(holdings: DataFrame, placed: DataFrame, min_size: int) -> DataFrame:
+    """Each distinct `core` with the items (`token`) that point to it.
+
+    A core is less than twice as long as its cluster's average basket. An item that nearly everyone holds points
+    nowhere, so it does not bring every basket together with every cluster.
+    """
     held = holdings.join(placed.drop("weight"), "profile").groupBy("cluster", "holders", "token")
+    pointer = F.when(F.col("held") >= F.col("holders") * _POINTER_SHARE, F.col("token"))
     return (
         lookup(held.agg(F.sum("weight").alias("held")), _sizes(placed, min_size), ["cluster"], "inner")
         .where("2 * held > size")
         .groupBy("cluster")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("core"))
-        .select("core")
+        .agg(F.sort_array(F.collect_list("token")).alias("core"), F.collect_list(pointer).alias("pointers"))
+        .select("core", F.explode("pointers").alias("token"))
         .distinct()
     )
 
 
-def _nearest_cores(profiles: DataFrame, holdings: DataFrame, cores: DataFrame) -> DataFrame:
-    """A basket is compared only with the cores whose rarest item it holds, so a popular item pairs up very few."""
-    anchors = cores.selectExpr("core", "core[0] AS token")
+def _overlaps(profiles: DataFrame, holdings: DataFrame, pointers: DataFrame) -> DataFrame:
+    """The Jaccard `overlap` of each profile with the core of each `cluster` that its items point to."""
     shared = F.size(F.array_intersect("tokens", "core"))
-    overlap = shared / (F.size("tokens") + F.size("core") - shared)
-    cluster = F.shiftrightunsigned(F.xxhash64("core"), 1)
-    return (
-        holdings.select("profile", "token")
-        .join(anchors, "token")
-        .join(profiles, "profile")
-        .groupBy("profile", "weight")
-        .agg(F.max_by(cluster, F.struct(overlap, cluster)).alias("cluster"))
+    candidates = holdings.join(pointers, "token").select("profile", "core").distinct()
+    return candidates.join(profiles, "profile").select(
+        "profile",
+        "weight",
+        F.shiftrightunsigned(F.xxhash64("core"), 1).alias("cluster"),
+        (shared / (F.size("tokens") + F.size("core") - shared)).alias("overlap"),
     )
+
+
+def _best(overlaps: DataFrame) -> DataFrame:
+    best = F.max_by("cluster", F.struct("overlap", "cluster"))
+    return overlaps.groupBy("profile", "weight").agg(best.alias("cluster"))

@@ -15,7 +15,7 @@ MIN_ROLE_USERS = 10
 
 def assign_roles(accounts: DataFrame) -> DataFrame:
     """Each user with a group: `user_dn`, `groups` and the learned `role_id`, which is 0 if no role fits."""
-    clustered = cluster_baskets(user_groups(accounts), MIN_ROLE_USERS)
+    clustered = cluster_baskets(materialize(user_groups(accounts)), MIN_ROLE_USERS)
     return materialize(clustered.selectExpr("holder AS user_dn", "items AS groups", "cluster AS role_id"))
 
 

@@ -1,8 +1,9 @@
 """Runs that do not look like the others.
 
 What is normal is learned from the log itself: which step follows which, how often a step has to be retried, and
-how long it takes. Each attempt is scored on all three as -log10 of a probability, so a score of 3 means about one
-attempt in a thousand, and a run is as unusual as its most unusual attempt.
+how long it takes. Scores are powers of ten, so 3 means about a thousand times rarer than normal. For retries and
+duration a run counts its worst attempt. For order it adds up its rare successions, so that steps out of place, which
+break several, weigh more than a single lost log entry.
 """
 
 import math
@@ -20,24 +21,24 @@ from ledgerline.sources.scratch import materialize
 ASPECTS = ("order", "retry", "duration")
 # The least spread assumed for a step's log duration, so that a very regular step tolerates some jitter.
 _MIN_SPREAD = 0.1
+# A succession is rare if it is this many times less frequent than is typical after its step.
+_RARE_FACTOR = 10
 
 
 def score_runs(log: DataFrame, threshold: float) -> DataFrame:
     """One row per run with its three scores, the step behind the highest, and the aspects above the threshold."""
     attempts = materialize(all_attempts(log.withColumn("step", F.lower(F.trim("step")))))
     in_run = Timeline.fit(attempts, ["run_id"], ["started_at", "start_id"])
-    linked = in_run.scan(attempts, next_step=following(F.col("step")))
-    # The end of a run is a successor like any other.
-    linked = linked.withColumn("successor", F.coalesce(F.concat(F.lit("step "), "next_step"), F.lit("end")))
-    routes = linked.groupBy("step", "successor").agg(F.count("*").alias("route_uses"))
-    scored = lookup(lookup(linked, routes, ["step", "successor"]), _step_norms(attempts), ["step"])
-    scored = scored.withColumns(_attempt_scores())
+    # As a struct, the missing step after a run's last is a successor like any other.
+    linked = in_run.scan(attempts, next_step=following(F.col("step"))).withColumn("successor", F.struct("next_step"))
+    norms = materialize(lookup(_succession_norms(linked), _step_norms(attempts), ["step"]))
+    scored = lookup(linked, norms, ["step", "successor"]).withColumns(_attempt_scores())
 
     scores = [f"{aspect}_score" for aspect in ASPECTS]
     runs = scored.groupBy("run_id").agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("attempt") > 1).alias("retries"),
-        *[F.round(F.max(name), 3).alias(name) for name in scores],
+        *[F.round(total(name), 3).alias(name) for total, name in zip((F.sum, F.max, F.max), scores, strict=True)],
         F.max_by("step", F.struct(F.greatest(*scores), "start_id")).alias("suspect_step"),
     )
     reasons = {aspect: F.col(f"{aspect}_score") >= threshold for aspect in ASPECTS}
@@ -52,10 +53,16 @@ def score_runs(log: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _succession_norms(linked: DataFrame) -> DataFrame:
+    """How many times rarer each succession is than the one that a random attempt of its step takes."""
+    uses = linked.groupBy("step", "successor").agg(F.count("*").cast("double").alias("uses"))
+    typical = uses.groupBy("step").agg(F.expr("sum(uses * uses) / sum(uses) AS typical_uses"))
+    return lookup(uses, typical, ["step"]).selectExpr("step", "successor", "typical_uses / uses AS rarity")
+
+
 def _step_norms(attempts: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx(F.when(F.col("outcome") == "finished", log_seconds()), [0.25, 0.5, 0.75])
     return attempts.groupBy("step").agg(
-        F.count("*").alias("step_uses"),
         ((F.count_if(F.col("attempt") > 1) + 1) / (F.count("*") + 2)).alias("retry_rate"),
         quartiles[1].alias("centre"),
         F.greatest((quartiles[2] - quartiles[0]) / (2 * math.log(2)), F.lit(_MIN_SPREAD)).alias("spread"),
@@ -65,9 +72,9 @@ def _step_norms(attempts: DataFrame) -> DataFrame:
 def _attempt_scores() -> dict[str, Column]:
     # Log durations are taken to follow a Laplace distribution, whose tails are heavy enough for a batch system.
     distance = F.abs(log_seconds() - F.col("centre")) / F.col("spread") / math.log(10)
-    is_retried = F.col("next_step") == F.col("step")
+    out_of_order = (F.col("rarity") >= _RARE_FACTOR) & F.expr("next_step IS DISTINCT FROM step")
     return {
-        "order_score": F.when(is_retried, 0.0).otherwise(F.log10(F.col("step_uses") / F.col("route_uses"))),
+        "order_score": F.when(out_of_order, F.log10("rarity")).otherwise(0.0),
         "retry_score": (F.col("attempt") - 1) * F.log10(1 / F.col("retry_rate")),
         "duration_score": F.when(F.col("outcome") == "finished", distance).otherwise(0.0),
     }
