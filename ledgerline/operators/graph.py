@@ -16,8 +16,6 @@ from ledgerline.sources.scratch import materialize, materialize_measuring
 _LEAST_LABEL = -(2**63)
 # Path lengths on a circle double in every iteration; no path without one comes near this.
 _ENDLESS = 2**60
-# Following a node's leader this much further halves the number of contractions.
-_EXTRA_STEPS = 2
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for each `node` with an edge, following edges both ways.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into its neighbour with the least
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into a nearby one with a low
     hash, which shrinks the graph by a constant factor per iteration.
     """
     merges = []
@@ -101,14 +99,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """The `component` that each `node` arrives at by a few steps to the neighbour, or itself, with the least hash."""
-    lighter_end = f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS lighter"
-    steps = links.selectExpr("stack(2, src, dst) AS node", lighter_end).groupBy("node")
-    steps = steps.agg(F.expr(f"min_by(lighter, xxhash64({seed}, lighter)) AS component"))
-    leaders = steps
-    for _ in range(_EXTRA_STEPS):
-        leaders = _merge_further(steps, leaders)
-    return leaders
+    """The `component` that each `node` merges into.
+
+    Stepping to the neighbour with the least hash soon swings between two nodes that pick each other, so the leader
+    is the lesser of the nodes two and three steps away.
+    """
+    steps = (
+        links.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour))"))
+    )
+    walks = lookup(steps.toDF("node", "one"), steps.toDF("one", "two"), ["one"], "inner")
+    walks = lookup(walks, steps.toDF("two", "three"), ["two"], "inner")
+    return walks.selectExpr("node", f"if(xxhash64({seed}, two) < xxhash64({seed}, three), two, three) AS component")
 
 
 def _merge_further(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -118,10 +121,12 @@ def _merge_further(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Each `node` that is one of the roots (`node`) or can be reached from one."""
-    edges = materialize(edges.select(F.lit(0).alias("lane"), "src", "dst"))
-    seeds = roots.select(F.lit(0).alias("lane"), "node", F.lit(_LEAST_LABEL).alias("label"))
+    # The first hop usually settles most of the graph, and edges into what it reaches no longer matter.
+    near = materialize(edges.join(roots.toDF("src"), "src").selectExpr("dst AS node").union(roots).distinct())
+    edges = materialize(edges.join(near.toDF("dst"), "dst", "left_anti").selectExpr("0 AS lane", "src", "dst"))
     from_root = F.col("label") == _LEAST_LABEL
-    return _spread_labels(edges, seeds, watch=from_root).where(from_root).select("node")
+    seeds = near.join(edges.selectExpr("src AS node", "lane"), "node").withColumn("label", F.lit(_LEAST_LABEL))
+    return _spread_labels(edges, seeds, watch=from_root).where(from_root).select("node").union(near).distinct()
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

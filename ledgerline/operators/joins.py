@@ -15,7 +15,8 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     size.
     """
     route = F.hash(F.col(keys[0]).cast(rows.schema[keys[0]].dataType))
-    return rows.withColumn("_route", route).join(facts.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    rows, facts = rows.withColumn("_route", route), facts.withColumn("_route", route)
+    return rows.join(facts, [*keys, "_route"], how).drop("_route")
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

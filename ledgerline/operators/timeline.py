@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 MIN_SLICE_SETTING = "spark.ledgerline.minSliceRows"
-_DEFAULT_MIN_SLICE = 100_000
+_DEFAULT_MIN_SLICE = 50_000
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 _JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -102,6 +102,10 @@ class Timeline:
         slices = min(affordable, 2 * partitions, _MAX_SLICES)
         return cls(tuple(keys), tuple(order), _choose_cuts(rows, keys, order, total // slices) if slices > 2 else None)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop copies before a scan. If no key is oversized, no row has very many, and the scan's shuffle will do."""
+        return (rows.repartition(*self.keys) if self.keys and self.cuts is None else rows).distinct()
+
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add each row's `_slice`. Doing so before several scans lets them share one shuffle and one sort."""
         if self.cuts is None or "_slice" in rows.columns:

@@ -11,7 +11,7 @@ from ledgerline.plans.estate.code_rules import audit_sources
 from ledgerline.plans.estate.drift import audit_drift
 from ledgerline.plans.estate.usage import audit_usage
 from ledgerline.sources.inputs import read_input
-from ledgerline.sources.reports import RunStamp, read_report, write_report
+from ledgerline.sources.reports import RunStamp, has_report, read_report, write_report
 from ledgerline.sources.tables import Table
 
 
@@ -48,7 +48,7 @@ class AuditRun:
     def steps(self) -> Iterator[tuple[str, int]]:
         """Write the reports that this run has not written yet, yielding each one's name and row count."""
         for name, table in self._reports.items():
-            if not table.has(self._stamp.label):
+            if not has_report(table, self._stamp):
                 rows = AUDITS[name].build(*[self._inputs[source] for source in AUDITS[name].inputs])
                 yield name, write_report(rows, table, self._stamp)
 

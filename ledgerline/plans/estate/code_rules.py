@@ -11,8 +11,12 @@ from ledgerline.operators.text_search import contained_names
 from ledgerline.plans.estate.catalog import OBJECT_NAME, folded
 from ledgerline.plans.estate.source_tree import audited_files, object_type
 
+# Code should write to the log table through the procedure, not directly.
+LOG_TABLE = "RunLog"
+LOG_PROCEDURE = "WriteLog"
 
-def audit_sources(files: DataFrame, log_table: str = "RunLog", log_procedure: str = "WriteLog") -> DataFrame:
+
+def audit_sources(files: DataFrame, log_table: str = LOG_TABLE, log_procedure: str = LOG_PROCEDURE) -> DataFrame:
     """Seven flags per audited file: Y or N where the rule applies to its type of object, else null."""
     described = audited_files(files).withColumns(
         {"object_type": object_type("folder"), "scope": F.lower("project"), "name": F.lower(stem("file_name"))}

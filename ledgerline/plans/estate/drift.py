@@ -1,5 +1,7 @@
 """Differences between what is deployed, what is in source control, and what the manifests list."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +25,22 @@ TYPE_FOLDERS = {
 INLINE_TYPES = ("*CONSTRAINT", "*TRIGGER")
 # The type code of the queues that the server creates by itself.
 SERVICE_QUEUE = "SQ"
+# The project whose objects go into every database, and the projects whose databases do without them.
+SHARED_PROJECT = "Shared"
+STANDALONE_PROJECTS = ("*Vendor*",)
 
 
 def audit_drift(
-    catalog: DataFrame, files: DataFrame, shared_project: str = "Shared", standalone_projects: str = "*Vendor*"
+    catalog: DataFrame,
+    files: DataFrame,
+    shared_project: str = SHARED_PROJECT,
+    standalone_projects: Sequence[str] = STANDALONE_PROJECTS,
 ) -> DataFrame:
     """Whether each deployed object is defined in its own project or, unless that stands alone, in the shared one."""
     objects = catalog.where(
         F.col("project").isNotNull() & (F.lower("schema_name") != SYSTEM_SCHEMA) & (code("type_code") != SERVICE_QUEUE)
     ).select("object_id", "project", *OBJECT_NAME, "type_desc", "created_at", "modified_at")
-    shared = F.when(~matches_wildcard("project", standalone_projects), shared_project.lower())
+    shared = F.when(~matches_wildcard("project", *standalone_projects), shared_project.lower())
     searches = objects.withColumn("root", F.explode(F.array(F.lower("project"), shared))).where("root IS NOT NULL")
     sources = files.where(has_suffix("path", SQL_SUFFIX)).selectExpr(
         "lower(project) AS root", "lower(path) AS path", "content"

@@ -34,9 +34,11 @@ def source_audit(
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
+    log_table: str = code_rules.LOG_TABLE,
+    log_procedure: str = code_rules.LOG_PROCEDURE,
 ) -> DataFrame:
     """Check each SQL file against the coding rules and add the flags to a report table."""
-    rows = code_rules.audit_sources(_files(spark, data_dir))
+    rows = code_rules.audit_sources(_files(spark, data_dir), log_table, log_procedure)
     return _report(rows, target, RunStamp(run_at, user, branch), replace)
 
 
@@ -49,9 +51,15 @@ def table_usage_audit(
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
+    projects: Sequence[str] = usage.SEARCHED_PROJECTS,
+    except_projects: Sequence[str] = usage.UNSEARCHED_PROJECTS,
+    database: str | None = None,
 ) -> DataFrame:
-    """Add each table's last read, last write and use in code to a report table."""
-    rows = usage.audit_usage(_usage(spark, data_dir), _files(spark, data_dir))
+    """Add each table's last read, last write and use in code to a report table, for one database or all."""
+    captures = _usage(spark, data_dir)
+    if database is not None:
+        captures = captures.where(F.lower("database_name") == database.lower())
+    rows = usage.audit_usage(captures, _files(spark, data_dir), projects, except_projects)
     return _report(rows, target, RunStamp(run_at, user, branch), replace)
 
 
@@ -64,9 +72,11 @@ def catalog_drift_audit(
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
+    shared_project: str = drift.SHARED_PROJECT,
+    standalone_projects: Sequence[str] = drift.STANDALONE_PROJECTS,
 ) -> DataFrame:
     """Add to a report table whether source control defines each deployed object."""
-    rows = drift.audit_drift(_catalog(spark, data_dir), _files(spark, data_dir))
+    rows = drift.audit_drift(_catalog(spark, data_dir), _files(spark, data_dir), shared_project, standalone_projects)
     return _report(rows, target, RunStamp(run_at, user, branch), replace)
 
 

@@ -84,9 +84,10 @@ def _tagged_files(files: DataFrame, searches: DataFrame) -> DataFrame:
         files.withColumns({"object_name": stem(file_name("path")), "kind": F.when(folder.isin(*KINDS), folder)})
         .where(kind.isNotNull() | ~matches_wildcard("object_name", DROP_SCRIPTS))
         .withColumn("snippet", F.when(kind == "idx", lines_between(F.col("content"), "GO", "ELSE")))
-        .select("*", F.lower("project").alias("root"), F.explode(tags).alias("tag"))
+        .withColumn("root", F.lower("project"))
         .drop("content")
     )
-    matched = materialize(lookup(described, searches, ["root", "tag"], "left_semi"))
+    searched = lookup(described, searches.select("root").distinct(), ["root"], "left_semi")
+    matched = materialize(lookup(searched.withColumn("tag", F.explode(tags)), searches, ["root", "tag"], "left_semi"))
     by_path = Timeline.fit(matched, ["root", "tag"], ["path", "project"])
     return by_path.scan(matched, seq=running_sum(kind.isNotNull().cast("int")))

@@ -47,7 +47,10 @@ def product_history(lines: DataFrame) -> DataFrame:
     """
     quarter, state = F.col("quarter"), F.col("state")
     numbered = identified(lines).select(
-        "ndc", "line_id", F.expr("feed_year * 4 + feed_quarter - 1 AS quarter"), F.struct(*TRACKED_COLUMNS).alias("state")
+        "ndc",
+        "line_id",
+        F.expr("feed_year * 4 + feed_quarter - 1 AS quarter"),
+        F.struct(*TRACKED_COLUMNS).alias("state"),
     )
     by_quarter = Window.partitionBy("ndc").orderBy(quarter)
     continues = (F.lag(quarter).over(by_quarter) == quarter - 1) & (F.lag(state).over(by_quarter) == state)

@@ -22,7 +22,8 @@ def is_error() -> Column:
 
 def scan_entries(log: DataFrame, keys: Sequence[str], **scans: Scan) -> DataFrame:
     """The distinct entries, with scans along the log's order within `keys`."""
-    return Timeline.fit(log, keys, LOG_ORDER).scan(log.distinct(), **scans)
+    timeline = Timeline.fit(log, keys, LOG_ORDER)
+    return timeline.scan(timeline.distinct(log), **scans)
 
 
 def with_runtimes(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

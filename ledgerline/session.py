@@ -1,12 +1,14 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in. Results do not depend on its settings."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings; they suit large, skewed inputs and long-lived streams.
-SETTINGS = {
-    "spark.ui.enabled": "false",
+# Fixed when Spark starts: no web page, and no recording of the Python line behind each expression, which is slow.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# Suited to skewed inputs and long-lived streams. The cluster's own configuration takes precedence.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -15,10 +17,14 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "ledgerline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by `settings`."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session with `settings`, and with the defaults for whatever nobody has configured."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if not configured.contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark

@@ -1,6 +1,5 @@
 """Report tables that collect the results of audit runs."""
 
-import hashlib
 import logging
 from dataclasses import dataclass
 from datetime import datetime
@@ -31,27 +30,26 @@ class RunStamp:
             "branch": F.lit(self.branch.rpartition("/")[2]),
         }
 
-    @property
-    def label(self) -> str:
-        """The name under which a table remembers this run."""
-        origin = hashlib.sha256(f"{self.user}\n{self.branch}".encode()).hexdigest()[:16]
-        return f"{self.at:%Y%m%dT%H%M%S.%f}-{origin}"
-
 
 def write_report(rows: DataFrame, table: Table, stamp: RunStamp, replace: bool = False) -> int:
     """Stamp the rows and append them to the table, or replace it; return the number written.
 
-    Appending the same run again writes nothing.
+    A run that is already in the table is not appended again.
     """
     stamped = rows.select(*[value.alias(name) for name, value in stamp.columns().items()], "*")
     if replace:
-        written = table.replace(stamped, "" if table.has(stamp.label) else stamp.label)
+        written = table.replace(stamped)
     else:
-        written = table.append(stamped, stamp.label)
+        written = 0 if has_report(table, stamp) else table.append(stamped)
     log.info("%d rows written to %s", written, table.path)
     return written
 
 
+def has_report(table: Table, stamp: RunStamp) -> bool:
+    """Whether the table holds rows of a run. A file has one stamp, so those of other runs are skipped unread."""
+    return table.exists() and not read_report(table, stamp).isEmpty()
+
+
 def read_report(table: Table, stamp: RunStamp) -> DataFrame:
     """The rows of one run, without their stamp."""
     rows = table.read()

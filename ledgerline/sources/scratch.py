@@ -24,16 +24,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage.
+
+    They are read back by their own session or by `reader`. A stateful stream turns adaptive execution off in the
+    session of its batches, so a batch regains it by being read in the session that started the stream.
+    """
+    spark = reader or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_measuring(
+    rows: DataFrame, measure: Column, reader: SparkSession | None = None
+) -> tuple[DataFrame, Any]:
     """`materialize`, and the value of one aggregate taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
+    stored = materialize(rows.observe(observation, measure.alias("value")), reader)
     return stored, observation.get["value"]

@@ -58,6 +58,10 @@ class Table:
         """Whether a write with this label has finished."""
         return bool(self._storage.glob(f"{_FOLDERS[:-1]}{_checked(label)}/{_MARKER}"))
 
+    def labels(self) -> set[str]:
+        """The labels of all finished writes."""
+        return {write.label for write in self._finished()}
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame returned."""
         return self._scan(self._live())

@@ -86,7 +86,7 @@ def queue_letters(queue: Table, stops: DataFrame, label: str, extracts: Extracts
     subscribers = extracts.members.where(F.col("role") == SUBSCRIBER).selectExpr("true", "subscriber_id", "member_id")
     recorded_at = F.col("recorded_at")
     addressed = (
-        materialize(stops)
+        materialize(stops, queue.spark)
         .where(since_go_live(recorded_at, extracts))
         .join(opt_in_periods(extracts.groups), "group_key")
         .where(opted_in(F.col("eff_at")))

@@ -47,7 +47,7 @@ def extend_sessions(table: KeyedTable, batch: DataFrame, label: str, idle_minute
 
 def _with_stored_runs(table: KeyedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The batch, computed once, and the table's rows of the same runs. The range of run ids prunes the scan."""
-    arrived, (lowest, highest) = materialize_measuring(batch, F.struct(F.min("run_id"), F.max("run_id")))
+    arrived, (lowest, highest) = materialize_measuring(batch, F.struct(F.min("run_id"), F.max("run_id")), table.spark)
     if not table.exists():
         return arrived, None
     nearby = table.read().where(F.col("run_id").between(lowest, highest))

@@ -63,7 +63,10 @@ def test_constraints_are_looked_for_in_live_code_of_either_project(spark, tmp_pa
     names = ("PK_own", "PK_shared", "PK_commented")
     objects = [deployed(key, name, kind="PRIMARY_KEY_CONSTRAINT") for key, name in enumerate(names)]
     land(tmp_path, "catalog_objects", [*objects, objects[1] | {"object_id": 3, "project": "AVendorApp"}])
-    files = [("salesetl", "dbo/Tables/Old/t.sql", "pk_own2 /* PK_commented */"), ("Shared", "DBO/tables/u.SQL", "PK_shared")]
+    files = [
+        ("salesetl", "dbo/Tables/Old/t.sql", "pk_own2 /* PK_commented */"),
+        ("Shared", "DBO/tables/u.SQL", "PK_shared"),
+    ]
     result = jobs.catalog_drift_audit(spark, land_files(tmp_path, files))
     assert dict(result.select("object_id", "found").collect()) == {0: "Y", 1: "Y", 2: "N", 3: "N"}
 

@@ -97,10 +97,8 @@ def test_roles_are_few_and_fit_their_users(spark, folder, tmp_path):
     roles = defaultdict(list)
     for row in result:
         roles[row.role_id].append(held[row.user_dn])
-    cores = {
-        role: {group for group, count in Counter(g for groups in users for g in groups).items() if 2 * count > len(users)}
-        for role, users in roles.items()
-    }
+    holders = {role: Counter(group for groups in users for group in groups) for role, users in roles.items()}
+    cores = {role: {group for group, count in holders[role].items() if 2 * count > len(roles[role])} for role in roles}
     assert None not in roles and len(roles) <= math.ceil(len(held) / 10)
     assert mean(len(own & cores[role]) / len(own | cores[role]) for role in roles for own in roles[role]) >= 0.6
     stored = Table(spark, str(tmp_path)).read().select("role_id", "group_dn")

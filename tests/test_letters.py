@@ -1,5 +1,6 @@
 """Hand-worked cases of the end-of-cover rules, and the letter job's behaviour around its tables."""
 
+from collections import defaultdict
 from datetime import datetime
 
 import pytest
@@ -78,7 +79,7 @@ CASES = {
 
 
 def land_cases(folder, cases, go_live="2016-01-01", id_width=8):
-    tables = {name: [] for name in ("employer_groups", "members", "coverage_spans", "eligibility_events", "letter_ledger")}
+    tables = defaultdict(list, letter_ledger=[])
     for key, given in enumerate(cases):
         keys = dict.fromkeys(("member_id", "subscriber_id", "group_key", "subscriber_group_key"), key)
         keys["group_id"] = str(key).zfill(id_width)
@@ -138,7 +139,8 @@ def test_a_run_that_fails_while_writing_the_ledger_is_mailed_once(spark, cases_d
         patch.setattr(Table, "append", lambda table, rows, label: append(table, rows.where(cut_short), label))
         jobs.daily_letters(spark, cases_dir, folder=str(tmp_path))
 
-    added = jobs.daily_letters(spark, cases_dir, run_at=at("2017-01-11 18:00"), days=2, folder=str(tmp_path))
+    added = jobs.daily_letters(spark, cases_dir, run_at=at("2017-01-10 19:00"), folder=str(tmp_path))
+    assert bag(jobs.daily_letters(spark, cases_dir, folder=str(tmp_path))) == bag(added)
     assert bag(added.select("created_at")) == {(jobs.RUN_AT,): len(notices)}
     extracts = Extracts.read(spark, cases_dir)
     assert bag(Mailroom(extracts, str(tmp_path)).ledger.read().drop("added")) == bag(extracts.ledger) + bag(added)

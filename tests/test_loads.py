@@ -64,7 +64,7 @@ def test_memberships_from_a_json_export_keep_the_targets_definition(spark, tmp_p
     target = str(tmp_path / "memberships")
     Table(spark, target).replace(spark.sql("SELECT 'stale' AS group_name, 'gone' AS user_id"))
     loaded = directory_membership_load(spark, str(tmp_path), json_export="export.json", target=target)
-    assert bag(loaded) == bag([("O'Hara\\", "a"), ("x", "a"), ("x", "a"), ("Disabled Users", "left"), ("Old", "nested")])
+    assert bag(loaded) == {("O'Hara\\", "a"): 1, ("x", "a"): 2, ("Disabled Users", "left"): 1, ("Old", "nested"): 1}
 
     (tmp_path / "cut.json").write_text('{"user_id": "a", "dn"')
     with pytest.raises(Exception, match="cut.json"):

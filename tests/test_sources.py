@@ -92,6 +92,14 @@ def test_ranges_hold_nulls_and_bounds_exactly_once(spark, database):
     assert extract.rdd.getNumPartitions() == 4
 
 
+def test_a_database_table_is_refilled_with_or_without_its_definition(spark, database):
+    database.append(spark.sql("SELECT 7L AS id, int(NULL) AS extra"), "report")
+    database.replace(spark.range(1), "report", keep_definition=True)
+    assert database.read("SELECT * FROM report").collect() == [(0, None)]
+    database.replace(spark.range(1), "report")
+    assert database.read("SELECT * FROM report").collect() == [(0,)]
+
+
 def test_a_failed_database_publish_keeps_the_old_rows(spark, database):
     def publish(ids):
         rows = spark.sql(f"SELECT explode(array({ids})) AS id, string(NULL) AS name")

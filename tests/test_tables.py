@@ -68,9 +68,10 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark):
     assert bag(table.read()) == bag(table.history()) == expected
 
 
-def test_a_report_run_is_appended_once_but_may_replace_again(spark):
+def test_a_report_run_is_appended_only_while_the_table_lacks_it(spark):
     table, rows = Table(spark), spark.range(2)
     first, second = (RunStamp(datetime(2021, 1, day), "someone", "main") for day in (1, 2))
     assert [write_report(rows, table, stamp) for stamp in (first, first, second)] == [2, 0, 2]
     assert table.read().count() == 4
     assert write_report(rows, table, first, replace=True) == table.read().count() == 2
+    assert write_report(rows, table, second) == 2
