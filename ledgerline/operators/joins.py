@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_SALTS = 256
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, which may crowd on one key, to facts that were aggregated by that key.
@@ -19,6 +21,18 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts, [*keys, "_route"], how).drop("_route")
 
 
+def salted_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+    """An inner join in which both sides may have many rows of one key.
+
+    Such a join can be little input and much work, which adaptive execution, going by bytes, does not notice. The
+    rows of `split` are dealt out by the hash of a column, and `copied`, the smaller side, is repeated to meet them.
+    """
+    salts = min(int(split.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    split = split.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return split.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a boolean column that tells whether `others` has a row with the same keys."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))

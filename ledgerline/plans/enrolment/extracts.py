@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import code, with_codes
+from ledgerline.functions.times import moment
 from ledgerline.operators.ranking import latest_element
 from ledgerline.sources.inputs import read_input
 
@@ -35,45 +36,57 @@ SPAN_ORDER = ("created_at", "term_at", "row_id")
 
 
 class Extracts:
-    """The tables that the enrolment jobs share. `load` gives a raw table by name and is called on first use."""
+    """The tables that the enrolment jobs share.
+
+    `load` gives a raw table by name and is called on first use; `spark.table` will do for tables in a catalog.
+    """
 
     def __init__(self, load: Callable[[str], DataFrame]):
-        self.load = load
+        self._load = cache(load)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """The extracts stored in a folder."""
         return cls(partial(read_input, spark, data_dir))
 
+    def as_known_at(self, at: datetime, ledger: DataFrame) -> Self:
+        """The extracts without the events and spans that were entered after a time, and with another ledger."""
+        replaced = {
+            "eligibility_events": self._load("eligibility_events").where(F.col("recorded_at") <= moment(at)),
+            "coverage_spans": self._load("coverage_spans").where(F.col("created_at") <= moment(at)),
+            "letter_ledger": ledger,
+        }
+        return type(self)(lambda name: replaced[name] if name in replaced else self._load(name))
+
     @cached_property
     def members(self) -> DataFrame:
         """Members as stored, plus `role`: the comparable form of `relation`."""
-        return self.load("members").withColumn("role", code("relation"))
+        return self._load("members").withColumn("role", code("relation"))
 
     @cached_property
     def spans(self) -> DataFrame:
         """Periods of cover."""
-        return with_codes(self.load("coverage_spans"), "category", "eligible", "class_id", "plan_id", "product_id")
+        return with_codes(self._load("coverage_spans"), "category", "eligible", "class_id", "plan_id", "product_id")
 
     @cached_property
     def events(self) -> DataFrame:
         """Eligibility events, repeated deliveries included."""
-        return comparable_events(self.load("eligibility_events"))
+        return comparable_events(self._load("eligibility_events"))
 
     @cached_property
     def groups(self) -> DataFrame:
         """Employer groups as stored."""
-        return self.load("employer_groups")
+        return self._load("employer_groups")
 
     @cached_property
     def ledger(self) -> DataFrame:
         """Letters already mailed, as stored."""
-        return self.load("letter_ledger")
+        return self._load("letter_ledger")
 
     @cached_property
     def go_live(self) -> datetime | None:
         """The earliest setting from which letters are due, if there is one."""
-        return self.load("job_requests").where("job = 'letters'").agg(F.min("go_live")).first()[0]
+        return self._load("job_requests").where("job = 'letters'").agg(F.min("go_live")).first()[0]
 
     def letters(self, letter_type: str) -> DataFrame:
         """The ledger rows of one type of letter."""
@@ -85,6 +98,18 @@ def comparable_events(events: DataFrame) -> DataFrame:
     return with_codes(events, "kind", "category", "reason", "family_ind")
 
 
+def addressed(events: DataFrame) -> DataFrame:
+    """Events by whom they concern: the `addressee` is a subscriber if `household` is true, else a member."""
+    return events.select(
+        is_household_event().alias("household"),
+        F.coalesce("member_id", "subscriber_id").alias("addressee"),
+        "row_id",
+        "group_key",
+        "eff_at",
+        "recorded_at",
+    )
+
+
 def is_household_event() -> Column:
     """Whether an event concerns the subscriber's whole household rather than one member."""
     return F.col("member_id").isNull()

@@ -18,6 +18,7 @@ from ledgerline.plans.enrolment.extracts import (
     STOPS,
     SUBSCRIBER,
     Extracts,
+    addressed,
     attributes_named,
     holds_at,
     is_eligible,
@@ -85,15 +86,7 @@ def status_then_and_now(events: DataFrame, at: datetime) -> DataFrame:
 
 def timeliness(extracts: Extracts, backdated_days: int, on_time_days: int) -> DataFrame:
     """Per group and month of recording: stops, those keyed in late, and how soon a letter followed."""
-    stops = (
-        extracts.events.where(is_stop())
-        .select(
-            is_household_event().alias("household"),
-            F.coalesce("member_id", "subscriber_id").alias("addressee"),
-            *("row_id", "group_key", "eff_at", "recorded_at"),
-        )
-        .distinct()
-    )
+    stops = addressed(extracts.events.where(is_stop())).distinct()
     letters = extracts.letters(END_OF_COVER_LETTER)
     subscribers = extracts.members.where(F.col("role") == SUBSCRIBER)
     to_members = letters.selectExpr("false AS household", "member_id AS addressee", "created_at AS recorded_at")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import names_that_hold
-from ledgerline.plans.enrolment.extracts import STOPS, Extracts
+from ledgerline.plans.enrolment.extracts import STOPS, Extracts, is_household_event
 
 
 def faults(extracts: Extracts) -> DataFrame:
@@ -35,9 +35,11 @@ def faults(extracts: Extracts) -> DataFrame:
         bad_eligible=F.expr("eligible IS NULL OR eligible NOT IN ('Y', 'N')"),
     )
     events = extracts.events.groupBy("row_id", "member_id", "group_key", "kind", "reason").count()
+    # Most events name no member, and in the join they would all fall on the null key.
+    own = events.where(~is_household_event()).join(members, "member_id", "left")
     event_faults = listed(
         "eligibility_events",
-        events.join(members, "member_id", "left"),
+        own.unionByName(events.where(is_household_event()), allowMissingColumns=True),
         "row_id",
         unknown_member=unknown_member,
         repeated=F.col("count") > 1,

@@ -41,10 +41,9 @@ def audit_sources(files: DataFrame, log_table: str = LOG_TABLE, log_procedure: s
     flagged = described.withColumn("code", sql_text.live_code("content")).withColumns(
         {"meets_syntax": yes_no(declares), **rules}
     )
-    return flag_matches(flagged, contained_names(described, manifests, ["scope"]), ["scope", "name"], "listed").select(
-        *("project", "path", "file_name", "folder", "schema_name", "object_type", "meets_syntax"),
-        yes_no(F.col("listed")).alias("in_manifest"),
-        *rules,
+    listed = flag_matches(flagged, contained_names(described, manifests, ["scope"]), ["scope", "name"], "listed")
+    return listed.withColumn("in_manifest", yes_no(F.col("listed"))).select(
+        "project", "path", "file_name", "folder", "schema_name", "object_type", "meets_syntax", "in_manifest", *rules
     )
 
 

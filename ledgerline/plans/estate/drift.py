@@ -9,7 +9,7 @@ from ledgerline.functions.codes import code, yes_no
 from ledgerline.functions.names import matches_wildcard
 from ledgerline.functions.paths import MANIFEST_SUFFIX, SQL_SUFFIX, has_suffix
 from ledgerline.functions.sql_text import live_code
-from ledgerline.operators.joins import flag_matches, lookup
+from ledgerline.operators.joins import flag_matches, lookup, salted_join
 from ledgerline.operators.text_search import contained_names
 from ledgerline.plans.estate.catalog import OBJECT_NAME, SYSTEM_SCHEMA, has_type
 
@@ -65,8 +65,7 @@ def undeployed(files: DataFrame, catalog: DataFrame) -> DataFrame:
         F.lower("database_name").alias("database_name"), _expected_path().alias("expected")
     )
     return (
-        defined.where(F.col("expected").rlike(object_file))
-        .join(databases, "root")
+        salted_join(defined.where(F.col("expected").rlike(object_file)), databases, ["root"], "path")
         .join(deployed, ["database_name", "expected"], "left_anti")
         .select("project", "path", "database_name")
     )

@@ -14,8 +14,8 @@ from ledgerline.plans.enrolment.extracts import (
     STOPS,
     SUBSCRIBER,
     Extracts,
+    addressed,
     has_reportable_reason,
-    is_household_event,
     is_stop,
 )
 from ledgerline.plans.enrolment.terminations import after_mark, ledger_marks, opt_in_periods, opted_in, since_go_live
@@ -66,15 +66,7 @@ def stop_resume_pairs(events: DataFrame, within_days: int) -> DataFrame:
 
 def reportable_stops(events: DataFrame) -> DataFrame:
     """The distinct stops whose reason allows a letter, each with the household or member that it addresses."""
-    return (
-        events.where(is_stop() & has_reportable_reason())
-        .select(
-            is_household_event().alias("household"),
-            F.coalesce("member_id", "subscriber_id").alias("addressee"),
-            *("row_id", "group_key", "eff_at", "recorded_at"),
-        )
-        .dropDuplicates(["row_id"])
-    )
+    return addressed(events.where(is_stop() & has_reportable_reason())).dropDuplicates(["row_id"])
 
 
 def queue_letters(queue: Table, stops: DataFrame, label: str, extracts: Extracts) -> None:
@@ -85,7 +77,7 @@ def queue_letters(queue: Table, stops: DataFrame, label: str, extracts: Extracts
     everyone = extracts.members.selectExpr("false AS household", "member_id AS addressee", "member_id")
     subscribers = extracts.members.where(F.col("role") == SUBSCRIBER).selectExpr("true", "subscriber_id", "member_id")
     recorded_at = F.col("recorded_at")
-    addressed = (
+    wanted = (
         materialize(stops, queue.spark)
         .where(since_go_live(recorded_at, extracts))
         .join(opt_in_periods(extracts.groups), "group_key")
@@ -93,6 +85,6 @@ def queue_letters(queue: Table, stops: DataFrame, label: str, extracts: Extracts
         .join(everyone.union(subscribers), ["household", "addressee"])
         .withColumn("group_code", code("group_id"))
     )
-    marked = lookup(addressed, ledger_marks(extracts, END_OF_COVER_LETTER), ["member_id", "group_code"])
+    marked = lookup(wanted, ledger_marks(extracts, END_OF_COVER_LETTER), ["member_id", "group_code"])
     due = marked.where(after_mark(recorded_at, "last_mailed_at"))
     queue.append(due.selectExpr("row_id", "member_id", "group_id", "eff_at AS term_at"), label)
