@@ -201,17 +201,20 @@ def provider_panels(spark: SparkSession, data_dir: str, *, batch_date: date = BA
     return coverage.panels(extracts.members, extracts.spans, batch_date)
 
 
-def coverage_span_upsert(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def coverage_span_upsert(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, load: str = "first"
+) -> DataFrame:
     """Merge span changes into a current-cover table a year at a time, then replay the first year.
 
-    A restart goes on after the last finished year, and the replay shows that old changes cannot undo newer ones.
+    A restart of the same `load` goes on after the last finished year; give a newer extract a new name. The replay
+    shows that old changes cannot undo newer ones.
     """
     spans = Extracts.read(spark, data_dir).spans
     table = KeyedTable(spark, target, keys=coverage.COVER_KEY)
     years = sorted(spans.agg(F.collect_set(F.year("created_at"))).first()[0]) or [BATCH_DATE.year]
-    for label, year in [*((f"year-{year}", year) for year in years), ("replay", years[0])]:
+    for label, year in [*((str(year), year) for year in years), ("replay", years[0])]:
         created = F.col("created_at").between(moment(date(year, 1, 1)), moment(datetime.max.replace(year=year)))
-        coverage.merge_span_changes(table, spans.where(created), label)
+        coverage.merge_span_changes(table, spans.where(created), f"{load}-{label}")
     return coverage.current_cover(table)
 
 

@@ -77,14 +77,17 @@ def feed_product_history(spark: SparkSession, data_dir: str, *, target: str | No
     return publish(changes.product_history(read_feed(spark, data_dir)), target)
 
 
-def feed_master_upsert(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def feed_master_upsert(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, load: str = "first"
+) -> DataFrame:
     """Merge the quarters one by one into a master table of all packages, then replay the first.
 
-    A restart goes on after the last finished quarter, and the replay shows that merging twice does no harm.
+    A restart of the same `load` goes on after the last finished quarter; give a corrected feed a new name. The
+    replay shows that merging twice does no harm.
     """
     lines, master = read_feed(spark, data_dir), Table(spark, target)
     pending = periods(changes.identified(lines))
     for period in pending:
-        changes.merge_period(master, lines, period, str(period))
-    changes.merge_period(master, lines, min(pending, default=None), "replay")
+        changes.merge_period(master, lines, period, f"{load}-{period}")
+    changes.merge_period(master, lines, min(pending, default=None), f"{load}-replay")
     return changes.master_list(master)

@@ -1,5 +1,7 @@
 """Small metadata files on whatever file system Spark reads and writes."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -16,10 +18,9 @@ class Storage:
         return self._files.makeQualified(self._root).toUri().toString()
 
     def glob(self, pattern: str) -> list[str]:
-        """The names that match a pattern, in order."""
-        depth = pattern.count("/") + 1
+        """The last parts of the names that match a pattern, in order."""
         matches = self._files.globStatus(self._path(self._root, pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted(match.getPath().getName() for match in matches)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -31,7 +32,7 @@ class Storage:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that is never seen half-written."""
-        draft = self._path(self._root, f"{name}.draft")
+        draft = self._path(self._root, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))

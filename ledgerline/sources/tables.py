@@ -1,8 +1,9 @@
 """Parquet tables whose writes are all or nothing.
 
 Overwriting a Parquet folder removes the old rows before the new ones exist. Here every write goes to a folder of
-its own, `<number>-<full|delta>-<label>`, and counts only once a marker holding its schema is put inside. Readers
-take the last marked `full` folder and the marked `delta` folders after it, so they never see a failed write.
+its own, `<number>-<full|delta>-<label>`, and counts only once a marker of the same name, holding its schema, is in
+`_finished`. Readers take the last marked `full` folder and the marked `delta` folders after it, so they never see a
+failed write.
 
 A label names a unit of work, such as a run or a batch. Writing a label that is already there does nothing, which
 is what makes jobs safe to restart. A table has one writer at a time, and nothing in it is ever removed: `expired`
@@ -22,8 +23,8 @@ from ledgerline.sources.inputs import select_declared
 from ledgerline.sources.scratch import scratch_path
 from ledgerline.sources.storage import Storage
 
-_MARKER = "_committed"
-_FOLDERS = "[0-9]" * 8 + "-{full,delta}-*"
+_MARKERS = "_finished"
+_NUMBER_AND_MODE = "[0-9]" * 8 + "-{full,delta}"
 
 
 class _Write(NamedTuple):
@@ -33,7 +34,7 @@ class _Write(NamedTuple):
 
     @classmethod
     def parse(cls, name: str) -> Self:
-        return cls(*name.split("/")[0].split("-", 2))
+        return cls(*name.split("-", 2))
 
     @property
     def folder(self) -> str:
@@ -56,7 +57,7 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(self._storage.glob(f"{_FOLDERS[:-1]}{_checked(label)}/{_MARKER}"))
+        return bool(self._storage.glob(f"{_MARKERS}/{_NUMBER_AND_MODE}-{_checked(label)}"))
 
     def labels(self) -> set[str]:
         """The labels of all finished writes."""
@@ -84,12 +85,15 @@ class Table:
             self.replace(self.read())
 
     def expired(self) -> list[str]:
-        """The folders whose data no new reader needs. Their markers must stay, as the record of finished labels."""
-        oldest = self._live()[0].folder
-        return [f"{self.path}/{folder}" for folder in self._storage.glob(_FOLDERS) if folder < oldest]
+        """The folders that no new reader needs."""
+        oldest = self._live()[0]
+        return [f"{self.path}/{write.folder}" for write in self._begun() if write < oldest]
+
+    def _begun(self) -> list[_Write]:
+        return [_Write.parse(name) for name in self._storage.glob(f"{_NUMBER_AND_MODE}-*")]
 
     def _finished(self) -> list[_Write]:
-        return [_Write.parse(name) for name in self._storage.glob(f"{_FOLDERS}/{_MARKER}")]
+        return [_Write.parse(name) for name in self._storage.glob(f"{_MARKERS}/{_NUMBER_AND_MODE}-*")]
 
     def _live(self) -> list[_Write]:
         writes = self._finished()
@@ -98,7 +102,7 @@ class Table:
         return writes[max((i for i, write in enumerate(writes) if write.mode == "full"), default=0) :]
 
     def _schema(self, write: _Write) -> StructType:
-        return StructType.fromDDL(self._storage.read_text(f"{write.folder}/{_MARKER}"))
+        return StructType.fromDDL(self._storage.read_text(f"{_MARKERS}/{write.folder}"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         writes = self._finished()
@@ -113,7 +117,7 @@ class Table:
         return reduce(DataFrame.unionByName, map(reader.parquet, paths)).select(*schema.names)
 
     def _next_number(self) -> int:
-        return max((int(_Write.parse(folder).number) for folder in self._storage.glob(_FOLDERS)), default=0) + 1
+        return max((int(write.number) for write in self._begun()), default=0) + 1
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> int:
         if label and self.has(label):
@@ -122,7 +126,7 @@ class Table:
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
-        self._storage.publish_text(f"{folder}/{_MARKER}", rows.schema.toNullable().toDDL())
+        self._storage.publish_text(f"{_MARKERS}/{folder}", rows.schema.toNullable().toDDL())
         return written.get["rows"]
 
 

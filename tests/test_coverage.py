@@ -18,7 +18,7 @@ def test_a_census_longer_than_one_mask(spark, awkward_dir):
 
 def test_span_changes_merge_alike_in_any_order_and_after_a_restart(spark, awkward_dir, tmp_path):
     newest = Extracts.read(spark, awkward_dir).spans.where(F.year("created_at") == 2017)
-    coverage.merge_span_changes(KeyedTable(spark, str(tmp_path), coverage.COVER_KEY), newest, "year-2017")
+    coverage.merge_span_changes(KeyedTable(spark, str(tmp_path), coverage.COVER_KEY), newest, "first-2017")
     result = jobs.coverage_span_upsert(spark, awkward_dir, target=str(tmp_path))
     assert_equals_sql(result, awkward_dir, check_sql.COVERAGE_SPAN_UPSERT)
-    assert len(list(tmp_path.glob("*year-2017"))) == 1
+    assert len(list(tmp_path.glob("*first-2017"))) == 1

@@ -38,7 +38,7 @@ def test_a_bad_quarter_leaves_the_last_good_one_live(spark, tmp_path):
 
 
 def test_the_master_table_goes_on_after_a_restart_whatever_was_merged_first(spark, awkward_dir, tmp_path):
-    changes.merge_period(Table(spark, str(tmp_path)), read_feed(spark, awkward_dir), Period(2021, 2), "2021Q2")
+    changes.merge_period(Table(spark, str(tmp_path)), read_feed(spark, awkward_dir), Period(2021, 2), "first-2021Q2")
     result = jobs.feed_master_upsert(spark, awkward_dir, target=str(tmp_path))
     assert_equals_sql(result, awkward_dir, check_sql.FEED_MASTER_UPSERT)
     assert len(list(tmp_path.glob("*2021Q2"))) == 1
