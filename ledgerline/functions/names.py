@@ -40,6 +40,12 @@ def is_selected(name: Column, selector: Column) -> Column:
     )
 
 
+def longest_literal(pattern: Column) -> Column:
+    """The longest lower-cased stretch without % or _, which every name that matches the pattern must contain."""
+    stretches = F.split(F.lower(pattern), "[%_]")
+    return F.array_max(F.transform(stretches, lambda text: F.struct(F.length(text), text.alias("text"))))["text"]
+
+
 def dn_component(dn: Column, index: int) -> Column:
     """A comma-separated part of a distinguished name, counted from 0, without its prefix such as `CN=`."""
     return F.substr(F.get(F.split(dn, ","), index), F.lit(4))

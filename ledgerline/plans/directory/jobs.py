@@ -38,7 +38,7 @@ def similar_access_groups(
     spark: SparkSession, data_dir: str, *, min_similarity: float = 0.6, min_users: int = 5
 ) -> DataFrame:
     """Pairs of groups whose users are nearly the same, and which could be merged."""
-    users = materialize(accounts.user_groups(_export(spark, data_dir)))
+    users = _numbered_users(spark, data_dir)
     elements = users.select(F.explode("items").alias("set_id"), F.col("holder").alias("element"))
     return similar_sets(elements, min_similarity, min_users).toDF("group_a", "group_b", "shared_users", "similarity")
 
@@ -47,7 +47,7 @@ def group_association_rules(
     spark: SparkSession, data_dir: str, *, min_support: int = 10, min_confidence: float = 0.9
 ) -> DataFrame:
     """Rules that say which further group nearly all holders of one or two given groups have."""
-    rules = association_rules(materialize(accounts.user_groups(_export(spark, data_dir))), min_support, min_confidence)
+    rules = association_rules(_numbered_users(spark, data_dir), min_support, min_confidence)
     return rules.selectExpr(
         "given[0] AS if_group_a", "get(given, 1) AS if_group_b", "conclusion AS then_group", "support", "confidence"
     )
@@ -65,5 +65,11 @@ def excess_access_outliers(spark: SparkSession, data_dir: str, *, rare_share: fl
     return roles.excess_access(roles.assign_roles(_export(spark, data_dir)), rare_share)
 
 
+def _numbered_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`user_groups` with numbers for the long names, stored so that every later step sees the same numbers."""
+    users = accounts.user_groups(_export(spark, data_dir))
+    return materialize(users.withColumn("holder", F.monotonically_increasing_id()))
+
+
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "directory_accounts")

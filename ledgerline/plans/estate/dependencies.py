@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.names import is_selected, selector_names, split_list
+from ledgerline.functions.names import is_selected, longest_literal, selector_names, split_list
 from ledgerline.operators.joins import lookup, salted_join
 from ledgerline.plans.estate.catalog import OBJECT_NAME, flag_known_containers, folded, in_user_database, references
 
@@ -27,9 +27,12 @@ def requested_dependents(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     spelled_out = wanted.select("request_id", "name", F.explode(selector_names(selector)).alias("database"))
     open_ended = wanted.where(selector_names(selector).isNull()).fillna({"selector": "%"})
-    users, patterns = refs.select("name", "database").distinct(), open_ended.select("name", selector).distinct()
-    matches = salted_join(users, patterns, ["name"], "database").where(is_selected(F.col("database"), selector))
-    targets = spelled_out.unionByName(open_ended.join(matches, ["name", "selector"]).drop("selector"))
+    patterns = open_ended.select("name", selector).distinct().withColumn("literal", longest_literal(selector))
+    # A pattern that varies by row is compiled for each, so a plain substring test goes first.
+    matches = salted_join(refs.select("name", "database").distinct(), patterns, ["name"], "database").where(
+        F.contains("database", "literal") & is_selected(F.col("database"), selector)
+    )
+    targets = spelled_out.unionByName(open_ended.join(matches, ["name", "selector"]).select(*spelled_out.columns))
     return (
         targets.join(refs, ["name", "database"])
         .selectExpr(

@@ -4,7 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerline.operators.timeline import MIN_SLICE_SETTING
 from ledgerline.session import build_session
@@ -60,6 +60,19 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[DataFrame, str]]:
+    """Everything that is written as Parquet during a test, intermediate steps included, and where."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        seen.append((writer._df, path))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen
+
+
 @pytest.fixture
 def sliced(configure) -> None:
     """Makes timelines cut hot keys however small the table is."""

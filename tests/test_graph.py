@@ -5,7 +5,6 @@ from collections import defaultdict
 from functools import cache
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from ledgerline.operators import graph
 from tests.tables import bag
@@ -89,9 +88,7 @@ def test_reachable(spark, edges):
     ],
     ids=["longest", "shortest", "connected", "reachable", "strong"],
 )
-def test_a_long_chain_is_not_walked_edge_by_edge(spark, monkeypatch, search, measure, expected):
-    steps, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: steps.append(write(writer, path)))
+def test_a_long_chain_is_not_walked_edge_by_edge(spark, writes, search, measure, expected):
     ring = spark.range(0, 300, numPartitions=1).selectExpr("id AS src", "(id + 1) % 300 AS dst")
     assert search(ring, ring.where("dst > 0")).selectExpr(measure).first()[0] == expected
-    assert len(steps) <= 30
+    assert len(writes) <= 30

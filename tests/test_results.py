@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from ledgerline.plans.directory import check_sql as directory_sql
 from ledgerline.plans.directory import jobs as directory
@@ -96,24 +95,11 @@ EXPECTED = {
 each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of everything that is written during a test, intermediate steps included."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
-
-
 @each_job
-def test_result_and_plan_on_realistic_tables(spark, sample_dir, written_plans, job):
+def test_result_and_plan_on_realistic_tables(spark, sample_dir, writes, job):
     result = job(spark, sample_dir)
     assert assert_equals_sql(result, sample_dir, EXPECTED[job]) > 0
-    plans = "".join([*written_plans, plan_of(result)])
+    plans = plan_of(result) + "".join(plan_of(rows) for rows, _ in writes)
     assert re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plans) == []
 
 
