@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -18,21 +19,29 @@ from ledgerline.plans.logs import jobs as logs
 from ledgerline.session import build_session
 from ledgerline.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (enrolment, logs, feed, directory, estate, streaming)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, NetworkRule: NetworkRule.parse}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(enrolment, logs, feed, directory, estate, streaming)
+
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="ledgerline")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         _, source, *options = inspect.signature(job).parameters.values()
         command.add_argument("source", metavar=source.name)
@@ -42,13 +51,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, source, output = options.pop("job"), options.pop("source"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ledgerline").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"ledgerline {name}"), source, **options)
+    result = jobs[name](build_session(f"ledgerline {name}"), source, **options)
     if output:
         result.write.parquet(output)
     else:

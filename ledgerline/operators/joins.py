@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MAX_SALTS = 256
+_MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark `count` rows of a few numbers each for broadcast, if they are few enough; more are joined by a shuffle.
+
+    This is worth more than Spark's own threshold allows when the other side holds whole texts.
+    """
+    return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -5,11 +5,15 @@ They are written as Parquet, so they outlive any executor, and Spark plans the n
 
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.sources.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -31,9 +35,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     session of its batches, so a batch regains it by being read in the session that started the stream.
     """
     spark = reader or rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, spark, scratch_path(spark, "step"))
 
 
 def materialize_measuring(
@@ -43,3 +45,55 @@ def materialize_measuring(
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")), reader)
     return stored, observation.get["value"]
+
+
+class Steps:
+    """The intermediate results of one computation, which are deleted as soon as it has no more use for them.
+
+    Use it in a `with` block, and `materialize` whatever must outlive the block. It deletes only the folders that it
+    wrote itself.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and cut their lineage."""
+        folder = scratch_path(rows.sparkSession, "step")
+        stored = _store(rows, rows.sparkSession, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def store_measuring(self, rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+        """`store`, and the value of one aggregate taken in the same pass: by default the number of rows."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, (F.count("*") if measure is None else measure).alias("value")))
+        return stored, observation.get["value"]
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a stored result outlive the block."""
+        del self._folders[stored]
+        return stored
+
+    def drop(self, *stored: DataFrame) -> None:
+        """Delete stored results now."""
+        for rows in stored:
+            Storage(rows.sparkSession, self._folders.pop(rows)).delete()
+
+
+def _store(rows: DataFrame, reader: SparkSession, folder: str) -> DataFrame:
+    """Nothing can need a write's shuffle files once its rows are stored, so executors drop them straight away."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+    return reader.read.schema(rows.schema).parquet(folder)

@@ -40,3 +40,7 @@ class Storage:
             stream.close()
         if not self._files.rename(draft, self._path(self._root, name)):
             raise OSError(f"could not create {name} in {self.uri()}")
+
+    def delete(self) -> None:
+        """Remove the root with all that it holds. Only for a folder that the caller has made itself."""
+        self._files.delete(self._root, True)
