@@ -7,7 +7,7 @@ enumerate every subset of that list. Here only pairs and triples are counted.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import lookup
+from ledgerline.operators.joins import lookup, salted_join
 from ledgerline.operators.ranking import latest_per_key
 from ledgerline.sources.scratch import materialize
 
@@ -24,7 +24,8 @@ def association_rules(baskets: DataFrame, min_support: int, min_confidence: floa
     pairs = materialize(frequent(held_pairs, "a", "b"))
     # A triple is built from two frequent pairs on its rarest item, which has the fewest partners.
     kept = held_pairs.join(pairs, ["a", "b"], "left_semi")
-    triples = frequent(kept.join(kept.withColumnRenamed("b", "c"), ["holder", "a"]).where("b < c"), "a", "b", "c")
+    held_triples = salted_join(kept, kept.withColumnRenamed("b", "c"), ["holder", "a"], "b").where("b < c")
+    triples = frequent(held_triples, "a", "b", "c")
 
     pair_sets = pairs.selectExpr("sort_array(array(a, b)) AS items", "support")
     conclusions = (
@@ -49,8 +50,7 @@ def _held_pairs(holdings: DataFrame, min_support: int) -> DataFrame:
     widest = latest_per_key(holdings, ["a"], ["width", "holder"], min_support - 1).select("holder", "a")
     partners = holdings.selectExpr("holder", "a AS b", "support AS b_support")
     proposed = materialize(
-        holdings.join(widest, ["holder", "a"], "left_anti")
-        .join(partners, "holder")
+        salted_join(partners, holdings.join(widest, ["holder", "a"], "left_anti"), ["holder"], "b")
         .where("support < b_support OR (support = b_support AND a < b)")
         .select("holder", "a", "b")
     )

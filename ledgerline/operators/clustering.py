@@ -1,76 +1,119 @@
 """Clusters of similar sets, by a k-modes search in which the number of clusters follows from the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import lookup
-from ledgerline.sources.scratch import materialize
+from ledgerline.sources.scratch import materialize, materialize_measuring
 
 # The cluster of the baskets that fit no other.
 LEFTOVER = 0
-# An item points to a cluster that has at least this share of its holders, so it points to at most 50.
-_POINTER_SHARE = 0.02
 
+# A cluster is split while its baskets overlap its core by less than this on average.
+_GOOD_FIT = 0.7
+# The search has settled when a pass raises the mean overlap by less than this.
+_LEAST_GAIN = 0.01
+_BANDS = 16
 
-def cluster_baskets(baskets: DataFrame, min_size: int, passes: int = 2) -> DataFrame:
+
+def cluster_baskets(baskets: DataFrame, min_size: int) -> DataFrame:
     """Add a `cluster` to baskets of sorted, distinct `items`. Equal baskets always share one.
 
-    A basket starts in the cluster of its rarest item that `min_size` baskets hold. In each pass a cluster's core
-    becomes the items that most of its baskets hold, clusters with equal cores merge, and every basket moves to the
-    core it overlaps most. All clusters but the leftover one end up with at least `min_size` baskets.
+    All baskets start in one cluster. In each pass the clusters that fit badly are split, a cluster's core becomes the
+    items that most of its baskets hold, clusters with equal cores merge, and every basket moves to the core that it
+    overlaps most. Passes go on until the fit has settled. All clusters but the leftover one end up with at least
+    `min_size` baskets.
     """
     keyed = baskets.withColumn("profile", F.xxhash64("items"))
     tokens = F.transform("items", lambda item: F.xxhash64(item))
     profiles = materialize(keyed.groupBy("profile").agg(F.min(tokens).alias("tokens"), F.count("*").alias("weight")))
-    holdings = profiles.select("profile", "weight", F.explode("tokens").alias("token"))
-    popularity = holdings.groupBy("token").agg(F.sum("weight").alias("holders"))
-    holdings = materialize(lookup(holdings, popularity, ["token"], "inner"))
-
-    placed = holdings.where(F.col("holders") >= min_size).groupBy("profile", "weight")
-    placed = materialize(placed.agg(F.min_by("token", F.struct("holders", "token")).alias("cluster")))
-    for _ in range(passes):
-        overlaps = materialize(_overlaps(profiles, holdings, _pointers(holdings, placed, min_size)))
-        placed = _best(overlaps)
-    # Baskets of clusters that came out too small take their next best; the other clusters can only grow by that.
-    placed = _best(lookup(overlaps, _sizes(placed, min_size), ["cluster"], "left_semi"))
-    cluster = F.coalesce("cluster", F.lit(LEFTOVER))
-    return keyed.join(placed, "profile", "left").select(*baskets.columns, cluster.alias("cluster"))
+    placed, fit = profiles.withColumns({"cluster": F.lit(LEFTOVER).cast("long"), "overlap": F.lit(0.0)}), 0.0
+    gain = 1.0
+    while gain >= _LEAST_GAIN and fit <= 1 - _LEAST_GAIN:
+        moved, new_fit = materialize_measuring(_move(materialize(_split(placed, min_size)), min_size), _mean_overlap())
+        gain = (new_fit or 0.0) - fit
+        if gain > 0:
+            placed, fit = moved, new_fit
+    return keyed.join(placed.select("profile", "cluster"), "profile").select(*baskets.columns, "cluster")
+
+
+def _mean_overlap() -> Column:
+    return F.sum(F.col("overlap") * F.col("weight")) / F.sum("weight")
+
+
+def _holders(placed: DataFrame) -> DataFrame:
+    """How many baskets of each `cluster` hold each `token`."""
+    held = placed.select("cluster", "weight", F.explode("tokens").alias("token"))
+    return held.groupBy("cluster", "token").agg(F.sum("weight").alias("holders"))
 
 
 def _sizes(placed: DataFrame, min_size: int) -> DataFrame:
     return placed.groupBy("cluster").agg(F.sum("weight").alias("size")).where(F.col("size") >= min_size)
 
 
-def _pointers(holdings: DataFrame, placed: DataFrame, min_size: int) -> DataFrame:
-    """Each distinct `core` with the items (`token`) that point to it.
+def _split(placed: DataFrame, min_size: int) -> DataFrame:
+    """Divide the clusters that fit badly.
 
-    A core is less than twice as long as its cluster's average basket. An item that nearly everyone holds points
-    nowhere, so it does not bring every basket together with every cluster.
+    A profile that `min_size` baskets share becomes a cluster. Any other goes by its rarest item that so many baskets
+    of its cluster hold.
     """
-    held = holdings.join(placed.drop("weight"), "profile").groupBy("cluster", "holders", "token")
-    pointer = F.when(F.col("held") >= F.col("holders") * _POINTER_SHARE, F.col("token"))
-    return (
-        lookup(held.agg(F.sum("weight").alias("held")), _sizes(placed, min_size), ["cluster"], "inner")
-        .where("2 * held > size")
-        .groupBy("cluster")
-        .agg(F.sort_array(F.collect_list("token")).alias("core"), F.collect_list(pointer).alias("pointers"))
-        .select("core", F.explode("pointers").alias("token"))
-        .distinct()
+    poor = placed.groupBy("cluster").agg((_mean_overlap() < _GOOD_FIT).alias("poor"))
+    judged = lookup(placed, poor, ["cluster"], "inner")
+    unfit = judged.where("poor")
+    common = _holders(unfit).where(F.col("holders") >= min_size)
+    marks = (
+        lookup(unfit.withColumn("token", F.explode("tokens")), common, ["cluster", "token"], "inner")
+        .groupBy("profile")
+        .agg(F.min_by("token", F.struct("holders", "token")).alias("mark"))
     )
+    mark = F.when(F.col("poor") & (F.col("weight") >= min_size), F.col("profile")).otherwise(F.col("mark"))
+    divided = judged.join(marks, "profile", "left")
+    return divided.select("profile", "tokens", "weight", F.xxhash64("cluster", mark).alias("cluster"))
 
 
-def _overlaps(profiles: DataFrame, holdings: DataFrame, pointers: DataFrame) -> DataFrame:
-    """The Jaccard `overlap` of each profile with the core of each `cluster` that its items point to."""
+def _move(placed: DataFrame, min_size: int) -> DataFrame:
+    """Give each profile the `cluster` whose core it overlaps most, among those that enough baskets choose."""
+    cores = materialize(
+        lookup(_holders(placed), _sizes(placed, min_size), ["cluster"], "inner")
+        .where("2 * holders > size")
+        .groupBy("cluster")
+        .agg(F.sort_array(F.collect_list("token")).alias("core"))
+    )
+    candidates = placed.join(cores, "cluster").select("profile", "core").union(_alike(placed, cores)).distinct()
     shared = F.size(F.array_intersect("tokens", "core"))
-    candidates = holdings.join(pointers, "token").select("profile", "core").distinct()
-    return candidates.join(profiles, "profile").select(
-        "profile",
-        "weight",
-        F.shiftrightunsigned(F.xxhash64("core"), 1).alias("cluster"),
-        (shared / (F.size("tokens") + F.size("core") - shared)).alias("overlap"),
+    overlaps = materialize(
+        candidates.join(placed, "profile").select(
+            "profile",
+            "weight",
+            F.shiftrightunsigned(F.xxhash64("core"), 1).alias("cluster"),
+            (shared / (F.size("tokens") + F.size("core") - shared)).alias("overlap"),
+        )
     )
+    # Baskets of clusters that came out too small take their next best; the other clusters can only grow by that.
+    chosen = _best(lookup(overlaps, _sizes(_best(overlaps), min_size), ["cluster"], "left_semi"))
+    moved = placed.drop("cluster").join(chosen, ["profile", "weight"], "left")
+    return moved.fillna({"cluster": LEFTOVER, "overlap": 0})
+
+
+def _alike(placed: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each `profile` with every `core` that agrees with it in a band of two MinHash values of the whole set.
+
+    An item's chance to give a value falls with the number of cores that hold it, so an item that everyone holds does
+    not bring every basket together with every cluster.
+    """
+    in_cores = cores.select("core").distinct().withColumn("token", F.explode("core"))
+    handicaps = in_cores.groupBy("token").agg(F.sqrt(F.count("*")).alias("handicap"))
+    winner = "min_by(token, -log(0.5D + xxhash64({}, token) / pow(2, 64)) * handicap)".format
+    bands = ", ".join(f"xxhash64({band}, {winner(2 * band)}, {winner(2 * band + 1)})" for band in range(_BANDS))
+
+    def banded(held: DataFrame, owner: str) -> DataFrame:
+        signed = lookup(held, handicaps, ["token"], "inner").groupBy(owner).agg(F.expr(f"array({bands}) AS bands"))
+        return signed.select(owner, F.explode("bands").alias("band"))
+
+    in_profiles = placed.select("profile", F.explode("tokens").alias("token"))
+    return banded(in_profiles, "profile").join(banded(in_cores, "core"), "band").select("profile", "core")
 
 
 def _best(overlaps: DataFrame) -> DataFrame:
-    best = F.max_by("cluster", F.struct("overlap", "cluster"))
-    return overlaps.groupBy("profile", "weight").agg(best.alias("cluster"))
+    best = overlaps.groupBy("profile", "weight").agg(F.max(F.struct("overlap", "cluster")).alias("best"))
+    return best.select("profile", "weight", "best.*")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_SALTS = 256
+_ROWS_PER_SALT = 1000
 _MAX_BROADCAST_ROWS = 500_000
 
 
@@ -33,13 +33,15 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 def salted_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
     """An inner join in which both sides may have many rows of one key.
 
-    Such a join can be little input and much work, which adaptive execution, going by bytes, does not notice. The
-    rows of `split` are dealt out by the hash of a column, and `copied`, the smaller side, is repeated to meet them.
+    Such a join can be little input and much work, which adaptive execution, going by bytes, does not notice. Where
+    `split` has many rows of a key, they are dealt out by the hash of a column, and that key's rows in `copied` are
+    repeated to meet them: once for every thousand rows that they will give. Other keys are joined as they are.
     """
-    salts = min(int(split.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    split = split.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return split.join(copied, [*keys, "_salt"]).drop("_salt")
+    crowded = split.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
+    split, copied = (lookup(side, crowded, keys).fillna({"_salts": 1}) for side in (split, copied))
+    split = split.withColumn("_salt", F.pmod(F.xxhash64(salt_by), "_salts"))
+    copied = copied.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return split.join(copied, [*keys, "_salts", "_salt"]).drop("_salts", "_salt")
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -1,15 +1,35 @@
 """Sets that have nearly the same elements."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import lookup
+from ledgerline.operators.joins import lookup, salted_join
 from ledgerline.sources.scratch import materialize
 
-# With 20 bands of 4 MinHash values, a pair of similarity 0.8 is missed 3 times in 100,000, and one of 0.6 is found
-# 94 times in 100.
-BANDS = 20
-BAND_WIDTH = 4
+# How often a pair right at the threshold may be missed. At a threshold of 0.6, one of 0.8 is missed once in 100,000.
+_MISS_RATE = 0.05
+# A longer signature would no longer be aggregated in generated code.
+_SIGNATURE_LENGTH = 96
+
+
+def choose_bands(threshold: float, miss_rate: float, length: int) -> tuple[int, int]:
+    """The number and width of MinHash bands that miss a pair right at the threshold with at most that probability.
+
+    The bands are the widest that a signature of `length` values allows, as those raise the fewest false alarms. A
+    threshold too low for that length gets a longer signature.
+    """
+    if not (0 < threshold <= 1 and 0 < miss_rate < 1):
+        raise ValueError("a similarity must be above 0 and at most 1, and a miss rate between 0 and 1")
+
+    def bands(width: int) -> int:
+        return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width))) if threshold < 1 else 1
+
+    width = 1
+    while (width + 1) * bands(width + 1) <= length:
+        width += 1
+    return bands(width), width
 
 
 def similar_sets(elements: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -18,14 +38,14 @@ def similar_sets(elements: DataFrame, threshold: float, min_size: int) -> DataFr
     `elements` has distinct rows (`set_id`, `element`). MinHash bands propose the pairs, so sets are never paired
     just for having an element in common. Equal sets are searched and verified as one, through their leader.
     """
-    signatures = materialize(_signatures(elements).where(F.col("size") >= min_size))
+    bands, width = choose_bands(threshold, _MISS_RATE, _SIGNATURE_LENGTH)
+    signatures = materialize(_signatures(elements, bands, width).where(F.col("size") >= min_size))
     leaders = materialize(signatures.groupBy("size", "digest", "bands").agg(F.min("set_id").alias("leader")))
     copies = lookup(signatures, leaders, ["digest", "size", "bands"], "inner").select("leader", "set_id")
 
     banded = leaders.select(F.explode("bands"), "leader", "size")
     candidates = (
-        banded.toDF("band", "a", "size_a")
-        .join(banded.toDF("band", "b", "size_b"), "band")
+        salted_join(banded.toDF("band", "a", "size_a"), banded.toDF("band", "b", "size_b"), ["band"], "a")
         .where((F.col("a") < F.col("b")) & (F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold))
         .select("a", "b", F.expr("size_a + size_b AS sizes"))
         .distinct()
@@ -47,11 +67,11 @@ def similar_sets(elements: DataFrame, threshold: float, min_size: int) -> DataFr
     )
 
 
-def _signatures(elements: DataFrame) -> DataFrame:
+def _signatures(elements: DataFrame, bands: int, width: int) -> DataFrame:
     """Per set its `size`, a `digest` of its elements and its MinHash `bands`, all combined before the shuffle."""
 
     def band(number: int) -> str:
-        minima = (f"min(xxhash64({number * BAND_WIDTH + i}, token))" for i in range(BAND_WIDTH))
+        minima = (f"min(xxhash64({number * width + i}, token))" for i in range(width))
         return f"xxhash64({', '.join(minima)})"
 
     return (
@@ -60,6 +80,6 @@ def _signatures(elements: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("size"),
             F.bit_xor("token").alias("digest"),
-            F.expr(f"array({', '.join(map(band, range(BANDS)))}) AS bands"),
+            F.expr(f"array({', '.join(map(band, range(bands)))}) AS bands"),
         )
     )

@@ -1,12 +1,13 @@
 """The set operators must not pair everything up because of one very long basket or one very popular item."""
 
-import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.association import association_rules
 from ledgerline.operators.clustering import cluster_baskets
-from ledgerline.operators.similarity import similar_sets
+from ledgerline.operators.joins import salted_join
+from ledgerline.operators.similarity import choose_bands, similar_sets
+from tests.tables import rows_written
 
 TEAMS = 1000
 HOLDINGS = TEAMS * 32 + 1
@@ -22,23 +23,45 @@ def baskets(spark):
     return teams.union(everything)
 
 
-def largest_step(writes):
-    return max(pyarrow.dataset.dataset(path).count_rows() for _, path in writes)
-
-
 def test_rules_count_the_long_basket_without_enumerating_its_pairs(baskets, writes):
     rules = association_rules(baskets, min_support=11, min_confidence=0.9).collect()
     # Each team item implies the other and the common one, and any two of the three imply the third.
     assert len(rules) == 7 * TEAMS and {rule.support for rule in rules} == {11}
-    assert largest_step(writes) <= HOLDINGS
+    assert max(rows_written(writes)) <= HOLDINGS
 
 
 def test_each_team_is_a_cluster_and_meets_no_other(baskets, writes):
     placed = cluster_baskets(baskets, min_size=10).where("holder >= 0").collect()
     assert len({row.cluster for row in placed}) == len({(row.holder // 10, row.cluster) for row in placed}) == TEAMS
-    assert largest_step(writes) <= HOLDINGS
+    assert max(rows_written(writes)) <= HOLDINGS
 
 
 def test_only_the_two_items_of_a_team_are_similar(baskets):
     elements = baskets.selectExpr("explode(items) AS set_id", "holder AS element")
     assert set(similar_sets(elements, 0.6, 5).collect()) == {(f"a{team}", f"b{team}", 11, 1.0) for team in range(TEAMS)}
+
+
+@pytest.mark.parametrize("own_item", ["", ", 'own' || id"])
+def test_roles_that_only_a_combination_of_items_tells_apart_are_found(spark, own_item):
+    items = f"array('dept' || id % 5, 'grade' || id % 3, 'site' || id % 4{own_item}) AS items"
+    placed = cluster_baskets(spark.range(1200).selectExpr("id AS holder", items), min_size=10).collect()
+    assert len({row.cluster for row in placed}) == len({(row.holder % 60, row.cluster) for row in placed}) == 60
+
+
+@pytest.mark.parametrize("threshold", [0.02, 0.5, 0.8, 0.95, 1.0])
+def test_bands_follow_the_threshold(threshold):
+    bands, width = choose_bands(threshold, 1e-5, 256)
+    assert (1 - threshold**width) ** bands <= 1e-5
+
+
+def test_a_low_threshold_finds_the_pairs_just_above_it(spark):
+    pairs = spark.range(200).selectExpr("id AS set_id", "id div 2 * 100 + id % 2 * 10 AS first")
+    found = similar_sets(pairs.selectExpr("set_id", "explode(sequence(first, first + 19)) AS element"), 0.3, 5)
+    assert found.count() >= 93
+
+
+def test_a_salted_join_pairs_every_row_of_a_crowded_key_once(spark):
+    split = spark.range(3000).selectExpr("if(id < 2500, 0, id) AS key", "id AS a")
+    copied = spark.sql("VALUES (0L, 1), (0L, 2), (2999L, 3), (7L, 4) AS copied(key, b)")
+    expected = [(0, a, b) for a in range(2500) for b in (1, 2)] + [(2999, 2999, 3)]
+    assert sorted(salted_join(split, copied, ["key"], "a").collect()) == expected
