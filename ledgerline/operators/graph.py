@@ -7,7 +7,7 @@ a limit on depth, and all but the ranking shortcut long chains instead of follow
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import lookup
@@ -16,6 +16,8 @@ from ledgerline.sources.scratch import materialize, materialize_measuring
 _LEAST_LABEL = -(2**63)
 # Path lengths on a circle double in every iteration; no path without one comes near this.
 _ENDLESS = 2**60
+# A node with at most this many open edges is bypassed, so a step multiplies the edges by at most as much.
+_NARROW = 4
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
@@ -43,41 +45,36 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 def longest_paths(edges: DataFrame) -> DataFrame:
     """For each `node` with an outgoing edge, the `length` of its longest path; null if it leads into a circle.
 
-    An edge stands for a path of some length, and one with a null `dst` for a path followed to its end. A node with
-    at most one open edge is bypassed: edges into it take over its paths.
+    An edge stands for a path of some length, and one with a null `dst` for a path followed to its end. A node without
+    open edges is settled: it is written once and not carried on. A node with few open edges is bypassed: edges into it
+    take over its paths, so chains and narrow ladders are crossed in doubling steps.
     """
-    paths = edges.select("src", "dst", F.lit(1).cast("long").alias("length"))
+    is_open, is_settled = F.col("dst").isNotNull(), F.col("open_edges") == 0
+    open_edges = F.count("dst").over(Window.partitionBy("src")).alias("open_edges")
+    paths = edges.select("src", "dst", F.expr("1L AS length"), open_edges)
     paths, progress = materialize_measuring(paths, F.count("*"))
-    is_open = F.col("dst").isNotNull()
-    summary = [
-        F.count("dst").alias("open_edges"),
-        F.max("dst").alias("onward"),
-        F.max(F.when(is_open, F.col("length"))).alias("onward_length"),
-        F.max(F.when(~is_open, F.col("length"))).alias("ended_length"),
-    ]
-
-    def path(dst: Column, extra: Column) -> Column:
-        return F.struct(dst.alias("dst"), F.least(F.col("length") + extra, F.lit(_ENDLESS)).alias("length"))
-
-    ended = path(F.lit(None), F.coalesce("ended_length", F.lit(0)))
-    closes = is_open & (F.coalesce("open_edges", F.lit(0)) == 0)
-    extended = (
-        F.when(closes, F.array(ended))
-        .when(F.col("open_edges") == 1, F.array(ended, path(F.col("onward"), F.col("onward_length"))))
-        .otherwise(F.array(path(F.col("dst"), F.lit(0))))
-    )
+    settled = []
     while progress:
-        targets = paths.groupBy("src").agg(*summary).withColumnRenamed("src", "dst")
+        targets = paths.selectExpr("src AS dst", "if(open_edges = 0, length, -1) AS rest")
+        advanced = (
+            lookup(paths.where(is_open), targets.distinct(), ["dst"])
+            .selectExpr("src", "if(rest < 0, dst, NULL) AS dst", "length + greatest(rest, 0) AS length", "open_edges")
+            .union(paths.where(~is_open & ~is_settled))
+        )
+        narrow = advanced.where(F.col("open_edges") <= _NARROW).groupBy("src")
+        bypasses = narrow.agg(F.collect_list(F.struct("dst", "length"))).toDF("dst", "onward")
         merged = (
-            lookup(paths.where(is_open), targets, ["dst"])
-            .select("src", F.inline(extended), closes.alias("closed"))
-            .unionByName(paths.where(~is_open).withColumn("closed", F.lit(False)))
+            lookup(advanced.where(is_open), bypasses, ["dst"])
+            .withColumn("step", F.expr("explode(coalesce(onward, array(struct(dst, 0L AS length))))"))
+            .selectExpr("src", "step.dst", f"least(length + step.length, {_ENDLESS}) AS length")
+            .union(advanced.where(~is_open).drop("open_edges"))
             .groupBy("src", "dst")
-            .agg(F.max("length").alias("length"), F.max("closed").alias("closed"))
+            .agg(F.max("length").alias("length"))
         )
-        paths, progress = materialize_measuring(merged, F.count_if("closed"))
-    length = F.when(F.count("dst") == 0, F.max("length"))
-    return paths.groupBy(F.col("src").alias("node")).agg(length.alias("length"))
+        paths, progress = materialize_measuring(merged.select("*", open_edges), F.some(is_settled) & F.some(is_open))
+        settled.append(paths.where(is_settled).select("src", "length"))
+    endless = paths.where(~is_settled).selectExpr("src", "CAST(NULL AS long)").distinct()
+    return reduce(DataFrame.union, settled, endless).toDF("node", "length")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

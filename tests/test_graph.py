@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 
 from ledgerline.operators import graph
-from tests.tables import bag
+from tests.tables import bag, rows_written
 
 
 def tangle():
@@ -92,3 +92,9 @@ def test_a_long_chain_is_not_walked_edge_by_edge(spark, writes, search, measure,
     ring = spark.range(0, 300, numPartitions=1).selectExpr("id AS src", "(id + 1) % 300 AS dst")
     assert search(ring, ring.where("dst > 0")).selectExpr(measure).first()[0] == expected
     assert len(writes) <= 30
+
+
+def test_a_ladder_is_not_rewritten_level_by_level(spark, writes):
+    ladder = spark.range(0, 40, numPartitions=1).selectExpr("id AS src", "explode(array(id + 1, id + 2)) AS dst")
+    assert dict(graph.longest_paths(ladder).collect()) == {node: 40 - node for node in range(40)}
+    assert len(writes) <= 12 and sum(rows_written(writes)) <= 12 * 80
