@@ -39,7 +39,7 @@ def previous_span(spans: DataFrame, keys: Sequence[str], rank: Column, probe: Co
     timeline = Timeline.fit(points, keys, ["at", "is_start", "row_id"])
 
     # A span that ends no later than it starts may lead at its own start, so the runner-up is tracked as well.
-    points = timeline.scan(timeline.slice(points), best=max_before(F.when(is_end, F.col("span"))))
+    points = timeline.scan(timeline.prepare(points), best=max_before(F.when(is_end, F.col("span"))))
     beaten = F.when(is_end & F.col("best").isNotNull(), F.least("span", "best"))
     points = timeline.scan(points, runner_up=running_max(beaten))
     previous = F.when(F.col("best.row_id") == F.col("row_id"), F.col("runner_up")).otherwise(F.col("best"))

@@ -19,7 +19,8 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], slack: Column) ->
     Returns the merged intervals with their summed `weight` and the `previous_end` of the one before.
     """
     timeline = Timeline.fit(intervals, keys, _ORDER)
-    swept = timeline.scan(timeline.slice(intervals), reached=max_before(F.col("end")))
+    intervals = timeline.prepare(intervals.select(*keys, *_ORDER, "end", "weight"))
+    swept = timeline.scan(intervals, reached=max_before(F.col("end")))
     opens = F.col("reached").isNull() | (F.col("start") > F.col("reached") + slack)
     return (
         timeline.scan(swept, opened=running_max(F.when(opens, F.col("start"))))
@@ -40,8 +41,9 @@ def contested_days(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     interval that it overlaps is overlapped by that one too.
     """
     timeline = Timeline.fit(intervals, keys, _ORDER)
+    intervals = timeline.prepare(intervals.select(*keys, *_ORDER, "end", "owner"))
     overlaps = (
-        timeline.scan(timeline.slice(intervals), rival=max_before(F.struct("end", "owner")))
+        timeline.scan(intervals, rival=max_before(F.struct("end", "owner")))
         .where((F.col("rival.owner") != F.col("owner")) & (F.col("rival.end") >= F.col("start")))
         .withColumn("until", F.least("end", "rival.end"))
     )

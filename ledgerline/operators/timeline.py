@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ledgerline.sources.scratch import materialize
+
 MIN_SLICE_SETTING = "spark.ledgerline.minSliceRows"
 _DEFAULT_MIN_SLICE = 50_000
 _MAX_SLICES = 16_384
@@ -107,7 +109,7 @@ class Timeline:
         return (rows.repartition(*self.keys) if self.keys and self.cuts is None else rows).distinct()
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `_slice`. Doing so before several scans lets them share one shuffle and one sort."""
+        """Add each row's `_slice`."""
         if self.cuts is None or "_slice" in rows.columns:
             return rows
         node = F.col("_slice")
@@ -116,6 +118,14 @@ class Timeline:
             rows = rows.withColumn("_slice", node * 2 + F.when(level[node] <= F.col("_point"), 1).otherwise(0))
         return rows.drop("_point")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Ready narrow rows for a chain of scans, which then share one shuffle and one sort.
+
+        If a key is oversized, each scan reads its input twice. So the sliced rows are stored, and so is what each scan
+        carries across the cuts: the source is read once, and no scan repeats the summaries of those before it.
+        """
+        return rows if self.cuts is None else materialize(self.slice(rows))
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column for each named scan."""
         if self.cuts is None:
@@ -126,7 +136,8 @@ class Timeline:
         window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
         partial = sliced.withColumns({name: scan.inside(window) for name, scan in scans.items()})
         # One row per slice of an oversized key: a few times _MAX_SLICES at most, whatever the size of the input.
-        carried = F.broadcast(self._carried(sliced.where(self.cuts.oversized), scans))
+        carried = self._carried(sliced.where(self.cuts.oversized), scans)
+        carried = F.broadcast(materialize(carried) if "_slice" in rows.columns else carried)
         joined = partial.join(carried, F.struct(*self.keys, "_slice") == F.col("_receiver"), "left")
         results = [scan.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, scan in scans.items()]
         return joined.select(*rows.columns, *results)
