@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import code, with_codes
 from ledgerline.functions.times import moment
+from ledgerline.operators.joins import lookup
 from ledgerline.operators.ranking import latest_element
 from ledgerline.sources.inputs import read_input
+from ledgerline.sources.scratch import materialize
 
 # Kinds of eligibility event.
 START, RESUME, TERMINATION, SEPARATION = "SL", "RI", "TM", "SE"
@@ -51,11 +53,24 @@ class Extracts:
 
     def as_known_at(self, at: datetime, ledger: DataFrame) -> Self:
         """The extracts without the events and spans that were entered after a time, and with another ledger."""
-        replaced = {
-            "eligibility_events": self._load("eligibility_events").where(F.col("recorded_at") <= moment(at)),
-            "coverage_spans": self._load("coverage_spans").where(F.col("created_at") <= moment(at)),
-            "letter_ledger": ledger,
-        }
+        return self._with(
+            eligibility_events=self._load("eligibility_events").where(F.col("recorded_at") <= moment(at)),
+            coverage_spans=self._load("coverage_spans").where(F.col("created_at") <= moment(at)),
+            letter_ledger=ledger,
+        )
+
+    def about(self, members: DataFrame) -> Self:
+        """The extracts with only these members, and only the events, in any group, of them and their households.
+
+        Both are stored, so the full tables are read once however many rules look at them.
+        """
+        members = materialize(members)
+        addressees = members.selectExpr("stack(2, true, subscriber_id, false, member_id) AS (household, addressee)")
+        events = self._load("eligibility_events").select("*", *_address())
+        events = lookup(events, addressees.distinct(), ["addressee", "household"], "left_semi")
+        return self._with(members=members, eligibility_events=materialize(events))
+
+    def _with(self, **replaced: DataFrame) -> Self:
         return type(self)(lambda name: replaced[name] if name in replaced else self._load(name))
 
     @cached_property
@@ -100,14 +115,11 @@ def comparable_events(events: DataFrame) -> DataFrame:
 
 def addressed(events: DataFrame) -> DataFrame:
     """Events by whom they concern: the `addressee` is a subscriber if `household` is true, else a member."""
-    return events.select(
-        is_household_event().alias("household"),
-        F.coalesce("member_id", "subscriber_id").alias("addressee"),
-        "row_id",
-        "group_key",
-        "eff_at",
-        "recorded_at",
-    )
+    return events.select(*_address(), "row_id", "group_key", "eff_at", "recorded_at")
+
+
+def _address() -> list[Column]:
+    return [is_household_event().alias("household"), F.coalesce("member_id", "subscriber_id").alias("addressee")]
 
 
 def is_household_event() -> Column:

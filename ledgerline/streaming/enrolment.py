@@ -24,6 +24,8 @@ from ledgerline.sources.tables import Table
 
 STATUS_KEY = ("subscriber_id", "member_id", "category")
 
+_STOP_LANES = 8
+
 
 def latest_status(events: DataFrame) -> DataFrame:
     """The last recorded event and the number of distinct events per household or member and category."""
@@ -40,7 +42,8 @@ def stop_resume_pairs(events: DataFrame, within_days: int) -> DataFrame:
     """Each stop with each resume of the same person and group that was recorded within so many days after it.
 
     Time is cut into stretches of that length and made part of the join key, so an event meets only those near it
-    and a long history is spread over many tasks.
+    and a long history is spread over many tasks. Stops are also dealt into lanes, each with a copy of the rarer
+    resumes, since nothing splits a stream's crowded key while it runs.
     """
     reach = within_days * 86_400 * MICROS_PER_SECOND
 
@@ -57,8 +60,10 @@ def stop_resume_pairs(events: DataFrame, within_days: int) -> DataFrame:
         )
 
     stops = side("stop", *STOPS).withColumn("stretch", F.explode(F.expr("array(stretch, stretch + 1)")))
+    resumes = side("resume", RESUME).withColumn("lane", F.explode(F.lit(list(range(_STOP_LANES)))))
     return (
-        stops.join(side("resume", RESUME), ["person", "stretch"])
+        stops.withColumn("lane", F.pmod(F.hash("stop_row_id"), F.lit(_STOP_LANES)))
+        .join(resumes, ["person", "stretch", "lane"])
         .selectExpr("stop_row_id", "resume_row_id", "person.subscriber_id", "resume_us - stop_us AS lag_us")
         .where(F.col("lag_us").between(0, reach))
     )
@@ -77,7 +82,7 @@ def queue_letters(queue: Table, stops: DataFrame, label: str, extracts: Extracts
     everyone = extracts.members.selectExpr("false AS household", "member_id AS addressee", "member_id")
     subscribers = extracts.members.where(F.col("role") == SUBSCRIBER).selectExpr("true", "subscriber_id", "member_id")
     recorded_at = F.col("recorded_at")
-    wanted = (
+    wanted = materialize(
         materialize(stops, queue.spark)
         .where(since_go_live(recorded_at, extracts))
         .join(opt_in_periods(extracts.groups), "group_key")
@@ -85,6 +90,6 @@ def queue_letters(queue: Table, stops: DataFrame, label: str, extracts: Extracts
         .join(everyone.union(subscribers), ["household", "addressee"])
         .withColumn("group_code", code("group_id"))
     )
-    marked = lookup(wanted, ledger_marks(extracts, END_OF_COVER_LETTER), ["member_id", "group_code"])
+    marked = lookup(wanted, ledger_marks(extracts, END_OF_COVER_LETTER, wanted), ["member_id", "group_code"])
     due = marked.where(after_mark(recorded_at, "last_mailed_at"))
     queue.append(due.selectExpr("row_id", "member_id", "group_id", "eff_at AS term_at"), label)

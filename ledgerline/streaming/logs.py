@@ -1,15 +1,20 @@
 """Live views of the step log."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import start_of_hour, to_zone
 from ledgerline.operators.intervals import merge_intervals
-from ledgerline.operators.joins import lookup
+from ledgerline.operators.joins import flag_matches, lookup
 from ledgerline.plans.logs.runtimes import is_error, with_runtimes
-from ledgerline.sources.scratch import materialize_measuring
+from ledgerline.sources.scratch import materialize, materialize_measuring
 from ledgerline.sources.tables import KeyedTable
 
+_RUN_RANGES = 32
+
 
 def hourly_counts(entries: DataFrame, zone: str) -> DataFrame:
     """Running counts of distinct entries and errors per UTC hour and step."""
@@ -23,13 +28,26 @@ def hourly_counts(entries: DataFrame, zone: str) -> DataFrame:
 
 
 def revise_runtimes(table: KeyedTable, batch: DataFrame, label: str) -> None:
-    """Recompute the runs that a batch touches, and store the rows that are new or have changed."""
+    """Store a batch's entries with their runtimes, and revise the stored entries whose runtime they change.
+
+    An entry changes only the one before it and its run's last. So of a run's history, only the hours that the batch
+    falls into are sorted again. Any other hour is stood in for by its first and last entry.
+    """
     arrived, stored = _with_stored_runs(table, batch.select("id", "run_id", "step", "logged_at"))
     if stored is None:
         table.upsert(with_runtimes(arrived, ["run_id"]), label)
-    else:
-        revised = with_runtimes(arrived.union(stored.select(*arrived.columns)), ["run_id"])
-        table.upsert(revised.join(stored, ["id", "runtime_us", "is_last"], "left_anti"), label)
+        return
+    hour = start_of_hour(F.col("logged_at")).alias("hour")
+    entry = F.struct("logged_at", "id", "step", "runtime_us", "is_last")
+    context = materialize(
+        flag_matches(stored.select("*", hour), arrived.select("run_id", hour), ["run_id", "hour"], "touched")
+        .groupBy("run_id", "hour", F.when(F.col("touched"), F.col("id")))
+        .agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
+        .selectExpr("run_id", "inline(array_distinct(array(first, last)))", "last.id AS last_id")
+    )
+    revised = with_runtimes(arrived.union(context.select(*arrived.columns)), ["run_id"])
+    with_successor = revised.join(context.where("id != last_id"), "id", "left_anti")
+    table.upsert(with_successor.join(context, ["id", "runtime_us", "is_last"], "left_anti"), label)
 
 
 def extend_sessions(table: KeyedTable, batch: DataFrame, label: str, idle_minutes: int) -> None:
@@ -46,9 +64,14 @@ def extend_sessions(table: KeyedTable, batch: DataFrame, label: str, idle_minute
 
 
 def _with_stored_runs(table: KeyedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The batch, computed once, and the table's rows of the same runs. The range of run ids prunes the scan."""
+    """The batch, computed once, and the table's rows of the same runs.
+
+    A few ranges of run ids prune the scan, so a late entry of an old run does not bring in all runs since.
+    """
     arrived, (lowest, highest) = materialize_measuring(batch, F.struct(F.min("run_id"), F.max("run_id")), table.spark)
     if not table.exists():
         return arrived, None
-    nearby = table.read().where(F.col("run_id").between(lowest, highest))
-    return arrived, lookup(nearby, arrived.select("run_id").distinct(), ["run_id"], "left_semi")
+    width = ((highest or 0) - (lowest or 0)) // _RUN_RANGES + 1
+    ranges = arrived.groupBy(F.expr(f"run_id div {width}")).agg(F.min("run_id"), F.max("run_id")).collect()
+    nearby = reduce(or_, (F.col("run_id").between(low, high) for _, low, high in ranges), F.lit(False))
+    return arrived, lookup(table.read().where(nearby), arrived.select("run_id").distinct(), ["run_id"], "left_semi")

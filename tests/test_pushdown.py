@@ -1,6 +1,7 @@
 """Selective filters and narrow column lists must reach the Parquet scan."""
 
 import re
+from itertools import pairwise
 
 from ledgerline.plans.enrolment import networks
 from ledgerline.plans.enrolment.extracts import Extracts
@@ -9,7 +10,7 @@ from ledgerline.plans.enrolment.terminations import LetterRun, termination_notic
 from ledgerline.plans.estate import jobs as estate
 from ledgerline.plans.feed import jobs as feed
 from ledgerline.plans.logs import jobs as logs
-from tests.tables import plan_of
+from tests.tables import plan_of, scans_of
 
 
 def scan_details(rows, heading):
@@ -31,9 +32,13 @@ def test_new_enrolments_start_from_recent_spans(spark, sample_dir):
     assert "GreaterThanOrEqual(created_at,2016-12-11" in "".join(scan_details(enrolments, "PushedFilters"))
 
 
-def test_the_letter_run_reads_the_spans_once(spark, sample_dir):
+def test_the_letter_run_reads_each_large_table_once_and_sums_up_only_claimants(spark, sample_dir, writes):
     notices = termination_notices(Extracts.read(spark, sample_dir), LetterRun(RUN_AT))
-    assert sum("eligible" in schema for schema in scan_details(notices, "ReadSchema")) == 1
+    for table in ("members", "eligibility_events", "coverage_spans", "letter_ledger"):
+        assert scans_of(table, notices, *[rows for rows, _ in writes]) == 1
+    plan = notices._jdf.queryExecution().optimizedPlan().toString()
+    steps = re.findall(r"Aggregate|LeftSemi|(?<=Relation ).*(?:eligible|letter_type)", plan)
+    assert [before for before, step in pairwise(steps) if step.startswith("[")] == ["LeftSemi", "LeftSemi"]
 
 
 def test_unused_text_and_nested_fields_are_not_read(spark, sample_dir):

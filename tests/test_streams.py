@@ -1,6 +1,7 @@
 """Streams fed in shuffled batches, with crashes on either side of the table's commit."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerline.sources.storage import Storage
 from ledgerline.streaming import check_sql, jobs, runner
 from tests.awkward import awkward_rows
-from tests.tables import assert_equals_sql, land
+from tests.tables import assert_equals_sql, land, plan_of, rows_written
 
 STREAMS = {
     jobs.stream_step_runtimes: ("step_log", check_sql.RUNTIMES_WITHIN_RUNS),
@@ -63,3 +64,18 @@ def test_the_snapshot_switches_to_a_newer_quarter_and_ignores_an_older_one(spark
         snapshot = jobs.stream_feed_latest_snapshot(spark, folder, target=str(tmp_path / "target"))
         seen.append(sorted(row.line_id for row in snapshot.collect()))
     assert seen == [[], [1], [2], [2], [2, 4]]
+
+
+def test_a_late_entry_revises_its_neighbours_and_not_its_runs_history(spark, tmp_path, writes):
+    def entry(key, run, minutes):
+        return {"id": key, "run_id": run, "logged_at": datetime(2021, 3, 1) + timedelta(minutes=minutes)}
+
+    folder, target = land(tmp_path, "step_log", [entry(key, 1, key) for key in range(3000)]), str(tmp_path / "target")
+    jobs.stream_step_runtimes(spark, folder, target=target)
+    writes.clear()
+    land(tmp_path, "step_log", [entry(5000, 1, 600.5), entry(5001, 9000, 0)])
+    result = jobs.stream_step_runtimes(spark, folder, target=target)
+    # The batch; one hour in full and the ends of 49 others; the two new entries and the one before the late one.
+    assert rows_written(writes) == [2, 60 + 2 * 49, 3]
+    assert "LessThanOrEqual(run_id,1)" in plan_of(writes[1][0])
+    assert_equals_sql(result, folder, check_sql.RUNTIMES_WITHIN_RUNS)
