@@ -14,6 +14,7 @@ from ledgerline.plans.directory import jobs as directory
 from ledgerline.plans.enrolment import jobs as enrolment
 from ledgerline.plans.enrolment.networks import NetworkRule
 from ledgerline.plans.estate import jobs as estate
+from ledgerline.plans.estate.drift import RootRule
 from ledgerline.plans.feed import jobs as feed
 from ledgerline.plans.logs import jobs as logs
 from ledgerline.session import build_session
@@ -21,7 +22,12 @@ from ledgerline.streaming import jobs as streaming
 
 Jobs = dict[str, Callable[..., DataFrame]]
 
-_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, NetworkRule: NetworkRule.parse}
+_PARSERS = {
+    datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
+    NetworkRule: NetworkRule.parse,
+    RootRule: RootRule.parse,
+}
 
 
 def jobs_of(*modules: ModuleType) -> Jobs:

@@ -17,7 +17,13 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(items, 1) == digest), F.lit(False))
 
 
-def json_string(text: Column, key: str, path: str) -> Column:
-    """The string at `path` below a top-level key; null if there is nothing, or a value of another type."""
-    value = F.try_variant_get(F.from_json(text, f"`{key}` variant", _STRICT)[key], path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def string_in_first(text: Column, list_key: str, key: str) -> Column:
+    """The string under `key` in the first element of a top-level list; null for nothing or a value of another type.
+
+    Only that one value is parsed for its type, since a variant rejects repeated keys anywhere inside it. The lookup
+    by path rules out a first element that is itself a string with JSON in it.
+    """
+    first = F.get(F.from_json(text, f"`{list_key}` array<string>", _STRICT)[list_key], 0)
+    value = F.from_json(first, f"`{key}` variant", _STRICT)[key]
+    in_object = F.get_json_object(text, f"$.{list_key}[0].{key}").isNotNull()
+    return F.when(in_object & (F.schema_of_variant(value) == "STRING"), value.cast("string"))

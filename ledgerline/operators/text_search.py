@@ -6,6 +6,8 @@ and those are matched by an equality join, which spreads evenly whatever project
 
 from collections.abc import Sequence
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,44 +16,75 @@ from ledgerline.operators.joins import lookup
 
 _WORD = f"[{WORD_CHARACTERS}]"
 _SEPARATOR = f"[^{WORD_CHARACTERS}]"
-# Longer stretches of text are cut into overlapping pieces that advance by this many characters.
+# Longer words are cut into overlapping pieces that advance by this many characters.
 _STRIDE = 64
+# What one task gets of the names that are more than a word, and of the texts to search for them.
+_NAMES_PER_TASK = 200_000
+_TEXT_BYTES_PER_TASK = 2**25
 
 
 def contained_names(names: DataFrame, texts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The distinct (scope, `name`) for which a `text` of the same scope contains the name anywhere.
+    """Each (scope, `name`) that a `text` of the same scope contains anywhere, with the least `origin` of such a text.
 
-    A name can lie only in a stretch of text made of the characters that the scope's names use. Such stretches are
-    short and repeat a lot, so their distinct substrings of the wanted lengths are few.
+    A name that is one word can lie only inside a word. Words are short and repeat a lot, so their distinct substrings
+    of the wanted lengths are few. A name with spaces or punctuation could start at any character, so no candidates
+    are cut for it: the texts of its scope pass once through an automaton of such names.
     """
-    names = names.select(*scope, "name")
-    pieces = (
-        lookup(texts.select(*scope, "text"), _piece_patterns(names, scope), scope, "inner")
-        .select(*scope, "lengths", F.explode(F.array_distinct(F.regexp_extract_all("text", "pattern"))).alias("piece"))
-        .distinct()
-    )
-    candidates = (
-        pieces.withColumn("length", F.explode("lengths"))
+    names, texts = names.select(*scope, "name"), texts.select(*scope, "text", "origin")
+    is_phrase = F.col("name").rlike(_SEPARATOR)
+    found = _find_words(names.where(~is_phrase), texts, scope)
+    if not names.where(is_phrase).isEmpty():
+        found = found.unionByName(_find_phrases(names.where(is_phrase).distinct(), texts, scope))
+    return found.groupBy(*scope, "name").agg(F.min("origin").alias("origin"))
+
+
+def word_candidates(names: DataFrame, texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The parts of the texts' distinct words that are as long as some name of their scope."""
+    shortest, longest = F.array_min("lengths"), F.array_max("lengths")
+    pattern = F.format_string(f"(?=({_WORD}{{%d,%d}})){_WORD}{{0,{_STRIDE}}}", shortest, longest + _STRIDE)
+    shapes = names.groupBy(*scope).agg(F.sort_array(F.collect_set(F.length("name"))).alias("lengths"))
+    return (
+        lookup(texts, shapes.withColumn("pattern", pattern), scope, "inner")
+        .withColumn("piece", F.explode(F.array_distinct(F.regexp_extract_all("text", "pattern"))))
+        .groupBy(*scope, "piece", "lengths")
+        .agg(F.min("origin").alias("origin"))
+        .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("piece"))
         .withColumn("offset", F.explode(F.sequence(F.lit(1), F.length("piece") - F.col("length") + 1)))
-        .select(*scope, F.substr("piece", "offset", "length").alias("name"))
+        .select(*scope, F.substr("piece", "offset", "length").alias("name"), "origin")
     )
-    return lookup(candidates, names.distinct(), [*scope, "name"], "left_semi").distinct()
 
 
-def _piece_patterns(names: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Per scope, the `lengths` of its names and a `pattern` that captures every stretch that could hold one."""
-    separators = F.explode_outer(F.regexp_extract_all("name", F.lit(_SEPARATOR), 0))
-    escaped = F.concat(F.lit(r"\x{"), F.hex(F.ascii("separator")), F.lit("}"))
-    shapes = (
-        names.select(*scope, F.length("name").alias("length"), separators.alias("separator"))
-        .groupBy(*scope)
-        .agg(F.sort_array(F.collect_set("length")).alias("lengths"), F.collect_set(escaped).alias("separators"))
+def _find_words(names: DataFrame, texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return lookup(word_candidates(names, texts, scope), names.distinct(), [*scope, "name"], "left_semi")
+
+
+def _find_phrases(names: DataFrame, texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A large scope has its names dealt into blocks and its texts into lanes, and each block meets each lane."""
+
+    def search(task: pa.Table) -> pa.Table:
+        automaton, first_holder = ahocorasick.Automaton(), {}
+        for name in task["name"].drop_null().to_pylist():
+            automaton.add_word(name, name)
+        automaton.make_automaton()
+        searched = task.filter(task["text"].is_valid()).sort_by("origin")
+        for row, text in enumerate(searched["text"].to_pylist() if len(automaton) else []):
+            for _, name in automaton.iter(text):
+                first_holder.setdefault(name, row)
+        holders = searched.select([*scope, "origin"]).take(pa.array(list(first_holder.values()), pa.int64()))
+        return holders.append_column("name", pa.array(list(first_holder), pa.string()))
+
+    blocks = names.groupBy(*scope).agg(F.ceil(F.count("*") / _NAMES_PER_TASK).alias("blocks"))
+    lanes = (F.floor(F.sum(F.octet_length("text")) / _TEXT_BYTES_PER_TASK) + 1).alias("lanes")
+    sizes = blocks.join(texts.groupBy(*scope).agg(lanes), list(scope))
+    dealt_names = lookup(names, sizes, scope, "inner").selectExpr(
+        "*", "pmod(xxhash64(name), blocks) AS block", "explode(sequence(0, lanes - 1)) AS lane"
     )
-    usable = F.concat(F.lit(f"[{WORD_CHARACTERS}"), F.array_join(F.sort_array("separators"), ""), F.lit("]"))
-    shortest, longest = F.array_min("lengths"), F.array_max("lengths")
-    pattern = F.format_string(f"(?=(%s{{%d,%d}}))%s{{0,{_STRIDE}}}", usable, shortest, longest + _STRIDE, usable)
-    return shapes.select(*scope, "lengths", pattern.alias("pattern"))
+    dealt_texts = lookup(texts, sizes, scope, "inner").selectExpr(
+        "*", "explode(sequence(0, blocks - 1)) AS block", "pmod(xxhash64(origin, text), lanes) AS lane"
+    )
+    tasks = dealt_names.unionByName(dealt_texts, allowMissingColumns=True)
+    return tasks.groupBy(*scope, "block", "lane").applyInArrow(search, tasks.select(*scope, "origin", "name").schema)
 
 
 def mentioned_names(names: DataFrame, texts: DataFrame, opening: str) -> DataFrame:

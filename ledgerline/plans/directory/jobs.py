@@ -6,21 +6,32 @@ from pyspark.sql import functions as F
 from ledgerline.operators.association import association_rules
 from ledgerline.operators.similarity import similar_sets
 from ledgerline.plans.directory import accounts, roles
+from ledgerline.sources.database import Database
 from ledgerline.sources.inputs import read_input, read_json_export
 from ledgerline.sources.scratch import materialize
 from ledgerline.sources.tables import Table
 
 
 def directory_membership_load(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, json_export: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    json_export: str | None = None,
+    url: str | None = None,
 ) -> DataFrame:
-    """Refill the table of people and their direct groups, from the input table or a JSON export below `data_dir`."""
+    """Refill the table of people and their direct groups, from the input table or a JSON export below `data_dir`.
+
+    With a JDBC `url`, that database's table `directory_memberships` is refilled as well.
+    """
     if json_export is None:
         export = _export(spark, data_dir)
     else:
         export = read_json_export(spark, f"{data_dir}/{json_export}", "directory_accounts")
     table = Table(spark, target)
     table.reload(accounts.direct_memberships(export))
+    if url:
+        Database(spark, url).replace(table.read(), "directory_memberships", keep_definition=True)
     return table.read()
 
 

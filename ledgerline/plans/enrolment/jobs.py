@@ -17,7 +17,7 @@ from ledgerline.plans.enrolment.ledger import NOTICE_LIMITS, Mailroom
 from ledgerline.plans.enrolment.networks import NETWORK_RULES, NetworkRule
 from ledgerline.plans.enrolment.terminations import LetterRun
 from ledgerline.sources.scratch import materialize, scratch_path
-from ledgerline.sources.tables import KeyedTable, publish
+from ledgerline.sources.tables import MAX_PENDING_WRITES, KeyedTable, content_digest, publish
 
 # The dates that apply unless a caller names others.
 RUN_AT = datetime(2017, 1, 10, 18)
@@ -42,19 +42,19 @@ def termination_letters(
 def subscriber_terminations(spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT) -> DataFrame:
     """Subscribers whose most recent stop has had no letter yet."""
     extracts = Extracts.read(spark, data_dir)
-    return terminations.unreported_endings(extracts, LetterRun(run_at), terminations.subscriber_claims)
+    return terminations.unreported_endings(extracts, LetterRun(run_at), terminations.STOPPED_SUBSCRIBERS)
 
 
 def spouse_terminations(spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT) -> DataFrame:
     """Spouses whose own separation from the policy has had no letter yet."""
     extracts = Extracts.read(spark, data_dir)
-    return terminations.unreported_endings(extracts, LetterRun(run_at), terminations.spouse_claims)
+    return terminations.unreported_endings(extracts, LetterRun(run_at), terminations.SEPARATED_SPOUSES)
 
 
 def dependent_age_outs(spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT) -> DataFrame:
     """Children who lose cover in the month of their 26th birthday and have not been told."""
     extracts = Extracts.read(spark, data_dir)
-    return terminations.unreported_endings(extracts, LetterRun(run_at), terminations.age_out_claims)
+    return terminations.unreported_endings(extracts, LetterRun(run_at), terminations.GROWN_CHILDREN)
 
 
 def daily_letters(
@@ -65,21 +65,8 @@ def daily_letters(
     It is safe to start again at any point: no run is mailed twice.
     """
     mailroom = Mailroom(Extracts.read(spark, data_dir), folder or scratch_path(spark, "mailroom"))
-    for run in _daily_runs(run_at, days):
-        mailroom.run(run)
-    return mailroom.added_letters()
-
-
-def termination_letters_daily_ledger(
-    spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT, folder: str | None = None
-) -> DataFrame:
-    """Rehearse recovery over three daily letter runs: the second stops halfway and the third is started twice."""
-    mailroom = Mailroom(Extracts.read(spark, data_dir), folder or scratch_path(spark, "mailroom"))
-    first, second, third = _daily_runs(run_at, 3)
-    mailroom.run(first)
-    mailroom.prepare(second)
-    for restarted in (second, third, third):
-        mailroom.run(restarted)
+    for back in reversed(range(days)):
+        mailroom.run(LetterRun(run_at - timedelta(days=back)))
     return mailroom.added_letters()
 
 
@@ -105,7 +92,8 @@ def network_notices(
     target: str | None = None,
 ) -> DataFrame:
     """Write the day's provider reminders, one per household and network, in order of name."""
-    return publish(networks.households(_new_in_network(spark, data_dir, batch_date, batch_date, rules)), target)
+    households = networks.households(_new_in_network(spark, data_dir, batch_date, batch_date, rules))
+    return networks.by_name(publish(households, target))
 
 
 def network_initial_pull(
@@ -201,20 +189,19 @@ def provider_panels(spark: SparkSession, data_dir: str, *, batch_date: date = BA
     return coverage.panels(extracts.members, extracts.spans, batch_date)
 
 
-def coverage_span_upsert(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, load: str = "first"
-) -> DataFrame:
-    """Merge span changes into a current-cover table a year at a time, then replay the first year.
+def coverage_span_upsert(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Merge span changes into a current-cover table a year at a time.
 
-    A restart of the same `load` goes on after the last finished year; give a newer extract a new name. The replay
-    shows that old changes cannot undo newer ones.
+    A year is skipped only if exactly these changes were merged before. So a restart goes on after the last finished
+    year, and a newer extract costs only the years in which it differs.
     """
     spans = Extracts.read(spark, data_dir).spans
     table = KeyedTable(spark, target, keys=coverage.COVER_KEY)
-    years = sorted(spans.agg(F.collect_set(F.year("created_at"))).first()[0]) or [BATCH_DATE.year]
-    for label, year in [*((str(year), year) for year in years), ("replay", years[0])]:
+    batches = sorted(spans.groupBy(F.year("created_at")).agg(content_digest(spans)).collect())
+    for year, digest in batches or [(BATCH_DATE.year, "empty")]:
         created = F.col("created_at").between(moment(date(year, 1, 1)), moment(datetime.max.replace(year=year)))
-        coverage.merge_span_changes(table, spans.where(created), f"{load}-{label}")
+        coverage.merge_span_changes(table, spans.where(created), f"{year}.{digest}")
+    table.compact(beyond=MAX_PENDING_WRITES)
     return coverage.current_cover(table)
 
 
@@ -232,17 +219,16 @@ def reinstatement_model(
     within_days: int = 90,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Fit and save a model of reinstatement on earlier stops, and score those and the later ones."""
+    """Fit a model of reinstatement on earlier stops, and score those and the later ones.
+
+    Each run saves its model as the next numbered version in `model_path`.
+    """
     stops = reinstatement.labelled_stops(Extracts.read(spark, data_dir).events, within_days)
     split = F.when(F.col("eff_at") < moment(train_before), "train").otherwise("test")
     stops = materialize(stops.where(F.col("eff_at") < moment(score_before)).withColumn("split", split))
-    model_path = model_path or scratch_path(spark, "model")
-    reinstatement.fit(stops.where("split = 'train'")).save(model_path)
-    return reinstatement.score(model_path, stops).select("row_id", "split", "reinstated", "probability")
-
-
-def _daily_runs(last_run_at: datetime, days: int) -> list[LetterRun]:
-    return [LetterRun(last_run_at - timedelta(days=back)) for back in reversed(range(days))]
+    model = reinstatement.fit(stops.where("split = 'train'"))
+    saved = reinstatement.save_version(spark, model, model_path or scratch_path(spark, "model"))
+    return reinstatement.score(saved, stops).select("row_id", "split", "reinstated", "probability")
 
 
 def _new_in_network(

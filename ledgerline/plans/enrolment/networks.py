@@ -140,11 +140,12 @@ def households(population: DataFrame, prefer_subscriber: bool = False) -> DataFr
         population = subscribers.unionByName(
             lookup(population.where(~is_subscriber), led, ["subscriber_id"], "left_anti")
         )
-    return (
-        population.select(*HOUSEHOLD_COLUMNS, "network")
-        .distinct()
-        .orderBy(F.lower("subscriber_last_name"), F.lower("subscriber_first_name"), "subscriber_id", "network")
-    )
+    return by_name(population.select(*HOUSEHOLD_COLUMNS, "network").distinct())
+
+
+def by_name(rows: DataFrame) -> DataFrame:
+    """Households in the order of the mailing."""
+    return rows.orderBy(F.lower("subscriber_last_name"), F.lower("subscriber_first_name"), "subscriber_id", "network")
 
 
 def _network_plans(groups: DataFrame, rules: Sequence[NetworkRule]) -> DataFrame:

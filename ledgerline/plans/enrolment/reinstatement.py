@@ -3,13 +3,14 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.as_of import next_occurrence
 from ledgerline.operators.joins import lookup
 from ledgerline.operators.timeline import Timeline, running_sum
 from ledgerline.plans.enrolment.extracts import RESUME, STOPS, is_household_event
+from ledgerline.sources.storage import Storage
 
 _CODES = ("kind", "category", "reason", "family_ind")
 _FEATURES = (*_CODES, "lateness", "earlier_stops", "earlier_resumes")
@@ -52,6 +53,13 @@ def fit(stops: DataFrame) -> LogisticRegressionModel:
     return classifier.fit(_with_features(cases).withColumn("label", F.col("reinstated").cast("double")))
 
 
+def save_version(spark: SparkSession, model: LogisticRegressionModel, folder: str) -> str:
+    """Save a model beside the earlier ones in the folder, and return its path."""
+    version = max(map(int, Storage(spark, folder).glob("[0-9]" * 8)), default=0) + 1
+    model.save(path := f"{folder}/{version:08d}")
+    return path
+
+
 def score(model_path: str, stops: DataFrame) -> DataFrame:
     """Add each stop's `probability` of reinstatement, by a saved model."""
     scored = LogisticRegressionModel.load(model_path).transform(_with_features(stops))

@@ -11,7 +11,7 @@ from ledgerline.plans.estate.code_rules import audit_sources
 from ledgerline.plans.estate.drift import audit_drift
 from ledgerline.plans.estate.usage import audit_usage
 from ledgerline.sources.inputs import read_input
-from ledgerline.sources.reports import RunStamp, has_report, read_report, write_report
+from ledgerline.sources.reports import RunStamp, write_report
 from ledgerline.sources.tables import Table
 
 
@@ -48,16 +48,16 @@ class AuditRun:
     def steps(self) -> Iterator[tuple[str, int]]:
         """Write the reports that this run has not written yet, yielding each one's name and row count."""
         for name, table in self._reports.items():
-            if not has_report(table, self._stamp):
+            if not table.has(self._stamp.label):
                 rows = AUDITS[name].build(*[self._inputs[source] for source in AUDITS[name].inputs])
-                yield name, write_report(rows, table, self._stamp)
+                yield name, write_report(rows, table, self._stamp, label=self._stamp.label).row_count
 
     def finish(self) -> DataFrame:
         """Do the remaining steps, then count each report's rows and findings of this run."""
         list(self.steps())
         stamp = [value.alias(name) for name, value in self._stamp.columns().items()]
         summaries = [
-            read_report(table, self._stamp).select(
+            table.written(self._stamp.label).select(
                 F.lit(name).alias("audit"),
                 F.count("*").alias("rows_loaded"),
                 F.count_if(F.expr(AUDITS[name].finding)).alias("findings"),

@@ -113,16 +113,6 @@ SELECT *, '2021-12-01 12:30:00 PM' AS run_at, 'auditor' AS run_by, 'main' AS bra
     UNION ALL SELECT 'catalog_drift_audit', count(*), count(*) FILTER (found = 'N') FROM ({CATALOG_DRIFT_AUDIT}))
 """
 
-AUDIT_REPORT_HISTORY = """
-SELECT run_at, 'auditor' AS run_by, branch, lower(database_name) AS database_name, lower(schema_name) AS schema_name,
-       lower(table_name) AS table_name, coalesce(max(last_update), TIMESTAMP '1900-01-01') AS last_update
-FROM index_usage
-JOIN (VALUES (TIMESTAMP '2021-11-01 04:05:00', '2021-11-01 12:05:00 AM', 'main'),
-             (TIMESTAMP '2021-12-01 17:30:00', '2021-12-01 12:30:00 PM', 'winter')) run(utc, run_at, branch)
-  ON captured_at <= utc
-GROUP BY ALL
-"""
-
 OBJECT_DEPENDENTS = f"""
 WITH {_CATALOG},
 asked AS (
@@ -204,11 +194,34 @@ SELECT request_id, report_id, 'invalid_id' AS status FROM request WHERE NOT soun
 """
 
 REPORT_DROP_STATEMENTS = f"""
-SELECT request_id, report_id, seq, object_name,
-       if(kind = 'idx', snippet,
-          'DROP ' || CASE kind WHEN 'proc' THEN 'PROCEDURE' WHEN 'tbl' THEN 'TABLE' ELSE 'VIEW' END
-                  || ' IF EXISTS [' || replace(object_name, ']', ']]') || '];') AS statement
-FROM ({REPORT_OBJECTS}) QUALIFY bool_and(status = 'ok') OVER (PARTITION BY request_id)
+WITH judged AS (
+    SELECT request_id, r.report_id, seq, object_name, kind, snippet,
+           CASE WHEN o.status IS NULL THEN 'no_objects' WHEN o.status <> 'ok' THEN o.status
+                WHEN NOT bool_and(o.status = 'ok') OVER (PARTITION BY request_id) THEN 'withheld'
+                WHEN kind = 'idx' AND coalesce(snippet, '') = '' THEN 'no_drop_code' ELSE 'ok' END AS status
+    FROM job_requests r LEFT JOIN ({REPORT_OBJECTS}) o USING (request_id) WHERE job = 'retire')
+SELECT request_id, report_id, seq, object_name, status,
+       CASE WHEN status <> 'ok' THEN NULL WHEN kind = 'idx' THEN snippet
+            ELSE 'DROP ' || CASE kind WHEN 'proc' THEN 'PROCEDURE' WHEN 'tbl' THEN 'TABLE' ELSE 'VIEW' END
+                         || ' IF EXISTS [' || replace(object_name, ']', ']]') || '];' END AS statement
+FROM judged
+"""
+
+REPORT_DROP_SCRIPTS = f"""
+WITH step AS (
+    SELECT *, CASE kind WHEN 'proc' THEN 'Procedure' WHEN 'tbl' THEN 'Table' ELSE 'View' END AS noun,
+           '/* Object Count: ' || seq || ' */\n' || if(kind = 'idx', if(snippet <> '', snippet || '\n', ''),
+               'IF EXISTS (SELECT * FROM sys.objects WHERE NAME = ''' || object_name || ''')\nBEGIN\n\tDROP '
+               || upper(noun) || ' ' || object_name || '\n\tPRINT ''Dropped ' || noun || ' ' || object_name
+               || ''' \nEND\n') || 'GO\n\n' AS text
+    FROM ({REPORT_OBJECTS}))
+SELECT request_id, r.report_id,
+       coalesce(max(s.status) FILTER (s.status <> 'ok'),
+                if(bool_or(kind = 'idx' AND snippet IS NULL), 'incomplete', 'ok')) AS status,
+       count(seq)::INT AS object_count,
+       CASE WHEN count(seq) = count(s.status)
+            THEN 'USE Reporting \nGO\n\n' || coalesce(string_agg(text, '' ORDER BY seq), '') END AS script
+FROM job_requests r LEFT JOIN step s USING (request_id) WHERE job = 'retire' GROUP BY request_id, r.report_id
 """
 
 CATALOG_SNAPSHOT_REFRESH = """

@@ -22,7 +22,7 @@ def audit_sources(files: DataFrame, log_table: str = LOG_TABLE, log_procedure: s
         {"object_type": object_type("folder"), "scope": F.lower("project"), "name": F.lower(stem("file_name"))}
     )
     manifests = files.where(has_suffix("path", MANIFEST_SUFFIX)).selectExpr(
-        "lower(project) AS scope", "lower(coalesce(content, '')) AS text"
+        "lower(project) AS scope", "lower(coalesce(content, '')) AS text", "true AS origin"
     )
     code, kind = F.col("code"), F.col("object_type")
 
@@ -59,11 +59,12 @@ def without_comments(files: DataFrame) -> DataFrame:
 
 def cross_database_names(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """How often each file's live code names each object of another database, and whether that object is deployed."""
-    names = sql_text.qualified_names(sql_text.live_code("content"))
+    # Names are lower-cased only once they are cut out, as lower-casing can turn a letter into a letter and a mark.
+    names = sql_text.qualified_names(sql_text.mask_comments("content"))
     mentions = (
         files.where(has_suffix("path", SQL_SUFFIX) & F.col("content").contains("[$("))
         .select("project", "path", F.explode(names).alias("name"))
-        .withColumns(dict(zip(OBJECT_NAME, sql_text.name_parts(F.col("name")), strict=True)))
+        .withColumns(dict(zip(OBJECT_NAME, map(F.lower, sql_text.name_parts(F.col("name"))), strict=True)))
         .groupBy("project", "path", *OBJECT_NAME)
         .agg(F.count("*").alias("mentions"))
     )

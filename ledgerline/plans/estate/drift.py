@@ -1,6 +1,9 @@
 """Differences between what is deployed, what is in source control, and what the manifests list."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +12,11 @@ from ledgerline.functions.codes import code, yes_no
 from ledgerline.functions.names import matches_wildcard
 from ledgerline.functions.paths import MANIFEST_SUFFIX, SQL_SUFFIX, has_suffix
 from ledgerline.functions.sql_text import live_code
-from ledgerline.operators.joins import flag_matches, lookup, salted_join
+from ledgerline.operators.joins import lookup, salted_join
 from ledgerline.operators.text_search import contained_names
 from ledgerline.plans.estate.catalog import OBJECT_NAME, SYSTEM_SCHEMA, has_type
+from ledgerline.sources.file_tree import list_files, read_files
+from ledgerline.sources.scratch import materialize
 
 # The folder that holds the file of each type of deployed object. Other types lie directly in the schema's folder.
 TYPE_FOLDERS = {
@@ -29,6 +34,47 @@ SERVICE_QUEUE = "SQ"
 SHARED_PROJECT = "Shared"
 STANDALONE_PROJECTS = ("*Vendor*",)
 
+_TABLES = "/tables/"
+
+
+@dataclass(frozen=True)
+class RootRule:
+    """The folders, in order of search, that hold the files of the projects whose name matches a pattern.
+
+    In a root, `{P}` stands for the project's name and `{S}` for that name without its last three characters.
+    """
+
+    pattern: str
+    roots: tuple[str, ...]
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read `pattern=root,root`."""
+        pattern, _, roots = text.partition("=")
+        return cls(pattern, tuple(roots.split(",")))
+
+    def roots_of(self, project: Column) -> Column:
+        """A project's roots, or null if the rule does not fit it."""
+        fields = {"{P}": project, "{S}": F.left(project, F.length(project) - 3)}
+        parts = [re.split(r"(\{[PS]\})", root) for root in self.roots]
+        roots = [F.concat(*[fields.get(part, F.lit(part)) for part in some if part]) for some in parts]
+        return F.when(matches_wildcard(project, self.pattern), F.array(*roots))
+
+
+# Where a checkout keeps each project. The first rule that fits counts.
+CHECKOUT_ROOTS = (
+    RootRule("RefData", ("{P}",)),
+    RootRule("Shared", ("{P}/{P}",)),
+    RootRule("*App", ("{P}_DB/{P}",)),
+    RootRule("*Vendor*", ("Vendor/{P}",)),
+    RootRule("*", ("{S}_DB/{P}", "Shared/Shared")),
+)
+
+
+def project_roots(rules: Sequence[RootRule]) -> Column:
+    """The roots of `project` by the first rule that fits it."""
+    return F.coalesce(*[rule.roots_of(F.col("project")) for rule in rules])
+
 
 def audit_drift(
     catalog: DataFrame,
@@ -37,19 +83,18 @@ def audit_drift(
     standalone_projects: Sequence[str] = STANDALONE_PROJECTS,
 ) -> DataFrame:
     """Whether each deployed object is defined in its own project or, unless that stands alone, in the shared one."""
-    objects = catalog.where(
-        F.col("project").isNotNull() & (F.lower("schema_name") != SYSTEM_SCHEMA) & (code("type_code") != SERVICE_QUEUE)
-    ).select("object_id", "project", *OBJECT_NAME, "type_desc", "created_at", "modified_at")
-    shared = F.when(~matches_wildcard("project", *standalone_projects), shared_project.lower())
-    searches = objects.withColumn("root", F.explode(F.array(F.lower("project"), shared))).where("root IS NOT NULL")
-    sources = files.where(has_suffix("path", SQL_SUFFIX)).selectExpr(
-        "lower(project) AS root", "lower(path) AS path", "content"
-    )
-    is_inline = has_type(*INLINE_TYPES)
-    by_path = searches.where(~is_inline).select("object_id", "root", _expected_path().alias("path"))
-    by_path = by_path.join(sources, ["root", "path"], "left_semi").select("object_id")
-    found = by_path.union(_defined_inline(searches.where(is_inline), sources))
-    return flag_matches(objects, found, ["object_id"], "found").withColumn("found", yes_no(F.col("found")))
+    rules = [*[RootRule(pattern, ("{P}",)) for pattern in standalone_projects], RootRule("*", ("{P}", shared_project))]
+    sources = files.select(F.concat_ws("/", "project", "path").alias("location"), "content")
+    return _trace(catalog, rules, sources, sources.where(_is_table_file())).drop("source_path")
+
+
+def audit_checkout_drift(catalog: DataFrame, checkout: str, rules: Sequence[RootRule] = CHECKOUT_ROOTS) -> DataFrame:
+    """Whether each deployed object is defined below its project's roots in a checkout, and in which file.
+
+    For most objects the list of files is enough, so only the files of tables are opened.
+    """
+    listed = list_files(catalog.sparkSession, checkout)
+    return _trace(catalog, rules, listed, materialize(read_files(listed.where(_is_table_file()), checkout)))
 
 
 def undeployed(files: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -97,11 +142,34 @@ def _expected_path() -> Column:
     return F.lower(F.concat_ws("/", "schema_name", folder, F.concat("object_name", F.lit(SQL_SUFFIX))))
 
 
-def _defined_inline(searches: DataFrame, sources: DataFrame) -> DataFrame:
-    """The ids of the objects whose name occurs in live code below their schema's `Tables` folder."""
-    scope = ["root", "schema"]
-    names = searches.selectExpr("object_id", "root", "lower(schema_name) AS schema", "lower(object_name) AS name")
-    texts = sources.where(F.col("path").contains("/tables/")).select(
-        "root", F.substring_index("path", "/tables/", 1).alias("schema"), live_code("content").alias("text")
+def _is_table_file() -> Column:
+    return has_suffix("location", SQL_SUFFIX) & F.lower("location").contains(_TABLES)
+
+
+def _trace(catalog: DataFrame, rules: Sequence[RootRule], listed: DataFrame, table_files: DataFrame) -> DataFrame:
+    """Each object, whether it is `found`, and as `source_path` the first file below its first root that has it."""
+    objects = catalog.where(
+        F.col("project").isNotNull() & (F.lower("schema_name") != SYSTEM_SCHEMA) & (code("type_code") != SERVICE_QUEUE)
+    ).select("object_id", "project", *OBJECT_NAME, "type_desc", "created_at", "modified_at")
+    searches = objects.select("*", F.posexplode_outer(project_roots(rules)).alias("turn", "root"))
+    is_inline = has_type(*INLINE_TYPES)
+    expected = F.concat(F.lower("root"), F.lit("/"), _expected_path())
+    by_path = searches.where(~is_inline).join(listed, expected == F.lower("location"))
+    by_name = _defined_inline(searches.where(is_inline), table_files)
+    hits = by_path.select("object_id", "turn", "location").union(by_name)
+    first = hits.groupBy("object_id").agg(F.min(F.struct("turn", "location"))["location"].alias("source_path"))
+    found = yes_no(F.isnotnull("source_path")).alias("found")
+    return objects.join(first, "object_id", "left").select(*objects.columns, found, "source_path")
+
+
+def _defined_inline(searches: DataFrame, table_files: DataFrame) -> DataFrame:
+    """The searches whose name occurs in live code below their schema's `Tables` folder, with the first such file."""
+    schema_folder = F.lower(F.concat("root", F.lit("/"), "schema_name"))
+    names = searches.select("object_id", "turn", schema_folder.alias("folder"), F.lower("object_name").alias("name"))
+    steps = F.split(F.lower("location"), f"(?={_TABLES})")
+    folders = F.transform(F.sequence(F.lit(1), F.size(steps) - 1), lambda n: F.array_join(F.slice(steps, 1, n), ""))
+    texts = table_files.select(
+        F.explode(folders).alias("folder"), live_code("content").alias("text"), F.col("location").alias("origin")
     )
-    return lookup(names, contained_names(names, texts, scope), [*scope, "name"], "left_semi").select("object_id")
+    held = lookup(names, contained_names(names, texts, ["folder"]), ["folder", "name"], "inner")
+    return held.select("object_id", "turn", "origin")

@@ -1,6 +1,8 @@
 """Entry points of the estate jobs. Each reads its inputs from `data_dir` and returns its result.
 
-An output location that is left out becomes a new folder under the session's checkpoint folder.
+An output location that is left out becomes a new folder under the session's checkpoint folder. An audit always
+appends its stamped rows to the report table, or replaces it on request, logs their number and returns them. Given a
+JDBC `url`, it does the same to the table of its own name in that database.
 """
 
 from collections.abc import Sequence
@@ -12,10 +14,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions.times import moment
 from ledgerline.plans.estate import catalog, code_rules, dependencies, drift, impact, properties, retirement, usage
 from ledgerline.plans.estate.audits import AUDITS, AuditRun
-from ledgerline.plans.estate.source_tree import scan_checkout
+from ledgerline.plans.estate.source_tree import UNAUDITED_PROJECTS, read_checkout
 from ledgerline.sources.database import Database
 from ledgerline.sources.inputs import read_input
-from ledgerline.sources.reports import RunStamp, read_report, write_report
+from ledgerline.sources.reports import Report, RunStamp, write_report
 from ledgerline.sources.scratch import materialize, scratch_path
 from ledgerline.sources.tables import KeyedTable, Table, publish
 
@@ -31,6 +33,7 @@ def source_audit(
     *,
     target: str | None = None,
     replace: bool = False,
+    url: str | None = None,
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
@@ -39,7 +42,7 @@ def source_audit(
 ) -> DataFrame:
     """Check each SQL file against the coding rules and add the flags to a report table."""
     rows = code_rules.audit_sources(_files(spark, data_dir), log_table, log_procedure)
-    return _report(rows, target, RunStamp(run_at, user, branch), replace)
+    return _report("source_audit", rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
 
 
 def table_usage_audit(
@@ -48,6 +51,7 @@ def table_usage_audit(
     *,
     target: str | None = None,
     replace: bool = False,
+    url: str | None = None,
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
@@ -60,7 +64,7 @@ def table_usage_audit(
     if database is not None:
         captures = captures.where(F.lower("database_name") == database.lower())
     rows = usage.audit_usage(captures, _files(spark, data_dir), projects, except_projects)
-    return _report(rows, target, RunStamp(run_at, user, branch), replace)
+    return _report("table_usage_audit", rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
 
 
 def catalog_drift_audit(
@@ -69,6 +73,7 @@ def catalog_drift_audit(
     *,
     target: str | None = None,
     replace: bool = False,
+    url: str | None = None,
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
@@ -77,7 +82,61 @@ def catalog_drift_audit(
 ) -> DataFrame:
     """Add to a report table whether source control defines each deployed object."""
     rows = drift.audit_drift(_catalog(spark, data_dir), _files(spark, data_dir), shared_project, standalone_projects)
-    return _report(rows, target, RunStamp(run_at, user, branch), replace)
+    return _report("catalog_drift_audit", rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
+
+
+def checkout_source_audit(
+    spark: SparkSession,
+    checkout: str,
+    *,
+    except_projects: Sequence[str] = UNAUDITED_PROJECTS,
+    target: str | None = None,
+    replace: bool = False,
+    url: str | None = None,
+    run_at: datetime = RUN_AT,
+    user: str = USER,
+    branch: str = BRANCH,
+) -> DataFrame:
+    """Check the SQL files of a checked-out tree against the coding rules and their projects' manifests."""
+    rows = code_rules.audit_sources(materialize(read_checkout(spark, checkout, except_projects)))
+    stamp = RunStamp(run_at, user, branch)
+    report = _report("checkout_source_audit", rows, stamp, target, replace, url)
+    return report.rows.select(*rows.columns, *stamp.columns())
+
+
+def checkout_drift_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    checkout: str,
+    roots: Sequence[drift.RootRule] = drift.CHECKOUT_ROOTS,
+    target: str | None = None,
+    replace: bool = False,
+    url: str | None = None,
+    run_at: datetime = RUN_AT,
+    user: str = USER,
+    branch: str = BRANCH,
+) -> DataFrame:
+    """Trace each deployed object to its file in a checked-out tree whose folders follow from project names."""
+    rows = drift.audit_checkout_drift(_catalog(spark, data_dir), checkout, roots)
+    return _report("checkout_drift_audit", rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
+
+
+def last_write_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    replace: bool = False,
+    url: str | None = None,
+    run_at: datetime = RUN_AT,
+    user: str = USER,
+    branch: str = BRANCH,
+) -> DataFrame:
+    """Add to a report table each table's last write, as far as it had been captured at the time of the run."""
+    known = usage.last_activity(_usage(spark, data_dir).where(F.col("captured_at") <= moment(run_at)))
+    rows = usage.show_never(known).select(*usage.TABLE_NAME, "last_update")
+    return _report("last_write_audit", rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
 
 
 def estate_audit_run(
@@ -95,26 +154,6 @@ def estate_audit_run(
     return AuditRun(spark, data_dir, folder or scratch_path(spark, "audits"), audits, stamp).finish()
 
 
-def estate_audit_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse recovery: stop a run of all audits after its first report, then start it again."""
-    folder = scratch_path(spark, "audits")
-    next(AuditRun(spark, data_dir, folder, tuple(AUDITS), RunStamp(RUN_AT, USER, BRANCH)).steps())
-    return estate_audit_run(spark, data_dir, folder=folder)
-
-
-def audit_report_history(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Rebuild the report of last writes from three monthly runs, of which the second starts the table afresh."""
-    captures, table = _usage(spark, data_dir), Table(spark, target)
-    for stamp, replace in (
-        (RunStamp(datetime(2021, 10, 2, 12), USER, BRANCH), False),
-        (RunStamp(datetime(2021, 11, 1, 4, 5), USER, BRANCH), True),
-        (RunStamp(RUN_AT, USER, "release/winter"), False),
-    ):
-        known = usage.show_never(usage.last_activity(captures.where(F.col("captured_at") <= moment(stamp.at))))
-        write_report(known.select(*usage.TABLE_NAME, "last_update"), table, stamp, replace)
-    return table.read()
-
-
 def object_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the objects in its databases that reference one of its names."""
     return dependencies.requested_dependents(_requests(spark, data_dir, "dependents"), _catalog(spark, data_dir))
@@ -143,8 +182,23 @@ def report_objects(spark: SparkSession, data_dir: str, *, count_table: str | Non
 
 def report_drop_statements(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Write the statements that drop the objects of each report being retired, for a person to check and run."""
-    found = materialize(retirement.find_objects(_requests(spark, data_dir, "retire"), _files(spark, data_dir)))
-    return publish(retirement.drop_statements(found), target)
+    requests = _requests(spark, data_dir, "retire")
+    found = materialize(retirement.find_objects(requests, _files(spark, data_dir)))
+    return publish(retirement.drop_statements(requests, found), target)
+
+
+def report_drop_scripts(
+    spark: SparkSession, data_dir: str, *, database: str = "Reporting", folder: str | None = None
+) -> DataFrame:
+    """Write a drop script file for each report being retired, and say why any is withheld or incomplete.
+
+    The scripts are for a person to review; nothing runs them.
+    """
+    requests = _requests(spark, data_dir, "retire")
+    found = retirement.find_objects(requests, _files(spark, data_dir))
+    scripts = materialize(retirement.drop_scripts(requests, found, database))
+    retirement.write_scripts(scripts, folder or scratch_path(spark, "scripts"))
+    return scripts.drop("project")
 
 
 def catalog_snapshot_refresh(
@@ -164,9 +218,9 @@ def catalog_snapshot_refresh(
     return snapshot.read()
 
 
-def source_tree_load(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Store the audited SQL files of the checkout at `data_dir` as a table."""
-    return publish(scan_checkout(spark, data_dir), target)
+def source_tree_load(spark: SparkSession, checkout: str, *, target: str | None = None) -> DataFrame:
+    """Store a checkout's audited SQL files and manifests. At `<data_dir>/source_files` it is input to other jobs."""
+    return publish(read_checkout(spark, checkout), target)
 
 
 def usage_database_load(
@@ -258,10 +312,12 @@ def object_criticality(spark: SparkSession, data_dir: str, *, iterations: int =
     return impact.criticality(_catalog(spark, data_dir), iterations, damping)
 
 
-def _report(rows: DataFrame, target: str | None, stamp: RunStamp, replace: bool) -> DataFrame:
-    table = Table(rows.sparkSession, target)
-    write_report(rows, table, stamp, replace)
-    return read_report(table, stamp)
+def _report(name: str, rows: DataFrame, stamp: RunStamp, target: str | None, replace: bool, url: str | None) -> Report:
+    report = write_report(rows, Table(rows.sparkSession, target), stamp, replace)
+    if url:
+        database = Database(rows.sparkSession, url)
+        (database.replace if replace else database.append)(report.rows, name)
+    return report
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:

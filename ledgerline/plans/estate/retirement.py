@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.names import WORD_CHARACTERS, matches_wildcard
 from ledgerline.functions.paths import ancestor, file_name, stem
 from ledgerline.functions.sql_text import lines_between
-from ledgerline.operators.joins import lookup
+from ledgerline.operators.joins import flag_matches, lookup
 from ledgerline.operators.timeline import Timeline, running_sum
+from ledgerline.sources.file_tree import file_safe, write_files
 from ledgerline.sources.scratch import materialize
 
 # The folders of a report's objects and the type of object in each.
@@ -17,6 +18,13 @@ DROP_SCRIPTS = "Drop_*_objects"
 # A report's files carry the last characters of its id in their names.
 TAG_LENGTH = 3
 
+# The text of one step of a drop script, and its body for an object with a name (1) and a type (2, 3).
+_SCRIPT_STEP = "/* Object Count: %d */\n%sGO\n\n"
+_GUARDED_DROP = (
+    "IF EXISTS (SELECT * FROM sys.objects WHERE NAME = '%1$s')\n"
+    "BEGIN\n\tDROP %2$s %1$s\n\tPRINT 'Dropped %3$s %1$s' \nEND\n"
+)
+
 
 def is_valid_report_id(report_id: Column) -> Column:
     """Whether the text has a word of three or four capitals, an underscore and three digits."""
@@ -56,21 +64,72 @@ def count_objects(requests: DataFrame, found: DataFrame) -> DataFrame:
     return requests.select("request_id", "report_id").join(counts, "request_id", "left").fillna(0)
 
 
-def drop_statements(found: DataFrame) -> DataFrame:
-    """The statement that drops each object. A report with a file in an unknown folder gets none.
+def drop_statements(requests: DataFrame, found: DataFrame) -> DataFrame:
+    """The statement that drops each object, or a `status` that says why there is none. Every request has a row.
 
-    An index name is unique only within its table, so an index is dropped by the code from its own file; if the file
-    has no such code, the statement is null.
+    - `no_drop_code`: an index name is unique only within its table, so an index is dropped by the code from its own
+      file, and this file has none.
+    - `unhandled_folder`: the file's type is unknown. The other objects of that report are `withheld`.
+    - `invalid_id`, `no_objects`: there is nothing to drop.
     """
-    blocked = found.where("status = 'unhandled_folder'").select("request_id").distinct()
-    object_type = F.create_map(*[F.lit(text) for pair in KINDS.items() for text in pair])[F.col("kind")]
+    blocked = found.where("status = 'unhandled_folder'")
+    rows = requests.select("request_id", "report_id").join(found.drop("report_id"), "request_id", "left")
+    is_index = F.col("kind") == "idx"
+    status = (
+        F.when(~F.col("status").eqNullSafe("ok"), F.coalesce("status", F.lit("no_objects")))
+        .when(F.col("blocked"), "withheld")
+        .when(is_index & (F.coalesce("snippet", F.lit("")) == ""), "no_drop_code")
+        .otherwise("ok")
+    )
     name = F.replace("object_name", F.lit("]"), F.lit("]]"))
-    statement = F.when(F.col("kind") == "idx", F.col("snippet")).otherwise(
-        F.format_string("DROP %s IF EXISTS [%s];", object_type, name)
+    statement = F.when(is_index, F.col("snippet")).otherwise(
+        F.format_string("DROP %s IF EXISTS [%s];", _object_type(), name)
     )
-    return lookup(found.where("status = 'ok'"), blocked, ["request_id"], "left_anti").select(
-        "request_id", "report_id", "seq", "object_name", statement.alias("statement")
+    judged = flag_matches(rows, blocked, ["request_id"], "blocked").withColumn("status", status)
+    stated = judged.withColumn("statement", F.when(F.col("status") == "ok", statement))
+    return stated.select("request_id", "report_id", "seq", "object_name", "status", "statement")
+
+
+def drop_scripts(requests: DataFrame, found: DataFrame, database: str) -> DataFrame:
+    """Per request its `project`, `status`, `object_count`, and the `script` that drops its objects from `database`.
+
+    There is no script for an `invalid_id`, or if a file lies in an `unhandled_folder`. A script is `incomplete` if the
+    file of an index has no drop code.
+    """
+    snippet = F.coalesce(F.concat(F.nullif(F.col("snippet"), F.lit("")), F.lit("\n")), F.lit(""))
+    guarded = F.format_string(_GUARDED_DROP, "object_name", _object_type(), F.initcap(_object_type()))
+    step = F.format_string(_SCRIPT_STEP, "seq", F.when(F.col("kind") == "idx", snippet).otherwise(guarded))
+    is_object = F.col("status") == "ok"
+    summaries = found.groupBy("request_id").agg(
+        F.max(F.when(~is_object, F.col("status"))).alias("obstacle"),
+        F.bool_or(F.expr("kind = 'idx' AND snippet IS NULL")).alias("incomplete"),
+        F.sort_array(F.collect_list(F.when(is_object, F.struct("seq", step.alias("text"))))).alias("steps"),
     )
+    script = F.concat_ws("", F.lit(f"USE {database} \nGO\n\n"), "steps.text")
+    return requests.join(summaries, "request_id", "left").select(
+        "request_id",
+        "project",
+        "report_id",
+        F.coalesce("obstacle", F.when(F.col("incomplete"), "incomplete"), F.lit("ok")).alias("status"),
+        F.coalesce(F.array_size("steps"), F.lit(0)).alias("object_count"),
+        F.when(F.isnull("obstacle"), script).alias("script"),
+    )
+
+
+def write_scripts(scripts: DataFrame, folder: str) -> None:
+    """Write each script to `<project>/Drop_<report_id>_Objects.sql` in the folder, as ASCII with CRLF line ends.
+
+    An earlier run's script of a report that now gets none is emptied, so that nobody runs it by mistake.
+    """
+    project = F.coalesce(file_safe(F.lower("project")), F.lit("%none"))
+    location = F.format_string("%s/Drop_%s_Objects.sql", project, file_safe(F.col("report_id")))
+    text = F.regexp_replace(F.regexp_replace("script", r"[^\x00-\x7f]", "?"), r"\r?\n", "\r\n")
+    files = scripts.where("status != 'invalid_id'").groupBy(location.alias("location"))
+    write_files(files.agg(F.max(text).cast("binary").alias("content")), folder)
+
+
+def _object_type() -> Column:
+    return F.create_map(*[F.lit(text) for pair in KINDS.items() for text in pair])[F.col("kind")]
 
 
 def _tagged_files(files: DataFrame, searches: DataFrame) -> DataFrame:

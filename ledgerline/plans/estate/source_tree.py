@@ -1,14 +1,19 @@
 """The layout of source control: each project keeps its objects at `schema/type folder/name.sql`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.paths import SQL_SUFFIX, ancestor, file_name, has_suffix
+from ledgerline.functions.names import matches_wildcard
+from ledgerline.functions.paths import MANIFEST_SUFFIX, SQL_SUFFIX, ancestor, file_name, has_suffix
 from ledgerline.sources.file_tree import list_files, read_files
 
 # Build output and support scripts at the top of a project, and a folder that is skipped at any depth.
 EXCLUDED_TOP_FOLDERS = ("bin", "obj", "Scripts", "Security", "SqlSchemaCompare", "tests")
 EXCLUDED_FOLDER = "ExclusionFolder"
+# The projects that are not held to the coding rules.
+UNAUDITED_PROJECTS = ("*Exclusion*", "*Vendor*")
 
 # The type of object that each folder's files define.
 FOLDER_TYPES = {
@@ -49,10 +54,14 @@ def object_type(folder: Column | str) -> Column:
     return F.try_element_at(types, F.lower(folder))
 
 
-def scan_checkout(spark: SparkSession, root: str) -> DataFrame:
-    """`audited_files` of a checkout with one folder per project. Excluded folders are not even listed."""
+def read_checkout(spark: SparkSession, root: str, except_projects: Sequence[str] = ()) -> DataFrame:
+    """The `project`, `path` and `content` of the audited files and the manifests of a checkout.
+
+    It has one folder per project, with the manifests directly in it. Excluded folders and projects are not even listed.
+    """
     project = F.substring_index("location", "/", 1)
     path = F.substr("location", F.length(project) + 2)
-    listed = list_files(spark, root, enter=~is_excluded(F.concat(path, F.lit("/"))))
-    files = read_files(listed.where(is_audited(path)), root)
-    return audited_files(files.select(project.alias("project"), path.alias("path"), "content"))
+    skipped = is_excluded(F.concat(path, F.lit("/"))) | matches_wildcard(project, *except_projects)
+    is_manifest = has_suffix(path, MANIFEST_SUFFIX) & ~path.contains("/")
+    files = read_files(list_files(spark, root, enter=~skipped).where(is_audited(path) | is_manifest), root)
+    return files.select(project.alias("project"), path.alias("path"), "content")

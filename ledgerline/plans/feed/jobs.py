@@ -9,10 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.feed import changes, loading, quality
-from ledgerline.plans.feed.layout import latest_period, periods, read_feed
+from ledgerline.plans.feed.layout import PERIOD_COLUMNS, Period, latest_period, read_feed
 from ledgerline.sources.database import Database
 from ledgerline.sources.inputs import read_input
-from ledgerline.sources.tables import Table, publish
+from ledgerline.sources.tables import Table, content_digest, publish
+
+# The load time that applies unless a caller names another.
+LOADED_AT = datetime(2021, 12, 1, 17, 30)
 
 
 def feed_download_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +37,28 @@ def drug_snapshot_load(
     stage: str | None = None,
     target: str | None = None,
     rejects: str | None = None,
-    loaded_at: datetime = datetime(2021, 12, 1, 17, 30),
+    loaded_at: datetime = LOADED_AT,
+    url: str | None = None,
 ) -> DataFrame:
-    """Publish the latest quarter with its target types, setting aside the lines that do not fit them."""
-    table = Table(spark, target)
-    loading.load_latest(read_feed(spark, data_dir), Table(spark, stage), table, Table(spark, rejects), loaded_at)
-    return table.read()
+    """Publish the latest quarter with its target types, setting aside the lines that do not fit them.
+
+    With a JDBC `url`, the same rows also replace those of that database's table `drug_snapshot`.
+    """
+    return _load_snapshot(read_feed(spark, data_dir), stage, target, rejects, loaded_at, url)
+
+
+def publisher_feed_load(
+    spark: SparkSession,
+    csv_location: str,
+    *,
+    stage: str | None = None,
+    target: str | None = None,
+    rejects: str | None = None,
+    loaded_at: datetime = LOADED_AT,
+    url: str | None = None,
+) -> DataFrame:
+    """`drug_snapshot_load` straight from the publisher's CSV file, or a folder of such files."""
+    return _load_snapshot(loading.read_publisher_csv(spark, csv_location), stage, target, rejects, loaded_at, url)
 
 
 def snapshot_publish_rollback(
@@ -77,17 +96,26 @@ def feed_product_history(spark: SparkSession, data_dir: str, *, target: str | No
     return publish(changes.product_history(read_feed(spark, data_dir)), target)
 
 
-def feed_master_upsert(
-    spark: SparkSession, data_dir: str, *, target: str | None = None, load: str = "first"
-) -> DataFrame:
-    """Merge the quarters one by one into a master table of all packages, then replay the first.
+def feed_master_upsert(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Merge the quarters one by one into a master table of all packages.
 
-    A restart of the same `load` goes on after the last finished quarter; give a corrected feed a new name. The
-    replay shows that merging twice does no harm.
+    A quarter is skipped only if exactly these lines were merged before. So a restart goes on after the last finished
+    quarter, and a newer feed costs only the quarters in which it differs.
     """
-    lines, master = read_feed(spark, data_dir), Table(spark, target)
-    pending = periods(changes.identified(lines))
-    for period in pending:
-        changes.merge_period(master, lines, period, f"{load}-{period}")
-    changes.merge_period(master, lines, min(pending, default=None), f"{load}-replay")
+    lines, master = changes.identified(read_feed(spark, data_dir)), Table(spark, target)
+    for year, quarter, digest in sorted(lines.groupBy(*PERIOD_COLUMNS).agg(content_digest(lines)).collect()):
+        changes.merge_period(master, lines, Period(year, quarter), f"{Period(year, quarter)}.{digest}")
+    if not master.exists():
+        changes.merge_period(master, lines, None, "empty")
     return changes.master_list(master)
+
+
+def _load_snapshot(
+    lines: DataFrame, stage: str | None, target: str | None, rejects: str | None, loaded_at: datetime, url: str | None
+) -> DataFrame:
+    spark = lines.sparkSession
+    table = Table(spark, target)
+    loading.load_latest(lines, Table(spark, stage), table, Table(spark, rejects), loaded_at)
+    if url:
+        Database(spark, url).publish(table.read(), "drug_snapshot_stage", "drug_snapshot", loading.SNAPSHOT_COLUMNS)
+    return table.read()

@@ -5,6 +5,7 @@ must not. So executors list the tree, one level at a time, and then share out th
 """
 
 import codecs
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,6 +19,7 @@ from ledgerline.sources.storage import Storage
 
 _FILES_PER_BATCH = 64
 _ENTRIES_PER_BATCH = 10_000
+_LONGEST_NAME = 200
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
@@ -81,3 +83,41 @@ def read_files(locations: DataFrame, root: str) -> DataFrame:
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return locations.select("location").repartition(tasks).mapInArrow(contents, "location string, content string")
+
+
+def file_safe(name: Column) -> Column:
+    """Any text as one part of a path. Ordinary names stay as they are, and different names stay different."""
+    escaped = F.replace(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), F.lit("."), F.lit("%2E"))
+    safe = F.when(name.rlike(r'[\x00-\x1f"%*/:<>?\\|]|\.\z'), escaped).when(name == "", "%").otherwise(name)
+    return F.when(F.octet_length(safe) > _LONGEST_NAME, F.concat(F.lit("%%"), F.sha2(name, 256))).otherwise(safe)
+
+
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each binary `content` to its distinct `location` below the root, in place of any file that is there.
+
+    A file is never seen half-written. A null content empties the file if there is one, and otherwise writes nothing.
+    """
+    spark = files.sparkSession
+    uri = arrow_uri(spark, root)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        for batch in batches:
+            for location, content in zip(batch["location"].to_pylist(), batch["content"].to_pylist(), strict=True):
+                if {"", ".", ".."} & set(location.split("/")):
+                    raise ValueError(f"not a path inside the tree: {location}")
+                path = f"{base}/{location}"
+                if content is None and not system.get_file_info(path).is_file:
+                    continue
+                folder = path.rpartition("/")[0]
+                draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+                system.create_dir(folder)
+                with system.open_output_stream(draft) as stream:
+                    stream.write(content or b"")
+                system.move(draft, path)
+            yield batch.select(["location"])
+
+    system, base = FileSystem.from_uri(uri)
+    system.create_dir(base)
+    dealt = files.select("location", "content").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt.mapInArrow(store, "location string").write.format("noop").mode("append").save()

@@ -1,41 +1,27 @@
 """Input tables, checked against their declared schemas before any work starts."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from ledgerline.sources.schemas import SCHEMAS
-
-
-class SchemaMismatch(ValueError):
-    """A table lacks a declared column or holds it with another type."""
-
-
-def declared_schema(name: str) -> StructType:
-    """The declared schema of an input table."""
-    return StructType.fromDDL(SCHEMAS[name])
-
-
-def select_declared(rows: DataFrame, schema: StructType, origin: str) -> DataFrame:
-    """The declared columns by name and in declared order. Other columns are ignored; a mismatch is an error."""
-    found = {field.name: field.dataType.simpleString() for field in rows.schema}
-    problems = [
-        f"{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
-        for field in schema
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaMismatch(f"{origin}: {'; '.join(problems)}")
-    return rows if list(found) == schema.names else rows.select(*schema.names)
+from ledgerline.sources.schemas import SCHEMAS, declared_schema, select_declared
+from ledgerline.sources.tables import Table
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder.
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, or else the table that a job published at `<name>`.
 
     The stored schema is compared with the declared one, because a Parquet reader that is merely given a schema
     fills missing columns with nulls.
     """
     path = f"{data_dir}/{name}.parquet"
-    return select_declared(spark.read.parquet(path), declared_schema(name), path)
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException:
+        published = Table(spark, f"{data_dir}/{name}")
+        if not published.exists():
+            raise
+        rows = published.read()
+    return select_declared(rows, declared_schema(name), path)
 
 
 def read_json_export(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -45,7 +31,8 @@ def read_json_export(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Read an input as a stream of the Parquet files that land in it."""
-    reader = spark.readStream.schema(read_input(spark, data_dir, name).schema)
+    path = f"{data_dir}/{name}.parquet"
+    reader = spark.readStream.schema(select_declared(spark.read.parquet(path), declared_schema(name), path).schema)
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a folder or a glob, and as a glob the name may also be a single file.

@@ -1,8 +1,11 @@
 """Report tables that collect the results of audit runs."""
 
+import hashlib
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,12 @@ class RunStamp:
     branch: str
     zone: str = "America/New_York"
 
+    @property
+    def label(self) -> str:
+        """Tells this run from any other, which the displayed stamp does not: local hours and branch endings repeat."""
+        who = hashlib.sha256(repr((self.user, self.branch)).encode()).hexdigest()[:16]
+        return f"{self.at:%Y%m%dT%H%M%S.%f}-{who}"
+
     def columns(self) -> dict[str, Column]:
         """The stamp as report readers see it: local 12-hour time, the user and the last part of the branch."""
         return {
@@ -31,28 +40,25 @@ class RunStamp:
         }
 
 
-def write_report(rows: DataFrame, table: Table, stamp: RunStamp, replace: bool = False) -> int:
-    """Stamp the rows and append them to the table, or replace it; return the number written.
+class Report(NamedTuple):
+    """What one write added to a report table: the stamped rows and their number."""
 
-    A run that is already in the table is not appended again.
-    """
-    stamped = rows.select(*[value.alias(name) for name, value in stamp.columns().items()], "*")
-    if replace:
-        written = table.replace(stamped)
-    else:
-        written = 0 if has_report(table, stamp) else table.append(stamped)
-    log.info("%d rows written to %s", written, table.path)
-    return written
+    rows: DataFrame
+    row_count: int
 
+    def unstamped(self) -> DataFrame:
+        """The rows without their stamp."""
+        return self.rows.drop("run_at", "run_by", "branch")
 
-def has_report(table: Table, stamp: RunStamp) -> bool:
-    """Whether the table holds rows of a run. A file has one stamp, so those of other runs are skipped unread."""
-    return table.exists() and not read_report(table, stamp).isEmpty()
 
+def write_report(rows: DataFrame, table: Table, stamp: RunStamp, replace: bool = False, label: str = "") -> Report:
+    """Stamp the rows and append them to the table, or replace it.
 
-def read_report(table: Table, stamp: RunStamp) -> DataFrame:
-    """The rows of one run, without their stamp."""
-    rows = table.read()
-    for name, value in stamp.columns().items():
-        rows = rows.where(F.col(name) == value).drop(name)
-    return rows
+    Every call writes, whatever stamps the table already holds: one run may report on several databases, and
+    different runs may be displayed alike. A caller that must not write twice gives a `label`.
+    """
+    label = label or uuid.uuid4().hex
+    stamped = rows.select(*[value.alias(name) for name, value in stamp.columns().items()], "*")
+    written = table.replace(stamped, label) if replace else table.append(stamped, label)
+    log.info("%d rows written to %s", written, table.path)
+    return Report(table.written(label), written)

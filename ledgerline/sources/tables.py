@@ -15,14 +15,17 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.sources.inputs import select_declared
+from ledgerline.sources.schemas import select_declared
 from ledgerline.sources.scratch import scratch_path
 from ledgerline.sources.storage import Storage
 
+# How many upserts may pile up before they are folded into their table.
+MAX_PENDING_WRITES = 32
+
 _MARKERS = "_finished"
 _NUMBER_AND_MODE = "[0-9]" * 8 + "-{full,delta}"
 
@@ -67,6 +70,10 @@ class Table:
         """The current rows. Later writes do not change the DataFrame returned."""
         return self._scan(self._live())
 
+    def written(self, label: str) -> DataFrame:
+        """The rows that the finished write with this label stored."""
+        return self._scan([write for write in self._finished() if write.label == label])
+
     def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make these the table's only rows, and their columns its definition."""
         return self._write(rows, "full", label)
@@ -173,6 +180,11 @@ def publish(rows: DataFrame, path: str | None) -> DataFrame:
     return table.read()
 
 
+def content_digest(rows: DataFrame) -> Column:
+    """Aggregate: text for a label that changes with any row, so that a batch is skipped only if it is the same."""
+    return F.sum(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20)")).cast("string")
+
+
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
         raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")

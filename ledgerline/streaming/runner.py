@@ -4,10 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ledgerline.sources.tables import KeyedTable, Table
-
-# How many upserts may pile up before they are folded into the table.
-MAX_PENDING_WRITES = 32
+from ledgerline.sources.tables import MAX_PENDING_WRITES, KeyedTable, Table
 
 BatchWriter = Callable[[Table, DataFrame, str], object]
 

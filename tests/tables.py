@@ -8,11 +8,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.dataset
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerline.sources.inputs import declared_schema
+from ledgerline.sources.schemas import declared_schema
 
 
 def land(folder: Path, name: str, rows: Iterable[Mapping]) -> str:
@@ -55,3 +56,16 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def scans_of(table: str, *frames: DataFrame) -> int:
+    """How often the plans read an input table."""
+    leaves = [rows._jdf.queryExecution().sparkPlan().collectLeaves() for rows in frames]
+    scans = [some.apply(index) for some in leaves for index in range(some.size())]
+    files = [scan.relation().location() for scan in scans if scan.getClass().getSimpleName() == "FileSourceScanExec"]
+    return sum(f"/{table}.parquet" in location.rootPaths().toString() for location in files)
+
+
+def rows_written(writes: Iterable[tuple[DataFrame, str]]) -> list[int]:
+    """The number of rows in each write."""
+    return [pyarrow.dataset.dataset(path).count_rows() for _, path in writes]

@@ -1,13 +1,13 @@
 """Coverage reports beyond their default arguments."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans.enrolment import check_sql, coverage, jobs
-from ledgerline.plans.enrolment.extracts import Extracts
-from ledgerline.sources.tables import KeyedTable
-from tests.tables import assert_equals_sql
+from ledgerline.plans.enrolment import check_sql, jobs
+from ledgerline.sources.inputs import read_input
+from tests.tables import assert_equals_sql, land, scans_of
 
 
 def test_a_census_longer_than_one_mask(spark, awkward_dir):
@@ -17,8 +17,19 @@ def test_a_census_longer_than_one_mask(spark, awkward_dir):
 
 
 def test_span_changes_merge_alike_in_any_order_and_after_a_restart(spark, awkward_dir, tmp_path):
-    newest = Extracts.read(spark, awkward_dir).spans.where(F.year("created_at") == 2017)
-    coverage.merge_span_changes(KeyedTable(spark, str(tmp_path), coverage.COVER_KEY), newest, "first-2017")
-    result = jobs.coverage_span_upsert(spark, awkward_dir, target=str(tmp_path))
+    spans, target = read_input(spark, awkward_dir, "coverage_spans"), tmp_path / "cover"
+    spans.where(F.year("created_at") == 2017).write.parquet(str(tmp_path / "coverage_spans.parquet"))
+    jobs.coverage_span_upsert(spark, str(tmp_path), target=str(target))
+    result = jobs.coverage_span_upsert(spark, awkward_dir, target=str(target))
     assert_equals_sql(result, awkward_dir, check_sql.COVERAGE_SPAN_UPSERT)
-    assert len(list(tmp_path.glob("*first-2017"))) == 1
+    assert len(list(target.glob("*-2017.*"))) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.span_transitions, jobs.continuous_coverage, jobs.double_coverage])
+def test_chained_scans_over_a_hot_member_read_the_spans_once(spark, tmp_path, sliced, writes, job):
+    days = [datetime(2016, 1, 1) + timedelta(days=day) for day in range(300)]
+    usual = {"member_id": 1, "group_key": 1, "category": "M", "eligible": "Y", "product_id": "P"}
+    spans = [{**usual, "row_id": key, "eff_at": day, "term_at": day, "created_at": day} for key, day in enumerate(days)]
+    result = job(spark, land(tmp_path, "coverage_spans", spans))
+    assert len(writes) == 3
+    assert scans_of("coverage_spans", result, *[rows for rows, _ in writes]) == 1

@@ -120,3 +120,74 @@ def test_a_run_with_an_unknown_audit_or_a_missing_input_writes_nothing(spark, tm
     with pytest.raises(AnalysisException, match="catalog_objects"):
         jobs.estate_audit_run(spark, folder, folder=str(reports))
     assert not reports.exists()
+
+
+def test_one_run_may_report_on_one_database_after_another(spark, tmp_path):
+    land(tmp_path, "index_usage", [{"database_name": name, "schema_name": "s", "table_name": "t"} for name in "AB"])
+    folder, report = land_files(tmp_path, []), Table(spark, str(tmp_path / "report"))
+    for name in "ab":
+        result = jobs.table_usage_audit(spark, folder, target=report.path, database=name)
+        assert [row.database_name for row in result.collect()] == [name]
+    assert report.read().count() == 2
+
+
+def check_out(root, files):
+    for location, text in files.items():
+        (root / location).parent.mkdir(parents=True, exist_ok=True)
+        (root / location).write_text(text, "utf-16")
+    return str(root)
+
+
+def test_a_checkout_is_audited_against_its_own_manifests(spark, tmp_path):
+    files = {"P/_p.SQLPROJ": "<!-- listed -->", "P/dbo/deep.sqlproj": "Other", "AVendor/dbo/Views/v.sql": ""}
+    root = check_out(tmp_path / "tree", files | {"P/dbo/Views/Listed.sql": "", "P/dbo/Views/Other.sql": ""})
+    report = jobs.checkout_source_audit(spark, root).select("file_name", "in_manifest", "run_by")
+    assert bag(report) == bag([("Listed.sql", "Y", "auditor"), ("Other.sql", "N", "auditor")])
+    jobs.source_tree_load(spark, root, target=str(tmp_path / "source_files"))
+    loaded = jobs.source_audit(spark, str(tmp_path)).select("file_name", "in_manifest")
+    assert dict(loaded.collect()) == {"Listed.sql": "Y", "Other.sql": "N", "v.sql": "N"}
+
+
+def test_objects_are_traced_to_the_first_file_of_their_first_root(spark, tmp_path):
+    own, shared = "sales_db/SalesETL/dbo/Tables", "Shared/Shared/dbo/Tables"
+    files = {f"{own}/b.sql": "PK_a [pk b]", f"{own}/Z/a.sql": "pk_a", f"{shared}/B.sql": "pk_a", f"{shared}/c.sql": ""}
+    objects = [deployed(0, "B"), deployed(1, "c"), deployed(2, "c", project="SalesApp")]
+    objects += [deployed(key, name, kind="CHECK_CONSTRAINT") for key, name in enumerate(["PK_A", "PK b", "none"], 3)]
+    root = check_out(tmp_path / "tree", files)
+    result = jobs.checkout_drift_audit(spark, land(tmp_path, "catalog_objects", objects), checkout=root)
+    expected = [f"{own}/b.sql", f"{shared}/c.sql", None, f"{own}/Z/a.sql", f"{own}/b.sql", None]
+    assert [row[-2:] for row in sorted(result.collect())] == [("Y" if path else "N", path) for path in expected]
+
+
+def test_every_request_gets_its_drop_code_or_a_reason(spark, tmp_path):
+    paths = ["idx/i_001.sql", "vw/é_001.sql", "idx/i_002.sql", "tbl/t_003.sql", "notes/003.txt"]
+    land_files(tmp_path, [("R", path, "GO\nDROP INDEX i\nELSE" if "001" in path else "") for path in paths])
+    report_ids = ["REP_001", "REP_002", "REP_003", "../../REP_004", "bad"]
+    folder = land_requests(tmp_path, "retire", [{"project": "R", "report_id": name} for name in report_ids])
+    assert bag(jobs.report_drop_statements(spark, folder).select("request_id", "status", "statement")) == bag(
+        [(0, "ok", "DROP INDEX i"), (0, "ok", "DROP VIEW IF EXISTS [é_001];"), (1, "no_drop_code", None)]
+        + [(2, "withheld", None), (2, "unhandled_folder", None), (3, "no_objects", None), (4, "invalid_id", None)]
+    )
+
+    output = tmp_path / "out"
+    check_out(output, {"r/Drop_REP_001_Objects.sql": "old", "r/Drop_REP_003_Objects.sql": "old"})
+    scripts = jobs.report_drop_scripts(spark, folder, database="D", folder=str(output))
+    assert [(row.status, row.object_count, row.script is None) for row in sorted(scripts.collect())] == [
+        ("ok", 2, False),
+        ("incomplete", 1, False),
+        ("unhandled_folder", 1, True),
+        ("ok", 0, False),
+        ("invalid_id", 0, True),
+    ]
+    opening, first = b"USE D \r\nGO\r\n\r\n", b"/* Object Count: 1 */\r\n"
+    both = (
+        b"DROP INDEX i\r\nGO\r\n\r\n/* Object Count: 2 */\r\n"
+        b"IF EXISTS (SELECT * FROM sys.objects WHERE NAME = '?_001')\r\n"
+        b"BEGIN\r\n\tDROP VIEW ?_001\r\n\tPRINT 'Dropped View ?_001' \r\nEND\r\nGO\r\n\r\n"
+    )
+    assert {str(path.relative_to(output)): path.read_bytes() for path in tmp_path.rglob("*.sql")} == {
+        "r/Drop_REP_001_Objects.sql": opening + first + both,
+        "r/Drop_REP_002_Objects.sql": opening + first + b"GO\r\n\r\n",
+        "r/Drop_REP_003_Objects.sql": b"",
+        "r/Drop_%2E%2E%2F%2E%2E%2FREP_004_Objects.sql": opening,
+    }

@@ -7,8 +7,8 @@ from decimal import Decimal
 import pytest
 
 from ledgerline.plans.directory.jobs import directory_membership_load
-from ledgerline.plans.feed import changes, check_sql, jobs
-from ledgerline.plans.feed.layout import FIELDS, Period, read_feed
+from ledgerline.plans.feed import check_sql, jobs
+from ledgerline.plans.feed.layout import FIELDS, Period, in_period, read_feed
 from ledgerline.sources.tables import Table
 from tests.tables import assert_equals_sql, bag, land
 
@@ -38,18 +38,35 @@ def test_a_bad_quarter_leaves_the_last_good_one_live(spark, tmp_path):
 
 
 def test_the_master_table_goes_on_after_a_restart_whatever_was_merged_first(spark, awkward_dir, tmp_path):
-    changes.merge_period(Table(spark, str(tmp_path)), read_feed(spark, awkward_dir), Period(2021, 2), "first-2021Q2")
-    result = jobs.feed_master_upsert(spark, awkward_dir, target=str(tmp_path))
+    lines, target = read_feed(spark, awkward_dir), tmp_path / "master"
+    lines.where(in_period(Period(2021, 2))).write.parquet(str(tmp_path / "drug_feed.parquet"))
+    jobs.feed_master_upsert(spark, str(tmp_path), target=str(target))
+    result = jobs.feed_master_upsert(spark, awkward_dir, target=str(target))
     assert_equals_sql(result, awkward_dir, check_sql.FEED_MASTER_UPSERT)
-    assert len(list(tmp_path.glob("*2021Q2"))) == 1
+    assert len(list(target.glob("*-2021Q2.*"))) == 1
+
+
+def test_the_publishers_files_reach_the_snapshot_whatever_their_column_order(spark, tmp_path):
+    headers = ["Year", "Quarter", "Remark", *[name.replace("_", " ").title() for name in FIELDS]]
+    good = ["2021", "10", "x", "007", '" A, ""B""\né"', *["NA"] * 16]
+    files = {"a [1].csv": [headers, good, ["2021", "9", *good[2:]]], "b.csv": [headers[::-1], good[::-1]]}
+    files["c.csv"] = [headers, [*good[:5], "too long", *good[6:]]]
+    (tmp_path / "in").mkdir()
+    for name, rows in files.items():
+        (tmp_path / "in" / name).write_text("".join(",".join(row) + "\n" for row in rows))
+    loaded = jobs.publisher_feed_load(spark, str(tmp_path / "in"), rejects=str(tmp_path / "rejects"))
+    assert loaded.collect() == [("007", ' A, "B"\né', *[None] * 16, jobs.LOADED_AT)] * 2
+    rejected = Table(spark, str(tmp_path / "rejects")).read().select("ndc", "violations")
+    assert rejected.collect() == [("007", [("drug_category", "too long", "too_long")])]
 
 
 def test_a_delivery_with_the_publishers_own_headers_is_stored_by_quarter(spark, tmp_path):
     headers = ["Year", "Quarter", "Line ID", *[name.replace("_", " ").title() for name in FIELDS]]
     (tmp_path / "q3.csv").write_text(",".join(headers) + "\r\n2021,3,1,007" + ",N/A" * 17 + "\r\n")
-    table = jobs.feed_csv_load(spark, str(tmp_path), deliveries=["q3.csv"], target=str(tmp_path / "feed"))
+    table = jobs.feed_csv_load(spark, str(tmp_path), deliveries=["q3.csv"], target=str(tmp_path / "drug_feed"))
     assert table.collect() == [(1, 2021, 3, "007", *[None] * 17)]
-    assert list(tmp_path.glob("feed/*/feed_year=2021/feed_quarter=3"))
+    assert list(tmp_path.glob("drug_feed/*/feed_year=2021/feed_quarter=3"))
+    assert jobs.drug_snapshot_load(spark, str(tmp_path)).first().ndc == "007"
 
 
 def test_memberships_from_a_json_export_keep_the_targets_definition(spark, tmp_path):

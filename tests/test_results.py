@@ -18,12 +18,17 @@ from ledgerline.streaming import check_sql as streaming_sql
 from ledgerline.streaming import jobs as streaming
 from tests.tables import assert_equals_sql, plan_of
 
+
+def three_daily_letter_runs(spark, data_dir):
+    return enrolment.daily_letters(spark, data_dir, days=3)
+
+
 EXPECTED = {
     enrolment.termination_letters: enrolment_sql.TERMINATION_LETTERS,
     enrolment.subscriber_terminations: enrolment_sql.SUBSCRIBER_TERMINATIONS,
     enrolment.spouse_terminations: enrolment_sql.SPOUSE_TERMINATIONS,
     enrolment.dependent_age_outs: enrolment_sql.DEPENDENT_AGE_OUTS,
-    enrolment.termination_letters_daily_ledger: enrolment_sql.TERMINATION_LETTERS_DAILY_LEDGER,
+    three_daily_letter_runs: enrolment_sql.TERMINATION_LETTERS_DAILY_LEDGER,
     enrolment.network_notices: enrolment_sql.NETWORK_NOTICES,
     enrolment.network_population: enrolment_sql.NETWORK_POPULATION,
     enrolment.network_initial_pull: enrolment_sql.NETWORK_INITIAL_PULL,
@@ -64,8 +69,7 @@ EXPECTED = {
     estate.table_usage_audit: estate_sql.TABLE_USAGE_AUDIT,
     estate.catalog_drift_audit: estate_sql.CATALOG_DRIFT_AUDIT,
     estate.report_objects: estate_sql.REPORT_OBJECTS,
-    estate.estate_audit_rehearsal: estate_sql.ESTATE_AUDIT_RUN,
-    estate.audit_report_history: estate_sql.AUDIT_REPORT_HISTORY,
+    estate.estate_audit_run: estate_sql.ESTATE_AUDIT_RUN,
     estate.catalog_snapshot_refresh: estate_sql.CATALOG_SNAPSHOT_REFRESH,
     estate.uncommented_sources: estate_sql.UNCOMMENTED_SOURCES,
     estate.code_table_references: estate_sql.CODE_TABLE_REFERENCES,
@@ -83,6 +87,7 @@ EXPECTED = {
     estate.unreachable_objects: estate_sql.UNREACHABLE_OBJECTS,
     estate.object_criticality: estate_sql.OBJECT_CRITICALITY,
     estate.report_drop_statements: estate_sql.REPORT_DROP_STATEMENTS,
+    estate.report_drop_scripts: estate_sql.REPORT_DROP_SCRIPTS,
     streaming.stream_step_runtimes: streaming_sql.RUNTIMES_WITHIN_RUNS,
     streaming.stream_hourly_step_errors: streaming_sql.HOURLY_STEP_ERRORS,
     streaming.stream_run_sessions: streaming_sql.RUN_SESSIONS,

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,8 +13,9 @@ from ledgerline.plans.feed import check_sql as feed_sql
 from ledgerline.plans.feed import jobs as feed
 from ledgerline.sources.database import Database, TransactionFailed
 from ledgerline.sources.delimited import read_csv, write_csv
-from ledgerline.sources.inputs import SchemaMismatch, read_input
-from ledgerline.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from ledgerline.sources.inputs import read_input
+from ledgerline.sources.schemas import SchemaMismatch
+from ledgerline.sources.scratch import CHECKPOINT_SETTING, Steps, materialize, scratch_path
 from tests.tables import assert_equals_sql, bag
 
 
@@ -35,6 +37,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(1)).inputFiles())
 
 
+def test_steps_delete_what_they_stored_unless_it_is_kept(spark, writes):
+    with Steps() as steps:
+        spent, count = steps.store_measuring(spark.range(3))
+        kept = steps.keep(steps.store(spent))
+    assert [Path(path).exists() for _, path in writes] == [False, True]
+    assert kept.count() == count == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -49,14 +59,13 @@ def test_csv_keeps_every_value_in_any_column_order(spark, awkward_dir, tmp_path)
     assert_equals_sql(result, awkward_dir, feed_sql.CLEAN_LINES)
 
 
-def test_csv_with_a_missing_column_or_mixed_headers_is_refused(spark, tmp_path):
+def test_each_csv_file_is_bound_by_its_own_header_and_may_lack_no_column(spark, tmp_path):
     schema = spark.sql("SELECT '' AS a, '' AS b").schema
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises(SchemaMismatch, match="lacks id"):
         read_csv(spark, [str(tmp_path)], spark.range(1).schema)
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, [str(tmp_path)], schema).collect()
+    assert read_csv(spark, [str(tmp_path)], schema).collect() == [("1", "2")] * 2
 
 
 def test_a_checkout_is_read_whatever_its_names_and_encodings(spark, tmp_path):
@@ -115,3 +124,26 @@ def test_a_failed_database_publish_keeps_the_old_rows(spark, database):
 def test_the_latest_quarter_is_published_to_a_database(spark, awkward_dir, database):
     result = feed.feed_database_load(spark, awkward_dir, url=database.url)
     assert_equals_sql(result, awkward_dir, feed_sql.LATEST_NAME_SNAPSHOT)
+
+
+def test_the_typed_snapshot_and_a_report_are_delivered_to_a_database(spark, awkward_dir, database):
+    for _ in range(2):
+        snapshot = feed.drug_snapshot_load(spark, awkward_dir, url=database.url)
+        report = estate.last_write_audit(spark, awkward_dir, url=database.url)
+    assert bag(database.read("SELECT * FROM drug_snapshot")) == bag(snapshot) != {}
+    assert bag(database.read("SELECT * FROM last_write_audit").select(*report.columns)) == bag(report) + bag(report)
+
+
+def test_timestamps_are_refused_in_a_jvm_that_would_shift_them(spark, database):
+    zones, rows = spark._jvm.java.util.TimeZone, spark.sql("SELECT TIMESTAMP_NTZ '2021-11-07 08:30:00' AS at")
+    database.append(rows, "times")
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Los_Angeles"))
+    try:
+        with pytest.raises(RuntimeError, match="Los_Angeles"):
+            database.append(rows, "times")
+        with pytest.raises(RuntimeError, match="Los_Angeles"):
+            database.read("SELECT * FROM times")
+    finally:
+        zones.setDefault(before)
+    assert database.read("SELECT * FROM times").collect() == rows.collect()

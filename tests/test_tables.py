@@ -5,8 +5,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.sources.inputs import SchemaMismatch
 from ledgerline.sources.reports import RunStamp, write_report
+from ledgerline.sources.schemas import SchemaMismatch
 from ledgerline.sources.tables import KeyedTable, Table
 from tests.tables import bag
 
@@ -68,10 +68,15 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark):
     assert bag(table.read()) == bag(table.history()) == expected
 
 
-def test_a_report_run_is_appended_only_while_the_table_lacks_it(spark):
-    table, rows = Table(spark), spark.range(2)
-    first, second = (RunStamp(datetime(2021, 1, day), "someone", "main") for day in (1, 2))
-    assert [write_report(rows, table, stamp) for stamp in (first, first, second)] == [2, 0, 2]
-    assert table.read().count() == 4
-    assert write_report(rows, table, first, replace=True) == table.read().count() == 2
-    assert write_report(rows, table, second) == 2
+def test_a_report_is_always_appended_unless_its_label_is_there(spark):
+    table, stamp = Table(spark), RunStamp(datetime(2021, 1, 1), "someone", "main")
+    reports = [write_report(spark.range(size), table, stamp) for size in (1, 2)]
+    assert [(report.row_count, report.unstamped().count()) for report in reports] == [(1, 1), (2, 2)]
+    assert [write_report(spark.range(4), table, stamp, label=stamp.label).row_count for _ in range(2)] == [4, 0]
+    assert table.read().count() == 7
+    assert write_report(spark.range(2), table, stamp, replace=True).row_count == table.read().count() == 2
+
+
+def test_runs_that_are_displayed_alike_have_different_labels():
+    runs = [(5, "feature/x"), (6, "feature/x"), (6, "release/x")]
+    assert len({RunStamp(datetime(2021, 11, 7, hour, 30), "someone", branch).label for hour, branch in runs}) == 3

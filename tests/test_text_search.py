@@ -3,6 +3,7 @@
 import random
 import re
 
+from ledgerline.operators import text_search
 from ledgerline.operators.text_search import contained_names, mentioned_names
 from tests.tables import bag
 
@@ -20,10 +21,28 @@ def test_contained_names_in_long_texts_with_any_characters(spark):
             names |= {(scope, name), (scope, name[::-1])}
     found = contained_names(
         spark.createDataFrame(sorted(names), "scope int, name string"),
-        spark.createDataFrame(texts, "scope int, text string"),
+        spark.createDataFrame([(*row, key) for key, row in enumerate(texts)], "scope int, text string, origin int"),
         ["scope"],
     )
-    assert bag(found) == bag({(s, name) for s, name in names for scope, text in texts if s == scope and name in text})
+    expected = {}
+    for origin, (scope, text) in enumerate(texts):
+        expected = {(s, name): origin for s, name in names if s == scope and name in text} | expected
+    assert bag(found) == bag((*key, origin) for key, origin in expected.items())
+
+
+def test_names_with_punctuation_add_no_candidates(spark, monkeypatch):
+    words = [f"pk_table{number}_{'x' * (number % 9)}" for number in range(300)]
+    phrases = ["pk table 7", "ck_a.b", "[df_c] default (0)", "never here"]
+    lines = [f"create table dbo.t (id int not null, constraint [{name}] primary key)" for name in words + phrases[:3]]
+    texts = spark.createDataFrame([(0, *row) for row in enumerate(lines)], "scope int, origin int, text string")
+    cut, candidates = text_search.word_candidates, []
+    monkeypatch.setattr(text_search, "word_candidates", lambda *given: candidates.append(cut(*given)) or candidates[-1])
+    monkeypatch.setattr(text_search, "_NAMES_PER_TASK", 2)
+    monkeypatch.setattr(text_search, "_TEXT_BYTES_PER_TASK", 5000)
+    names = spark.createDataFrame([(0, name) for name in words + phrases], "scope int, name string")
+    found = contained_names(names, texts, ["scope"])
+    assert bag(found) == bag((0, name, key) for key, name in enumerate(words + phrases[:3]))
+    assert sum(rows.count() for rows in candidates) < sum(map(len, lines)) / 2
 
 
 def test_mentioned_names_end_at_a_word_boundary_and_may_overlap(spark):
