@@ -5,12 +5,12 @@
 2. Documents that agree in a band share a bucket. A bucket's *pivot* is its member with the most company in all bands,
    and the buckets of one pivot make a *cell*. So a group of copies is compared once and not once for every band.
 3. A task unites the documents of a cell by their full sets. A large cell is dealt out in parts, each with the pivot.
-4. Whatever reached the pivot is already one group. Only the rest of a large cell is compared, block against block,
-   with the parts that it has not met. No pair is listed, and none that could change a group is skipped.
+4. Whatever reached the pivot is already one group, and a document with too many shingles that no other in its cell
+   holds can join none. Only the rest of a large cell is compared, block against block, with the parts that it has not
+   met. No pair is listed, and none that could change a group is skipped.
 5. A union-find over the tasks' links joins the groups across cells.
 """
 
-import math
 from fractions import Fraction
 from functools import partial
 
@@ -20,16 +20,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import list_array, offsets_of, row_sums
+from ledgerline.llm.arrays import list_array, offsets_of, row_sums, rows_of
 from ledgerline.llm.corpus import Columns, ids_and_texts, map_groups, map_slices, one_per_id, spread, with_ids
 from ledgerline.llm.super_minhash import band_keys, shingle_sets, signatures
 from ledgerline.llm.union_find import find_roots
 from ledgerline.operators.joins import broadcast_if_few, lookup
+from ledgerline.operators.similarity import choose_bands
 from ledgerline.sources.scratch import Steps, materialize
 
-_MAX_SIGNATURE = 256
+_SIGNATURE_LENGTH = 256
 # A document counts as this many shingles more than it has, which bounds the documents in a block as well.
 _DOCUMENT_LOAD = 128
+_SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>"
+_UNITED = "pivot long, doc_id long, load long, parts long, root long, settled boolean"
 
 
 def near_duplicates(
@@ -52,25 +55,26 @@ def near_duplicates(
     a null `component_id`. Other columns are ignored, and no documents give no rows.
     """
     texts = ids_and_texts(one_per_id(docs))
-    sketch = partial(_sketch, shingle_words, *choose_bands(similarity, miss_rate))
+    sketch = partial(_sketch, shingle_words, *choose_bands(similarity, miss_rate, _SIGNATURE_LENGTH))
     unite = partial(_unite, shingle_words, Fraction(similarity).limit_denominator(10**6))
     with Steps() as steps:
 
+        def with_texts(members: DataFrame) -> DataFrame:
+            return texts.join(broadcast_if_few(*steps.store_measuring(members)), "doc_id")
+
         def compare(seats: DataFrame) -> DataFrame:
-            seats, count = steps.store_measuring(seats)
-            seated = texts.join(broadcast_if_few(seats, count), "doc_id")
-            schema = "pivot long, doc_id long, load long, parts long, root long, settled boolean"
-            return map_groups(seated, ["pivot", "task"], unite, schema)
+            return map_groups(with_texts(seats), ["pivot", "task"], unite, _UNITED)
 
-        schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"
-        sketches = steps.store(map_slices(spread(texts), sketch, schema))
+        sketches = steps.store(map_slices(spread(texts), sketch, _SKETCHES))
         comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = steps.store(_copies(comparable))
         cells = steps.store(_cells(comparable.join(copies.selectExpr("node AS doc_id"), "doc_id", "left_anti"), steps))
         is_open = (F.col("parts") > 1) & ~F.col("settled")
         united, still_open = steps.store_measuring(compare(_parts(cells, block_shingles)), F.count_if(is_open))
         if still_open:
-            united = united.union(compare(_tiles(united.where("parts > 1"), block_shingles)))
+            crowds = united.where("parts > 1 AND doc_id != pivot")
+            hopeful = steps.store(_hopeful(crowds, with_texts(crowds), shingle_words, similarity))
+            united = united.union(compare(_tiles(hopeful, block_shingles)))
         roots = find_roots(copies.union(united.where("doc_id != root").select("doc_id", "root")))
         grouped = sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left")
         return materialize(
@@ -84,20 +88,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     return with_ids(one_per_id(docs), surplus, surplus.count(), "left_anti")
 
 
-def choose_bands(similarity: float, miss_rate: float) -> tuple[int, int]:
-    """The number and width of bands: the widest that a short signature allows, as they give the fewest false alarms."""
-    if not (0 < similarity <= 1 and 0 < miss_rate < 1):
-        raise ValueError("similarity must be above 0 and at most 1, and miss_rate between 0 and 1")
-
-    def bands(width: int) -> int:
-        return math.ceil(math.log(miss_rate) / math.log1p(-(similarity**width))) if similarity < 1 else 1
-
-    width = 1
-    while (width + 1) * bands(width + 1) <= _MAX_SIGNATURE:
-        width += 1
-    return bands(width), width
-
-
 def _sketch(shingle_words: int, bands: int, width: int, docs: pa.RecordBatch) -> Columns:
     shingles, offsets = shingle_sets(docs["text"], shingle_words)
     return {
@@ -140,6 +130,27 @@ def _parts(cells: DataFrame, block_shingles: int) -> DataFrame:
     return seats.withColumn("task", F.explode(tasks)).withColumn("settled", F.lit(False))
 
 
+def _hopeful(members: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """The members that could still be linked in their cell, going by the shingles that they alone hold in it.
+
+    At best, all of a member's other shingles lie in one set, which is no smaller than the cell's smallest. This takes
+    one count, and clears a cell of the many documents that have only a long passage in common.
+    """
+
+    def list_shingles(docs: pa.RecordBatch) -> Columns:
+        shingles, offsets = shingle_sets(docs["text"], shingle_words)
+        rows = rows_of(offsets)
+        return {"pivot": docs["pivot"].take(rows), "doc_id": docs["doc_id"].take(rows), "shingle": shingles.view(int)}
+
+    held = map_slices(texts, list_shingles, "pivot long, doc_id long, shingle long").groupBy("pivot", "shingle")
+    alone = held.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
+    counted = members.join(alone.groupBy("pivot", "doc_id").count(), ["pivot", "doc_id"], "left").fillna({"count": 0})
+    size = F.col("load") - _DOCUMENT_LOAD
+    bounded = lookup(counted, members.groupBy("pivot").agg(F.min(size).alias("smallest")), ["pivot"], "inner")
+    at_best = (size - F.col("count")) / F.greatest(size, F.col("smallest") + F.col("count"))
+    return bounded.where(at_best >= similarity).select(*members.columns)
+
+
 def _tiles(united: DataFrame, block_shingles: int) -> DataFrame:
     """Seat the members of cells so that each block of unsettled ones meets every block, at one `task` each."""
     unsettled, settled = _blocks(~F.col("settled"), block_shingles), _blocks(F.col("settled"), block_shingles)

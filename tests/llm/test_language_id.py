@@ -32,7 +32,8 @@ def test_the_automaton_parses_as_a_search_for_substrings_does(sample, texts):
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    rows = jobs.document_languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").collect()
+    docs = read_table(spark, sample_dir, "documents")
+    rows = jobs.document_languages(spark, sample_dir).join(docs, "doc_id").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98
     assert all(0 <= row.score <= 1 for row in rows)
 

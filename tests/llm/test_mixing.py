@@ -11,6 +11,7 @@ from tests.llm.corpora import table, with_clashes, words_of
 from tests.tables import assert_equals_sql, bag, plan_of
 
 DOCS = "doc_id long, text string, source string"
+WEIGHTS = "source string, weight double"
 
 
 def test_sizes_agree_with_sql_and_no_python_runs(spark, sample_dir, writes):
@@ -29,7 +30,7 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
 def test_the_cut_equals_one_sorted_pass_however_the_rows_are_partitioned(spark, configure):
     sources = ["hot"] * 900 + ["small"] * 10 + ["medium"] * 60 + [None] * 30
     docs = table(spark, [(number, "w " * (number % 10 + 1), source) for number, source in enumerate(sources)], DOCS)
-    weights = table(spark, [("hot", 1.0), ("small", 5.0), ("medium", 0.25), (None, 1.0)], "source string, weight double")
+    weights = table(spark, [("hot", 1.0), ("small", 5.0), ("medium", 0.25), (None, 1.0)], WEIGHTS)
     # Of 5,500 words, two sources give three times their 55 and 165; the other two share the 4,840 left by 4 to 1.
     targets, sizes = {"small": 165, None: 495, "hot": 3872, "medium": 968}, Counter()
     in_order = docs.orderBy(F.xxhash64(F.lit(0), "doc_id", "text")).collect()
@@ -50,7 +51,7 @@ def test_the_mixed_corpus_has_each_budget_to_the_word_with_odd_rows(spark):
     rows = [(1, "a b\n c\td", "x")] * 2 + [(None, "é\xa0è f", "x"), (2, None, "x"), (3, "", "empty")]
     rows += [(4, " one\ttwo\n" * 50_000, None), (5, "left out", "unweighted")]
     docs = with_clashes(table(spark, rows, DOCS))
-    weights = table(spark, [("x", 1.0), ("empty", 1.0), (None, 1.0), ("absent", 1.0)], "source string, weight double")
+    weights = table(spark, [("x", 1.0), ("empty", 1.0), (None, 1.0), ("absent", 1.0)], WEIGHTS)
     mixed = apply_mix(plan_mix(docs, weights, budget_share=0.5)).collect()
     words = Counter()
     for row in mixed:

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from ledgerline.llm import check_sql, jobs
+from ledgerline.llm import near_duplicates as module
 from ledgerline.llm.arrays import GOLDEN, offsets_of, scramble
-from ledgerline.llm.near_duplicates import choose_bands, near_duplicates
+from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.super_minhash import signatures
 from ledgerline.llm.union_find import find_roots
 from tests.llm.corpora import edited, prose, table, with_clashes, words_of
@@ -33,7 +34,8 @@ def test_stopping_early_gives_the_signature_of_full_shuffles():
         expected = [2**63] * length
         for element in some:
             places = list(range(length))
-            for rank, draw in enumerate(scramble(np.arange(1, length + 1, dtype=np.uint64) * GOLDEN + element).tolist()):
+            draws = scramble(np.arange(1, length + 1, dtype=np.uint64) * GOLDEN + element)
+            for rank, draw in enumerate(draws.tolist()):
                 other = rank + ((draw >> 32) * (length - rank) >> 32)
                 places[rank], places[other] = places[other], places[rank]
                 expected[places[rank]] = min(expected[places[rank]], rank << 32 | draw & 0xFFFFFFFF)
@@ -48,12 +50,6 @@ def test_estimates_are_unbiased_and_vary_less_than_independent_hashes():
     assert estimates.var() < 0.7 * (0.5 * 0.5 / 128)
 
 
-@pytest.mark.parametrize("similarity", [0.02, 0.5, 0.8, 0.95, 1.0])
-def test_bands_follow_the_threshold(similarity):
-    bands, width = choose_bands(similarity, 1e-5)
-    assert (1 - similarity**width) ** bands <= 1e-5
-
-
 def test_the_sample_documents_agree_with_sql(spark, sample_dir):
     assert assert_equals_sql(jobs.near_duplicate_groups(spark, sample_dir), sample_dir, check_sql.NEAR_DUPLICATE_GROUPS)
 
@@ -70,6 +66,15 @@ def test_a_crowd_around_the_threshold_is_grouped_as_by_all_pairs(spark, size, bl
     assert bag(near_duplicates(table(spark, enumerate(texts)), size, block_shingles=block_shingles)) == bag(expected)
 
 
+def test_documents_that_only_share_a_long_passage_never_meet_block_against_block(spark, monkeypatch):
+    texts = [" ".join(prose(60, 0) + prose(25, seed)) for seed in range(1, 600)]
+    deal, tiled = module._tiles, []
+    monkeypatch.setattr(module, "_tiles", lambda members, size: tiled.extend(members.collect()) or deal(members, size))
+    groups = near_duplicates(table(spark, enumerate([*texts, texts[7] + " more"])), block_shingles=5000)
+    assert groups.where("NOT kept").select("doc_id", "component_id").collect() == [(599, 7)]
+    assert {member.doc_id for member in tiled} == {7, 599}
+
+
 def test_odd_rows(spark):
     long = prose(100_000, 0)
     cases = [
