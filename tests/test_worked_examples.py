@@ -362,3 +362,18 @@ def test_tables_that_nobody_uses(run):
     assert run(streaming.stream_table_last_use) == bag(
         ("a", "dbo", *row, new) for row in [("read", new, NEVER), ("idle", old, old), ("written", NEVER, new)]
     )
+
+
+def test_a_mailing_of_several_files_comes_back_in_order(spark, sample_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    notices = enrolment.network_notices(spark, sample_dir)
+    names = [(row.subscriber_last_name.lower(), row.subscriber_first_name.lower()) for row in notices.collect()]
+    assert len(notices.inputFiles()) > 3 and names == sorted(names)
+
+
+def test_the_model_job_can_be_run_again(run, tmp_path):
+    given = events((1, 1, "TM", at(1), at(1)), (2, 1, "RI", at(2), at(2)), (3, 2, "TM", at(7), at(7)))
+    options = {"model_path": str(tmp_path / "model")}
+    first = run(enrolment.reinstatement_model, options, eligibility_events=given)
+    assert run(enrolment.reinstatement_model, options) == first
+    assert sorted(path.name for path in (tmp_path / "model").iterdir()) == ["00000001", "00000002"]
