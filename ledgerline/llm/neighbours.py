@@ -95,8 +95,10 @@ def nearest_neighbours(
         def shards(cells: pa.Array, lots: pa.Array) -> pa.Array:
             return pa.array((offsets[cells.to_numpy()] + lots.to_numpy() % sizes[cells.to_numpy()]) // shard_rows)
 
+        # A query is few bytes and much work, so adaptive execution must not gather the queries into few tasks.
+        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         asking = _usable(queries).where(F.size("vector") == codebooks.dimension)
-        asking = asking.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "vector")
+        asking = asking.repartition(partitions, F.xxhash64("vec_id"))
         probe = partial(_probe, codebooks, offsets, effort, shard_rows)
         probes = steps.store(map_rows(asking, probe, _PROBES))
         lanes = probes.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_task).alias("lanes"))
