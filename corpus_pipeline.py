@@ -11,7 +11,6 @@ From the second stage on, rows that share a `doc_id` are one document; rows with
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.cli import main
 from ledgerline.llm.decontamination import drop_contaminated, find_leaks
