@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import lookup
-from ledgerline.sources.scratch import materialize, materialize_measuring
+from ledgerline.sources.scratch import Steps, materialize, materialize_measuring
 
 _LEAST_LABEL = -(2**63)
 # Path lengths on a circle double in every iteration; no path without one comes near this.
@@ -174,19 +174,22 @@ def _spread_labels(edges: DataFrame, seeds: DataFrame | None, watch: Column) ->
         "lane", "stack(2, src, xxhash64(src), dst, least(xxhash64(src), xxhash64(dst))) AS (node, label)"
     )
     offers = offers if seeds is None else offers.unionByName(seeds)
-    labels = materialize(offers.groupBy("lane", "node").agg(F.min("label").alias("label")))
-    changed = True
-    while changed:
-        routes = edges.selectExpr("lane", "xxhash64(src) AS origin", "dst AS node")
-        routes = routes.union(labels.selectExpr("lane", "label", "node"))
-        offers = routes.join(labels.selectExpr("lane", "xxhash64(node) AS origin", "label"), ["lane", "origin"])
-        improved = (
-            offers.unionByName(labels.withColumn("before", F.col("label")), allowMissingColumns=True)
-            .groupBy("lane", "node")
-            .agg(F.min("label").alias("label"), F.min("before").alias("before"))
-        )
-        labels, changed = materialize_measuring(improved, F.count_if(watch & (F.col("label") != F.col("before"))))
-    return labels
+    with Steps() as steps:
+        labels = steps.store(offers.groupBy("lane", "node").agg(F.min("label").alias("label")))
+        changed, is_changed = True, watch & (F.col("label") != F.col("before"))
+        while changed:
+            routes = edges.selectExpr("lane", "xxhash64(src) AS origin", "dst AS node")
+            routes = routes.union(labels.selectExpr("lane", "label", "node"))
+            offers = routes.join(labels.selectExpr("lane", "xxhash64(node) AS origin", "label"), ["lane", "origin"])
+            improved = (
+                offers.unionByName(labels.withColumn("before", F.col("label")), allowMissingColumns=True)
+                .groupBy("lane", "node")
+                .agg(F.min("label").alias("label"), F.min("before").alias("before"))
+            )
+            previous = labels
+            labels, changed = steps.store_measuring(improved, F.count_if(is_changed))
+            steps.drop(previous)
+        return steps.keep(labels)
 
 
 def page_rank(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -196,13 +199,17 @@ def page_rank(edges: DataFrame, nodes: DataFrame, iterations: int, damping: floa
     flow is stored.
     """
     node_count = max(nodes.count(), 1)
-    edges = materialize(lookup(edges, edges.groupBy("src").agg(F.count("*").alias("degree")), ["src"], "inner"))
-    inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    common = 1 / node_count
-    for _ in range(iterations):
-        share = (F.coalesce("inflow", F.lit(0.0)) + common) / F.col("degree")
-        sent = edges.join(inflow.withColumnRenamed("node", "src"), "src", "left")
-        received = sent.groupBy(F.col("dst").alias("node")).agg((F.sum(share) * damping).alias("inflow"))
-        inflow, flowed = materialize_measuring(received, F.sum("inflow"))
-        common = (1 - (flowed or 0.0)) / node_count
+    with Steps() as steps:
+        edges = steps.store(lookup(edges, edges.groupBy("src").agg(F.count("*").alias("degree")), ["src"], "inner"))
+        inflow = steps.store(nodes.select("node", F.lit(0.0).alias("inflow")).limit(0))
+        common = 1 / node_count
+        for _ in range(iterations):
+            share = (F.coalesce("inflow", F.lit(0.0)) + common) / F.col("degree")
+            sent = edges.join(inflow.withColumnRenamed("node", "src"), "src", "left")
+            received = sent.groupBy(F.col("dst").alias("node")).agg((F.sum(share) * damping).alias("inflow"))
+            previous = inflow
+            inflow, flowed = steps.store_measuring(received, F.sum("inflow"))
+            steps.drop(previous)
+            common = (1 - (flowed or 0.0)) / node_count
+        steps.keep(inflow)
     return nodes.join(inflow, "node", "left").select("node", (F.coalesce("inflow", F.lit(0.0)) + common).alias("score"))
