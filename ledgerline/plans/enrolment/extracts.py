@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import code, with_codes
 from ledgerline.functions.times import moment
-from ledgerline.operators.joins import lookup
 from ledgerline.operators.ranking import latest_element
 from ledgerline.sources.inputs import read_input
 from ledgerline.sources.scratch import materialize
@@ -67,7 +66,7 @@ class Extracts:
         members = materialize(members)
         addressees = members.selectExpr("stack(2, true, subscriber_id, false, member_id) AS (household, addressee)")
         events = self._load("eligibility_events").select("*", *_address())
-        events = lookup(events, addressees.distinct(), ["addressee", "household"], "left_semi")
+        events = events.join(addressees, ["addressee", "household"], "left_semi").drop("addressee", "household")
         return self._with(members=members, eligibility_events=materialize(events))
 
     def _with(self, **replaced: DataFrame) -> Self:

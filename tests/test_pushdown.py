@@ -32,7 +32,7 @@ def test_new_enrolments_start_from_recent_spans(spark, sample_dir):
     assert "GreaterThanOrEqual(created_at,2016-12-11" in "".join(scan_details(enrolments, "PushedFilters"))
 
 
-def test_the_letter_run_reads_each_large_table_once_and_sums_up_only_claimants(spark, sample_dir, writes):
+def test_the_letter_run_reads_each_large_table_once_and_sums_up_only_candidates(spark, sample_dir, writes):
     notices = termination_notices(Extracts.read(spark, sample_dir), LetterRun(RUN_AT))
     for table in ("members", "eligibility_events", "coverage_spans", "letter_ledger"):
         assert scans_of(table, notices, *[rows for rows, _ in writes]) == 1
