@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.arrays import merge_ranges, ranges, run_starts
 from ledgerline.llm.corpus import Columns, map_slices, with_ids
 from ledgerline.llm.words import Words, split_words, window_hashes
-from ledgerline.operators.joins import lookup
 from ledgerline.sources.scratch import Steps
 
 SEED_WORDS = 8
@@ -63,10 +62,12 @@ def _hits(seeds: DataFrame, length: int, steps: Steps) -> DataFrame:
     seeds = steps.store(seeds)
     first = F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("source_start")
     firsts = seeds.where("NOT again").groupBy("seed").agg(F.count("*").alias("holders"), *first)
-    shared = lookup(seeds, firsts.where("holders > 1"), ["seed"], "inner")
+    # Stored by itself, so that its shuffle of all seeds is released before the join shuffles them again.
+    firsts = steps.store(firsts.where("holders > 1").drop("holders"))
     hit = F.struct("start", F.lit(length).alias("length"), "source", "source_start")
-    hits = steps.store(shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(hit).alias("hits")))
-    steps.drop(seeds)
+    by_document = seeds.join(firsts, "seed").repartition("doc_id").groupBy("doc_id")
+    hits = steps.store(by_document.agg(F.collect_list(hit).alias("hits")))
+    steps.drop(seeds, firsts)
     return hits
 
 
