@@ -76,11 +76,10 @@ def nearest_neighbours(
 
     At most `trial_rows` entries are first searched by brute force, and every query then reads as many entries as
     those needed to find the share `recall` of their true neighbours. For the search the cells are laid end to end and
-    cut into shards of `shard_values` numbers, through crowded cells too. A task gets one shard and about
-    `queries_per_task` of the queries that reach it.
+    cut, through crowded cells too, into shards of about `shard_values` numbers, or into smaller ones that occupy all
+    cores. A task gets one shard and about `queries_per_task` of the queries that reach it.
     """
-    codebooks = index.codebooks
-    shard_rows = max(1, shard_values // codebooks.dimension)
+    codebooks, spark = index.codebooks, queries.sparkSession
     with Steps() as steps:
         # Equal vectors tie, so only the k + 1 smallest ids among them can be in any answer.
         copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -91,12 +90,14 @@ def nearest_neighbours(
         effort = max(_entries_needed(entries, codebooks, sizes, k, recall, trial_rows), k + 1)
         log.info("each query reads about %d of %d entries for a recall of %.2f", effort, sizes.sum(), recall)
         offsets = offsets_of(sizes)
+        even_share = offsets[-1] // (2 * spark.sparkContext.defaultParallelism)
+        shard_rows = int(min(shard_values // codebooks.dimension, even_share)) + 1
 
         def shards(cells: pa.Array, lots: pa.Array) -> pa.Array:
             return pa.array((offsets[cells.to_numpy()] + lots.to_numpy() % sizes[cells.to_numpy()]) // shard_rows)
 
         # A query is few bytes and much work, so adaptive execution must not gather the queries into few tasks.
-        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         asking = _usable(queries).where(F.size("vector") == codebooks.dimension)
         asking = asking.repartition(partitions, F.xxhash64("vec_id"))
         probe = partial(_probe, codebooks, offsets, effort, shard_rows)
