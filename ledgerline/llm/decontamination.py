@@ -1,7 +1,7 @@
 """Finds test items in training documents, even where some of their words were changed.
 
-An item with a budget of k edits is cut into k + 1 pieces. No k edits can touch them all, so a document that holds
-the item holds one of its pieces exactly. Only the surroundings of such hits are compared with the item.
+A document that holds an item holds one of the item's pieces exactly. Only the surroundings of such hits are compared
+with the item, by bit-parallel edit distance.
 """
 
 import math
@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import merge_ranges, ranges
 from ledgerline.llm.corpus import Columns, ids_and_texts, map_slices, spread, valid_text
 from ledgerline.llm.edit_distance import best_occurrence
-from ledgerline.llm.words import Words, split_plain_words, window_hashes
+from ledgerline.llm.pieces import PieceIndex
+from ledgerline.llm.words import split_plain_words
 from ledgerline.operators.joins import broadcast_if_few
 from ledgerline.sources.scratch import materialize
 
@@ -35,7 +35,8 @@ def find_leaks(
     to `end`. An item of fewer than `min_words` words proves nothing inside a longer text, so only a document of just
     those words holds it.
 
-    The benchmark is searched in blocks of about `block_bytes`, one pass over the corpus each. No text is shuffled.
+    The benchmark is searched in blocks of about `block_bytes`, one pass over the corpus each. No text is shuffled,
+    and a task's memory does not grow with the number of items or documents that share a phrase.
 
     Null and empty texts hold nothing and are held by nothing. Texts and items of any length are searched whole.
     Every row is searched, so a repeated document is reported again; a repeated item counts once, and null ids stay
@@ -49,7 +50,7 @@ def find_leaks(
     found = []
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        found.append(materialize(map_slices(texts, _Pieces.of(some, edit_share, min_words).search, _LEAKS)))
+        found.append(materialize(map_slices(texts, _ItemBlock.of(some, edit_share, min_words).search, _LEAKS)))
     return reduce(DataFrame.union, found)
 
 
@@ -72,47 +73,30 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Pieces:
-    """A block of items, and their pieces in the order of their hashes."""
+class _ItemBlock:
+    """Some items of a benchmark, ready to be searched for."""
 
     item_ids: list[int | None]
     item_words: np.ndarray
     item_offsets: np.ndarray
-    budgets: np.ndarray
     must_stand_alone: np.ndarray
-    hashes: np.ndarray
-    items: np.ndarray
-    starts: np.ndarray
-    """Where each piece starts in its item."""
-    sizes: list[int]
-    """The lengths that pieces have."""
-    present: np.ndarray
-    """Whether any hash has these low bits; it spares most of a text the binary search."""
+    pieces: PieceIndex
 
     @classmethod
     def of(cls, benchmark: pa.Table, edit_share: float, min_words: int) -> Self:
         words = split_plain_words(pa.array(benchmark["text"].to_pylist(), pa.string()))
         short = words.counts < min_words
         budgets = np.where(short, 0, np.floor(words.counts * edit_share + 1e-9)).astype(int)
-        parts = np.minimum(budgets + 1, words.counts)
-        items, numbers = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts)
-        starts, ends = (words.counts[items] * (numbers + step) // parts[items] for step in (0, 1))
-        hashes, sizes = np.zeros(len(items), np.uint64), np.unique(ends - starts).tolist()
-        for size in sizes:
-            alike = ends - starts == size
-            hashes[alike] = window_hashes(words.hashes, size)[(words.offsets[items] + starts)[alike]]
-        present = np.zeros(1 << (32 * len(hashes)).bit_length(), bool)
-        present[hashes.view(np.int64) & (len(present) - 1)] = True
-        order = np.argsort(hashes)
-        item_fields = benchmark["item_id"].to_pylist(), words.hashes, words.offsets, budgets, short
-        return cls(*item_fields, hashes[order], items[order], starts[order], sizes, present)
+        return cls(benchmark["item_id"].to_pylist(), words.hashes, words.offsets, short, PieceIndex.of(words, budgets))
 
     def search(self, docs: pa.RecordBatch) -> Columns:
         words = split_plain_words(docs["text"])
         nearest: dict[int, dict[int, tuple[int, int, int]]] = {}
-        for text, item, low, high in self._windows(words).tolist():
+        for text, item, low, high in self.pieces.windows(words):
             pattern = self.item_words[self.item_offsets[item] : self.item_offsets[item + 1]].tolist()
-            if match := best_occurrence(pattern, words.of(text)[low:high].tolist(), self.budgets[item]):
+            if self.must_stand_alone[item] and len(words.of(text)) != len(pattern):
+                continue
+            if match := best_occurrence(pattern, words.of(text)[low:high].tolist(), self.pieces.budgets[item]):
                 placed, held = (match[0], low + match[1], low + match[2]), nearest.setdefault(text, {})
                 held[item] = min(placed, held.get(item, placed))
         rows, leaks = [], {"item_id": [], "edits": [], "start": [], "end": []}
@@ -124,25 +108,3 @@ class _Pieces:
                 column.extend(more)
         rows = pa.array(rows, pa.int64())
         return {"doc_id": docs["doc_id"].take(rows), "digest": docs["digest"].take(rows), **leaks}
-
-    def _windows(self, words: Words) -> np.ndarray:
-        """Rows of text, item, and the range of words in which the item must lie if a piece hit is part of it."""
-        places, pieces = self._hits(words)
-        texts, items = words.offsets.searchsorted(places, "right") - 1, self.items[pieces]
-        length, available, budget = np.diff(self.item_offsets)[items], words.counts[texts], self.budgets[items]
-        origins = places - words.offsets[texts] - self.starts[pieces]
-        lows, highs = np.maximum(origins - budget, 0), np.minimum(origins + length + budget, available)
-        possible = np.where(self.must_stand_alone[items], available == length, highs - lows >= length - budget)
-        texts, items, lows, highs = (column[possible] for column in (texts, items, lows, highs))
-        first, highs = merge_ranges(lows, highs, texts, items)
-        return np.column_stack([texts[first], items[first], lows[first], highs])
-
-    def _hits(self, words: Words) -> np.ndarray:
-        """Two rows: positions among the words, and the piece that starts at each."""
-        hits = [np.zeros((2, 0), int)]
-        for size in self.sizes:
-            hashes = window_hashes(words.hashes, size)
-            places = np.flatnonzero(self.present[hashes.view(np.int64) & (len(self.present) - 1)])
-            first, stop = (self.hashes.searchsorted(hashes[places], side) for side in ("left", "right"))
-            hits.append(np.stack([np.repeat(places, stop - first), ranges(first, stop - first)]))
-        return np.concatenate(hits, axis=1)

@@ -1,19 +1,29 @@
 """Benchmark items in documents."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerline.llm.decontamination import drop_contaminated, find_leaks, leak_report
 from ledgerline.llm.edit_distance import best_occurrence, edit_distance
+from ledgerline.llm.pieces import PieceIndex
+from ledgerline.llm.words import split_words
 from tests.llm.corpora import edited, levenshtein, prose, table, with_clashes
 from tests.tables import bag
 
 ITEMS = "item_id long, text string"
 
 
+def windows_of(items, docs):
+    """Where each item could lie with a fifth of its words edited."""
+    items, docs = (split_words(pa.array(map(" ".join, texts), pa.string())) for texts in (items, docs))
+    return list(PieceIndex.of(items, items.counts // 5).windows(docs))
+
+
 @given(st.text("abc", max_size=70), st.text("abc", max_size=70))
 def test_bit_parallel_distances_equal_the_full_table(pattern, text):
     assert edit_distance(pattern, text) == levenshtein(pattern, text)
@@ -23,6 +33,33 @@ def test_bit_parallel_distances_equal_the_full_table(pattern, text):
         assert best_occurrence(pattern, text, edits - 1) is None
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab", min_size=1, max_size=25), max_size=4), st.lists(st.text("abc", max_size=60), max_size=4))
+def test_the_nearest_stretch_within_the_budget_lies_in_a_window(items, docs):
+    windows = windows_of(items, docs)
+    for text, doc in enumerate(docs):
+        for number, item in enumerate(items):
+            if (edits := levenshtein(item, doc, anywhere=True)) <= len(item) // 5:
+                stretches = [doc[low:high] for *pair, low, high in windows if pair == [text, number]]
+                assert min(levenshtein(item, stretch, anywhere=True) for stretch in stretches) == edits
+
+
+def test_a_phrase_that_all_items_and_documents_share_leaves_only_the_leak_to_verify():
+    opening = prose(6, 0)
+    items = [opening + prose(24, 1000 + number) for number in range(400)]
+    docs = [prose(30, 2000 + number) + opening + prose(40, 3000 + number) for number in range(400)]
+    assert [window[:2] for window in windows_of(items, [*docs, edited(items[7], 6, 0)])] == [[400, 7]]
+
+
+def test_a_piece_that_an_item_and_a_text_repeat_is_not_multiplied_out():
+    tracemalloc.start()
+    try:
+        assert windows_of([["ha"] * 300], [["ha"] * 200_000]) == [[0, 0, 0, 200_000]]
+        assert tracemalloc.get_traced_memory()[1] < 2**26
+    finally:
+        tracemalloc.stop()
+
+
 def test_leaks_equal_brute_force_across_blocks_of_items(spark):
     draw, vocabulary = random.Random(0), prose(12, 0)
     items = [draw.choices(vocabulary, k=draw.randint(10, 30)) for _ in range(12)]
