@@ -63,8 +63,14 @@ class Codebooks:
                 heapq.heappush(frontier, (down[row + 1] + across[0], row + 1, 0))
 
 
+def rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors whose squares neither overflow nor vanish. Each is scaled by a power of two, which changes no cosine."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))[1])
+
+
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Vectors scaled to length 1."""
+    vectors = rescaled(vectors)
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 

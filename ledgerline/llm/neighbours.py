@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.arrays import offsets_of, ranges, run_starts
 from ledgerline.llm.corpus import Columns, map_groups, map_rows
-from ledgerline.llm.multi_index import Codebooks, unit_vectors
+from ledgerline.llm.multi_index import Codebooks, rescaled, unit_vectors
 from ledgerline.operators.joins import lookup
 from ledgerline.sources.scratch import Steps, materialize
 
@@ -44,7 +44,7 @@ def build_index(embeddings: DataFrame, sample_rows: int = 20_000) -> VectorIndex
 
     A vector takes no part if it or its id is null, if it is empty or zero, if it holds a null or non-finite
     component, or if its length is not the most common one. Of rows that share an id, that with the least vector
-    counts. Other columns are ignored, and an empty table gives an empty index.
+    counts. Finite components may be of any size. Other columns are ignored, and an empty table gives an empty index.
     """
     with Steps() as steps:
         vectors = steps.store(_usable(embeddings))
@@ -126,7 +126,7 @@ def _sample(vectors: DataFrame, rows: int, wanted: int) -> pa.Table:
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(-1, dimension)
+    return rescaled(pc.list_flatten(rows["vector"]).to_numpy().reshape(-1, dimension))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -66,6 +66,14 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert bag(found) == bag([(1, 1, 2, 1), (1, 2, 3, 1), (1, 3, 4, 0), (4, 1, 1, 0), (4, 2, 2, 0), (4, 3, 3, 0)])
 
 
+def test_huge_and_tiny_vectors_have_the_cosines_of_their_directions(spark):
+    rows = [(1, [3e200, 4e200]), (2, [4e-200, 3e-200]), (3, [0.0, 1.0]), (4, [5e-324, 0.0])]
+    embeddings = table(spark, rows, "vec_id long, embedding array<double>")
+    found = sorted(nearest_neighbours(build_index(embeddings), embeddings.where("vec_id <= 2")).collect())
+    assert [row.vec_id for row in found] == [2, 3, 4, 1, 4, 3]
+    assert [row.score for row in found] == pytest.approx([0.96, 0.8, 0.6] * 2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [3.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     embeddings = table(spark, rows, VECTORS)
