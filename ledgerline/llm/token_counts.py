@@ -1,12 +1,15 @@
 """Counts the tokens of a SentencePiece byte-pair vocabulary, for whole batches of texts at once.
 
-Texts are cut into pre-tokens, which no token crosses. The distinct pre-tokens of a batch lie end to end in one array
-of symbols. In each step every pre-token merges its own lowest-ranked pair, all at the same time, and those that have
-no pair left are counted and leave the array.
+Texts are cut into words, and the distinct words of a batch into pre-tokens: between any two characters that no piece
+holds side by side. So no token crosses a cut, and text without spaces falls apart too. The pre-tokens lie end to end
+in one array of symbols. In each step every pre-token merges its own lowest-ranked pair, all at the same time, and
+those that have no pair left are counted and leave the array.
 """
 
 import heapq
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -44,6 +47,8 @@ class BytePairVocabulary:
     ranks: np.ndarray
     merged: np.ndarray
     """For each pair, how early it merges and the symbol that it becomes. The last entry is for any other pair."""
+    adjacent: pd.Index
+    """The pairs of characters that some piece holds side by side, in the form of `pairs`."""
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Self:
@@ -69,7 +74,9 @@ class BytePairVocabulary:
         characters = (size + widths).astype(np.int32)
         characters[list(known)] = list(known.values())
         merged = np.array([*merges.values(), -1], np.int32)
-        vocabulary = cls(size, characters, pd.Index(list(merges)), np.append(ranks, _NO_MERGE), merged)
+        spelled = ([symbols.get(character) for character in piece] for piece in symbols)
+        adjacent = pd.Index(sorted({a << 32 | b for piece in spelled if None not in piece for a, b in pairwise(piece)}))
+        vocabulary = cls(size, characters, pd.Index(list(merges)), np.append(ranks, _NO_MERGE), merged, adjacent)
         agrees = vocabulary.count(pa.array(_PROBES)).tolist() == [len(tokens) for tokens in library.encode(_PROBES)]
         if not agrees or any(" " in piece.lstrip(" ") for piece in symbols):
             raise ValueError("only byte-pair models with byte fallback and no normalisation are supported")
@@ -77,13 +84,21 @@ class BytePairVocabulary:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        pre_tokens, offsets = _pre_tokens(texts)
-        encoded = pre_tokens.dictionary_encode()
+        words, offsets = _spaced_words(texts)
+        encoded = words.dictionary_encode()
         data, bounds = utf8_bytes(encoded.dictionary)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32)
-        counts = self._merge_in_step(self.characters.take(points, mode="clip"), row_sums(data & 0xC0 != 0x80, bounds))
+        symbols, starts = self.characters.take(points, mode="clip"), offsets_of(row_sums(data & 0xC0 != 0x80, bounds))
+        cuts = self._pre_token_offsets(symbols, starts)
+        counts = row_sums(self._merge_in_step(symbols, np.diff(cuts)), cuts.searchsorted(starts))
         return row_sums(counts[encoded.indices.to_numpy()], offsets)
 
+    def _pre_token_offsets(self, symbols: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
+        opens = np.ones(len(symbols) + 1, bool)
+        opens[1:-1] = self.adjacent.get_indexer(symbols[:-1].astype(np.int64) << 32 | symbols[1:]) < 0
+        opens[word_offsets] = True
+        return np.flatnonzero(opens)
+
     def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The tokens that remain of each sequence in a ragged array of symbols."""
         offsets = offsets_of(lengths)
@@ -116,6 +131,7 @@ class BytePairVocabulary:
         following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
         waiting = [(self.ranks.item(pair), place, pair) for place, pair in enumerate(pairs) if pair >= 0]
         heapq.heapify(waiting)
+        find = cache(lambda key: self.pairs.get_loc(key) if key in self.pairs else -1)
         merges = 0
         while waiting:
             _, place, pair = heapq.heappop(waiting)
@@ -127,8 +143,7 @@ class BytePairVocabulary:
             preceding[following[place]] = place
             for left in (preceding[place], place):
                 if left >= 0 and following[left] < len(symbols):
-                    key = symbols[left] << 32 | symbols[following[left]]
-                    pairs[left] = self.pairs.get_loc(key) if key in self.pairs else -1
+                    pairs[left] = find(symbols[left] << 32 | symbols[following[left]])
                     if pairs[left] >= 0:
                         heapq.heappush(waiting, (self.ranks.item(pairs[left]), left, pairs[left]))
         return merges
@@ -150,7 +165,7 @@ def count_tokens(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     return docs.withColumns({"n_bytes": size, "n_tokens": count("text")})
 
 
-def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Each word with the spaces before it, and the offsets of the texts. Any but an empty text gains a space."""
     spaced = [" " + text.replace(_SPACE_MARK, " ") if text else "" for text in texts.to_pylist()]
     data, bounds = utf8_bytes(pa.array(spaced, pa.large_string()))
@@ -159,5 +174,5 @@ def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     opens[1:-1] = spaces[1:] > spaces[:-1]
     opens[bounds] = True
     cuts = np.flatnonzero(opens)
-    pre_tokens = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pre_tokens, cuts.searchsorted(bounds)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, cuts.searchsorted(bounds)

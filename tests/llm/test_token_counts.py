@@ -1,5 +1,6 @@
 """Token counts against the tokenizer's own library."""
 
+import base64
 import os
 import random
 from pathlib import Path
@@ -44,6 +45,12 @@ def test_long_runs_without_a_space(vocabulary, library, length):
     assert vocabulary.count(pa.array(texts)).tolist() == [len(tokens) for tokens in library.encode(texts)]
 
 
+def test_varied_text_without_spaces_is_merged_in_step(vocabulary, library, monkeypatch):
+    monkeypatch.delattr(BytePairVocabulary, "_merges_by_heap")
+    texts = [",".join(prose(5000, 0)), base64.b64encode(random.Random(0).randbytes(30_000)).decode(), "日本語の文。" * 5000]
+    assert vocabulary.count(pa.array(texts)).tolist() == [len(tokens) for tokens in library.encode(texts)]
+
+
 def test_the_sample_documents(spark, sample_dir, library):
     docs = read_table(spark, sample_dir, "documents").collect()
     counts = [(row.doc_id, len(row.text.encode()), len(library.encode(row.text))) for row in docs]
