@@ -24,17 +24,20 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes where `src` reaches `dst`, with the least number of `hops`.
 
     A shortest path longer than r starts with a shortest path of exactly r, so each iteration doubles the distance.
+    Its start also takes a first leg of no hops, to itself. So one join with the known paths yields both the longer
+    ones and the shorter ones that beat them, and only for the nodes that are still searching.
     """
     known, frontier_size = materialize_measuring(edges.select("src", "dst", F.lit(1).alias("hops")), F.count("*"))
     frontier, reach = known, 1
     while frontier_size:
-        first_leg = frontier.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
+        far = frontier.where(F.col("hops") == reach).selectExpr("src", "dst AS via", "hops AS first_hops")
+        first_legs = far.union(far.selectExpr("src", "src AS via", "0").distinct())
         longer = (
-            first_leg.join(known.withColumnRenamed("src", "via"), "via")
+            first_legs.join(known.withColumnRenamed("src", "via"), "via")
             .where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
-            .agg((F.min("hops") + reach).alias("hops"))
-            .join(known, ["src", "dst"], "left_anti")
+            .agg(F.min(F.col("first_hops") + F.col("hops")).alias("hops"))
+            .where(F.col("hops") > reach)
         )
         reach *= 2
         frontier, frontier_size = materialize_measuring(longer, F.count_if(F.col("hops") == reach))
@@ -84,15 +87,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash, which shrinks the graph by a constant factor per iteration.
     """
     merges = []
-    links = materialize(edges.select("src", "dst"))
-    for seed in count():
-        merges.append(materialize(_leaders(links, seed)))
-        for end in ("src", "dst"):
-            links = links.join(merges[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-        links = links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-        links, remaining = materialize_measuring(links, F.count("*"))
-        if not remaining:
-            return reduce(_merge_further, reversed(merges))
+    with Steps() as steps:
+        links = steps.store(edges.select("src", "dst"))
+        for seed in count():
+            merges.append(materialize(_leaders(links, seed)))
+            previous = links
+            for end in ("src", "dst"):
+                links = links.join(merges[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+            links = links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+            links, remaining = steps.store_measuring(links.distinct())
+            steps.drop(previous)
+            if not remaining:
+                return reduce(_merge_further, reversed(merges))
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
