@@ -3,12 +3,13 @@
 1. Each document gets a SuperMinHash signature, cut into bands. Documents with equal sets are linked at once, and only
    the first of them goes on.
 2. Documents that agree in a band share a bucket. A bucket's *pivot* is its member with the most company in all bands,
-   and the buckets of one pivot make a *cell*. So a group of copies is compared once and not once for every band.
+   and the buckets of one pivot, with those of pivots that closely resemble it, make a *cell*. So a group of copies is
+   compared once and not once for every band.
 3. A task unites the documents of a cell by their full sets. A large cell is dealt out in parts, each with the pivot.
-4. Whatever reached the pivot is already one group, and a document with too many shingles that no other in its cell
-   holds can join none. Only the rest of a large cell is compared, block against block, with the parts that it has not
-   met. No pair is listed, and none that could change a group is skipped.
-5. A union-find over the tasks' links joins the groups across cells.
+4. A union-find over the tasks' links joins the groups across cells.
+5. A large cell may still hold several groups. A document with too many shingles that only its own group holds there
+   can join no other. The rest are compared block against block, except that the largest group is not compared with
+   itself. No pair is listed, and none that could change a group is skipped.
 """
 
 from fractions import Fraction
@@ -55,7 +56,8 @@ def near_duplicates(
     a null `component_id`. Other columns are ignored, and no documents give no rows.
     """
     texts = ids_and_texts(one_per_id(docs))
-    sketch = partial(_sketch, shingle_words, *choose_bands(similarity, miss_rate, _SIGNATURE_LENGTH))
+    bands, width = choose_bands(similarity, miss_rate, _SIGNATURE_LENGTH)
+    sketch = partial(_sketch, shingle_words, bands, width)
     unite = partial(_unite, shingle_words, Fraction(similarity).limit_denominator(10**6))
     with Steps() as steps:
 
@@ -68,14 +70,20 @@ def near_duplicates(
         sketches = steps.store(map_slices(spread(texts), sketch, _SKETCHES))
         comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = steps.store(_copies(comparable))
-        cells = steps.store(_cells(comparable.join(copies.selectExpr("node AS doc_id"), "doc_id", "left_anti"), steps))
+        originals = comparable.join(copies.selectExpr("node AS doc_id"), "doc_id", "left_anti")
+        cells = steps.store(_cells(originals, bands, steps))
         is_open = (F.col("parts") > 1) & ~F.col("settled")
         united, still_open = steps.store_measuring(compare(_parts(cells, block_shingles)), F.count_if(is_open))
+        roots = find_roots(copies.union(_links(united)))
         if still_open:
-            crowds = united.where("parts > 1 AND doc_id != pivot")
-            hopeful = steps.store(_hopeful(crowds, with_texts(crowds), shingle_words, similarity))
-            united = united.union(compare(_tiles(hopeful, block_shingles)))
-        roots = find_roots(copies.union(united.where("doc_id != root").select("doc_id", "root")))
+            members, count = steps.store_measuring(_divided(_crowds(united, roots)))
+            before = 2 * count
+            # Every member that leaves takes shingles along, which can rule out more of those that stay.
+            while 0 < count <= before / 2:
+                hopeful = _hopeful(members, _shingles(with_texts(members), shingle_words), similarity, steps)
+                before, (members, count) = count, steps.store_measuring(_divided(steps.store(hopeful)))
+            if count:
+                roots = find_roots(roots.union(_links(compare(_tiles(members, block_shingles)))))
         grouped = sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left")
         return materialize(
             grouped.selectExpr("doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept")
@@ -105,15 +113,28 @@ def _copies(sketches: DataFrame) -> DataFrame:
     return copies.where("node != parent").select("node", "parent")
 
 
-def _cells(sketches: DataFrame, steps: Steps) -> DataFrame:
-    """Each `pivot` with the `doc_id` and `load` of all members of its buckets, itself included."""
-    members = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    company = F.sum("size").over(Window.partitionBy("doc_id"))
-    members = steps.store(lookup(members, shared, ["bucket"], "inner").withColumn("company", company))
-    pivots = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("pivot"))
+def _cells(sketches: DataFrame, bands: int, steps: Steps) -> DataFrame:
+    """Each `pivot` with the `doc_id` and `load` of all members of its cell, itself included.
+
+    Near copies that lack the same shingle have a bucket of their own. So that their texts do not travel once more for
+    each such bucket, a pivot hands its buckets over to a better one that heads at least half of its bands.
+    """
     load = (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load")
-    return lookup(members, pivots, ["bucket"], "inner").select("pivot", "doc_id", load).distinct()
+    members = sketches.select("doc_id", load, F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    solitude = -F.sum("size").over(Window.partitionBy("doc_id"))
+    members = steps.store(lookup(members, shared, ["bucket"], "inner").withColumn("solitude", solitude))
+    heads = members.groupBy("bucket").agg(F.min(F.struct("solitude", "doc_id", "load")).alias("head"))
+    headed = steps.store(lookup(members, heads, ["bucket"], "inner").groupBy("head", "doc_id", "load").count())
+    superiors = headed.where(2 * F.col("count") >= bands).groupBy(F.col("doc_id").alias("head_id"))
+    handed = lookup(
+        headed.withColumn("head_id", F.col("head.doc_id")), superiors.agg(F.min("head").alias("superior")), ["head_id"]
+    )
+    return (
+        handed.withColumn("head", F.coalesce("superior", "head"))
+        .selectExpr("head.doc_id AS pivot", "stack(2, doc_id, load, head.doc_id, head.load) AS (doc_id, load)")
+        .distinct()
+    )
 
 
 def _blocks(chosen: Column, block_shingles: int) -> Column:
@@ -127,35 +148,63 @@ def _parts(cells: DataFrame, block_shingles: int) -> DataFrame:
     sizes = cells.groupBy("pivot").agg(_blocks(~is_pivot, block_shingles).alias("parts"))
     tasks = F.when(is_pivot, F.expr("sequence(0, parts - 1)")).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), "parts")))
     seats = lookup(cells, sizes, ["pivot"], "inner")
-    return seats.withColumn("task", F.explode(tasks)).withColumn("settled", F.lit(False))
+    return seats.withColumn("task", F.explode(tasks)).selectExpr("*", "doc_id AS root", "false AS settled")
 
 
-def _hopeful(members: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """The members that could still be linked in their cell, going by the shingles that they alone hold in it.
+def _links(united: DataFrame) -> DataFrame:
+    return united.where("doc_id != root").selectExpr("doc_id AS node", "root AS parent")
+
+
+def _crowds(united: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of cells that were dealt out in parts, each with the `root` of its group across all cells."""
+    members = united.where("parts > 1 AND doc_id != pivot").join(roots.toDF("doc_id", "parent"), "doc_id", "left")
+    return members.selectExpr("pivot", "doc_id", "load", "parts", "coalesce(parent, doc_id) AS root")
+
+
+def _spanning(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys that rows of more than one group have."""
+    return rows.groupBy(*keys).agg((F.min("root") < F.max("root")).alias("spans")).where("spans").select(*keys)
 
-    At best, all of a member's other shingles lie in one set, which is no smaller than the cell's smallest. This takes
-    one count, and clears a cell of the many documents that have only a long passage in common.
-    """
+
+def _divided(members: DataFrame) -> DataFrame:
+    """The members of those cells that hold more than one group."""
+    return lookup(members, _spanning(members, "pivot"), ["pivot"], "left_semi")
+
+
+def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """One row for each member of a cell and `shingle` of its text."""
 
     def list_shingles(docs: pa.RecordBatch) -> Columns:
         shingles, offsets = shingle_sets(docs["text"], shingle_words)
         rows = rows_of(offsets)
-        return {"pivot": docs["pivot"].take(rows), "doc_id": docs["doc_id"].take(rows), "shingle": shingles.view(int)}
+        return {**{name: docs[name].take(rows) for name in ("pivot", "doc_id", "root")}, "shingle": shingles.view(int)}
+
+    return map_slices(texts, list_shingles, "pivot long, doc_id long, root long, shingle long")
+
 
-    held = map_slices(texts, list_shingles, "pivot long, doc_id long, shingle long").groupBy("pivot", "shingle")
-    alone = held.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
-    counted = members.join(alone.groupBy("pivot", "doc_id").count(), ["pivot", "doc_id"], "left").fillna({"count": 0})
+def _hopeful(members: DataFrame, held: DataFrame, similarity: float, steps: Steps) -> DataFrame:
+    """The members that could be linked with another group of their cell, going by the shingles that groups share.
+
+    At best, all of a member's shared shingles lie in one set, which is no smaller than the cell's smallest. This takes
+    two counts, and clears a cell of documents, and of whole groups, that have only a long passage in common.
+    """
+    shared = steps.store(_spanning(held, "pivot", "shingle"))
+    common = held.join(shared, ["pivot", "shingle"], "left_semi").groupBy("pivot", "doc_id").count()
     size = F.col("load") - _DOCUMENT_LOAD
-    bounded = lookup(counted, members.groupBy("pivot").agg(F.min(size).alias("smallest")), ["pivot"], "inner")
-    at_best = (size - F.col("count")) / F.greatest(size, F.col("smallest") + F.col("count"))
+    smallest = members.groupBy("pivot").agg(F.min(size).alias("smallest"))
+    bounded = lookup(members.join(common, ["pivot", "doc_id"]), smallest, ["pivot"], "inner")
+    at_best = F.col("count") / (size + F.greatest(F.col("smallest") - F.col("count"), F.lit(0)))
     return bounded.where(at_best >= similarity).select(*members.columns)
 
 
-def _tiles(united: DataFrame, block_shingles: int) -> DataFrame:
-    """Seat the members of cells so that each block of unsettled ones meets every block, at one `task` each."""
+def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Seat the members of cells so that each block outside the largest group meets every block, at one `task` each."""
+    groups = members.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
+    largest = groups.groupBy("pivot").agg(F.max(F.struct("load", "root"))["root"].alias("largest"))
+    members = lookup(members, largest, ["pivot"], "inner").withColumn("settled", F.col("root") == F.col("largest"))
     unsettled, settled = _blocks(~F.col("settled"), block_shingles), _blocks(F.col("settled"), block_shingles)
-    sizes = united.groupBy("pivot").agg(unsettled.alias("open"), settled.alias("closed"))
-    members = lookup(united.drop("root"), sizes.where("open > 0"), ["pivot"], "inner")
+    sizes = members.groupBy("pivot").agg(unsettled.alias("open"), settled.alias("closed"))
+    members = lookup(members.drop("largest"), sizes, ["pivot"], "inner")
     block = F.expr("if(settled, open + pmod(xxhash64(doc_id), closed), pmod(xxhash64(doc_id), open))")
     meetings = members.withColumn("other", F.expr("explode(sequence(0, if(settled, open, open + closed) - 1))"))
     task = F.least(block, "other") * (F.col("open") + F.col("closed")) + F.greatest(block, "other")
@@ -163,29 +212,50 @@ def _tiles(united: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _unite(shingle_words: int, similarity: Fraction, task: pa.Table) -> Columns:
-    """The least id (`root`) of each document's group in one task, and whether that group holds the pivot (`settled`).
+    """The least `root` in each document's group in one task, and whether that group holds the pivot (`settled`).
 
-    A document is compared with all others in one pass over their shingles. Documents that are known to be in the
-    pivot's group take no turn, since a link between one of them and any other is found from its other end.
+    In its turn, a document is compared with all others in one pass over the shingles that groups share. First only
+    documents that nothing has been linked with take turns. That forms the large groups, whose own shingles then drop
+    out, and with them most reasons for a turn. Documents that are known to be one group (`settled`) take none, since a
+    link between one of them and any other is found from its other end.
     """
     ids, pivot = task["doc_id"].to_numpy(), task["pivot"][0].as_py()
     shingles, offsets = shingle_sets(task["text"].combine_chunks(), shingle_words)
-    sizes = np.diff(offsets)
-    _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-    shared = holders[codes] > 1
-    codes, offsets = codes[shared], offsets_of(row_sums(shared, offsets))
-    roots, settled = ids.copy(), task["settled"].to_numpy().copy()
-    for document in np.argsort(ids != pivot, kind="stable"):
-        own = codes[offsets[document] : offsets[document + 1]]
-        if settled[document] or len(own) < similarity * int(sizes[document]):
-            continue
-        held = np.zeros(len(holders), bool)
-        held[own] = True
-        common = row_sums(held[codes], offsets)
-        linked = common * similarity.denominator >= (sizes + sizes[document] - common) * similarity.numerator
-        linked[document] = True
-        roots[np.isin(roots, roots[linked])] = roots[linked].min()
-        if ids[document] == pivot:
-            settled |= linked
+    sizes, order = np.diff(offsets), np.argsort(ids != pivot, kind="stable")
+    distinct, codes = np.unique(shingles, return_inverse=True)
+    roots, done = task["root"].to_numpy().copy(), task["settled"].to_numpy().copy()
+
+    def suffices(common: np.ndarray, union: np.ndarray) -> np.ndarray:
+        return common * similarity.denominator >= union * similarity.numerator
+
+    for linked_ones_wait in (True, False):
+        codes, offsets = _shared_by_groups(codes, offsets, roots, len(distinct))
+        counts = np.diff(offsets)
+        done |= ~suffices(counts, sizes + np.maximum(sizes.min() - counts, 0))
+        waiting = np.zeros(len(ids), bool)
+        for document in order:
+            if done[document] or waiting[document]:
+                continue
+            held = np.zeros(len(distinct), bool)
+            held[codes[offsets[document] : offsets[document + 1]]] = True
+            common = row_sums(held[codes], offsets)
+            linked = suffices(common, sizes + sizes[document] - common)
+            linked[document] = done[document] = True
+            roots[np.isin(roots, roots[linked])] = roots[linked].min()
+            waiting |= linked & linked_ones_wait
+            if ids[document] == pivot:
+                done |= linked
     carried = {name: task[name] for name in ("pivot", "doc_id", "load", "parts")}
     return {**carried, "root": roots, "settled": np.isin(roots, roots[ids == pivot])}
+
+
+def _shared_by_groups(
+    codes: np.ndarray, offsets: np.ndarray, roots: np.ndarray, code_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of each document's codes, those that a document with another root holds too, and the documents' new offsets."""
+    holders, any_holder = np.repeat(roots, np.diff(offsets)), np.empty(code_count, roots.dtype)
+    any_holder[codes] = holders
+    spanning = np.zeros(code_count, bool)
+    spanning[codes[any_holder[codes] != holders]] = True
+    shared = spanning[codes]
+    return codes[shared], offsets_of(row_sums(shared, offsets))

@@ -1,9 +1,11 @@
 """SuperMinHash signatures and groups of near duplicates."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import check_sql, jobs
@@ -50,6 +52,19 @@ def test_estimates_are_unbiased_and_vary_less_than_independent_hashes():
     assert estimates.var() < 0.7 * (0.5 * 0.5 / 128)
 
 
+def test_the_turns_that_a_task_skips_lose_no_link():
+    for seed in range(200):
+        draw = random.Random(seed)
+        crowd = [prose(draw.randint(12, 40), seed)]
+        for number in range(30):
+            crowd.append(edited(draw.choice(crowd), draw.randrange(4), number))
+        texts, ids = [" ".join(words) for words in draw.sample(crowd, len(crowd))], list(range(len(crowd)))
+        constants = {"pivot": draw.randrange(-5, len(ids)), "load": 0, "parts": 1, "settled": False}
+        task = pa.Table.from_pylist([{"doc_id": i, "root": i, "text": texts[i], **constants} for i in ids])
+        roots = module._unite(2, Fraction(4, 5), task)["root"]
+        assert roots.tolist() == [root for _, _, root, _ in groups_by_all_pairs(texts, 2)]
+
+
 def test_the_sample_documents_agree_with_sql(spark, sample_dir):
     assert assert_equals_sql(jobs.near_duplicate_groups(spark, sample_dir), sample_dir, check_sql.NEAR_DUPLICATE_GROUPS)
 
@@ -66,13 +81,37 @@ def test_a_crowd_around_the_threshold_is_grouped_as_by_all_pairs(spark, size, bl
     assert bag(near_duplicates(table(spark, enumerate(texts)), size, block_shingles=block_shingles)) == bag(expected)
 
 
-def test_documents_that_only_share_a_long_passage_never_meet_block_against_block(spark, monkeypatch):
+@pytest.fixture
+def tiled(monkeypatch):
+    """The members of cells that are compared block against block."""
+    deal, seen = module._tiles, []
+    monkeypatch.setattr(module, "_tiles", lambda members, size: seen.extend(members.collect()) or deal(members, size))
+    return seen
+
+
+def test_documents_that_only_share_a_long_passage_never_meet_block_against_block(spark, tiled):
     texts = [" ".join(prose(60, 0) + prose(25, seed)) for seed in range(1, 600)]
-    deal, tiled = module._tiles, []
-    monkeypatch.setattr(module, "_tiles", lambda members, size: tiled.extend(members.collect()) or deal(members, size))
     groups = near_duplicates(table(spark, enumerate([*texts, texts[7] + " more"])), block_shingles=5000)
     assert groups.where("NOT kept").select("doc_id", "component_id").collect() == [(599, 7)]
-    assert {member.doc_id for member in tiled} == {7, 599}
+    assert tiled == []
+
+
+def test_large_groups_just_under_the_threshold_never_meet_block_against_block(spark, tiled):
+    templates = [prose(340, 0) + prose(60, seed) for seed in (1, 2, 3)]
+    texts = [" ".join(edited(templates[seed % 3], 2, seed)) for seed in range(600)]
+    groups = near_duplicates(table(spark, enumerate(texts)), block_shingles=20_000)
+    assert bag(groups.select("doc_id", "component_id")) == bag((doc_id, doc_id % 3) for doc_id in range(600))
+    assert tiled == []
+
+
+def test_a_single_link_between_two_large_groups_is_found(spark, tiled):
+    opening, ends = prose(300, 0), [prose(60, 1), prose(60, 2)]
+    copies = [opening + ends[seed % 2] + [f"copy{seed}"] for seed in range(300)]
+    texts = [" ".join(words) for words in [*copies, opening + ends[0][:36], opening + ends[1][:36]]]
+    expected = groups_by_all_pairs(texts, 5)
+    assert {root for _, _, root, _ in expected} == {0} != {root for _, _, root, _ in groups_by_all_pairs(texts[:-1], 5)}
+    assert bag(near_duplicates(table(spark, enumerate(texts)), block_shingles=5000)) == bag(expected)
+    assert {member.doc_id for member in tiled} == {300, 301}
 
 
 def test_odd_rows(spark):
