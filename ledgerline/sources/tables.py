@@ -23,7 +23,7 @@ from ledgerline.sources.schemas import select_declared
 from ledgerline.sources.scratch import scratch_path
 from ledgerline.sources.storage import Storage
 
-# How many upserts may pile up before they are folded into their table.
+# How many appends or upserts may pile up before they are folded into their table.
 MAX_PENDING_WRITES = 32
 
 _MARKERS = "_finished"

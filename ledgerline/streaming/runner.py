@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ledgerline.sources.tables import MAX_PENDING_WRITES, KeyedTable, Table
+from ledgerline.sources.tables import MAX_PENDING_WRITES, Table
 
 BatchWriter = Callable[[Table, DataFrame, str], object]
 
@@ -14,7 +14,7 @@ def drain(stream: DataFrame, table: Table, write: BatchWriter, output_mode: str
 
     `write(table, batch, label)` must store a batch in one labelled write. Spark redelivers a batch that was cut
     short, and the label tells whether the table already has it. Progress is saved inside the table's folder, so the
-    two cannot be mismatched.
+    two cannot be mismatched. Batches are folded together now and then, so a reader opens a bounded number of folders.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
@@ -24,8 +24,7 @@ def drain(stream: DataFrame, table: Table, write: BatchWriter, output_mode: str
             batch.write.format("noop").mode("append").save()
             return
         write(table, batch, label)
-        if isinstance(table, KeyedTable):
-            table.compact(beyond=MAX_PENDING_WRITES)
+        table.compact(beyond=MAX_PENDING_WRITES)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.path}/progress")
     writer.foreachBatch(deliver).trigger(availableNow=True).start().awaitTermination()

@@ -54,7 +54,9 @@ def test_late_rows_copies_and_crashes_change_nothing(spark, tmp_path, monkeypatc
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
             patch.setattr(Storage, "publish_text", crashing_commit(commits))
             job(spark, folder, target=target, bytes_per_batch=1)
-    assert_equals_sql(job(spark, folder, target=target, bytes_per_batch=1), folder, expected)
+    result = job(spark, folder, target=target, bytes_per_batch=1)
+    assert_equals_sql(result, folder, expected)
+    assert len({path.rpartition("/")[0] for path in result.inputFiles()}) <= runner.MAX_PENDING_WRITES
 
 
 def test_the_snapshot_switches_to_a_newer_quarter_and_ignores_an_older_one(spark, tmp_path):
