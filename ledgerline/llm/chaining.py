@@ -4,16 +4,21 @@ Positions and lengths count words.
 """
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 from ledgerline.llm.edit_distance import edit_distance
 
 # What a chain pays for each word that it skips in either text. A matched word earns 1.
 _GAP_COST = 0.25
 # An end of a passage is given up after this many edits in a row that gain nothing.
 _PATIENCE = 4
+# Keeps rounding from refusing a passage that has exactly its share of edits.
+TOLERANCE = 1e-6
 
 
 class Match(NamedTuple):
@@ -126,6 +131,90 @@ def align(
             yield Passage(start, end, first.source_start - source_back, last.source_end + source_on, edits)
 
 
+def passage_through(
+    match: Match, text: Sequence, source: Sequence, min_words: int, edit_share: float, max_gap: int, seed_words: int
+) -> Passage | None:
+    """The best passage around one match, by trying every split of the edits between its two sides.
+
+    `align` extends only while that pays, and so overlooks passages that use up most of their share of edits. A passage
+    starts and ends with words that agree, and the best has the most words, less two for each edit.
+    """
+    longest = core_words(min_words, max_gap)
+    budget = int(edit_share * longest + TOLERANCE)
+    before, after = _flanks(text, match.start, match.end, longest - match.length)
+    source_before, source_after = _flanks(source, match.source_start, match.source_end, longest - match.length + budget)
+    early, late = _most_gains(before, source_before, edit_share), _most_gains(after, source_after, edit_share)
+    missing, spare = max(min_words - match.length, 0), edit_share * match.length + TOLERANCE
+    early_budgets = _budgets(early, late, missing, edit_share) + spare
+    if early_budgets[0] < 0:
+        return None
+    common = Counter(before + after) & Counter(source_before + source_after)
+    if match.length + common.total() + TOLERANCE < (1 - edit_share) * min_words:
+        return None
+    ends = _ends(after, source_after, _budgets(late, early, missing, edit_share) + spare, max_gap, seed_words)
+    passages = (
+        Passage(match.start - back, match.end + on, match.source_start - behind, match.source_end + ahead, edits)
+        for back, behind, early_edits in _ends(before, source_before, early_budgets, max_gap, seed_words)
+        for on, ahead, late_edits in ends
+        if back + on >= missing and (edits := early_edits + late_edits) <= edit_share * (back + on) + spare
+    )
+    return max(passages, key=lambda found: (found.end - found.start - 2 * found.edits, -found.edits), default=None)
+
+
+def core_words(min_words: int, max_gap: int) -> int:
+    """Every passage holds one of at most this length: of a longer one, one half or the other is a passage too."""
+    return 2 * min_words + max_gap
+
+
+def _flanks(words: Sequence, start: int, end: int, length: int) -> tuple[Sequence, Sequence]:
+    """Up to `length` words on each side of a range, both leading away from it."""
+    return words[max(start - length, 0) : start][::-1], words[end : end + length]
+
+
+def _most_gains(text: Sequence, source: Sequence, edit_share: float) -> np.ndarray:
+    """For each prefix, a bound on its share of edits less its edits: a word that the source lacks always takes one."""
+    held = np.frombuffer(bytes([0, *map(set(source).__contains__, text)]), np.uint8)
+    return held.cumsum(dtype=float) - (1 - edit_share) * np.arange(len(held))
+
+
+def _budgets(gains: np.ndarray, others: np.ndarray, missing: int, edit_share: float) -> np.ndarray:
+    """For each prefix of one side, the most edits that it, its sequel and the other side could ever pay for."""
+    words, beyond = np.arange(len(gains)), np.full(max(len(others), missing + 1), -np.inf)
+    beyond[: len(others)] = np.maximum.accumulate(others[::-1])[::-1]
+    totals = gains + beyond[np.maximum(missing - words, 0)]
+    return np.maximum.accumulate(totals[::-1])[::-1] - gains + edit_share * words
+
+
+def _ends(
+    text: Sequence, source: Sequence, budgets: np.ndarray, max_gap: int, seed_words: int
+) -> list[tuple[int, int, int]]:
+    """For each number of edits, the longest prefixes that end in agreeing words: their lengths, and the edits."""
+    # Each diagonal has the words reached, and the edits spent up to its last exact run.
+    ends, frontier, edits, budgets = [(0, 0, 0)], {0: (0, 0)}, 0, budgets.tolist()
+    while frontier:
+        following: dict[int, tuple[int, int]] = {}
+        best = ends[-1]
+        for shift, (start, spent) in frontier.items():
+            limit = min(len(text), len(source) - shift)
+            words = last = min(start, limit)
+            while words < limit and text[words] == source[words + shift]:
+                words = last = words + 1
+            if edits > budgets[words]:
+                continue
+            while last > max(best[0], -shift) and text[last - 1] != source[last - 1 + shift]:
+                last -= 1
+            if last > max(best[0], -shift):
+                best = (last, last + shift, edits)
+            spent = edits if words - start >= seed_words else spent
+            for next_shift, reach in ((shift, words + 1), (shift - 1, words + 1), (shift + 1, words)):
+                if edits - spent < max_gap and -len(text) <= next_shift <= len(source):
+                    following[next_shift] = max((reach, spent), following.get(next_shift, (0, 0)))
+        if best != ends[-1]:
+            ends.append(best)
+        frontier, edits = following, edits + 1
+    return ends
+
+
 def _gap_edits(left: Match, right: Match, text: Sequence, source: Sequence) -> int:
     skipped, source_skipped = right.start - left.end, right.source_start - left.source_end
     if min(skipped, source_skipped) <= 0:

@@ -5,11 +5,12 @@ with the words of the source. Those words travel in pages, so a source that thou
 once, and none of them receives more of it than it needs.
 """
 
+import math
 import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 
 import numpy as np
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import ranges, row_sums, run_starts
-from ledgerline.llm.chaining import Match, align, chains
+from ledgerline.llm.arrays import merge_ranges, offsets_of, ranges, run_starts
+from ledgerline.llm.chaining import TOLERANCE, Match, align, chains, core_words, passage_through
 from ledgerline.llm.corpus import (
     Columns,
     columns_of,
@@ -29,10 +30,11 @@ from ledgerline.llm.corpus import (
     spread,
     with_ids,
 )
-from ledgerline.llm.seeds import SEED_WORDS, Runs, seed_hits
+from ledgerline.llm.seeds import Runs, seed_hits
 from ledgerline.llm.words import split_words
 from ledgerline.sources.scratch import Steps, materialize
 
+_LEAST_WORDS = 32
 _PAGE_WORDS = 128
 _CHAINS = "doc_id long, chains array<struct<source long, first_page int, last_page int, matches array<array<int>>>>"
 _PASSAGES = "array<struct<start int, end int, words int, edits int, source_id long>>"
@@ -50,16 +52,26 @@ class PassageRule:
     """The most edits between two exact runs. A longer stretch of a document's own words is never cut."""
 
     def __post_init__(self) -> None:
-        if self.min_words < 4 * SEED_WORDS:
-            raise ValueError(f"min_words must be at least {4 * SEED_WORDS}")
+        if self.min_words < _LEAST_WORDS:
+            raise ValueError(f"min_words must be at least {_LEAST_WORDS}")
+
+    @property
+    def seed_words(self) -> int:
+        """The longest exact run that every passage is sure to keep, however its edits are spread: 4 by default."""
+        return max(math.ceil((self.min_words + 1) / (self.edit_share * self.min_words + 1) - TOLERANCE) - 1, 1)
+
+    @property
+    def reach(self) -> int:
+        """How many words of a source, on each side of a seed, it may take to recognise a passage."""
+        return math.ceil(core_words(self.min_words, self.max_gap) * (1 + self.edit_share))
 
 
 def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row for each document that repeats passages of documents with smaller ids.
 
     Words lie between white space, with A-Z lower-cased. Every exact repeat of `rule.min_words` is found, however
-    many documents hold it. An edited one is found if it keeps seeds of 16 words in all, at most `min_words` from its
-    ends. What a document repeats only of itself stays.
+    many documents hold it. An edited one always keeps runs of `rule.seed_words`, and is found from a single one that
+    first occurs in its source. What a document repeats only of itself stays.
 
     The row has the `doc_id`, its `passages`, the number of `removed_words` in them, and the `remainder` of the text
     without them. A passage has its characters from `start` up to `end`, its `words`, the `source_id` of the earlier
@@ -71,7 +83,7 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     """
     texts = spread(ids_and_texts(one_per_id(docs)).where("doc_id IS NOT NULL"))
     with Steps() as steps:
-        hits = seed_hits(texts, rule.min_words, steps)
+        hits = seed_hits(texts, rule.seed_words, rule.min_words, steps)
         chained, documents = steps.store_measuring(map_batches(hits, partial(_chain, rule), _CHAINS))
         wanted = chained.selectExpr("doc_id", "inline(chains)")
         sources, source_count = steps.store_measuring(wanted.select("source").distinct())
@@ -109,23 +121,41 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame, length_column: str | None =
 def _chain(rule: PassageRule, docs: pa.RecordBatch) -> Columns:
     """The chains of each document that are worth aligning, with the pages of the source that they may reach."""
     ids, runs = docs["doc_id"].to_numpy(), Runs.of(docs["hits"])
-    foreign, lengths = runs.sources != ids[runs.rows], runs.ends - runs.starts
-    promising = row_sums(lengths * foreign, runs.rows.searchsorted(np.arange(len(ids) + 1))) >= 2 * SEED_WORDS
-    table = np.column_stack([runs.rows, runs.starts, runs.source_starts, lengths, runs.sources])
-    found = {}
-    for row, own in groupby(table[foreign & promising[runs.rows]].tolist(), key=lambda run: run[0]):
+    runs = _promising(rule, runs.take(runs.sources != ids[runs.rows]))
+    table = np.column_stack([runs.rows, runs.starts, runs.source_starts, runs.ends - runs.starts, runs.sources])
+    found, overlap, reach = {}, rule.seed_words // 2, rule.reach
+    for row, own in groupby(table.tolist(), key=lambda run: run[0]):
         by_source = defaultdict(list)
         for match, source in _needed(sorted((Match(*run[1:4]), run[4]) for run in own), rule.min_words):
             by_source[source].append(match)
         for source, matches in by_source.items():
-            for chain in chains(matches, SEED_WORDS // 2):
-                if sum(match.length for match in chain) >= 2 * SEED_WORDS:
-                    first_page = max(chain[0].source_start - rule.min_words, 0) // _PAGE_WORDS
-                    last_page = (chain[-1].source_end + rule.min_words) // _PAGE_WORDS
-                    found.setdefault(ids[row], []).append((source, first_page, last_page, chain))
+            for chain in chains(matches, overlap):
+                first_page = max(chain[0].source_start - reach, 0) // _PAGE_WORDS
+                last_page = (chain[-1].source_end + reach) // _PAGE_WORDS
+                found.setdefault(ids[row], []).append((source, first_page, last_page, chain))
     return {"doc_id": list(found), "chains": list(found.values())}
 
 
+def _promising(rule: PassageRule, runs: Runs) -> Runs:
+    """The runs in stretches where earlier documents, taken together, hold as many seeds as a passage must keep.
+
+    An edit spoils at most `seed_words` seeds, so no other stretch can be a passage (Jokinen and Ukkonen, 1991).
+    """
+    size = rule.seed_words
+    density, slack = 1 - size * rule.edit_share, size * rule.edit_share * (size - 1) + TOLERANCE
+    first, ends = merge_ranges(runs.starts, runs.ends - size + 1, runs.rows)
+    rows, starts = runs.rows[first], runs.starts[first]
+    held, width = offsets_of(ends - starts), ends.max(initial=0) + 1
+    opening, closing = held[:-1] - density * starts, held[1:] - density * ends
+    # For each range of seeds, the stop of the longest stretch of ranges from it on that is dense enough.
+    stops, cuts = np.zeros(len(rows), int), [*np.flatnonzero(run_starts(rows)).tolist(), len(rows)]
+    for row in map(slice, cuts, cuts[1:]):
+        stops[row] = row.stop - np.maximum.accumulate(closing[row][::-1]).searchsorted(opening[row] - slack)
+    stops[held[stops] - held[:-1] < density * (rule.min_words - size + 1) - slack] = 0
+    inside = np.maximum.accumulate(stops) > np.arange(len(rows))
+    return runs.take(inside[(rows * width + starts).searchsorted(runs.rows * width + runs.starts, "right") - 1])
+
+
 def _needed(runs: list[tuple[Match, int]], min_words: int) -> Iterator[tuple[Match, int]]:
     """Of sorted runs and their sources: the fewest long ones that cover all long ones, and what lies outside those.
 
@@ -177,9 +207,21 @@ def _align_and_cut(rule: PassageRule, docs: pa.RecordBatch) -> Columns:
 def _passages(rule: PassageRule, document: dict, words: list[int]) -> Iterator[tuple[int, int, int, int]]:
     """The first word, stop, edits and source of each passage along a document's chains."""
     pages = {(page["source"], page["page"]): page["words"] for page in document["pages"]}
-    for chain in document["chains"]:
+    limits, cut = (rule.min_words, rule.edit_share, rule.max_gap), np.zeros(len(words), bool)
+    for chain in sorted(document["chains"], key=lambda chain: -sum(length for *_, length in chain["matches"])):
         numbers, skipped = range(chain["first_page"], chain["last_page"] + 1), chain["first_page"] * _PAGE_WORDS
         source = np.frombuffer(b"".join(pages.get((chain["source"], page), b"") for page in numbers), np.uint32)
         matches = [Match(start, source_start - skipped, length) for start, source_start, length in chain["matches"]]
-        for passage in align(matches, words, source.tolist(), rule.min_words, rule.edit_share, rule.max_gap):
+        source = source.tolist()
+        through = cache(lambda match: passage_through(match, words, source, *limits, rule.seed_words))
+        # Most lone seeds agree by chance, and are quickest to rule out this way.
+        lone = len(matches) == 1 and matches[0].length < rule.min_words and not cut[matches[0].start]
+        if lone and not through(matches[0]):
+            continue
+        for passage in align(matches, words, source, *limits):
+            cut[passage.start : passage.end] = True
             yield passage.start, passage.end, passage.edits, chain["source"]
+        for match in matches:
+            if not cut[match.start : match.end].all() and (passage := through(match)):
+                cut[passage.start : passage.end] = True
+                yield passage.start, passage.end, passage.edits, chain["source"]

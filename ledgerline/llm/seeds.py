@@ -1,14 +1,17 @@
 """Finds the exact runs of words that documents share, from seeds that are joined to their first occurrence.
 
 Matching an occurrence with the first alone, and not with all others, keeps the join as small as its input however
-common a seed is. Two kinds of seeds make sure that this loses no long repeat:
+common a seed is. There are several kinds of seeds:
 
-- *Short* seeds are minimizers: of every `SEED_WORDS` consecutive runs of `SEED_WORDS` words, that with the least hash.
-  Texts that share 15 words share one, and the seeds of a shared stretch leave no word between them.
+- Every run of `seed_words` is a *short* seed.
 - A long repeat can still be hidden if its parts each occur in yet earlier documents. So wherever a whole window of
   `min_words` is made of shared seeds that do not lead to one earlier place, that window is a *long* seed.
+
+A row for each seed would shuffle many times the size of the text, so seeds and hits travel as packed arrays: seeds to
+a *zone* of their hashes, and hits to a zone of their documents.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -17,14 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import merge_ranges, ranges, run_starts
-from ledgerline.llm.corpus import Columns, map_slices, with_ids
-from ledgerline.llm.words import Words, split_words, window_hashes
+from ledgerline.llm.arrays import merge_ranges, pack, ranges, run_starts, scramble, unpack
+from ledgerline.llm.corpus import Columns, map_groups, map_slices, with_ids
+from ledgerline.llm.words import SPACE, Words, split_words, utf8_bytes, window_hashes
 from ledgerline.sources.scratch import Steps
 
-SEED_WORDS = 8
+_ZONE_SEEDS = 2**20
+_PARCELS = "zone long, columns array<binary>"
+_HITS = "doc_id long, hits array<struct<start int, length int, source long, source_start int>>"
 
-_SEEDS = "seed long, doc_id long, start int, again boolean"
+Seeds = tuple[np.ndarray, np.ndarray]
+"""The hashes of seeds, and their places among the words of a batch."""
 
 
 class Runs(NamedTuple):
@@ -38,73 +44,114 @@ class Runs(NamedTuple):
 
     @classmethod
     def of(cls, hits: pa.ListArray) -> Self:
-        """Merge the `hits` of each row that overlap or touch on one diagonal."""
+        """The `hits` of each row, merged."""
         rows = np.repeat(np.arange(len(hits)), hits.value_lengths().to_numpy())
         starts, lengths, sources, source_starts = (field.to_numpy().astype(int) for field in hits.flatten().flatten())
-        first, ends = merge_ranges(starts, starts + lengths, rows, sources, starts - source_starts)
-        return cls(rows[first], starts[first], ends, sources[first], source_starts[first])
+        return cls(rows, starts, starts + lengths, sources, source_starts).merged()
+
+    def merged(self) -> Self:
+        """Unite the runs of each row that overlap or touch on one diagonal."""
+        first, ends = merge_ranges(self.starts, self.ends, self.rows, self.sources, self.starts - self.source_starts)
+        return self.take(first)._replace(ends=ends)
 
+    def take(self, chosen: np.ndarray) -> Self:
+        """The runs that a mask or indices choose."""
+        return self._make(column[chosen] for column in self)
 
-def seed_hits(texts: DataFrame, min_words: int, steps: Steps) -> DataFrame:
+
+def seed_hits(texts: DataFrame, seed_words: int, min_words: int, steps: Steps) -> DataFrame:
     """For each `doc_id`, the `hits` of its seeds that other documents hold too; `Runs.of` reads them.
 
-    Every window of `min_words` that a document with a smaller id holds lies within one run to such a document.
+    Every window of `seed_words` or `min_words` that a document with a smaller id holds lies within one run to such a
+    document.
     """
-    short = _hits(map_slices(texts, _short_seeds, _SEEDS), SEED_WORDS, steps)
-    dense = short.where(F.size("hits") >= (min_words - SEED_WORDS + 1) // SEED_WORDS)
-    suspects = with_ids(texts, dense.select("doc_id"), dense.count()).join(dense, "doc_id")
-    long = _hits(map_slices(suspects, partial(_long_seeds, min_words), _SEEDS), min_words, steps)
-    both = short.join(long.withColumnRenamed("hits", "long_hits"), "doc_id", "left")
-    return both.select("doc_id", F.concat("hits", F.coalesce("long_hits", F.array())).alias("hits"))
-
-
-def _hits(seeds: DataFrame, length: int, steps: Steps) -> DataFrame:
-    seeds = steps.store(seeds)
-    first = F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("source_start")
-    firsts = seeds.where("NOT again").groupBy("seed").agg(F.count("*").alias("holders"), *first)
-    # Stored by itself, so that its shuffle of all seeds is released before the join shuffles them again.
-    firsts = steps.store(firsts.where("holders > 1").drop("holders"))
-    hit = F.struct("start", F.lit(length).alias("length"), "source", "source_start")
-    by_document = seeds.join(firsts, "seed").repartition("doc_id").groupBy("doc_id")
-    hits = steps.store(by_document.agg(F.collect_list(hit).alias("hits")))
-    steps.drop(seeds, firsts)
-    return hits
-
-
-def _short_seeds(docs: pa.RecordBatch) -> Columns:
-    words = split_words(docs["text"])
-    hashes = window_hashes(words.hashes, SEED_WORDS)
-    count = max(len(hashes) - SEED_WORDS + 1, 0)
-    least, ahead = hashes[:count].copy(), np.zeros(count, np.uint8)
-    for step in range(1, SEED_WORDS):
-        later = hashes[step : step + count]
-        np.maximum(ahead, (later < least) * np.uint8(step), out=ahead)
-        np.minimum(least, later, out=least)
-    windows = ranges(words.offsets[:-1], np.maximum(words.counts - 2 * SEED_WORDS + 2, 0))
-    places = windows + ahead[windows]
-    return _seed_rows(docs, words, hashes, places[run_starts(places)])
-
-
-def _long_seeds(min_words: int, docs: pa.RecordBatch) -> Columns:
-    words, runs = split_words(docs["text"]), Runs.of(docs["hits"])
+    words = map_slices(texts, _count_words, "words long").agg(F.sum("words")).first()[0]
+    short = _hits(texts, partial(_short_seeds, seed_words), words, seed_words, steps)
+    shared_words = F.expr("aggregate(hits, 0L, (words, hit) -> words + hit.length)")
+    dense = short.where(shared_words >= min_words)
+    documents, words = dense.agg(F.count("*"), F.sum(shared_words)).first()
+    suspects = with_ids(texts, dense.select("doc_id"), documents).join(dense, "doc_id")
+    return _with_hits(short, _hits(suspects, partial(_long_seeds, min_words), words, min_words, steps))
+
+
+def _with_hits(hits: DataFrame, more: DataFrame) -> DataFrame:
+    both = hits.join(more.withColumnRenamed("hits", "more"), "doc_id", "left")
+    return both.select("doc_id", F.concat("hits", F.coalesce("more", F.array())).alias("hits"))
+
+
+def _hits(
+    texts: DataFrame, seeds_of: Callable[[pa.RecordBatch, Words], Seeds], count: int | None, length: int, steps: Steps
+) -> DataFrame:
+    """The hits of about `count` seeds, each of which stands for `length` words."""
+    zones = (count or 0) // _ZONE_SEEDS + texts.sparkSession.sparkContext.defaultParallelism
+
+    def send(docs: pa.RecordBatch) -> Columns:
+        words = split_words(docs["text"])
+        seeds, places = seeds_of(docs, words)
+        rows = words.offsets.searchsorted(places, "right") - 1
+        return _parcels(zones, seeds, seeds, docs["doc_id"].to_numpy()[rows], places - words.offsets[rows])
+
+    hits = map_groups(map_slices(texts, send, _PARCELS), ["zone"], lambda zone: _match(zones, zone), _PARCELS)
+    return steps.store(map_groups(hits, ["zone"], lambda zone: _gather(length, zone), _HITS))
+
+
+def _parcels(zones: int, hashes: np.ndarray, *columns: np.ndarray) -> Columns:
+    """Share out 64-bit columns among zones by the leading bits of `hashes`."""
+    targets = ((hashes >> 32) * zones >> 32).astype(np.min_scalar_type(zones))
+    order = np.argsort(targets, kind="stable")
+    cuts = np.flatnonzero(run_starts(targets[order]))
+    parts = [map(pack, np.split(column.view(np.uint64)[order], cuts)[1:]) for column in columns]
+    return {"zone": targets[order[cuts]].astype(np.int64), "columns": list(zip(*parts))}
+
+
+def _unpacked(zone: pa.Table) -> list[np.ndarray]:
+    return [np.concatenate(list(map(unpack, parts))).view(np.int64) for parts in zip(*zone["columns"].to_pylist())]
+
+
+def _match(zones: int, zone: pa.Table) -> Columns:
+    """Give each occurrence of a seed that several documents hold the place where it first occurs."""
+    seeds, ids, starts = _unpacked(zone)
+    order = np.argsort(seeds)
+    opens = run_starts(seeds[order])
+    recurring = ~(opens & np.append(opens[1:], True))
+    order, opens = order[recurring], opens[recurring]
+    ids, starts, cuts, groups = ids[order], starts[order], np.flatnonzero(opens), np.cumsum(opens) - 1
+    sources = np.minimum.reduceat(ids, cuts)[groups]
+    source_starts = np.minimum.reduceat(np.where(ids == sources, starts, starts.max(initial=0)), cuts)[groups]
+    shared = np.maximum.reduceat(ids, cuts)[groups] > sources
+    hits = [column[shared] for column in (ids, starts, sources, source_starts)]
+    return _parcels(zones, scramble(hits[0].view(np.uint64)), *hits)
+
+
+def _gather(length: int, zone: pa.Table) -> Columns:
+    ids, starts, sources, source_starts = _unpacked(zone)
+    ids, starts, ends, sources, source_starts = Runs(ids, starts, starts + length, sources, source_starts).merged()
+    fields = starts.astype(np.int32), (ends - starts).astype(np.int32), sources, source_starts.astype(np.int32)
+    hits = pa.StructArray.from_arrays(fields, ["start", "length", "source", "source_start"])
+    cuts = np.flatnonzero(run_starts(ids))
+    return {"doc_id": ids[cuts], "hits": pa.ListArray.from_arrays(np.append(cuts, len(ids)).astype(np.int32), hits)}
+
+
+def _count_words(docs: pa.RecordBatch) -> Columns:
+    """About how many words there are, without the cost of hashing them."""
+    return {"words": [np.count_nonzero(utf8_bytes(docs["text"])[0] <= SPACE) + len(docs)]}
+
+
+def _short_seeds(seed_words: int, docs: pa.RecordBatch, words: Words) -> Seeds:
+    places = ranges(words.offsets[:-1], np.maximum(words.counts - seed_words + 1, 0))
+    return window_hashes(words.hashes, seed_words)[places], places
+
+
+def _long_seeds(min_words: int, docs: pa.RecordBatch, words: Words) -> Seeds:
+    runs = Runs.of(docs["hits"])
 
     def windows_in(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return ranges(words.offsets[rows] + starts, np.maximum(ends - starts - min_words + 1, 0))
 
     first, ends = merge_ranges(runs.starts, runs.ends, runs.rows)
-    rows, slack = runs.rows[first], SEED_WORDS - 1
-    starts, ends = np.maximum(runs.starts[first] - slack, 0), np.minimum(ends + slack, words.counts[rows])
     wanted = np.zeros(len(words.hashes), bool)
-    wanted[windows_in(rows, starts, ends)] = True
+    wanted[windows_in(runs.rows[first], runs.starts[first], ends)] = True
     earlier = (runs.sources != docs["doc_id"].to_numpy()[runs.rows]) | (runs.source_starts != runs.starts)
     wanted[windows_in(runs.rows[earlier], runs.starts[earlier], runs.ends[earlier])] = False
-    return _seed_rows(docs, words, window_hashes(words.hashes, min_words), np.flatnonzero(wanted))
-
-
-def _seed_rows(docs: pa.RecordBatch, words: Words, hashes: np.ndarray, places: np.ndarray) -> Columns:
-    """The seeds at ascending places among the words; `again` marks those that their own document has had before."""
-    seeds, rows = hashes[places].view(np.int64), words.offsets.searchsorted(places, "right") - 1
-    order, again = np.argsort(seeds, kind="stable"), np.empty(len(seeds), bool)
-    again[order] = ~run_starts(seeds[order], rows[order])
-    starts = (places - words.offsets[rows]).astype(np.int32)
-    return {"seed": seeds, "doc_id": docs["doc_id"].to_numpy()[rows], "start": starts, "again": again}
+    places = np.flatnonzero(wanted)
+    return window_hashes(words.hashes, min_words)[places], places

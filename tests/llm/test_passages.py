@@ -1,13 +1,14 @@
 """Repeated passages: seeds, chains and alignment."""
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from ledgerline.llm.chaining import Match, align, chain_scores, chains
-from ledgerline.llm.passages import cut_repeats, find_repeats, repeat_report
+from ledgerline.llm.passages import PassageRule, cut_repeats, find_repeats, repeat_report
 from tests.llm.corpora import edited, levenshtein, prose, table, with_clashes, words_of
 from tests.tables import bag
 
@@ -74,6 +75,52 @@ def test_edited_passages_are_found_and_short_ones_are_not(spark):
     assert all(100 <= row.removed_words <= 125 for row in found)
 
 
+def holds_passage(text, source):
+    """By full tables: whether 50 words or more, with agreeing ends, are within a fifth in edits of the source."""
+    for start, source_start in product(range(len(text) - 49), range(len(source))):
+        if text[start] != source[source_start]:
+            continue
+        rest = source[source_start + 1 :]
+        row = list(range(len(rest) + 1))
+        for words, word in enumerate(text[start + 1 :], 2):
+            above, row = row, [words - 1]
+            for column, other in enumerate(rest):
+                if word == other and words >= max(50, 5 * above[column]):
+                    return True
+                row.append(min(above[column] + (word != other), above[column + 1] + 1, row[-1] + 1))
+    return False
+
+
+@pytest.mark.parametrize("percent", [10, 15, 20, 30])
+def test_edited_copies_are_found_as_by_brute_force(spark, percent):
+    # Made-up passages, each followed by a deliberately corrupted copy.
+    texts = []
+    for seed, length in enumerate([50, 60, 80, 120] * 50):
+        passage = prose(length, seed)
+        copy = edited(passage, length * percent // 100, seed)
+        texts += [prose(9, seed + 1000) + passage, prose(20, seed + 2000) + copy + prose(20, seed + 3000)]
+    found = find_repeats(table(spark, enumerate(map(" ".join, texts)))).collect()
+    expected = {copy for copy in range(1, len(texts), 2) if holds_passage(texts[copy], texts[copy - 1])}
+    assert {row.doc_id for row in found} == expected, f"{len(found)} found of {len(expected)}"
+    for row in found:
+        for passage in row.passages:
+            stretch = " ".join(texts[row.doc_id])[passage.start : passage.end].split()
+            assert len(stretch) == passage.words >= 50
+            assert levenshtein(stretch, texts[passage.source_id], anywhere=True) <= passage.edits <= passage.words / 5
+
+
+@pytest.mark.parametrize("step, edit_share", [(10, 0.2), (7, 0.2), (5, 0.2), (3, 1 / 3)])
+def test_evenly_spread_edits_do_not_hide_a_copy(spark, step, edit_share):
+    # Made-up passages, each followed by a deliberately corrupted copy.
+    texts = []
+    for seed in range(20):
+        passage = prose(60, seed)
+        texts += [passage, [f"new{seed}" if place % step == 1 else word for place, word in enumerate(passage)]]
+    found = find_repeats(table(spark, enumerate(map(" ".join, texts))), PassageRule(edit_share=edit_share)).collect()
+    assert sorted(row.doc_id for row in found) == list(range(1, 40, 2))
+    assert all(row.removed_words >= 50 for row in found)
+
+
 def test_odd_rows(spark):
     passage, long = " ".join(prose(60, 0)), " ".join(prose(150_000, 1))
     rows = [(1, passage), (1, passage), (1, "short"), (2, None), (3, ""), (None, passage), (4, passage.upper())]
