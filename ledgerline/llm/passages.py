@@ -71,7 +71,9 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
 
     Words lie between white space, with A-Z lower-cased. Every exact repeat of `rule.min_words` is found, however
     many documents hold it. An edited one always keeps runs of `rule.seed_words`, and is found from a single one that
-    first occurs in its source. What a document repeats only of itself stays.
+    first occurs in its source, or from two that first occur together there. So it can be missed only if each of those
+    runs, and each two within `rule.reach`, lead to some other earlier text that is too short or too different to
+    count. What a document repeats only of itself stays.
 
     The row has the `doc_id`, its `passages`, the number of `removed_words` in them, and the `remainder` of the text
     without them. A passage has its characters from `start` up to `end`, its `words`, the `source_id` of the earlier
@@ -83,7 +85,7 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     """
     texts = spread(ids_and_texts(one_per_id(docs)).where("doc_id IS NOT NULL"))
     with Steps() as steps:
-        hits = seed_hits(texts, rule.seed_words, rule.min_words, steps)
+        hits = seed_hits(texts, rule.seed_words, rule.min_words, rule.max_gap, rule.reach, steps)
         chained, documents = steps.store_measuring(map_batches(hits, partial(_chain, rule), _CHAINS))
         wanted = chained.selectExpr("doc_id", "inline(chains)")
         sources, source_count = steps.store_measuring(wanted.select("source").distinct())

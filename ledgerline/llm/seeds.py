@@ -6,12 +6,14 @@ common a seed is. There are several kinds of seeds:
 - Every run of `seed_words` is a *short* seed.
 - A long repeat can still be hidden if its parts each occur in yet earlier documents. So wherever a whole window of
   `min_words` is made of shared seeds that do not lead to one earlier place, that window is a *long* seed.
+- An edit spoils long seeds. So any two short seeds within reach of each other that do not lead to one earlier place
+  are a *paired* seed, which leads to the first document that holds both, whatever lies between them.
 
 A row for each seed would shuffle many times the size of the text, so seeds and hits travel as packed arrays: seeds to
 a *zone* of their hashes, and hits to a zone of their documents.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -20,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import merge_ranges, pack, ranges, run_starts, scramble, unpack
-from ledgerline.llm.corpus import Columns, map_groups, map_slices, with_ids
+from ledgerline.llm.arrays import merge_ranges, offsets_of, pack, ranges, run_starts, scramble, unpack
+from ledgerline.llm.corpus import Columns, map_batches, map_groups, map_slices, with_ids
 from ledgerline.llm.words import SPACE, Words, split_words, utf8_bytes, window_hashes
 from ledgerline.sources.scratch import Steps
 
@@ -29,8 +31,8 @@ _ZONE_SEEDS = 2**20
 _PARCELS = "zone long, columns array<binary>"
 _HITS = "doc_id long, hits array<struct<start int, length int, source long, source_start int>>"
 
-Seeds = tuple[np.ndarray, np.ndarray]
-"""The hashes of seeds, and their places among the words of a batch."""
+Seeds = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""The hash of each seed, its row in a batch, and the word at which it starts."""
 
 
 class Runs(NamedTuple):
@@ -58,8 +60,12 @@ class Runs(NamedTuple):
         """The runs that a mask or indices choose."""
         return self._make(column[chosen] for column in self)
 
+    def repeated(self, ids: np.ndarray) -> Self:
+        """The runs that lead to an earlier place, and not to themselves, given the id of each row."""
+        return self.take((self.sources != ids[self.rows]) | (self.source_starts != self.starts))
 
-def seed_hits(texts: DataFrame, seed_words: int, min_words: int, steps: Steps) -> DataFrame:
+
+def seed_hits(texts: DataFrame, seed_words: int, min_words: int, max_gap: int, reach: int, steps: Steps) -> DataFrame:
     """For each `doc_id`, the `hits` of its seeds that other documents hold too; `Runs.of` reads them.
 
     Every window of `seed_words` or `min_words` that a document with a smaller id holds lies within one run to such a
@@ -71,7 +77,14 @@ def seed_hits(texts: DataFrame, seed_words: int, min_words: int, steps: Steps) -
     dense = short.where(shared_words >= min_words)
     documents, words = dense.agg(F.count("*"), F.sum(shared_words)).first()
     suspects = with_ids(texts, dense.select("doc_id"), documents).join(dense, "doc_id")
-    return _with_hits(short, _hits(suspects, partial(_long_seeds, min_words), words, min_words, steps))
+    long = _hits(suspects, partial(_long_seeds, min_words), words, min_words, steps)
+    partners = partial(_partners, seed_words, max_gap, reach)
+    scattered = map_batches(short, partial(_count_pairs, partners), f"{_HITS}, pairs long").where("pairs > 0")
+    scattered, pairs = steps.store_measuring(scattered, F.sum("pairs"))
+    scan = partial(map_batches, cut=_pair_slices)
+    paired = _hits(scattered, partial(_paired_seeds, partners), pairs, seed_words, steps, scan)
+    steps.drop(scattered)
+    return _with_hits(_with_hits(short, long), paired)
 
 
 def _with_hits(hits: DataFrame, more: DataFrame) -> DataFrame:
@@ -80,18 +93,21 @@ def _with_hits(hits: DataFrame, more: DataFrame) -> DataFrame:
 
 
 def _hits(
-    texts: DataFrame, seeds_of: Callable[[pa.RecordBatch, Words], Seeds], count: int | None, length: int, steps: Steps
+    documents: DataFrame,
+    seeds_of: Callable[[pa.RecordBatch], Seeds],
+    count: int | None,
+    length: int,
+    steps: Steps,
+    scan: Callable[..., DataFrame] = map_slices,
 ) -> DataFrame:
-    """The hits of about `count` seeds, each of which stands for `length` words."""
-    zones = (count or 0) // _ZONE_SEEDS + texts.sparkSession.sparkContext.defaultParallelism
+    """The hits of about `count` seeds of `length` words, made of each batch into which `scan` cuts documents."""
+    zones = (count or 0) // _ZONE_SEEDS + documents.sparkSession.sparkContext.defaultParallelism
 
     def send(docs: pa.RecordBatch) -> Columns:
-        words = split_words(docs["text"])
-        seeds, places = seeds_of(docs, words)
-        rows = words.offsets.searchsorted(places, "right") - 1
-        return _parcels(zones, seeds, seeds, docs["doc_id"].to_numpy()[rows], places - words.offsets[rows])
+        seeds, rows, starts = seeds_of(docs)
+        return _parcels(zones, seeds, seeds, docs["doc_id"].to_numpy()[rows], starts)
 
-    hits = map_groups(map_slices(texts, send, _PARCELS), ["zone"], lambda zone: _match(zones, zone), _PARCELS)
+    hits = map_groups(scan(documents, send, _PARCELS), ["zone"], lambda zone: _match(zones, zone), _PARCELS)
     return steps.store(map_groups(hits, ["zone"], lambda zone: _gather(length, zone), _HITS))
 
 
@@ -137,13 +153,13 @@ def _count_words(docs: pa.RecordBatch) -> Columns:
     return {"words": [np.count_nonzero(utf8_bytes(docs["text"])[0] <= SPACE) + len(docs)]}
 
 
-def _short_seeds(seed_words: int, docs: pa.RecordBatch, words: Words) -> Seeds:
-    places = ranges(words.offsets[:-1], np.maximum(words.counts - seed_words + 1, 0))
-    return window_hashes(words.hashes, seed_words)[places], places
+def _short_seeds(seed_words: int, docs: pa.RecordBatch) -> Seeds:
+    words = split_words(docs["text"])
+    return _windows(words, seed_words, ranges(words.offsets[:-1], np.maximum(words.counts - seed_words + 1, 0)))
 
 
-def _long_seeds(min_words: int, docs: pa.RecordBatch, words: Words) -> Seeds:
-    runs = Runs.of(docs["hits"])
+def _long_seeds(min_words: int, docs: pa.RecordBatch) -> Seeds:
+    words, runs = split_words(docs["text"]), Runs.of(docs["hits"])
 
     def windows_in(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return ranges(words.offsets[rows] + starts, np.maximum(ends - starts - min_words + 1, 0))
@@ -151,7 +167,51 @@ def _long_seeds(min_words: int, docs: pa.RecordBatch, words: Words) -> Seeds:
     first, ends = merge_ranges(runs.starts, runs.ends, runs.rows)
     wanted = np.zeros(len(words.hashes), bool)
     wanted[windows_in(runs.rows[first], runs.starts[first], ends)] = True
-    earlier = (runs.sources != docs["doc_id"].to_numpy()[runs.rows]) | (runs.source_starts != runs.starts)
-    wanted[windows_in(runs.rows[earlier], runs.starts[earlier], runs.ends[earlier])] = False
-    places = np.flatnonzero(wanted)
-    return window_hashes(words.hashes, min_words)[places], places
+    earlier = runs.repeated(docs["doc_id"].to_numpy())
+    wanted[windows_in(earlier.rows, earlier.starts, earlier.ends)] = False
+    return _windows(words, min_words, np.flatnonzero(wanted))
+
+
+def _windows(words: Words, size: int, places: np.ndarray) -> Seeds:
+    rows = words.offsets.searchsorted(places, "right") - 1
+    return window_hashes(words.hashes, size)[places], rows, places - words.offsets[rows]
+
+
+def _partners(seed_words: int, max_gap: int, reach: int, docs: pa.RecordBatch) -> tuple[Seeds, np.ndarray, np.ndarray]:
+    """The short seeds that occurred before, and for each the first and the number of those that it is paired with.
+
+    The place where a seed first occurs stands for its words, so no text is read. Seeds within one *span*, a series of
+    runs that follow one source with gaps of at most `max_gap`, are aligned with that source and need no pairing.
+    """
+    runs = Runs.of(docs["hits"]).repeated(docs["doc_id"].to_numpy())
+    runs = runs.take(np.lexsort((runs.source_starts - runs.starts, runs.sources, runs.rows)))
+    shifts, width = runs.source_starts - runs.starts, runs.ends.max(initial=0) + reach
+    starts, ends = runs.rows * width + runs.starts, runs.rows * width + runs.ends
+    lengths = ends - starts - seed_words + 1
+    places, first = np.unique(ranges(starts, lengths), return_index=True)
+    earliest, (rows, words) = np.repeat(np.arange(len(starts)), lengths)[first], np.divmod(places, width)
+    hashes = scramble(scramble(runs.sources.view(np.uint64))[earliest] + (words + shifts[earliest]).view(np.uint64))
+    bands = np.cumsum(run_starts(runs.rows, runs.sources) | (np.diff(shifts, prepend=0) > max_gap))
+    spans, span_ends = merge_ranges(starts, ends + max_gap, bands)
+    firsts = np.zeros(len(places), int)
+    stops = places.searchsorted(span_ends - max_gap - seed_words, "right")
+    np.maximum.at(firsts, places.searchsorted(starts[spans]), stops)
+    firsts = np.maximum.accumulate(firsts)
+    return (hashes, rows, words), firsts, np.maximum(places.searchsorted(places + reach, "right") - firsts, 0)
+
+
+def _count_pairs(partners: Callable, docs: pa.RecordBatch) -> Columns:
+    (_, rows, _), _, counts = partners(docs)
+    return {"doc_id": docs["doc_id"], "hits": docs["hits"], "pairs": np.bincount(rows, counts, len(docs)).astype(int)}
+
+
+def _pair_slices(docs: pa.RecordBatch) -> Iterator[slice]:
+    before = offsets_of(docs["pairs"].to_numpy())[:-1]
+    cuts = [*np.flatnonzero(run_starts(before // _ZONE_SEEDS)).tolist(), len(docs)]
+    return map(slice, cuts, cuts[1:])
+
+
+def _paired_seeds(partners: Callable, docs: pa.RecordBatch) -> Seeds:
+    (hashes, rows, starts), firsts, counts = partners(docs)
+    pairs = scramble(np.repeat(scramble(hashes), counts) + hashes[ranges(firsts, counts)])
+    return pairs, np.repeat(rows, counts), np.repeat(starts, counts)

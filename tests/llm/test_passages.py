@@ -121,6 +121,21 @@ def test_evenly_spread_edits_do_not_hide_a_copy(spark, step, edit_share):
     assert all(row.removed_words >= 50 for row in found)
 
 
+def test_an_edited_copy_is_cut_even_if_its_parts_came_earlier(spark):
+    # Made-up passages: three fragments of each, then the whole, then a deliberately corrupted copy.
+    texts = []
+    for seed in range(30):
+        passage = prose(60, seed)
+        texts += [passage[:32], passage[14:46], passage[28:], passage]
+        removed, added = [(1, 1), (1, 0), (0, 1)][seed % 3]
+        texts += [passage[:30] + [f"new{seed}"] * added + passage[30 + removed :]]
+    found = find_repeats(table(spark, enumerate(map(" ".join, texts)))).collect()
+    assert sorted(row.doc_id for row in found) == list(range(4, 150, 5))
+    for row in found:
+        assert [(passage.source_id, passage.edits) for passage in row.passages] == [(row.doc_id - 1, 1)]
+        assert row.remainder == ""
+
+
 def test_odd_rows(spark):
     passage, long = " ".join(prose(60, 0)), " ".join(prose(150_000, 1))
     rows = [(1, passage), (1, passage), (1, "short"), (2, None), (3, ""), (None, passage), (4, passage.upper())]
