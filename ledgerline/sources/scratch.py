@@ -5,7 +5,9 @@ They are written as Parquet, so they outlive any executor, and Spark plans the n
 
 import tempfile
 import uuid
-from typing import Any, Self
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,38 @@ from pyspark.sql import functions as F
 from ledgerline.sources.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Nothing can need a step's shuffle files once its rows are stored, and a bucket that was stored in order stays so.
+_STEP_SETTINGS = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering",
+)
+
+
+class Buckets(NamedTuple):
+    """A layout in which rows can be joined and grouped by `keys` without being shuffled again."""
+
+    keys: tuple[str, ...]
+    count: int
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each bucket to one task. It is then written as one sorted file, and a merge join need not sort it."""
+        return rows.repartition(self.count, *self.keys)
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write the rows to a new folder."""
+        with _step_settings(rows.sparkSession), _passing_table(rows.sparkSession) as name:
+            writer = rows.write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
+            writer.saveAsTable(name, format="parquet", path=folder)
+
+    def read(self, spark: SparkSession, folder: str, columns: str) -> DataFrame:
+        """Read a folder that was written in this layout, given its column definitions."""
+        keys = ", ".join(self.keys)
+        layout = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS"
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        with _passing_table(spark) as name:
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
+            return spark.table(name)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -63,10 +96,15 @@ class Steps:
     def __exit__(self, *_: object) -> None:
         self.drop(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and cut their lineage."""
-        folder = scratch_path(rows.sparkSession, "step")
-        stored = _store(rows, rows.sparkSession, folder)
+    def store(self, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Compute the rows once and cut their lineage. In `buckets`, they keep their partitioning as well."""
+        spark = rows.sparkSession
+        folder = scratch_path(spark, "step")
+        if buckets is None:
+            stored = _store(rows, spark, folder)
+        else:
+            buckets.write(rows, folder)
+            stored = buckets.read(spark, folder, rows.schema.toNullable().toDDL())
         self._folders[stored] = folder
         return stored
 
@@ -76,6 +114,15 @@ class Steps:
         stored = self.store(rows.observe(observation, (F.count("*") if measure is None else measure).alias("value")))
         return stored, observation.get["value"]
 
+    def store_apart(self, rows: DataFrame, condition: Column, measure: Column) -> tuple[DataFrame, DataFrame, Any]:
+        """In one pass: the rows that meet a condition, the others, and an aggregate. Either part can go first."""
+        folder, observation = scratch_path(rows.sparkSession, "step"), Observation()
+        parts = rows.observe(observation, measure.alias("value")).withColumn("part", F.when(condition, 1).otherwise(0))
+        stored = _store(parts, rows.sparkSession, folder, "part")
+        chosen, others = (stored.where(F.col("part") == part).drop("part") for part in (1, 0))
+        self._folders |= {chosen: f"{folder}/part=1", others: f"{folder}/part=0"}
+        return chosen, others, observation.get["value"]
+
     def keep(self, stored: DataFrame) -> DataFrame:
         """Let a stored result outlive the block."""
         del self._folders[stored]
@@ -87,13 +134,29 @@ class Steps:
             Storage(rows.sparkSession, self._folders.pop(rows)).delete()
 
 
-def _store(rows: DataFrame, reader: SparkSession, folder: str) -> DataFrame:
-    """Nothing can need a write's shuffle files once its rows are stored, so executors drop them straight away."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+def _store(rows: DataFrame, reader: SparkSession, folder: str, *partition_by: str) -> DataFrame:
+    with _step_settings(rows.sparkSession):
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
-        rows.write.parquet(folder)
+        for name in before:
+            spark.conf.set(name, "true")
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
-    return reader.read.schema(rows.schema).parquet(folder)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, since only the catalog can declare buckets. Its files and readers outlive it."""
+    name = f"ledgerline_step_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
