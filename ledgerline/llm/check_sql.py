@@ -48,3 +48,54 @@ reach AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
 """
+
+REPEATED_LINES = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines),
+common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (keeper <> doc_id) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (coalesce(keeper, doc_id) = doc_id), ''))
+           AS kept_sha256
+FROM keyed LEFT JOIN common USING (key)
+GROUP BY doc_id
+"""
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+starts AS (SELECT lang, unnest([words[i:i + 4] FOR i IN range(1, len(words) + 1)]) AS words FROM pieces),
+sizes AS (SELECT lang, count(*) AS n FROM starts GROUP BY lang),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([array_to_string(words[:k], ' ') FOR k IN range(1, len(words) + 1)]) AS phrase
+          FROM starts)
+    GROUP BY lang, phrase HAVING f >= 100),
+inside AS (
+    SELECT lang, f, words[i:j] AS words FROM counts, range(1, 6) opening(i), range(1, 6) closing(j)
+    WHERE i < j AND j <= len(counts.words) AND j - i + 1 < len(counts.words)),
+cuts AS (
+    SELECT lang, phrase, words, f AS a, unnest(range(1, len(words))) AS k FROM counts c
+    WHERE NOT EXISTS (FROM inside i WHERE i.lang = c.lang AND i.words = c.words AND 100 * i.f >= 100 * c.f)),
+scored AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, rest.f AS r, n,
+           CAST(1000::HUGEINT * a * n // (head.f::HUGEINT * rest.f) AS BIGINT) AS score
+    FROM cuts c
+    JOIN sizes USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""

@@ -106,7 +106,7 @@ def map_slices(
 
 def map_rows(rows: DataFrame, function: Callable[[dict[str, Any]], Columns], schema: str) -> DataFrame:
     """The rows that a function makes of each row, for tables in which every row stands for much work."""
-    return map_batches(rows, lambda row: function(row.to_pylist()[0]), schema, lambda batch: _even_slices(batch, 1))
+    return map_batches(rows, lambda row: function(row.to_pylist()[0]), schema, single_rows)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -119,5 +119,10 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def single_rows(batch: pa.RecordBatch) -> Iterator[slice]:
+    """Cuts a batch for `map_batches` into its rows."""
+    return _even_slices(batch, 1)
+
+
 def _even_slices(batch: pa.RecordBatch, length: int) -> Iterator[slice]:
     return (slice(start, start + length) for start in range(0, len(batch), length))

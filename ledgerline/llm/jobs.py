@@ -6,17 +6,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.collocations import PhraseRule, mine_collocations
 from ledgerline.llm.corpus import spread
 from ledgerline.llm.decontamination import find_leaks, leak_report
 from ledgerline.llm.inputs import in_fold, is_test_row, quality_labels, read_table
 from ledgerline.llm.language_id import fit_languages
 from ledgerline.llm.language_model import score_texts
+from ledgerline.llm.lines import LineRule, find_repeated_lines, line_report
 from ledgerline.llm.mixing import cycled_weights, plan_mix
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.neighbours import build_index, nearest_neighbours
 from ledgerline.llm.passages import PassageRule, find_repeats, repeat_report
 from ledgerline.llm.quality import PASS_MARK, fit_quality
+from ledgerline.llm.token_alignment import align_tokens
 from ledgerline.llm.token_counts import BytePairVocabulary, count_tokens
+from ledgerline.llm.tokenizer_pair import TokenizerPair
 from ledgerline.llm.url_filter import judge_urls, rule_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -75,7 +79,7 @@ def token_counts(spark: SparkSession, data_dir: str, *, model: str | None = None
 
     The model is a SentencePiece file, by default `piece_bpe_32k.model` in the folder that `TOKENIZER_DIR` names.
     """
-    path = model or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/piece_bpe_32k.model"
+    path = model or _tokenizer_file("piece_bpe_32k.model")
     counted = count_tokens(spread(read_table(spark, data_dir, "documents")), BytePairVocabulary.read(spark, path))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
@@ -99,3 +103,37 @@ def repeated_passages(spark: SparkSession, data_dir: str, *, min_words: int = 50
     """Give every document the long passages that it repeats from earlier ones, and its text without them."""
     docs = read_table(spark, data_dir, "documents")
     return repeat_report(docs, find_repeats(docs, PassageRule(min_words)))
+
+
+def repeated_lines(
+    spark: SparkSession, data_dir: str, *, min_characters: int = 40, min_documents: int = 5
+) -> DataFrame:
+    """Count the lines that every document loses because many others hold them, and give a digest of what is left."""
+    docs = read_table(spark, data_dir, "documents")
+    report = line_report(docs, find_repeated_lines(docs, LineRule(min_characters, min_documents)))
+    return report.selectExpr(
+        "doc_id", "n_lines", "CAST(size(dropped) AS long) AS n_dropped", "sha2(text, 256) AS kept_sha256"
+    )
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, *, top: int = 2000, min_count: int = 100, max_words: int = 5
+) -> DataFrame:
+    """Rank each language's phrases by how much more often they occur than their parts would lead one to expect."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), PhraseRule(top, min_count, max_words))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, *, byte_level: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Tell for every document how the tokens of two tokenizers line up, and how usual its links are in the corpus.
+
+    The files are by default `byte_bpe_50k.json` and `piece_bpe_32k.model` in the folder that `TOKENIZER_DIR` names.
+    """
+    paths = byte_level or _tokenizer_file("byte_bpe_50k.json"), model or _tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), TokenizerPair.read(spark, *paths)).documents()
+    return aligned.withColumn("groups_sha256", F.expr("if(n_groups = 0, '', sha2(groups, 256))")).drop("groups")
+
+
+def _tokenizer_file(name: str) -> str:
+    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
