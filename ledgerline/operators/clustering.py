@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import lookup
-from ledgerline.sources.scratch import materialize, materialize_measuring
+from ledgerline.operators.joins import flag_matches, lookup
+from ledgerline.sources.scratch import Steps
 
 # The cluster of the baskets that fit no other.
 LEFTOVER = 0
 
 # A cluster is split while its baskets overlap its core by less than this on average.
 _GOOD_FIT = 0.7
+# A result under this fit is worth a second search.
+_POOR_FIT = 0.6
 # The search has settled when a pass raises the mean overlap by less than this.
 _LEAST_GAIN = 0.01
 _BANDS = 16
@@ -21,20 +23,35 @@ def cluster_baskets(baskets: DataFrame, min_size: int) -> DataFrame:
 
     All baskets start in one cluster. In each pass the clusters that fit badly are split, a cluster's core becomes the
     items that most of its baskets hold, clusters with equal cores merge, and every basket moves to the core that it
-    overlaps most. Passes go on until the fit has settled. All clusters but the leftover one end up with at least
-    `min_size` baskets.
+    overlaps most. Passes go on until the fit has settled. If it is still poor then, a second search splits by items that
+    exclude one another and moves no basket, since moving blurs clusters whose cores tie; the better result counts. All
+    clusters but the leftover one end up with at least `min_size` baskets.
     """
     keyed = baskets.withColumn("profile", F.xxhash64("items"))
     tokens = F.transform("items", lambda item: F.xxhash64(item))
-    profiles = materialize(keyed.groupBy("profile").agg(F.min(tokens).alias("tokens"), F.count("*").alias("weight")))
-    placed, fit = profiles.withColumns({"cluster": F.lit(LEFTOVER).cast("long"), "overlap": F.lit(0.0)}), 0.0
-    gain = 1.0
+    profiles = keyed.groupBy("profile").agg(F.min(tokens).alias("tokens"), F.count("*").alias("weight"))
+    with Steps() as steps:
+        start = steps.store(profiles.withColumns({"cluster": F.lit(LEFTOVER).cast("long"), "overlap": F.lit(0.0)}))
+        searches = [_search(start, min_size, steps, moving=True)]
+        if searches[0][1] < _POOR_FIT:
+            searches.append(_search(start, min_size, steps, moving=False))
+        placed = steps.keep(max(searches, key=lambda search: search[1])[0])
+    return keyed.join(placed.select("profile", "cluster"), "profile").select(*baskets.columns, "cluster")
+
+
+def _search(start: DataFrame, min_size: int, steps: Steps, moving: bool) -> tuple[DataFrame, float]:
+    """The best placement that the passes reach, and its fit. Every other step is deleted as soon as it is spent."""
+    placed, fit, gain = start, 0.0, 1.0
     while gain >= _LEAST_GAIN and fit <= 1 - _LEAST_GAIN:
-        moved, new_fit = materialize_measuring(_move(materialize(_split(placed, min_size)), min_size), _mean_overlap())
+        with Steps() as passing:
+            moved = _move(passing.store(_split(placed, min_size, not moving)), min_size, passing, moving)
+            spent, new_fit = steps.store_measuring(moved, _mean_overlap())
         gain = (new_fit or 0.0) - fit
         if gain > 0:
-            placed, fit = moved, new_fit
-    return keyed.join(placed.select("profile", "cluster"), "profile").select(*baskets.columns, "cluster")
+            placed, spent, fit = spent, placed, new_fit
+        if spent is not start:
+            steps.drop(spent)
+    return placed, fit
 
 
 def _mean_overlap() -> Column:
@@ -51,37 +68,41 @@ def _sizes(placed: DataFrame, min_size: int) -> DataFrame:
     return placed.groupBy("cluster").agg(F.sum("weight").alias("size")).where(F.col("size") >= min_size)
 
 
-def _split(placed: DataFrame, min_size: int) -> DataFrame:
+def _split(placed: DataFrame, min_size: int, by_alternatives: bool) -> DataFrame:
     """Divide the clusters that fit badly.
 
     A profile that `min_size` baskets share becomes a cluster. Any other goes by its rarest item that so many baskets
-    of its cluster hold.
+    of its cluster hold. With `by_alternatives`, the very rarest and the items that never go with it come first.
     """
     poor = placed.groupBy("cluster").agg((_mean_overlap() < _GOOD_FIT).alias("poor"))
     judged = lookup(placed, poor, ["cluster"], "inner")
     unfit = judged.where("poor")
     common = _holders(unfit).where(F.col("holders") >= min_size)
-    marks = (
-        lookup(unfit.withColumn("token", F.explode("tokens")), common, ["cluster", "token"], "inner")
-        .groupBy("profile")
-        .agg(F.min_by("token", F.struct("holders", "token")).alias("mark"))
-    )
+    held = lookup(unfit.withColumn("token", F.explode("tokens")), common, ["cluster", "token"], "inner")
+    order = ["holders", "token"]
+    if by_alternatives:
+        rarest = common.groupBy("cluster").agg(F.min_by("token", F.struct(*order)).alias("rarest"))
+        beside = lookup(held, rarest, ["cluster"], "inner").where("token != rarest AND array_contains(tokens, rarest)")
+        held, order = flag_matches(held, beside, ["cluster", "token"], "together"), ["together", *order]
+    marks = held.groupBy("profile").agg(F.min_by("token", F.struct(*order)).alias("mark"))
     mark = F.when(F.col("poor") & (F.col("weight") >= min_size), F.col("profile")).otherwise(F.col("mark"))
     divided = judged.join(marks, "profile", "left")
     return divided.select("profile", "tokens", "weight", F.xxhash64("cluster", mark).alias("cluster"))
 
 
-def _move(placed: DataFrame, min_size: int) -> DataFrame:
+def _move(placed: DataFrame, min_size: int, steps: Steps, moving: bool) -> DataFrame:
     """Give each profile the `cluster` whose core it overlaps most, among those that enough baskets choose."""
-    cores = materialize(
+    cores = steps.store(
         lookup(_holders(placed), _sizes(placed, min_size), ["cluster"], "inner")
         .where("2 * holders > size")
         .groupBy("cluster")
         .agg(F.sort_array(F.collect_list("token")).alias("core"))
     )
-    candidates = placed.join(cores, "cluster").select("profile", "core").union(_alike(placed, cores)).distinct()
+    candidates = placed.join(cores, "cluster").select("profile", "core")
+    if moving:
+        candidates = candidates.union(_alike(placed, cores)).distinct()
     shared = F.size(F.array_intersect("tokens", "core"))
-    overlaps = materialize(
+    overlaps = steps.store(
         candidates.join(placed, "profile").select(
             "profile",
             "weight",

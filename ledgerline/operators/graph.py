@@ -1,7 +1,8 @@
 """Graph algorithms over a table of distinct edges (`src`, `dst`) without loops.
 
 Every iteration is written to the shared folder, so lineage stays short and a lost executor costs one step. None has
-a limit on depth, and all but the ranking shortcut long chains instead of following them edge by edge.
+a limit on depth, and all but the ranking shortcut long chains instead of following them edge by edge. Edges that
+stay the same through a loop are stored in buckets and never shuffled again, and a step is deleted once it is spent.
 """
 
 from functools import reduce
@@ -10,7 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import lookup
+from ledgerline.operators.joins import StandingSide, lookup
 from ledgerline.sources.scratch import Steps, materialize, materialize_measuring
 
 _LEAST_LABEL = -(2**63)
@@ -52,32 +53,40 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     open edges is settled: it is written once and not carried on. A node with few open edges is bypassed: edges into it
     take over its paths, so chains and narrow ladders are crossed in doubling steps.
     """
-    is_open, is_settled = F.col("dst").isNotNull(), F.col("open_edges") == 0
+    is_settled = F.col("open_edges") == 0
     open_edges = F.count("dst").over(Window.partitionBy("src")).alias("open_edges")
-    paths = edges.select("src", "dst", F.expr("1L AS length"), open_edges)
-    paths, progress = materialize_measuring(paths, F.count("*"))
-    settled = []
-    while progress:
-        targets = paths.selectExpr("src AS dst", "if(open_edges = 0, length, -1) AS rest")
-        advanced = (
-            lookup(paths.where(is_open), targets.distinct(), ["dst"])
-            .selectExpr("src", "if(rest < 0, dst, NULL) AS dst", "length + greatest(rest, 0) AS length", "open_edges")
-            .union(paths.where(~is_open & ~is_settled))
-        )
-        narrow = advanced.where(F.col("open_edges") <= _NARROW).groupBy("src")
-        bypasses = narrow.agg(F.collect_list(F.struct("dst", "length"))).toDF("dst", "onward")
-        merged = (
-            lookup(advanced.where(is_open), bypasses, ["dst"])
-            .withColumn("step", F.expr("explode(coalesce(onward, array(struct(dst, 0L AS length))))"))
-            .selectExpr("src", "step.dst", f"least(length + step.length, {_ENDLESS}) AS length")
-            .union(advanced.where(~is_open).drop("open_edges"))
-            .groupBy("src", "dst")
-            .agg(F.max("length").alias("length"))
-        )
-        paths, progress = materialize_measuring(merged.select("*", open_edges), F.some(is_settled) & F.some(is_open))
-        settled.append(paths.where(is_settled).select("src", "length"))
-    endless = paths.where(~is_settled).selectExpr("src", "CAST(NULL AS long)").distinct()
-    return reduce(DataFrame.union, settled, endless).toDF("node", "length")
+    progress = F.some(is_settled) & F.some(F.col("dst").isNotNull())
+    with Steps() as steps:
+        paths, advancing = steps.store_measuring(edges.select("src", "dst", F.expr("1L AS length"), open_edges))
+        settled = []
+        while advancing:
+            spent, longer = paths, _advance(reduce(DataFrame.union, settled[-1:], paths)).select("*", open_edges)
+            done, paths, advancing = steps.store_apart(longer, is_settled, progress)
+            settled.append(steps.keep(done))
+            steps.drop(spent)
+        endless = materialize(paths.selectExpr("src AS node", "CAST(NULL AS long) AS length").distinct())
+    return reduce(DataFrame.union, [done.select("src", "length") for done in settled], endless)
+
+
+def _advance(paths: DataFrame) -> DataFrame:
+    """End the paths that lead to a settled node or a leaf, and lead on those to a node with few open edges."""
+    is_open = F.col("dst").isNotNull()
+    targets = paths.selectExpr("src AS dst", "if(open_edges = 0, length, -1) AS rest")
+    advanced = (
+        lookup(paths.where(is_open), targets.distinct(), ["dst"])
+        .selectExpr("src", "if(rest < 0, dst, NULL) AS dst", "length + greatest(rest, 0) AS length", "open_edges")
+        .union(paths.where(~is_open & (F.col("open_edges") > 0)))
+    )
+    narrow = advanced.where(F.col("open_edges") <= _NARROW).groupBy("src")
+    bypasses = narrow.agg(F.collect_list(F.struct("dst", "length"))).toDF("dst", "onward")
+    return (
+        lookup(advanced.where(is_open), bypasses, ["dst"])
+        .withColumn("step", F.expr("explode(coalesce(onward, array(struct(dst, 0L AS length))))"))
+        .selectExpr("src", "step.dst", f"least(length + step.length, {_ENDLESS}) AS length")
+        .union(advanced.where(~is_open).drop("open_edges"))
+        .groupBy("src", "dst")
+        .agg(F.max("length").alias("length"))
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -90,7 +99,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Steps() as steps:
         links = steps.store(edges.select("src", "dst"))
         for seed in count():
-            merges.append(materialize(_leaders(links, seed)))
+            merges.append(steps.store(_leaders(links, seed)))
             previous = links
             for end in ("src", "dst"):
                 links = links.join(merges[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
@@ -98,7 +107,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             links, remaining = steps.store_measuring(links.distinct())
             steps.drop(previous)
             if not remaining:
-                return reduce(_merge_further, reversed(merges))
+                return materialize(reduce(_merge_further, reversed(merges)))
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -124,12 +133,14 @@ def _merge_further(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Each `node` that is one of the roots (`node`) or can be reached from one."""
-    # The first hop usually settles most of the graph, and edges into what it reaches no longer matter.
-    near = materialize(edges.join(roots.toDF("src"), "src").selectExpr("dst AS node").union(roots).distinct())
-    edges = materialize(edges.join(near.toDF("dst"), "dst", "left_anti").selectExpr("0 AS lane", "src", "dst"))
-    from_root = F.col("label") == _LEAST_LABEL
-    seeds = near.join(edges.selectExpr("src AS node", "lane"), "node").withColumn("label", F.lit(_LEAST_LABEL))
-    return _spread_labels(edges, seeds, watch=from_root).where(from_root).select("node").union(near).distinct()
+    with Steps() as steps:
+        # The first hop usually settles most of the graph, and edges into what it reaches no longer matter.
+        near = steps.store(edges.join(roots.toDF("src"), "src").selectExpr("dst AS node").union(roots).distinct())
+        edges = steps.store(edges.join(near.toDF("dst"), "dst", "left_anti").selectExpr("0 AS lane", "src", "dst"))
+        from_root = F.col("label") == _LEAST_LABEL
+        seeds = near.join(edges.selectExpr("src AS node", "lane"), "node").withColumn("label", F.lit(_LEAST_LABEL))
+        far = _spread_labels(edges, seeds, from_root, steps).where(from_root)
+        return materialize(far.select("node").union(near).distinct())
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -139,38 +150,42 @@ def strong_components(edges: DataFrame) -> DataFrame:
     make up whole components. No component spans nodes that differ in either, so edges between those are dropped,
     and the rest is searched again.
     """
-    found = edges.select(F.col("src").alias("node"), F.xxhash64("src").alias("above")).limit(0)
-    edges, remaining = _trim(edges)
-    while remaining:
-        lanes = edges.selectExpr("0 AS lane", "src", "dst").union(edges.selectExpr("1", "dst", "src"))
-        labels = _spread_labels(lanes, None, watch=F.lit(True))
-        colours = labels.groupBy("node").agg(
-            F.min_by("label", "lane").alias("above"), F.max_by("label", "lane").alias("below")
-        )
-        found = found.union(colours.where("above = below").select("node", "above"))
-        unsettled = colours.where("above != below")
-        edges, remaining = _trim(
-            lookup(edges, unsettled.withColumnRenamed("node", "src"), ["src"], "inner")
-            .join(unsettled.withColumnRenamed("node", "dst"), ["dst", "above", "below"])
-            .select("src", "dst")
-        )
+    with Steps() as steps:
+        found = edges.select(F.col("src").alias("node"), F.xxhash64("src").alias("above")).limit(0)
+        edges, remaining = _trim(edges, steps)
+        while remaining:
+            lanes = edges.selectExpr("0 AS lane", "src", "dst").union(edges.selectExpr("1", "dst", "src"))
+            labels = _spread_labels(lanes, None, F.lit(True), steps)
+            colours = labels.groupBy("node").agg(
+                F.min_by("label", "lane").alias("above"), F.max_by("label", "lane").alias("below")
+            )
+            agree = F.expr("above = below")
+            whole, unsettled, left = steps.store_apart(colours, agree, F.count_if(~agree))
+            found, spent = found.union(steps.keep(whole).select("node", "above")), (edges, labels, unsettled)
+            if not left:
+                break
+            alike = lookup(edges, unsettled.withColumnRenamed("node", "src"), ["src"], "inner")
+            alike = alike.join(unsettled.withColumnRenamed("node", "dst"), ["dst", "above", "below"])
+            edges, remaining = _trim(alike.select("src", "dst"), steps)
+            steps.drop(*spent)
     sizes = found.groupBy("above").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(found, sizes.where("size > 1"), ["above"], "inner").select("node", "component", "size")
 
 
-def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
+def _trim(edges: DataFrame, steps: Steps) -> tuple[DataFrame, int]:
     """Drop edges that nothing leads into or out of, for as long as that halves the graph."""
-    edges, size = materialize_measuring(edges, F.count("*"))
+    edges, size = steps.store_measuring(edges)
     previous = 2 * size
     while 0 < size <= previous / 2:
         inner = lookup(edges, edges.selectExpr("dst AS src").distinct(), ["src"], "left_semi")
         inner = lookup(inner, edges.selectExpr("src AS dst").distinct(), ["dst"], "left_semi")
-        previous = size
-        edges, size = materialize_measuring(inner.select("src", "dst"), F.count("*"))
+        spent, previous = edges, size
+        edges, size = steps.store_measuring(inner.select("src", "dst"))
+        steps.drop(spent)
     return edges, size
 
 
-def _spread_labels(edges: DataFrame, seeds: DataFrame | None, watch: Column) -> DataFrame:
+def _spread_labels(edges: DataFrame, seeds: DataFrame | None, watch: Column, steps: Steps) -> DataFrame:
     """Give each (`lane`, `node`) the least `label` among itself and its ancestors, until no watched row changes.
 
     A node's own label is its hash, which is one-to-one on 64-bit ids. A label thus names an ancestor, whose current
@@ -180,22 +195,25 @@ def _spread_labels(edges: DataFrame, seeds: DataFrame | None, watch: Column) ->
         "lane", "stack(2, src, xxhash64(src), dst, least(xxhash64(src), xxhash64(dst))) AS (node, label)"
     )
     offers = offers if seeds is None else offers.unionByName(seeds)
-    with Steps() as steps:
-        labels = steps.store(offers.groupBy("lane", "node").agg(F.min("label").alias("label")))
-        changed, is_changed = True, watch & (F.col("label") != F.col("before"))
-        while changed:
-            routes = edges.selectExpr("lane", "xxhash64(src) AS origin", "dst AS node")
-            routes = routes.union(labels.selectExpr("lane", "label", "node"))
-            offers = routes.join(labels.selectExpr("lane", "xxhash64(node) AS origin", "label"), ["lane", "origin"])
-            improved = (
-                offers.unionByName(labels.withColumn("before", F.col("label")), allowMissingColumns=True)
-                .groupBy("lane", "node")
-                .agg(F.min("label").alias("label"), F.min("before").alias("before"))
-            )
-            previous = labels
-            labels, changed = steps.store_measuring(improved, F.count_if(is_changed))
-            steps.drop(previous)
-        return steps.keep(labels)
+    labels = steps.store(offers.groupBy("lane", "node").agg(F.min("label").alias("label")))
+    routes = edges.selectExpr("lane", "xxhash64(src) AS origin", "dst AS node")
+    routes = StandingSide(routes, ["lane", "origin"], "node", steps)
+    changed, is_changed = True, watch & (F.col("label") != F.col("before"))
+    while changed:
+        held = labels.selectExpr("lane", "xxhash64(node) AS origin", "label")
+        jumps = labels.selectExpr("lane", "label AS origin", "node").join(held, ["lane", "origin"])
+        improved = (
+            routes.join(held)
+            .unionByName(jumps)
+            .unionByName(labels.withColumn("before", F.col("label")), allowMissingColumns=True)
+            .groupBy("lane", "node")
+            .agg(F.min("label").alias("label"), F.min("before").alias("before"))
+        )
+        previous = labels
+        labels, changed = steps.store_measuring(improved, F.count_if(is_changed))
+        steps.drop(previous)
+    routes.drop()
+    return labels
 
 
 def page_rank(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -207,11 +225,13 @@ def page_rank(edges: DataFrame, nodes: DataFrame, iterations: int, damping: floa
     node_count = max(nodes.count(), 1)
     with Steps() as steps:
         edges = steps.store(lookup(edges, edges.groupBy("src").agg(F.count("*").alias("degree")), ["src"], "inner"))
+        links = StandingSide(edges, ["src"], "dst", steps)
+        steps.drop(edges)
         inflow = steps.store(nodes.select("node", F.lit(0.0).alias("inflow")).limit(0))
         common = 1 / node_count
         for _ in range(iterations):
             share = (F.coalesce("inflow", F.lit(0.0)) + common) / F.col("degree")
-            sent = edges.join(inflow.withColumnRenamed("node", "src"), "src", "left")
+            sent = links.join(inflow.withColumnRenamed("node", "src"), "left")
             received = sent.groupBy(F.col("dst").alias("node")).agg((F.sum(share) * damping).alias("inflow"))
             previous = inflow
             inflow, flowed = steps.store_measuring(received, F.sum("inflow"))

@@ -1,10 +1,19 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.sources.scratch import Buckets, Steps
+
+MIN_BUCKET_SETTING = "spark.ledgerline.minBucketRows"
+_DEFAULT_MIN_BUCKET = 100_000
+# Lanes are small, as several may fall into one bucket.
+_LANES_PER_SHARE = 8
+_KEY_RANGES = 32
 _ROWS_PER_SALT = 1000
 _MAX_BROADCAST_ROWS = 500_000
 
@@ -48,3 +57,46 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name:
     """Add a boolean column that tells whether `others` has a row with the same keys."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))
     return lookup(rows, present, keys).fillna({name: False})
+
+
+def within_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A few ranges of an integer key that hold all its values in `rows`, as a filter that a scan can skip files by."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    width = ((highest or 0) - (lowest or 0)) // _KEY_RANGES + 1
+    ranges = rows.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False))
+
+
+class StandingSide:
+    """The side of a join that stays the same through a loop, stored in buckets so that no iteration shuffles it.
+
+    Adaptive execution cannot split a bucket. So a key with more than a bucket's share of the rows is dealt into lanes
+    by the hash of another column, and the other side's rows of it are repeated to meet them. There are fewer such keys
+    than buckets, which bounds their broadcast. The rows are read twice, so pass stored ones.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], deal_by: str, steps: Steps):
+        settings, count = rows.sparkSession.conf, rows.count()
+        least = int(settings.get(MIN_BUCKET_SETTING, str(_DEFAULT_MIN_BUCKET)))
+        share = max(count // int(settings.get("spark.sql.shuffle.partitions")) + 1, least)
+        self._keys, self._steps, self._crowded = list(keys), steps, []
+        if count > share:
+            lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_lanes")).where("_lanes > 1")
+            self._crowded = [steps.store(lanes.withColumn("_lanes", _LANES_PER_SHARE * F.col("_lanes")))]
+        dealt = self._with_lanes(rows).withColumn("_lane", F.pmod(F.xxhash64(deal_by), "_lanes")).drop("_lanes")
+        buckets = Buckets((*keys, "_lane"), count // share + 1)
+        self._rows = steps.store(buckets.deal(dealt), buckets)
+
+    def join(self, changing: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join by the keys."""
+        repeated = self._with_lanes(changing).withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
+        return self._rows.join(repeated.drop("_lanes"), [*self._keys, "_lane"], how).drop("_lane")
+
+    def drop(self) -> None:
+        """Delete what was stored."""
+        self._steps.drop(self._rows, *self._crowded)
+
+    def _with_lanes(self, rows: DataFrame) -> DataFrame:
+        if not self._crowded:
+            return rows.withColumn("_lanes", F.lit(1).cast("long"))
+        return rows.join(F.broadcast(*self._crowded), self._keys, "left").fillna({"_lanes": 1})

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from ledgerline.operators.timeline import MIN_SLICE_SETTING
 from ledgerline.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.tables import note_rows_written
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +71,7 @@ def writes(monkeypatch) -> list[tuple[DataFrame, str]]:
     def record(writer, path):
         seen.append((writer._df, path))
         write(writer, path)
+        note_rows_written(path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return seen

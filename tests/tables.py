@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerline.sources.schemas import declared_schema
 
+_ROWS_WRITTEN: dict[str, int] = {}
+
 
 def land(folder: Path, name: str, rows: Iterable[Mapping]) -> str:
     """Add a file to an input table in the folder, and return the folder. Columns left out of a row are null."""
@@ -66,6 +68,26 @@ def scans_of(table: str, *frames: DataFrame) -> int:
     return sum(f"/{table}.parquet" in location.rootPaths().toString() for location in files)
 
 
+def files_opened(rows: DataFrame, folder: str) -> int:
+    """How many files below a folder it takes to compute the rows, by the metrics of the scans."""
+    rows.collect()
+    pending, opened = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "FileSourceScanExec" and folder in node.relation().location().rootPaths().toString():
+            opened.append((node.relation().location().rootPaths().toString(), node.metrics().apply("numFiles").value()))
+        pending += [children.apply(index) for index in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            pending.append(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+    return sum(dict(sorted(opened)).values())
+
+
+def note_rows_written(path: str) -> None:
+    """Count the rows of a write now, since its folder may be gone by the time that a test asks."""
+    _ROWS_WRITTEN[path] = pyarrow.dataset.dataset(path).count_rows()
+
+
 def rows_written(writes: Iterable[tuple[DataFrame, str]]) -> list[int]:
     """The number of rows in each write."""
-    return [pyarrow.dataset.dataset(path).count_rows() for _, path in writes]
+    return [_ROWS_WRITTEN[path] for _, path in writes]

@@ -3,11 +3,16 @@
 import random
 from collections import defaultdict
 from functools import cache
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import graph
-from tests.tables import bag, rows_written
+from ledgerline.operators.joins import MIN_BUCKET_SETTING, StandingSide
+from ledgerline.sources.scratch import Steps
+from tests.tables import bag, plan_of, rows_written
 
 
 def tangle():
@@ -98,3 +103,31 @@ def test_a_ladder_is_not_rewritten_level_by_level(spark, writes):
     ladder = spark.range(0, 40, numPartitions=1).selectExpr("id AS src", "explode(array(id + 1, id + 2)) AS dst")
     assert dict(graph.longest_paths(ladder).collect()) == {node: 40 - node for node in range(40)}
     assert len(writes) <= 12 and sum(rows_written(writes)) <= 12 * 80
+
+
+def test_a_loop_never_shuffles_its_edges_and_spreads_those_of_a_hub(spark, configure):
+    configure({MIN_BUCKET_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    links = spark.range(6000).selectExpr("if(id % 2 = 0, 0, id % 500) AS src", "id AS dst")
+    scores = spark.range(400).selectExpr("id AS src", "id * 2 AS score")
+    with Steps() as steps:
+        joined = StandingSide(links, ["src"], "dst", steps).join(scores, "left")
+        plan = plan_of(joined)
+        assert "Bucketed: true" in plan and plan.count(") Exchange") == 1
+        assert bag(joined) == bag(links.join(scores, "src", "left"))
+        assert max(rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
+
+
+def test_ranks_do_not_depend_on_the_buckets(edges, configure):
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+    hub = edges.union(nodes.where("node != 100").selectExpr("100L", "node")).distinct()
+    plain = bag(graph.page_rank(hub, nodes, 2, 0.85))
+    configure({MIN_BUCKET_SETTING: "1"})
+    assert bag(graph.page_rank(hub, nodes, 2, 0.85)) == plain
+
+
+@pytest.mark.parametrize("search", [graph.longest_paths, graph.connected_components, graph.strong_components])
+def test_one_row_per_node_at_most_stays_in_the_shared_folder(spark, writes, search):
+    edges = spark.sql("SELECT * FROM VALUES (1L, 2L), (2, 1), (2, 3), (3, 4), (4, 3), (5, 6), (6, 7) AS t(src, dst)")
+    found = search(edges).count()
+    left = [file for _, path in writes for file in Path(path).rglob("*.parquet")]
+    assert 0 < found <= sum(pq.read_metadata(file).num_rows for file in left) <= 7 < sum(rows_written(writes))

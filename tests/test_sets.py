@@ -1,5 +1,7 @@
 """The set operators must not pair everything up because of one very long basket or one very popular item."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,15 @@ def test_a_salted_join_pairs_every_row_of_a_crowded_key_once(spark):
     copied = spark.sql("VALUES (0L, 1), (0L, 2), (2999L, 3), (7L, 4) AS copied(key, b)")
     expected = [(0, a, b) for a in range(2500) for b in (1, 2)] + [(2999, 2999, 3)]
     assert sorted(salted_join(split, copied, ["key"], "a").collect()) == expected
+
+
+def test_baskets_that_tie_between_many_cores_still_fit(spark):
+    items = ", ".join(f"concat('{name}', id div {4**place} % 4)" for place, name in enumerate("abcde"))
+    members = defaultdict(list)
+    for row in cluster_baskets(spark.range(1024).selectExpr("id", f"array({items}) AS items"), 10).collect():
+        members[row.cluster].append(set(row["items"]))
+    fits = []
+    for baskets in members.values():
+        core = {item for item in set.union(*baskets) if 2 * sum(item in basket for basket in baskets) > len(baskets)}
+        fits += [len(basket & core) / len(basket | core) for basket in baskets]
+    assert sum(fits) / len(fits) >= 0.6 - 1e-9 and min(map(len, members.values())) >= 10
