@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import moment, to_zone, twelve_hour_text
-from ledgerline.sources.tables import Table
+from ledgerline.sources.tables import MAX_PENDING_WRITES, Table
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +55,11 @@ def write_report(rows: DataFrame, table: Table, stamp: RunStamp, replace: bool =
     """Stamp the rows and append them to the table, or replace it.
 
     Every call writes, whatever stamps the table already holds: one run may report on several databases, and
-    different runs may be displayed alike. A caller that must not write twice gives a `label`.
+    different runs may be displayed alike. A caller that must not write twice gives a `label`. The folders of
+    earlier runs are merged now and then, so a long history stays quick to read.
     """
+    if table.exists() and not replace:
+        table.compact(beyond=MAX_PENDING_WRITES)
     label = label or uuid.uuid4().hex
     stamped = rows.select(*[value.alias(name) for name, value in stamp.columns().items()], "*")
     written = table.replace(stamped, label) if replace else table.append(stamped, label)

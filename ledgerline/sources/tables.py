@@ -1,13 +1,17 @@
 """Parquet tables whose writes are all or nothing.
 
 Overwriting a Parquet folder removes the old rows before the new ones exist. Here every write goes to a folder of
-its own, `<number>-<full|delta>-<label>`, and counts only once a marker of the same name, holding its schema, is in
-`_finished`. Readers take the last marked `full` folder and the marked `delta` folders after it, so they never see a
-failed write.
+its own, `<number>-<full|delta>-<label>`, and counts only once a marker of the same name, holding its schema and size,
+is in `_finished`. Readers take the last marked `full` folder and the marked `delta` folders after it, so they never see
+a failed write.
 
 A label names a unit of work, such as a run or a batch. Writing a label that is already there does nothing, which
 is what makes jobs safe to restart. A table has one writer at a time, and nothing in it is ever removed: `expired`
 lists what a retention job may delete.
+
+Many small writes are compacted by size: the newest folders are merged into one, `<number>-merge-<number of the
+oldest>`, which readers take in their place. An older folder joins in only once it is no larger than the rest together.
+So a row's folder at least doubles whenever the row is rewritten, and n writes cost about n log n in all.
 """
 
 import re
@@ -23,11 +27,12 @@ from ledgerline.sources.schemas import select_declared
 from ledgerline.sources.scratch import scratch_path
 from ledgerline.sources.storage import Storage
 
-# How many appends or upserts may pile up before they are folded into their table.
+# How many folders may pile up before the newest are merged.
 MAX_PENDING_WRITES = 32
 
 _MARKERS = "_finished"
-_NUMBER_AND_MODE = "[0-9]" * 8 + "-{full,delta}"
+_NUMBER_AND_MODE = "[0-9]" * 8 + "-{full,delta,merge}"
+_SIZE = "\n-- rows: "
 
 
 class _Write(NamedTuple):
@@ -43,6 +48,10 @@ class _Write(NamedTuple):
     def folder(self) -> str:
         return "-".join(self)
 
+    @property
+    def is_merge(self) -> bool:
+        return self.mode == "merge"
+
 
 class Table:
     """A table that is replaced or appended to. Writes return the number of rows that they stored."""
@@ -60,19 +69,28 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(self._storage.glob(f"{_MARKERS}/{_NUMBER_AND_MODE}-{_checked(label)}"))
+        names = self._storage.glob(f"{_MARKERS}/{_NUMBER_AND_MODE}-{_checked(label)}")
+        return any(not _Write.parse(name).is_merge for name in names)
 
     def labels(self) -> set[str]:
         """The labels of all finished writes."""
-        return {write.label for write in self._finished()}
+        return set(self._labelled())
+
+    def schema(self) -> StructType:
+        """The table's definition."""
+        return self._schema(self._live()[-1])
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame returned."""
         return self._scan(self._live())
 
     def written(self, label: str) -> DataFrame:
-        """The rows that the finished write with this label stored."""
-        return self._scan([write for write in self._finished() if write.label == label])
+        """The rows that the finished write with this label stored, for as long as its folder is retained."""
+        return self._scan([self._labelled()[label]])
+
+    def folder_of(self, label: str) -> str:
+        """Where the finished write with this label stored its rows."""
+        return f"{self.path}/{self._labelled()[label].folder}"
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make these the table's only rows, and their columns its definition."""
@@ -87,14 +105,21 @@ class Table:
         return self._write(self._conform(rows), "delta", label)
 
     def compact(self, beyond: int = 1) -> None:
-        """Rewrite the current rows into one folder if they are spread over more than `beyond`."""
-        if len(self._live()) > beyond:
-            self.replace(self.read())
+        """Merge the newest folders until there are no more than `beyond`, leaving alone the older, larger ones."""
+        while len(live := self._live()) > max(beyond, 1):
+            sizes = [self._size(write) + 1 for write in live]
+            tiers = (first for first in range(len(live)) if 2 * max(sizes[first:]) <= sum(sizes[first:]))
+            merged = live[next(tiers, max(beyond, 1) - 1) :]
+            self._write(self._consolidate(self._scan(merged), merged == live), "merge", merged[0].number)
 
     def expired(self) -> list[str]:
         """The folders that no new reader needs."""
-        oldest = self._live()[0]
-        return [f"{self.path}/{write.folder}" for write in self._begun() if write < oldest]
+        live = self._live()
+        return [f"{self.path}/{write.folder}" for write in self._begun() if write < live[-1] and write not in live]
+
+    def _consolidate(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        """What a merge has to keep of the rows of the newest folders, which may be the whole table."""
+        return rows
 
     def _begun(self) -> list[_Write]:
         return [_Write.parse(name) for name in self._storage.glob(f"{_NUMBER_AND_MODE}-*")]
@@ -103,13 +128,23 @@ class Table:
         return [_Write.parse(name) for name in self._storage.glob(f"{_MARKERS}/{_NUMBER_AND_MODE}-*")]
 
     def _live(self) -> list[_Write]:
-        writes = self._finished()
-        if not writes:
+        live = []
+        for write in self._finished():
+            if write.mode != "delta":
+                live = [older for older in live if write.is_merge and older.number < write.label]
+            live.append(write)
+        if not live:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return writes[max((i for i, write in enumerate(writes) if write.mode == "full"), default=0) :]
+        return live
+
+    def _labelled(self) -> dict[str, _Write]:
+        return {write.label: write for write in self._finished() if not write.is_merge}
+
+    def _size(self, write: _Write) -> int:
+        return int(self._storage.read_text(f"{_MARKERS}/{write.folder}").partition(_SIZE)[2] or 0)
 
     def _schema(self, write: _Write) -> StructType:
-        return StructType.fromDDL(self._storage.read_text(f"{_MARKERS}/{write.folder}"))
+        return StructType.fromDDL(self._storage.read_text(f"{_MARKERS}/{write.folder}").partition(_SIZE)[0])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         writes = self._finished()
@@ -127,14 +162,15 @@ class Table:
         return max((int(write.number) for write in self._begun()), default=0) + 1
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> int:
-        if label and self.has(label):
+        if label and mode != "merge" and self.has(label):
             return 0
         folder = _Write(f"{self._next_number():08d}", mode, label).folder
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
-        self._storage.publish_text(f"{_MARKERS}/{folder}", rows.schema.toNullable().toDDL())
-        return written.get["rows"]
+        size = written.get["rows"]
+        self._storage.publish_text(f"{_MARKERS}/{folder}", f"{rows.schema.toNullable().toDDL()}{_SIZE}{size}")
+        return size
 
 
 class KeyedTable(Table):
@@ -163,15 +199,24 @@ class KeyedTable(Table):
         writes = self._live()
         rows = self._scan(writes)
         if len(writes) > 1:
-            newest = self._scan(writes[1:]).groupBy(*self._keys).agg(F.max("_write").alias("_newest"))
-            same_key = [rows[key].eqNullSafe(newest[key]) for key in self._keys]
-            rows = rows.join(newest, [*same_key, F.col("_write") < F.col("_newest")], "left_anti")
+            rows = self._not_superseded(rows, self._scan(writes[1:]))
         return rows.where(~F.col("_cleared")).drop("_cleared", "_write")
 
     def history(self) -> DataFrame:
         """The current rows together with those superseded since the last compaction, which takes no join."""
         return super().read().where(~F.col("_cleared")).drop("_cleared", "_write")
 
+    def _consolidate(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        """The mark of a cleared key stays for as long as an older folder could hold rows of it."""
+        current = self._not_superseded(rows, rows)
+        return current.where(~F.col("_cleared")) if is_whole else current
+
+    def _not_superseded(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        keys = [F.col(key).alias(f"_newest_{key}") for key in self._keys]
+        newest = later.groupBy(*keys).agg(F.max("_write").alias("_newest"))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_newest_{key}")) for key in self._keys]
+        return rows.join(newest, [*same_key, F.col("_write") < F.col("_newest")], "left_anti")
+
 
 def publish(rows: DataFrame, path: str | None) -> DataFrame:
     """Replace the table at `path` with the rows, and read it back."""

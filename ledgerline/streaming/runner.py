@@ -14,7 +14,7 @@ def drain(stream: DataFrame, table: Table, write: BatchWriter, output_mode: str
 
     `write(table, batch, label)` must store a batch in one labelled write. Spark redelivers a batch that was cut
     short, and the label tells whether the table already has it. Progress is saved inside the table's folder, so the
-    two cannot be mismatched. Batches are folded together now and then, so a reader opens a bounded number of folders.
+    two cannot be mismatched. Batches are merged by size now and then, so a reader opens a bounded number of folders.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:

@@ -1,14 +1,18 @@
 """All-or-nothing tables and report tables."""
 
+import math
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.sources import reports
 from ledgerline.sources.reports import RunStamp, write_report
 from ledgerline.sources.schemas import SchemaMismatch
+from ledgerline.sources.storage import Storage
 from ledgerline.sources.tables import KeyedTable, Table
-from tests.tables import bag
+from tests.tables import bag, rows_written
 
 
 def pairs(spark, values):
@@ -70,8 +74,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark):
 
 def test_a_report_is_always_appended_unless_its_label_is_there(spark):
     table, stamp = Table(spark), RunStamp(datetime(2021, 1, 1), "someone", "main")
-    reports = [write_report(spark.range(size), table, stamp) for size in (1, 2)]
-    assert [(report.row_count, report.unstamped().count()) for report in reports] == [(1, 1), (2, 2)]
+    written = [write_report(spark.range(size), table, stamp) for size in (1, 2)]
+    assert [(report.row_count, report.unstamped().count()) for report in written] == [(1, 1), (2, 2)]
     assert [write_report(spark.range(4), table, stamp, label=stamp.label).row_count for _ in range(2)] == [4, 0]
     assert table.read().count() == 7
     assert write_report(spark.range(2), table, stamp, replace=True).row_count == table.read().count() == 2
@@ -80,3 +84,45 @@ def test_a_report_is_always_appended_unless_its_label_is_there(spark):
 def test_runs_that_are_displayed_alike_have_different_labels():
     runs = [(5, "feature/x"), (6, "feature/x"), (6, "release/x")]
     assert len({RunStamp(datetime(2021, 11, 7, hour, 30), "someone", branch).label for hour, branch in runs}) == 3
+
+
+def test_compaction_rewrites_a_row_a_logarithmic_number_of_times(spark, writes):
+    table, batches = Table(spark), 48
+    for number in range(batches):
+        table.append(spark.range(10 * number, 10 * number + 10, numPartitions=1))
+        table.compact(beyond=4)
+    rewritten = sum(rows_written(writes)) - 10 * batches
+    # Rewriting the whole table whenever it has five folders would take 2,750 rows.
+    assert 0 < rewritten <= 10 * batches * math.log2(batches / 4)
+    assert bag(table.read()) == bag(spark.range(10 * batches))
+    live = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(live) <= 4 and len(live | {Path(folder).name for folder in table.expired()}) == len(writes)
+
+
+def test_a_merge_of_the_newest_upserts_still_hides_what_they_superseded(spark, monkeypatch):
+    def crash(*_):
+        raise OSError("power cut")
+
+    table = KeyedTable(spark, None, ["k"])
+    table.replace(spark.range(50).selectExpr("nullif(string(id), '3') AS k", "0 AS v"))
+    table.upsert(pairs(spark, "('0', 1), (NULL, 1)"), also_clear=pairs(spark, "('1', 0)"))
+    table.upsert(pairs(spark, "('0', 2), ('new', 2)"), also_clear=pairs(spark, "('2', 0)"))
+    table.upsert(pairs(spark, "('2', 3)"))
+    expected = bag([("0", 2), ("2", 3), (None, 1), ("new", 2), *[(str(key), 0) for key in range(4, 50)]])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Storage, "publish_text", crash)
+        table.compact(beyond=2)
+    assert bag(table.read()) == expected
+    table.compact(beyond=2)
+    assert bag(table.read()) == expected and not table.has("00000002")
+    live = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert live == {"00000001-full-", "00000006-merge-00000002"}
+
+
+def test_a_long_report_history_is_kept_in_few_folders(spark, monkeypatch):
+    monkeypatch.setattr(reports, "MAX_PENDING_WRITES", 2)
+    table = Table(spark)
+    for day in range(1, 8):
+        assert write_report(spark.range(3), table, RunStamp(datetime(2021, 1, day), "someone", "main")).row_count == 3
+    assert table.read().distinct().count() == table.read().count() == 21
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
