@@ -4,6 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.schemas import SCHEMAS, declared_schema, select_declared
+from ledgerline.sources.storage import Storage
 from ledgerline.sources.tables import Table
 
 
@@ -24,6 +25,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return select_declared(rows, declared_schema(name), path)
 
 
+def has_landed(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input is there as Parquet files, which can be streamed, and not as a published table."""
+    return bool(Storage(spark, data_dir).glob(f"{name}.parquet"))
+
+
 def read_json_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read an input that was exported as JSON lines; a line that does not fit the schema stops the job."""
     return spark.read.schema(SCHEMAS[name]).option("mode", "FAILFAST").json(path)

@@ -18,9 +18,10 @@ from ledgerline.plans.enrolment.extracts import (
     has_reportable_reason,
     is_stop,
 )
-from ledgerline.plans.enrolment.terminations import after_mark, ledger_marks, opt_in_periods, opted_in, since_go_live
+from ledgerline.plans.enrolment.terminations import after_mark, opt_in_periods, opted_in, since_go_live
 from ledgerline.sources.scratch import materialize
 from ledgerline.sources.tables import Table
+from ledgerline.streaming.marks import LedgerMarks
 
 STATUS_KEY = ("subscriber_id", "member_id", "category")
 
@@ -74,7 +75,7 @@ def reportable_stops(events: DataFrame) -> DataFrame:
     return addressed(events.where(is_stop() & has_reportable_reason())).dropDuplicates(["row_id"])
 
 
-def queue_letters(queue: Table, stops: DataFrame, label: str, extracts: Extracts) -> None:
+def queue_letters(queue: Table, stops: DataFrame, label: str, extracts: Extracts, marks: LedgerMarks) -> None:
     """Append a batch's stops to the queue, for each recipient whose group opted in and who has had no letter since.
 
     The joins run on the stored batch and not in the stream, where adaptive execution could not split a large group.
@@ -90,6 +91,6 @@ def queue_letters(queue: Table, stops: DataFrame, label: str, extracts: Extracts
         .join(everyone.union(subscribers), ["household", "addressee"])
         .withColumn("group_code", code("group_id"))
     )
-    marked = lookup(wanted, ledger_marks(extracts, END_OF_COVER_LETTER, wanted), ["member_id", "group_code"])
+    marked = lookup(wanted, marks.of(wanted, END_OF_COVER_LETTER), ["member_id", "group_code"])
     due = marked.where(after_mark(recorded_at, "last_mailed_at"))
     queue.append(due.selectExpr("row_id", "member_id", "group_id", "eff_at AS term_at"), label)

@@ -16,6 +16,7 @@ from ledgerline.sources.delimited import null_missing
 from ledgerline.sources.inputs import stream_input
 from ledgerline.sources.tables import KeyedTable, Table
 from ledgerline.streaming import enrolment, feed, logs
+from ledgerline.streaming.marks import LedgerMarks
 from ledgerline.streaming.runner import drain
 
 
@@ -65,9 +66,16 @@ def stream_eligibility_status(
 def stream_unreported_stops(
     spark: SparkSession, data_dir: str, *, target: str | None = None, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Queue each arriving stop for a letter, unless its group has not opted in or a letter has gone out since."""
+    """Queue each arriving stop for a letter, unless its group has not opted in or a letter has gone out since.
+
+    The ledger's marks are kept beside the queue, so each of the ledger's files is read once, by the first call after it
+    has landed. New letters must therefore land as new files.
+    """
+    queue = Table(spark, target)
+    marks = LedgerMarks(spark, f"{queue.path}/marks")
+    marks.follow(data_dir)
     stops = enrolment.reportable_stops(_events(spark, data_dir, bytes_per_batch))
-    return drain(stops, Table(spark, target), partial(enrolment.queue_letters, extracts=Extracts.read(spark, data_dir)))
+    return drain(stops, queue, partial(enrolment.queue_letters, extracts=Extracts.read(spark, data_dir), marks=marks))
 
 
 def stream_stop_resume_matches(

@@ -1,20 +1,15 @@
 """Live views of the step log."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import start_of_hour, to_zone
 from ledgerline.operators.intervals import merge_intervals
-from ledgerline.operators.joins import flag_matches, lookup
+from ledgerline.operators.joins import flag_matches, lookup, within_ranges_of
 from ledgerline.plans.logs.runtimes import is_error, with_runtimes
-from ledgerline.sources.scratch import materialize, materialize_measuring
+from ledgerline.sources.scratch import materialize
 from ledgerline.sources.tables import KeyedTable
 
-_RUN_RANGES = 32
-
 
 def hourly_counts(entries: DataFrame, zone: str) -> DataFrame:
     """Running counts of distinct entries and errors per UTC hour and step."""
@@ -68,10 +63,8 @@ def _with_stored_runs(table: KeyedTable, batch: DataFrame) -> tuple[DataFrame, D
 
     A few ranges of run ids prune the scan, so a late entry of an old run does not bring in all runs since.
     """
-    arrived, (lowest, highest) = materialize_measuring(batch, F.struct(F.min("run_id"), F.max("run_id")), table.spark)
+    arrived = materialize(batch, table.spark)
     if not table.exists():
         return arrived, None
-    width = ((highest or 0) - (lowest or 0)) // _RUN_RANGES + 1
-    ranges = arrived.groupBy(F.expr(f"run_id div {width}")).agg(F.min("run_id"), F.max("run_id")).collect()
-    nearby = reduce(or_, (F.col("run_id").between(low, high) for _, low, high in ranges), F.lit(False))
-    return arrived, lookup(table.read().where(nearby), arrived.select("run_id").distinct(), ["run_id"], "left_semi")
+    nearby = table.read().where(within_ranges_of(arrived, "run_id"))
+    return arrived, lookup(nearby, arrived.select("run_id").distinct(), ["run_id"], "left_semi")

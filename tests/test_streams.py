@@ -3,13 +3,17 @@
 import random
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerline.sources.schemas import declared_schema
 from ledgerline.sources.storage import Storage
+from ledgerline.sources.tables import Table
 from ledgerline.streaming import check_sql, jobs, runner
+from ledgerline.streaming.marks import LedgerMarks
 from tests.awkward import awkward_rows
-from tests.tables import assert_equals_sql, land, plan_of, rows_written
+from tests.tables import assert_equals_sql, land, plan_of, rows_written, run_sql
 
 STREAMS = {
     jobs.stream_step_runtimes: ("step_log", check_sql.RUNTIMES_WITHIN_RUNS),
@@ -81,3 +85,37 @@ def test_a_late_entry_revises_its_neighbours_and_not_its_runs_history(spark, tmp
     assert rows_written(writes) == [2, 60 + 2 * 49, 3]
     assert "LessThanOrEqual(run_id,1)" in plan_of(writes[1][0])
     assert_equals_sql(result, folder, check_sql.RUNTIMES_WITHIN_RUNS)
+
+
+def test_each_ledger_file_is_read_once_and_gives_the_same_letters(spark, tmp_path):
+    tables, live, whole = awkward_rows(seed=2), tmp_path / "live", tmp_path / "whole"
+    for name, rows in tables.items():
+        land(whole, name, rows)
+        land(live, name, {"eligibility_events": [], "letter_ledger": rows[::2]}.get(name, rows))
+    target = str(tmp_path / "target")
+    assert jobs.stream_unreported_stops(spark, str(live), target=target).count() == 0
+    # The ledger's first file loses its rows, so only the stored marks can still tell what it held.
+    first = live / "letter_ledger.parquet" / "part-0.parquet"
+    pq.write_table(pq.read_table(first).slice(0, 0), first)
+    land(live, "letter_ledger", tables["letter_ledger"][1::2])
+    for half in (0, 1):
+        land(live, "eligibility_events", tables["eligibility_events"][half::2])
+    result = jobs.stream_unreported_stops(spark, str(live), target=target, bytes_per_batch=1)
+    queued = assert_equals_sql(result, str(whole), check_sql.UNREPORTED_STOPS)
+    assert 0 < queued < len(run_sql(str(live), check_sql.UNREPORTED_STOPS)[1])
+
+
+def test_marks_merge_to_their_greatest_and_a_lookup_skips_other_members(spark, tmp_path):
+    def letters(member, kind, mailed, about):
+        row = (member, kind, "g1", datetime(2016, 1, mailed), about and datetime(2016, 1, about))
+        return spark.createDataFrame([row], declared_schema("letter_ledger"))
+
+    Table(spark, str(tmp_path / "letter_ledger")).replace(letters(1, "TERM", 5, 9))
+    marks = LedgerMarks(spark)
+    marks.follow(str(tmp_path))
+    marks.add(letters(1, "term ", 7, None).union(letters(1, "WELC", 30, 30)).union(letters(900, "TERM", 8, 8)))
+    found = marks.of(spark.range(1, 2).toDF("member_id"), "Term")
+    assert found.collect() == [(1, "G1", datetime(2016, 1, 7), datetime(2016, 1, 9))]
+    assert "LessThanOrEqual(member_id,1)" in plan_of(found)
+    marks.compact()
+    assert marks.read().count() == 3
