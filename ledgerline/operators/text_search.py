@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.names import WORD_CHARACTERS
+from ledgerline.operators.gram_routing import route_by_rarest_gram
 from ledgerline.operators.joins import lookup
+from ledgerline.sources.scratch import materialize
 
 _WORD = f"[{WORD_CHARACTERS}]"
 _SEPARATOR = f"[^{WORD_CHARACTERS}]"
@@ -28,13 +30,20 @@ def contained_names(names: DataFrame, texts: DataFrame, scope: Sequence[str]) ->
 
     A name that is one word can lie only inside a word. Words are short and repeat a lot, so their distinct substrings
     of the wanted lengths are few. A name with spaces or punctuation could start at any character, so no candidates
-    are cut for it: the texts of its scope pass once through an automaton of such names.
+    are cut for it: the texts of its scope pass once through an automaton of such names. Where those are too many for
+    one automaton, they are shared out by their rarest q-gram, and each share gets only the text around its grams.
     """
     names, texts = names.select(*scope, "name"), texts.select(*scope, "text", "origin")
     is_phrase = F.col("name").rlike(_SEPARATOR)
     found = _find_words(names.where(~is_phrase), texts, scope)
-    if not names.where(is_phrase).isEmpty():
-        found = found.unionByName(_find_phrases(names.where(is_phrase).distinct(), texts, scope))
+    phrases = names.where(is_phrase).distinct()
+    routes = phrases.groupBy(*scope).agg(F.ceil(F.count("*") / _NAMES_PER_TASK).alias("routes"))
+    most_routes = routes.agg(F.max("routes")).first()[0] or 0
+    if most_routes == 1:
+        found = found.unionByName(_find_phrases(phrases, texts, scope))
+    elif most_routes > 1:
+        phrases, stretches = route_by_rarest_gram(*[lookup(side, routes, scope, "inner") for side in (phrases, texts)])
+        found = found.unionByName(_find_phrases(phrases, materialize(stretches), [*scope, "route"]).drop("route"))
     return found.groupBy(*scope, "name").agg(F.min("origin").alias("origin"))
 
 
@@ -60,7 +69,7 @@ def _find_words(names: DataFrame, texts: DataFrame, scope: Sequence[str]) -> Dat
 
 
 def _find_phrases(names: DataFrame, texts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A large scope has its names dealt into blocks and its texts into lanes, and each block meets each lane."""
+    """A scope's texts are dealt into lanes. Its names are one block, unless very many share their rarest gram."""
 
     def search(task: pa.Table) -> pa.Table:
         automaton, first_holder = ahocorasick.Automaton(), {}
@@ -74,7 +83,7 @@ def _find_phrases(names: DataFrame, texts: DataFrame, scope: Sequence[str]) -> D
         holders = searched.select([*scope, "origin"]).take(pa.array(list(first_holder.values()), pa.int64()))
         return holders.append_column("name", pa.array(list(first_holder), pa.string()))
 
-    blocks = names.groupBy(*scope).agg(F.ceil(F.count("*") / _NAMES_PER_TASK).alias("blocks"))
+    blocks = names.groupBy(*scope).agg(F.ceil(F.count("*") / (2 * _NAMES_PER_TASK)).alias("blocks"))
     lanes = (F.floor(F.sum(F.octet_length("text")) / _TEXT_BYTES_PER_TASK) + 1).alias("lanes")
     sizes = blocks.join(texts.groupBy(*scope).agg(lanes), list(scope))
     dealt_names = lookup(names, sizes, scope, "inner").selectExpr(
@@ -92,17 +101,19 @@ def mentioned_names(names: DataFrame, texts: DataFrame, opening: str) -> DataFra
 
     All names begin with `opening`, which consists of punctuation. A mention is then a run of segments, each one
     punctuation character and the word after it, and no longer than the name with the most segments.
+
+    If the texts have further columns, such as their file, a name has a row with each distinct value of those.
     """
+    origin = [name for name in texts.columns if name != "text"]
     segment = f"{_SEPARATOR}{_WORD}*+"
     counts = F.regexp_count("name", F.lit(_SEPARATOR))
     fewest, most = names.agg(F.min(counts), F.max(counts)).first()
-    if most is None:
-        return names
+    fewest, most = fewest or 1, most or 1
     window = rf"(?=\Q{opening}\E)(?=((?:{segment}){{{fewest},{most}}}))"
-    windows = texts.select(F.explode(F.regexp_extract_all("text", F.lit(window))).alias("window")).distinct()
+    windows = texts.select(*origin, F.explode(F.regexp_extract_all("text", F.lit(window))).alias("window")).distinct()
     mentions = (
-        windows.select(F.regexp_extract_all("window", F.lit(segment), 0).alias("segments"))
+        windows.select(*origin, F.regexp_extract_all("window", F.lit(segment), 0).alias("segments"))
         .withColumn("taken", F.explode(F.sequence(F.lit(fewest), F.size("segments"))))
-        .select(F.array_join(F.slice("segments", 1, F.col("taken")), "").alias("name"))
+        .select(*origin, F.array_join(F.slice("segments", 1, F.col("taken")), "").alias("name"))
     )
-    return names.join(mentions.distinct(), "name", "left_semi")
+    return names.join(mentions.distinct(), "name")

@@ -56,3 +56,28 @@ def test_mentioned_names_end_at_a_word_boundary_and_may_overlap(spark):
         opening="[$(",
     )
     assert bag(found) == bag((name,) for name in names if re.search(rf"{re.escape(name)}(?!\w)", text))
+
+
+def test_many_blocks_of_names_do_not_multiply_the_text(spark, monkeypatch, writes):
+    dice = random.Random(0)
+    names = [f"ck [t{number}].{dice.choice(['id', 'é𝒳', 'paid at'])}" for number in range(4000)] + ["a.b", "(", "?"]
+    texts = [
+        "".join(f"alter table t add constraint {name} check (a.b > 0);\n" for name in dice.sample(names[:-3], 8))
+        for _ in range(150)
+    ]
+    monkeypatch.setattr(text_search, "_NAMES_PER_TASK", 100)
+    rows = [(0, *row) for row in enumerate([*texts, "", None])] + [(1, 500, "x y"), (2, 501, "? no names here")]
+    found = contained_names(
+        spark.createDataFrame([*[(0, name) for name in names], (1, "x y"), (1, "a.b")], "scope int, name string"),
+        spark.createDataFrame(rows, "scope int, origin int, text string"),
+        ["scope"],
+    )
+    holders = {name: [origin for origin, text in enumerate(texts) if name in text] for name in names}
+    assert bag(found) == bag([*[(0, name, held[0]) for name, held in holders.items() if held], (1, "x y", 500)])
+    sent = spark.read.parquet(writes[-1][1]).selectExpr("sum(length(text))", "count(DISTINCT route)").first()
+    assert sent[0] < sum(map(len, texts)) / 2 and sent[1] == 41
+
+
+def test_routing_is_exact_for_names_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(text_search, "_NAMES_PER_TASK", 20)
+    test_contained_names_in_long_texts_with_any_characters(spark)
