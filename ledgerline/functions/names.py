@@ -30,22 +30,20 @@ def selector_names(selector: Column) -> Column:
     return F.when(~text.contains("%"), names)
 
 
+def is_like(value: Column | str, pattern: Column | str) -> Column:
+    """Whether a value matches a pattern in which only % and _ are special."""
+    return F.like(value, F.replace(pattern, F.lit("\\"), F.lit("\\\\")))
+
+
 def is_selected(name: Column, selector: Column) -> Column:
     """Whether a selector picks a name, ignoring case. In a pattern only % and _ are special."""
-    pattern = F.replace(F.lower(selector), F.lit("\\"), F.lit("\\\\"))
     return (
         F.when(selector.isNull(), True)
-        .when(selector.contains("%"), F.like(F.lower(name), pattern))
+        .when(selector.contains("%"), is_like(F.lower(name), F.lower(selector)))
         .otherwise(F.array_contains(selector_names(selector), F.lower(name)))
     )
 
 
-def longest_literal(pattern: Column) -> Column:
-    """The longest lower-cased stretch without % or _, which every name that matches the pattern must contain."""
-    stretches = F.split(F.lower(pattern), "[%_]")
-    return F.array_max(F.transform(stretches, lambda text: F.struct(F.length(text), text.alias("text"))))["text"]
-
-
 def dn_component(dn: Column, index: int) -> Column:
     """A comma-separated part of a distinguished name, counted from 0, without its prefix such as `CN=`."""
     return F.substr(F.get(F.split(dn, ","), index), F.lit(4))

@@ -25,3 +25,14 @@ def stem(name: Column | str) -> Column:
 def has_suffix(path: Column | str, suffix: str) -> Column:
     """Whether a path ends in a suffix, ignoring case."""
     return F.lower(path).endswith(suffix.lower())
+
+
+def folder_of(path: Column | str) -> Column:
+    """A path without its last part; empty at the top."""
+    return F.regexp_replace(path, r"/?[^/]*\z", "")
+
+
+def folders_above(path: Column | str) -> Column:
+    """The paths of all folders that lead to a file, from the top down."""
+    depths = F.array_remove(F.sequence(F.lit(0), F.size(F.split(path, "/")) - 1), 0)
+    return F.transform(depths, lambda depth: F.call_function("substring_index", path, F.lit("/"), depth))

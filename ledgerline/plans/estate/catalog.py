@@ -1,14 +1,10 @@
-"""The catalog of deployed objects, and a stored snapshot of it. Names never depend on case."""
-
-from datetime import date
+"""The catalog of deployed objects. Names never depend on case."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.names import matches_wildcard, with_lower_case
-from ledgerline.functions.times import moment
 from ledgerline.operators.joins import flag_matches
-from ledgerline.sources.tables import KeyedTable
 
 # Databases up to this id belong to the server itself.
 LAST_SYSTEM_DATABASE = 4
@@ -63,22 +59,3 @@ def flag_known_containers(names: DataFrame, catalog: DataFrame) -> DataFrame:
     known = folded(catalog)
     names = flag_matches(names, known, OBJECT_NAME[:1], "database_known")
     return flag_matches(names, known, OBJECT_NAME[:2], "schema_known")
-
-
-def store_snapshot(snapshot: KeyedTable, catalog: DataFrame, taken: date) -> None:
-    """Make the snapshot that of all user databases as they were at the start of a day."""
-    snapshot.replace(_snapshot_rows(catalog.where(F.col("created_at") < moment(taken)), taken))
-
-
-def refresh_snapshot(snapshot: KeyedTable, catalog: DataFrame, databases: str, taken: date) -> None:
-    """Replace the rows of the databases that match a shell-style pattern; the others are not rewritten."""
-    selected = matches_wildcard("database_name", databases)
-    current = catalog.where(selected & (F.lower("schema_name") != SYSTEM_SCHEMA))
-    stored = snapshot.read().where(selected).select("database_name").distinct()
-    snapshot.upsert(_snapshot_rows(current, taken), also_clear=stored)
-
-
-def _snapshot_rows(objects: DataFrame, taken: date) -> DataFrame:
-    return objects.where(in_user_database()).select(
-        "object_id", *OBJECT_NAME, "type_desc", F.lit(taken).alias("snapshot_date")
-    )

@@ -17,12 +17,16 @@ LOG_PROCEDURE = "WriteLog"
 
 
 def audit_sources(files: DataFrame, log_table: str = LOG_TABLE, log_procedure: str = LOG_PROCEDURE) -> DataFrame:
-    """Seven flags per audited file: Y or N where the rule applies to its type of object, else null."""
-    described = audited_files(files).withColumns(
-        {"object_type": object_type("folder"), "scope": F.lower("project"), "name": F.lower(stem("file_name"))}
+    """Seven flags per audited file: Y or N where the rule applies to its type of object, else null.
+
+    Projects of the same name keep their manifests apart if the files have the `root` folder of their project.
+    """
+    files = files.withColumn("scope", F.lower("root" if "root" in files.columns else "project"))
+    described = audited_files(files, "scope").withColumns(
+        {"object_type": object_type("folder"), "name": F.lower(stem("file_name"))}
     )
     manifests = files.where(has_suffix("path", MANIFEST_SUFFIX)).selectExpr(
-        "lower(project) AS scope", "lower(coalesce(content, '')) AS text", "true AS origin"
+        "scope", "lower(coalesce(content, '')) AS text", "true AS origin"
     )
     code, kind = F.col("code"), F.col("object_type")
 

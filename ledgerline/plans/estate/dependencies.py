@@ -1,18 +1,28 @@
 """Direct references between objects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.names import is_selected, longest_literal, selector_names, split_list
+from ledgerline.functions.names import is_selected, selector_names, split_list
 from ledgerline.operators.joins import lookup, salted_join
+from ledgerline.operators.patterns import PatternIndex
 from ledgerline.plans.estate.catalog import OBJECT_NAME, flag_known_containers, folded, in_user_database, references
 
 
+def selected_databases(requests: DataFrame, databases: DataFrame) -> DataFrame:
+    """Of the lower-cased names in `databases`, each `database` that the `database_name` of some request selects."""
+    names = selector_names(F.col("database_name"))
+    spelled_out = databases.join(requests.select(F.explode(names).alias("database")), "database", "left_semi")
+    index = PatternIndex.of(databases, requests.where(names.isNull()).select(_pattern("database_name")))
+    return spelled_out.union(index.matches().select("value")).distinct()
+
+
 def requested_dependents(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each request, the references to any name in its `object_list` from the databases that it selects.
 
-    Selectors are resolved to (name, database) pairs first. The join with the references then makes only rows that
-    are returned, and a much-used name is spread over its databases.
+    Selectors are resolved to (name, database) pairs first: a pattern meets only the databases that both use the name
+    and have the pattern's key in the index. The join with the references then makes only rows that are returned, and
+    a much-used name is spread over its databases.
     """
     refs = (
         catalog.where(in_user_database())
@@ -26,13 +36,12 @@ def requested_dependents(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(split_list(F.lower("object_list")))).alias("name"),
     )
     spelled_out = wanted.select("request_id", "name", F.explode(selector_names(selector)).alias("database"))
-    open_ended = wanted.where(selector_names(selector).isNull()).fillna({"selector": "%"})
-    patterns = open_ended.select("name", selector).distinct().withColumn("literal", longest_literal(selector))
-    # A pattern that varies by row is compiled for each, so a plain substring test goes first.
-    matches = salted_join(refs.select("name", "database").distinct(), patterns, ["name"], "database").where(
-        F.contains("database", "literal") & is_selected(F.col("database"), selector)
-    )
-    targets = spelled_out.unionByName(open_ended.join(matches, ["name", "selector"]).select(*spelled_out.columns))
+    open_ended = wanted.where(selector_names(selector).isNull()).withColumn("pattern", _pattern("selector"))
+    index = PatternIndex.of(catalog.select(F.lower("database_name")), open_ended.select("pattern"))
+    users = refs.select("name", "database").distinct().join(index.names, F.col("database") == F.col("value"))
+    patterns = lookup(open_ended.select("name", "pattern").distinct(), index.patterns, ["pattern"], "inner")
+    matches = users.join(patterns, ["name", "key"]).where(is_selected(F.col("database"), F.col("pattern")))
+    targets = spelled_out.unionByName(open_ended.join(matches, ["name", "pattern"]).select(*spelled_out.columns))
     return (
         targets.join(refs, ["name", "database"])
         .selectExpr(
@@ -96,3 +105,8 @@ def most_referenced(catalog: DataFrame, share: float) -> DataFrame:
         .where(F.col("count") >= F.col("refs") * share * 0.75)
         .selectExpr("item AS ref_object", "count AS ref_count")
     )
+
+
+def _pattern(selector: str) -> Column:
+    """A selector that spells out no names, as a lower-cased pattern."""
+    return F.lower(F.coalesce(selector, F.lit("%")))

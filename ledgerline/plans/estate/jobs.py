@@ -2,7 +2,8 @@
 
 An output location that is left out becomes a new folder under the session's checkpoint folder. An audit always
 appends its stamped rows to the report table, or replaces it on request, logs their number and returns them. Given a
-JDBC `url`, it does the same to the table of its own name in that database.
+JDBC `url`, it does the same, in one transaction, to the `table` in that database, by default that of its own name.
+A checkout has one folder per project unless a `layout` says where the projects lie; see `checkout`.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from ledgerline.functions.times import moment
 from ledgerline.plans.estate import catalog, code_rules, dependencies, drift, impact, properties, retirement, usage
 from ledgerline.plans.estate.audits import AUDITS, AuditRun
-from ledgerline.plans.estate.source_tree import UNAUDITED_PROJECTS, read_checkout
+from ledgerline.plans.estate.checkout import FLAT_LAYOUT, list_projects, read_checkout, read_covered_files
+from ledgerline.plans.estate.snapshot import CatalogSnapshot
+from ledgerline.plans.estate.source_tree import UNAUDITED_PROJECTS
 from ledgerline.sources.database import Database
 from ledgerline.sources.inputs import read_input
 from ledgerline.sources.reports import Report, RunStamp, write_report
 from ledgerline.sources.scratch import materialize, scratch_path
-from ledgerline.sources.tables import KeyedTable, Table, publish
+from ledgerline.sources.tables import Table, publish
 
 # The stamp that applies unless a caller names another. The time is in UTC.
 RUN_AT = datetime(2021, 12, 1, 17, 30)
@@ -34,6 +37,7 @@ def source_audit(
     target: str | None = None,
     replace: bool = False,
     url: str | None = None,
+    table: str = "source_audit",
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
@@ -42,7 +46,7 @@ def source_audit(
 ) -> DataFrame:
     """Check each SQL file against the coding rules and add the flags to a report table."""
     rows = code_rules.audit_sources(_files(spark, data_dir), log_table, log_procedure)
-    return _report("source_audit", rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
+    return _report(table, rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
 
 
 def table_usage_audit(
@@ -52,6 +56,7 @@ def table_usage_audit(
     target: str | None = None,
     replace: bool = False,
     url: str | None = None,
+    table: str = "table_usage_audit",
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
@@ -64,7 +69,7 @@ def table_usage_audit(
     if database is not None:
         captures = captures.where(F.lower("database_name") == database.lower())
     rows = usage.audit_usage(captures, _files(spark, data_dir), projects, except_projects)
-    return _report("table_usage_audit", rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
+    return _report(table, rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
 
 
 def catalog_drift_audit(
@@ -74,6 +79,7 @@ def catalog_drift_audit(
     target: str | None = None,
     replace: bool = False,
     url: str | None = None,
+    table: str = "catalog_drift_audit",
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
@@ -82,25 +88,27 @@ def catalog_drift_audit(
 ) -> DataFrame:
     """Add to a report table whether source control defines each deployed object."""
     rows = drift.audit_drift(_catalog(spark, data_dir), _files(spark, data_dir), shared_project, standalone_projects)
-    return _report("catalog_drift_audit", rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
+    return _report(table, rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
 
 
 def checkout_source_audit(
     spark: SparkSession,
     checkout: str,
     *,
+    layout: Sequence[str] = FLAT_LAYOUT,
     except_projects: Sequence[str] = UNAUDITED_PROJECTS,
     target: str | None = None,
     replace: bool = False,
     url: str | None = None,
+    table: str = "checkout_source_audit",
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
 ) -> DataFrame:
     """Check the SQL files of a checked-out tree against the coding rules and their projects' manifests."""
-    rows = code_rules.audit_sources(materialize(read_checkout(spark, checkout, except_projects)))
+    rows = code_rules.audit_sources(materialize(read_checkout(spark, checkout, except_projects, layout)))
     stamp = RunStamp(run_at, user, branch)
-    report = _report("checkout_source_audit", rows, stamp, target, replace, url)
+    report = _report(table, rows, stamp, target, replace, url)
     return report.rows.select(*rows.columns, *stamp.columns())
 
 
@@ -113,13 +121,34 @@ def checkout_drift_audit(
     target: str | None = None,
     replace: bool = False,
     url: str | None = None,
+    table: str = "checkout_drift_audit",
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
 ) -> DataFrame:
     """Trace each deployed object to its file in a checked-out tree whose folders follow from project names."""
     rows = drift.audit_checkout_drift(_catalog(spark, data_dir), checkout, roots)
-    return _report("checkout_drift_audit", rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
+    return _report(table, rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
+
+
+def checkout_usage_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    checkout: str,
+    projects: Sequence[str] = usage.SEARCHED_PROJECTS,
+    except_projects: Sequence[str] = usage.UNSEARCHED_PROJECTS,
+    target: str | None = None,
+    replace: bool = False,
+    url: str | None = None,
+    table: str = "checkout_usage_audit",
+    run_at: datetime = RUN_AT,
+    user: str = USER,
+    branch: str = BRANCH,
+) -> DataFrame:
+    """Report each table's last use and the files that mention it, in the projects at any depth of a checkout."""
+    rows = usage.trace_usage(_usage(spark, data_dir), read_covered_files(spark, checkout, projects, except_projects))
+    return _report(table, rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
 
 
 def last_write_audit(
@@ -129,6 +158,7 @@ def last_write_audit(
     target: str | None = None,
     replace: bool = False,
     url: str | None = None,
+    table: str = "last_write_audit",
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
@@ -136,7 +166,7 @@ def last_write_audit(
     """Add to a report table each table's last write, as far as it had been captured at the time of the run."""
     known = usage.last_activity(_usage(spark, data_dir).where(F.col("captured_at") <= moment(run_at)))
     rows = usage.show_never(known).select(*usage.TABLE_NAME, "last_update")
-    return _report("last_write_audit", rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
+    return _report(table, rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
 
 
 def estate_audit_run(
@@ -154,19 +184,32 @@ def estate_audit_run(
     return AuditRun(spark, data_dir, folder or scratch_path(spark, "audits"), audits, stamp).finish()
 
 
-def object_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, the objects in its databases that reference one of its names."""
-    return dependencies.requested_dependents(_requests(spark, data_dir, "dependents"), _catalog(spark, data_dir))
+def object_dependents(spark: SparkSession, data_dir: str, *, snapshot: str | None = None) -> DataFrame:
+    """For each request, the objects in its databases that reference one of its names.
+
+    Given the `snapshot` that `catalog_snapshot_refresh` keeps, it opens only the databases that the requests select.
+    """
+    requests = _requests(spark, data_dir, "dependents")
+    if snapshot is None:
+        return dependencies.requested_dependents(requests, _catalog(spark, data_dir))
+    stored = CatalogSnapshot(spark, snapshot)
+    selected = dependencies.selected_databases(requests, stored.databases())
+    return dependencies.requested_dependents(requests, stored.read(selected))
 
 
-def validate_property_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_property_requests(spark: SparkSession, data_dir: str, *, snapshot: str | None = None) -> DataFrame:
     """The first unknown database, schema, table or column of each request for column properties."""
-    return properties.validate_requests(_requests(spark, data_dir, "properties"), _catalog(spark, data_dir))
+    return properties.validate_requests(*_property_inputs(spark, data_dir, snapshot))
 
 
-def column_properties(spark: SparkSession, data_dir: str, *, rejects: str | None = None) -> DataFrame:
-    """Describe the requested columns. Invalid requests go to a reject table and do not hold up the others."""
-    requests, objects = _requests(spark, data_dir, "properties"), _catalog(spark, data_dir)
+def column_properties(
+    spark: SparkSession, data_dir: str, *, snapshot: str | None = None, rejects: str | None = None
+) -> DataFrame:
+    """Describe the requested columns. Invalid requests go to a reject table and do not hold up the others.
+
+    Given the `snapshot` that `catalog_snapshot_refresh` keeps, it opens only the databases that the requests name.
+    """
+    requests, objects = _property_inputs(spark, data_dir, snapshot)
     verdicts = properties.validate_requests(requests, objects)
     invalid = publish(verdicts.where(F.col("state") != properties.RequestState.VALID.value), rejects)
     return properties.requested_columns(requests.join(invalid, "request_id", "left_anti"), objects)
@@ -198,6 +241,27 @@ def report_drop_scripts(
     found = retirement.find_objects(requests, _files(spark, data_dir))
     scripts = materialize(retirement.drop_scripts(requests, found, database))
     retirement.write_scripts(scripts, folder or scratch_path(spark, "scripts"))
+    return scripts.drop("project", "stray_count", "first_stray")
+
+
+def checkout_report_retirement(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    checkout: str,
+    layout: Sequence[str] = FLAT_LAYOUT,
+    database: str = "Reporting",
+    folder: str | None = None,
+) -> DataFrame:
+    """Write the drop scripts of reports from a checked-out tree, in which files of every kind are searched.
+
+    A file of a report outside the folders of its objects is a stray: it is named, and the script is withheld. Any
+    earlier script of that report stays as it is. The scripts are for a person to review; nothing runs them.
+    """
+    requests = _requests(spark, data_dir, "retire")
+    found = retirement.find_objects(requests, list_projects(spark, checkout, layout), checkout)
+    scripts = materialize(retirement.drop_scripts(requests, found, database))
+    retirement.write_scripts(scripts.where("script IS NOT NULL"), folder or scratch_path(spark, "scripts"))
     return scripts.drop("project")
 
 
@@ -211,16 +275,18 @@ def catalog_snapshot_refresh(
     taken: date = date(2021, 12, 1),
 ) -> DataFrame:
     """Refresh the matching databases in the catalog snapshot, which is first built as of an earlier day if absent."""
-    objects, snapshot = _catalog(spark, data_dir), KeyedTable(spark, target, keys=["database_name"])
+    objects, snapshot = _catalog(spark, data_dir), CatalogSnapshot(spark, target)
     if not snapshot.exists():
-        catalog.store_snapshot(snapshot, objects, first_taken)
-    catalog.refresh_snapshot(snapshot, objects, databases, taken)
-    return snapshot.read()
+        snapshot.refresh(objects.where(F.col("created_at") < moment(first_taken)), first_taken)
+    snapshot.refresh(objects.where(F.lower("schema_name") != catalog.SYSTEM_SCHEMA), taken, databases)
+    return snapshot.read().select("object_id", *catalog.OBJECT_NAME, "type_desc", "snapshot_date")
 
 
-def source_tree_load(spark: SparkSession, checkout: str, *, target: str | None = None) -> DataFrame:
+def source_tree_load(
+    spark: SparkSession, checkout: str, *, layout: Sequence[str] = FLAT_LAYOUT, target: str | None = None
+) -> DataFrame:
     """Store a checkout's audited SQL files and manifests. At `<data_dir>/source_files` it is input to other jobs."""
-    return publish(read_checkout(spark, checkout), target)
+    return publish(read_checkout(spark, checkout, layout=layout).drop("root"), target)
 
 
 def usage_database_load(
@@ -315,11 +381,17 @@ def object_criticality(spark: SparkSession, data_dir: str, *, iterations: int =
 def _report(name: str, rows: DataFrame, stamp: RunStamp, target: str | None, replace: bool, url: str | None) -> Report:
     report = write_report(rows, Table(rows.sparkSession, target), stamp, replace)
     if url:
-        database = Database(rows.sparkSession, url)
-        (database.replace if replace else database.append)(report.rows, name)
+        Database(rows.sparkSession, url).deliver(report.rows, name, replace)
     return report
 
 
+def _property_inputs(spark: SparkSession, data_dir: str, snapshot: str | None) -> tuple[DataFrame, DataFrame]:
+    requests = _requests(spark, data_dir, "properties")
+    if snapshot is None:
+        return requests, _catalog(spark, data_dir)
+    return requests, CatalogSnapshot(spark, snapshot).read(requests.select(F.lower("database_name").alias("database")))
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "catalog_objects")
 

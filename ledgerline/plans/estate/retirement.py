@@ -8,7 +8,7 @@ from ledgerline.functions.paths import ancestor, file_name, stem
 from ledgerline.functions.sql_text import lines_between
 from ledgerline.operators.joins import flag_matches, lookup
 from ledgerline.operators.timeline import Timeline, running_sum
-from ledgerline.sources.file_tree import file_safe, write_files
+from ledgerline.sources.file_tree import file_safe, read_files, write_files
 from ledgerline.sources.scratch import materialize
 
 # The folders of a report's objects and the type of object in each.
@@ -32,8 +32,12 @@ def is_valid_report_id(report_id: Column) -> Column:
     return F.coalesce(report_id.rlike(pattern), F.lit(False))
 
 
-def find_objects(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per request and file of its report, or a single row with status `invalid_id`."""
+def find_objects(requests: DataFrame, files: DataFrame, checkout: str | None = None) -> DataFrame:
+    """One row per request and file of its report, or a single row with status `invalid_id`.
+
+    The files have their `content`, or else their `location` in a `checkout`. There, names decide what belongs to a
+    report, and only the files of its indexes are opened.
+    """
     valid = is_valid_report_id(F.col("report_id"))
     asked = requests.where(valid).select(
         "request_id",
@@ -41,8 +45,8 @@ def find_objects(requests: DataFrame, files: DataFrame) -> DataFrame:
         F.lower("project").alias("root"),
         F.lower(F.right("report_id", F.lit(TAG_LENGTH))).alias("tag"),
     )
-    found = lookup(asked, _tagged_files(files, asked.select("root", "tag").distinct()), ["root", "tag"], "inner")
-    found = found.selectExpr(
+    tagged = _tagged_files(files, asked.select("root", "tag").distinct(), checkout)
+    found = lookup(asked, tagged, ["root", "tag"], "inner").selectExpr(
         "request_id",
         "report_id",
         "if(kind IS NULL, 'unhandled_folder', 'ok') AS status",
@@ -94,16 +98,18 @@ def drop_scripts(requests: DataFrame, found: DataFrame, database: str) -> DataFr
     """Per request its `project`, `status`, `object_count`, and the `script` that drops its objects from `database`.
 
     There is no script for an `invalid_id`, or if a file lies in an `unhandled_folder`. A script is `incomplete` if the
-    file of an index has no drop code.
+    file of an index has no drop code. `stray_count` and `first_stray` tell which files stand in the way.
     """
     snippet = F.coalesce(F.concat(F.nullif(F.col("snippet"), F.lit("")), F.lit("\n")), F.lit(""))
     guarded = F.format_string(_GUARDED_DROP, "object_name", _object_type(), F.initcap(_object_type()))
     step = F.format_string(_SCRIPT_STEP, "seq", F.when(F.col("kind") == "idx", snippet).otherwise(guarded))
-    is_object = F.col("status") == "ok"
+    is_object, stray = F.col("status") == "ok", F.when(F.col("status") == "unhandled_folder", F.col("path"))
     summaries = found.groupBy("request_id").agg(
         F.max(F.when(~is_object, F.col("status"))).alias("obstacle"),
         F.bool_or(F.expr("kind = 'idx' AND snippet IS NULL")).alias("incomplete"),
         F.sort_array(F.collect_list(F.when(is_object, F.struct("seq", step.alias("text"))))).alias("steps"),
+        F.count(stray).cast("int").alias("stray_count"),
+        F.min(stray).alias("first_stray"),
     )
     script = F.concat_ws("", F.lit(f"USE {database} \nGO\n\n"), "steps.text")
     return requests.join(summaries, "request_id", "left").select(
@@ -113,13 +119,15 @@ def drop_scripts(requests: DataFrame, found: DataFrame, database: str) -> DataFr
         F.coalesce("obstacle", F.when(F.col("incomplete"), "incomplete"), F.lit("ok")).alias("status"),
         F.coalesce(F.array_size("steps"), F.lit(0)).alias("object_count"),
         F.when(F.isnull("obstacle"), script).alias("script"),
+        F.coalesce("stray_count", F.lit(0)).alias("stray_count"),
+        "first_stray",
     )
 
 
 def write_scripts(scripts: DataFrame, folder: str) -> None:
     """Write each script to `<project>/Drop_<report_id>_Objects.sql` in the folder, as ASCII with CRLF line ends.
 
-    An earlier run's script of a report that now gets none is emptied, so that nobody runs it by mistake.
+    For a row without a script, the file of an earlier run is emptied, so that nobody runs it by mistake.
     """
     project = F.coalesce(file_safe(F.lower("project")), F.lit("%none"))
     location = F.format_string("%s/Drop_%s_Objects.sql", project, file_safe(F.col("report_id")))
@@ -132,7 +140,12 @@ def _object_type() -> Column:
     return F.create_map(*[F.lit(text) for pair in KINDS.items() for text in pair])[F.col("kind")]
 
 
-def _tagged_files(files: DataFrame, searches: DataFrame) -> DataFrame:
+def _with_snippet(files: DataFrame) -> DataFrame:
+    snippet = F.when(F.col("kind") == "idx", lines_between(F.col("content"), "GO", "ELSE"))
+    return files.withColumn("snippet", snippet).drop("content")
+
+
+def _tagged_files(files: DataFrame, searches: DataFrame, checkout: str | None) -> DataFrame:
     """The files of each search (`root`, `tag`), numbered once however many requests repeat it.
 
     Each file name is cut into its few possible tags, which turns the substring test into an equality join.
@@ -142,11 +155,13 @@ def _tagged_files(files: DataFrame, searches: DataFrame) -> DataFrame:
     described = (
         files.withColumns({"object_name": stem(file_name("path")), "kind": F.when(folder.isin(*KINDS), folder)})
         .where(kind.isNotNull() | ~matches_wildcard("object_name", DROP_SCRIPTS))
-        .withColumn("snippet", F.when(kind == "idx", lines_between(F.col("content"), "GO", "ELSE")))
         .withColumn("root", F.lower("project"))
-        .drop("content")
     )
+    described = described if checkout else _with_snippet(described)
     searched = lookup(described, searches.select("root").distinct(), ["root"], "left_semi")
     matched = materialize(lookup(searched.withColumn("tag", F.explode(tags)), searches, ["root", "tag"], "left_semi"))
+    if checkout:
+        indexes = materialize(_with_snippet(read_files(matched.where(kind == "idx"), checkout)))
+        matched = indexes.unionByName(matched.where(~kind.eqNullSafe("idx")), allowMissingColumns=True)
     by_path = Timeline.fit(matched, ["root", "tag"], ["path", "project"])
     return by_path.scan(matched, seq=running_sum(kind.isNotNull().cast("int")))

@@ -1,13 +1,9 @@
 """The layout of source control: each project keeps its objects at `schema/type folder/name.sql`."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.names import matches_wildcard
-from ledgerline.functions.paths import MANIFEST_SUFFIX, SQL_SUFFIX, ancestor, file_name, has_suffix
-from ledgerline.sources.file_tree import list_files, read_files
+from ledgerline.functions.paths import SQL_SUFFIX, ancestor, file_name, has_suffix
 
 # Build output and support scripts at the top of a project, and a folder that is skipped at any depth.
 EXCLUDED_TOP_FOLDERS = ("bin", "obj", "Scripts", "Security", "SqlSchemaCompare", "tests")
@@ -36,8 +32,8 @@ def is_audited(path: Column) -> Column:
     return has_suffix(path, SQL_SUFFIX) & path.contains("/") & ~is_excluded(path)
 
 
-def audited_files(files: DataFrame) -> DataFrame:
-    """The audited files with their `file_name`, `folder` and `schema_name`."""
+def audited_files(files: DataFrame, *carried: str) -> DataFrame:
+    """The audited files with their `file_name`, `folder` and `schema_name`, and any `carried` columns."""
     return files.where(is_audited(F.col("path"))).select(
         "project",
         "path",
@@ -45,6 +41,7 @@ def audited_files(files: DataFrame) -> DataFrame:
         ancestor("path", 1).alias("folder"),
         F.coalesce(ancestor("path", 2), F.col("project")).alias("schema_name"),
         "content",
+        *carried,
     )
 
 
@@ -52,16 +49,3 @@ def object_type(folder: Column | str) -> Column:
     """The type of object that belongs in a folder, or null."""
     types = F.create_map(*[F.lit(text) for name, kind in FOLDER_TYPES.items() for text in (name.lower(), kind)])
     return F.try_element_at(types, F.lower(folder))
-
-
-def read_checkout(spark: SparkSession, root: str, except_projects: Sequence[str] = ()) -> DataFrame:
-    """The `project`, `path` and `content` of the audited files and the manifests of a checkout.
-
-    It has one folder per project, with the manifests directly in it. Excluded folders and projects are not even listed.
-    """
-    project = F.substring_index("location", "/", 1)
-    path = F.substr("location", F.length(project) + 2)
-    skipped = is_excluded(F.concat(path, F.lit("/"))) | matches_wildcard(project, *except_projects)
-    is_manifest = has_suffix(path, MANIFEST_SUFFIX) & ~path.contains("/")
-    files = read_files(list_files(spark, root, enter=~skipped).where(is_audited(path) | is_manifest), root)
-    return files.select(project.alias("project"), path.alias("path"), "content")

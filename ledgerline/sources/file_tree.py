@@ -60,7 +60,7 @@ def list_files(spark: SparkSession, root: str, enter: Column | None = None) -> D
 
 
 def read_files(locations: DataFrame, root: str) -> DataFrame:
-    """The `location` and decoded `content` of each listed file.
+    """Add to each row the decoded `content` of the file at its `location`.
 
     A byte-order mark decides between UTF-16 and UTF-8 and is dropped; line ends stay as they are.
     """
@@ -82,7 +82,8 @@ def read_files(locations: DataFrame, root: str) -> DataFrame:
                 yield some.append_column("content", pa.array(map(text, some["location"].to_pylist()), pa.string()))
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return locations.select("location").repartition(tasks).mapInArrow(contents, "location string, content string")
+    schema = locations.withColumn("content", F.lit("")).schema.toNullable()
+    return locations.repartition(tasks, F.xxhash64("location")).mapInArrow(contents, schema)
 
 
 def file_safe(name: Column) -> Column:

@@ -147,3 +147,14 @@ def test_timestamps_are_refused_in_a_jvm_that_would_shift_them(spark, database):
     finally:
         zones.setDefault(before)
     assert database.read("SELECT * FROM times").collect() == rows.collect()
+
+
+def test_a_report_reaches_the_named_table_once_or_not_at_all(spark, awkward_dir, database, monkeypatch):
+    report = estate.last_write_audit(spark, awkward_dir, url=database.url, table="writes")
+    append = Database.append
+    # As if a task had been retried after its insert.
+    monkeypatch.setattr(Database, "append", lambda own, rows, table: append(own, rows.union(rows.limit(1)), table))
+    for replacing in (False, True):
+        with pytest.raises(TransactionFailed, match="exactly once"):
+            estate.last_write_audit(spark, awkward_dir, url=database.url, table="writes", replace=replacing)
+    assert bag(database.read("SELECT * FROM writes").select(*report.columns)) == bag(report)
