@@ -381,3 +381,34 @@ SELECT row_id, if(eff_at < DATE '2016-06-01', 'train', 'test') AS split,
                                AND r.eff_at BETWEEN x.eff_at AND x.eff_at + INTERVAL 90 DAY) AS reinstated
 FROM shared x WHERE kind IN ('TM', 'SE') AND eff_at < DATE '2016-10-01'
 """
+
+ELIGIBILITY_RECONCILIATION = """
+WITH event AS (
+    SELECT m.member_id, e.member_id IS NULL AS household, e.eff_at::DATE AS eff_day,
+           upper(rtrim(kind)) IN ('SL', 'RI') AS starts
+    FROM eligibility_events e
+    JOIN (SELECT member_id, unnest([[member_id, 0], [subscriber_id, 1]]) AS address FROM members) m
+      ON m.address = [coalesce(e.member_id, e.subscriber_id), (e.member_id IS NULL)::INT]
+    WHERE upper(rtrim(category)) <> 'X' AND upper(rtrim(kind)) IN ('SL', 'RI', 'TM', 'SE')),
+calendar AS (
+    SELECT member_id, unnest(range(first_day, DATE '2017-01-11', INTERVAL 1 DAY))::DATE AS day
+    FROM (SELECT member_id, greatest(min(eff_day), (SELECT min(eff_at)::DATE FROM coverage_spans s
+                                                    WHERE s.member_id = event.member_id)) AS first_day
+          FROM event GROUP BY member_id)),
+decider AS (
+    SELECT member_id, day, max(2 * (eff_day - DATE '0001-01-01') + starts::INT) % 2 = 1 AS starts
+    FROM calendar JOIN event USING (member_id) WHERE eff_day + (NOT starts)::INT <= day
+    GROUP BY member_id, day, household),
+state AS (
+    SELECT member_id, day, NOT bool_and(starts) AS stopped,
+           EXISTS (FROM coverage_spans s
+                   WHERE s.member_id = d.member_id AND upper(rtrim(eligible)) = 'Y' AND eff_at <= term_at
+                     AND upper(rtrim(category)) IN ('M', 'D')
+                     AND d.day BETWEEN eff_at::DATE AND term_at::DATE) AS covered
+    FROM decider d GROUP BY member_id, day),
+found AS (
+    SELECT member_id, day, if(stopped, 'covered_after_stop', 'active_without_cover') AS finding,
+           day - (row_number() OVER (PARTITION BY member_id, stopped ORDER BY day))::INT AS run
+    FROM state WHERE stopped = covered)
+SELECT member_id, finding, min(day) AS first_day, max(day) AS last_day FROM found GROUP BY member_id, finding, run
+"""

@@ -15,6 +15,7 @@ from ledgerline.plans.enrolment import coverage, history, integrity, networks, r
 from ledgerline.plans.enrolment.extracts import END_OF_COVER_LETTER, Extracts
 from ledgerline.plans.enrolment.ledger import NOTICE_LIMITS, Mailroom
 from ledgerline.plans.enrolment.networks import NETWORK_RULES, NetworkRule
+from ledgerline.plans.enrolment.reconciliation import discrepancies
 from ledgerline.plans.enrolment.terminations import LetterRun
 from ledgerline.sources.scratch import materialize, scratch_path
 from ledgerline.sources.tables import MAX_PENDING_WRITES, KeyedTable, content_digest, publish
@@ -205,6 +206,13 @@ def coverage_span_upsert(spark: SparkSession, data_dir: str, *, target: str | No
     return coverage.current_cover(table)
 
 
+def eligibility_reconciliation(
+    spark: SparkSession, data_dir: str, *, batch_date: date = BATCH_DATE, target: str | None = None
+) -> DataFrame:
+    """Write the periods in which a member is covered though stopped, or active without cover; a rerun replaces them."""
+    return publish(discrepancies(Extracts.read(spark, data_dir), batch_date), target)
+
+
 def enrolment_integrity(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Check the extracts before a mailing and write every faulty record to a table."""
     return publish(integrity.faults(Extracts.read(spark, data_dir)), target)

@@ -42,6 +42,7 @@ EXPECTED = {
     enrolment.eligibility_as_known: enrolment_sql.ELIGIBILITY_AS_KNOWN,
     enrolment.letter_timeliness: enrolment_sql.LETTER_TIMELINESS,
     enrolment.provider_panels: enrolment_sql.PROVIDER_PANELS,
+    enrolment.eligibility_reconciliation: enrolment_sql.ELIGIBILITY_RECONCILIATION,
     enrolment.enrolment_integrity: enrolment_sql.ENROLMENT_INTEGRITY,
     enrolment.coverage_span_upsert: enrolment_sql.COVERAGE_SPAN_UPSERT,
     logs.step_runtimes: logs_sql.STEP_RUNTIMES,
