@@ -71,36 +71,34 @@ def product_history(lines: DataFrame) -> DataFrame:
 
 
 def merge_period(master: Table, lines: DataFrame, period: Period | None, label: str) -> None:
-    """Merge one period into the master table.
+    """Merge one period into the master table, in place of any earlier version of that period.
 
-    A package keeps the set of periods that list it and the values of its last line, so merging is repeatable and
-    its order does not matter. A quarter lists nearly every package, so the table is simply written anew.
+    A package keeps its standing line of each period that lists it. So merging is repeatable, its order does not matter,
+    and a package that a correction withdraws falls back on its period before. A quarter lists nearly every package, so
+    the table is simply written anew.
     """
     if master.has(label):
         return
-    rows = identified(lines).where(in_period(period))
-    rows = rows.select(
-        "ndc",
-        F.struct(*PERIOD_COLUMNS, "line_id", *MASTER_COLUMNS).alias("last_line"),
-        F.array(F.struct(*PERIOD_COLUMNS)).alias("periods"),
-    )
+    rows = identified(lines).where(in_period(period)).groupBy("ndc")
+    rows = rows.agg(F.max(F.struct(*PERIOD_COLUMNS, "line_id", *MASTER_COLUMNS)).alias("line")).select("ndc", "line.*")
     if master.exists():
-        rows = rows.unionByName(master.read())
-    all_periods = F.array_distinct(F.flatten(F.collect_set("periods")))
-    master.replace(rows.groupBy("ndc").agg(F.max("last_line").alias("last_line"), all_periods.alias("periods")), label)
+        rows = rows.unionByName(master.read().select("ndc", F.inline("lines")).where(~in_period(period)))
+    standing = F.sort_array(F.collect_list(F.struct(*rows.columns[1:])))
+    master.replace(rows.groupBy("ndc").agg(standing.alias("lines")), label)
 
 
 def master_list(master: Table) -> DataFrame:
     """Every package ever merged, with its first and last period and whether the newest period still lists it."""
     rows = master.read()
-    first, last = F.array_min("periods"), F.array_max("periods")
+    first, last = F.element_at("lines", 1), F.element_at("lines", -1)
+    last_period = F.struct(*[last[name].alias(name) for name in PERIOD_COLUMNS])
     return rows.select(
         "ndc",
-        *[f"last_line.{name}" for name in MASTER_COLUMNS],
+        *[last[name].alias(name) for name in MASTER_COLUMNS],
         _period_text(first).alias("first_period"),
         _period_text(last).alias("last_period"),
-        F.size("periods").alias("period_count"),
-        (last == rows.agg(F.max(last)).scalar()).alias("listed"),
+        F.size("lines").alias("period_count"),
+        (last_period == rows.agg(F.max(last_period)).scalar()).alias("listed"),
     )
 
 

@@ -99,12 +99,15 @@ def feed_product_history(spark: SparkSession, data_dir: str, *, target: str | No
 def feed_master_upsert(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Merge the quarters one by one into a master table of all packages.
 
-    A quarter is skipped only if exactly these lines were merged before. So a restart goes on after the last finished
-    quarter, and a newer feed costs only the quarters in which it differs.
+    A quarter is skipped only if exactly these lines were the last merged of it. So a restart goes on after the last
+    finished quarter, and a newer feed costs only the quarters in which it differs, which replace their old versions.
     """
     lines, master = changes.identified(read_feed(spark, data_dir)), Table(spark, target)
     for year, quarter, digest in sorted(lines.groupBy(*PERIOD_COLUMNS).agg(content_digest(lines)).collect()):
-        changes.merge_period(master, lines, Period(year, quarter), f"{Period(year, quarter)}.{digest}")
+        period = Period(year, quarter)
+        versions = sum(label.startswith(f"{period}.") for label in master.labels())
+        if not master.has(f"{period}.{versions}.{digest}"):
+            changes.merge_period(master, lines, period, f"{period}.{versions + 1}.{digest}")
     if not master.exists():
         changes.merge_period(master, lines, None, "empty")
     return changes.master_list(master)

@@ -87,3 +87,16 @@ def test_memberships_from_a_json_export_keep_the_targets_definition(spark, tmp_p
     with pytest.raises(Exception, match="cut.json"):
         directory_membership_load(spark, str(tmp_path), json_export="cut.json", target=target)
     assert bag(Table(spark, target).read()) == bag(loaded)
+
+
+def test_a_corrected_quarter_replaces_its_earlier_version(spark, tmp_path):
+    def merged(folder, *lines):
+        names = ("line_id", "feed_quarter", "ndc", "labeler_name")
+        feed = land(tmp_path / folder, "drug_feed", [dict(zip(names, line), feed_year=2021) for line in lines])
+        master = jobs.feed_master_upsert(spark, feed, target=str(tmp_path / "master"))
+        return sorted(master.select("ndc", "labeler_name", "period_count", "listed").collect())
+
+    first = [(1, 1, "b", "Old"), (2, 2, "a", "Zenith typo"), (3, 2, "b", "New")]
+    assert merged("first", *first) == [("a", "Zenith typo", 1, True), ("b", "New", 2, True)]
+    assert merged("corrected", (2, 2, "a", "Acme")) == [("a", "Acme", 1, True), ("b", "Old", 1, False)]
+    assert merged("reverted", *first) == [("a", "Zenith typo", 1, True), ("b", "New", 2, True)]
