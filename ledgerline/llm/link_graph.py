@@ -1,15 +1,25 @@
 """Trust and distrust in a graph of hosts (Gyöngyi, Garcia-Molina and Pedersen, 2004; Krishnan and Raj, 2006)."""
 
-from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import lookup
+from ledgerline.operators.joins import StandingSide, lookup
 from ledgerline.sources.scratch import Steps, materialize
 
+# Scores that can gain no more than this are final. It decides only for a host that lies exactly on a threshold.
+_TOLERANCE = 1e-9
 
-def propagate_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+
+def is_distrusted(trust: Column, distrust: Column, min_distrust: float) -> Column:
+    """The verdict on a host: whether its distrust is at least `min_distrust` and exceeds its trust."""
+    return (distrust >= min_distrust) & (distrust > trust)
+
+
+def propagate_trust(
+    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, min_distrust: float = 0.01, iterations: int | None = None
+) -> DataFrame:
     """The `trust` and `distrust` of each `host` that a seed reaches.
 
     `edges` are distinct links from `src` to `dst`. `seeds` has a `host` and whether it is `trusted` or else blocked;
@@ -19,20 +29,39 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, i
 
         score(host) = seed(host) + damping * sum(score(sender) / degree(sender))
 
-    Both scores travel in one table. An iteration passes on only what arrived in the one before, and is written to
-    the shared folder.
+    Both scores travel in one table. An iteration passes on only the *wave* that arrived in the one before, and is
+    written to the shared folder; the links are not shuffled again. Unless a number of `iterations` is asked for, they
+    go on until all that is still travelling could not change `is_distrusted` for any host, even if it went there alone.
     """
     with Steps() as steps:
         routes = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (trusted, host, receiver)")
         degrees = routes.groupBy("host", "trusted").agg(F.count("*").alias("degree"))
         routes = steps.store(lookup(routes, degrees, ["host", "trusted"], "inner"))
-        wave, hosts = steps.store_measuring(seeds.select("host", "trusted", F.lit(1.0).alias("score")).distinct())
-        waves = [wave]
-        while hosts and len(waves) <= iterations:
-            sent = routes.join(wave, ["host", "trusted"]).groupBy(F.col("receiver").alias("host"), "trusted")
-            share = damping * F.sum(F.col("score") / F.col("degree"))
-            wave, hosts = steps.store_measuring(sent.agg(share.alias("score")))
-            waves.append(wave)
-        received = reduce(DataFrame.unionByName, waves).groupBy("host")
-        trust, distrust = F.expr("sum(if(trusted, score, 0))"), F.expr("sum(if(trusted, 0, score))")
-        return materialize(received.agg(trust.alias("trust"), distrust.alias("distrust")))
+        links = StandingSide(routes, ["host", "trusted"], "receiver", steps)
+        steps.drop(routes)
+        scores = steps.store(seeds.selectExpr("host", "trusted", "1D AS score", "1D AS wave").distinct())
+        share = damping * F.col("wave") / F.col("degree")
+        for _ in count() if iterations is None else range(iterations):
+            sent = links.join(scores.where("wave > 0")).select("receiver", "trusted", share, share)
+            received = scores.withColumn("wave", F.lit(0.0)).union(sent).groupBy("host", "trusted")
+            spent, totals = scores, received.agg(F.sum("score").alias("score"), F.sum("wave").alias("wave"))
+            scores, waves = steps.store_measuring(totals, F.struct(*_by_kind("wave")))
+            steps.drop(spent)
+            if _is_settled(scores, min_distrust, *[(wave or 0) * damping / (1 - damping) for wave in waves]):
+                break
+        return materialize(scores.groupBy("host").agg(*_by_kind("score")))
+
+
+def _by_kind(name: str) -> list[Column]:
+    return [F.expr(f"sum(if(trusted, {name}, 0)) AS trust"), F.expr(f"sum(if(trusted, 0, {name})) AS distrust")]
+
+
+def _is_settled(scores: DataFrame, min_distrust: float, more_trust: float, more_distrust: float) -> bool:
+    """Whether no host, reached or not, could get another verdict by gaining that much."""
+    if max(more_trust, more_distrust) < _TOLERANCE:
+        return True
+    trust, distrust = F.col("trust"), F.col("distrust")
+    at_best = is_distrusted(trust + more_trust, distrust, min_distrust)
+    at_worst = is_distrusted(trust, distrust + more_distrust, min_distrust)
+    hosts = scores.groupBy("host").agg(*_by_kind("score"))
+    return more_distrust < min_distrust and hosts.where(at_best != at_worst).isEmpty()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.link_graph import propagate_trust
+from ledgerline.llm.link_graph import is_distrusted, propagate_trust
 from ledgerline.operators.joins import lookup
 from ledgerline.sources.scratch import Steps, materialize
 
@@ -69,7 +69,6 @@ def judge_urls(
     spam_words: Sequence[str] = SPAM_WORDS,
     min_distrust: float = 0.01,
     damping: float = 0.85,
-    iterations: int = 20,
 ) -> DataFrame:
     """For each page: `page_id`, `host`, `path`, the deciding `rule`, the `verdict`, and its host's two scores.
 
@@ -77,7 +76,7 @@ def judge_urls(
     subdomains if the path starts with the rule's, and the longest wins. Where none fits, the link graph decides.
     Its trusted seeds are the hosts with a page that a rule allows. Its blocked seeds are the hosts, crawled or only
     linked to, whose front page a rule blocks or whose name holds one of `spam_words`. A host is blocked if its
-    `distrust` is at least `min_distrust` and exceeds its `trust`.
+    `distrust` is at least `min_distrust` and exceeds its `trust`. Scores travel until every verdict is final.
 
     A null url, or one without `://`, has an empty host and path and is allowed. Null or empty html has no links, and
     html of any length is read whole. Every row is judged, so repeated rows give repeated results and a null id
@@ -95,9 +94,9 @@ def judge_urls(
             .select("host", (F.col("verdict") == "allow").alias("trusted"))
             .union(hosts.where(F.arrays_overlap(name_words, _strings(spam_words))).select("host", F.lit(False)))
         )
-        scores = propagate_trust(edges, seeds, damping, iterations)
+        scores = propagate_trust(edges, seeds, damping, min_distrust)
     judged = addresses.join(ruled, ["host", "path"], "left").join(scores, "host", "left")
-    distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
+    distrusted = is_distrusted(F.col("trust"), F.col("distrust"), min_distrust)
     verdict = F.coalesce("verdict", F.when(distrusted, "block").otherwise("allow"))
     result = judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
     return result.fillna(0.0, ["trust", "distrust"])

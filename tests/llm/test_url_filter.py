@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import check_sql, jobs
-from ledgerline.llm.link_graph import propagate_trust
+from ledgerline.llm.link_graph import is_distrusted, propagate_trust
 from ledgerline.llm.url_filter import host_edges, judge_urls, rule_table
 from tests.llm.corpora import table, with_clashes
 from tests.tables import assert_equals_sql, bag, plan_of
@@ -74,3 +75,18 @@ def test_scores_equal_powers_of_the_link_matrix(spark):
 
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(table(spark, [], PAGES), rule_table(spark)).collect() == []
+
+
+def test_verdicts_are_those_of_the_solved_system_however_far_distrust_travels(spark):
+    hosts, links = 32, [*((host + 1, host) for host in range(30)), (31, 3)]
+    edges = table(spark, [(str(src), str(dst)) for src, dst in links], "src string, dst string")
+    seeds = table(spark, [("0", False), ("31", True)], "host string, trusted boolean")
+    blocked = propagate_trust(edges, seeds).where(is_distrusted(F.col("trust"), F.col("distrust"), 0.01))
+    matrix, unit = np.zeros((hosts, hosts)), np.eye(hosts)
+    matrix[tuple(zip(*links))] = 1
+    trust, distrust = (
+        np.linalg.solve(unit - 0.85 * routes.T / np.maximum(routes.sum(axis=1), 1), unit[seed])
+        for routes, seed in ((matrix, 31), (matrix.T, 0))
+    )
+    expected = np.flatnonzero((distrust >= 0.01) & (distrust > trust)).tolist()
+    assert sorted(int(row.host) for row in blocked.collect()) == expected and 20 < max(expected) < 30
