@@ -11,7 +11,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus import Columns, ids_and_texts, map_slices, spread, valid_text
@@ -21,19 +21,20 @@ from ledgerline.llm.words import split_plain_words
 from ledgerline.operators.joins import broadcast_if_few
 from ledgerline.sources.scratch import materialize
 
-_LEAKS = "doc_id long, digest long, item_id long, edits int, start int, end int"
+_LEAKS = "doc_id long, digest long, item_id long, edits int, start int, end int, item_words int, whole boolean"
 
+# An item of fewer words, such as "yes", proves nothing by turning up inside a longer text.
+TELLING_WORDS = 3
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, min_words: int = 5, block_bytes: int = 2**23
-) -> DataFrame:
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, block_bytes: int = 2**23) -> DataFrame:
     """One row for each document and item of `benchmark` (`item_id`, `text`) that it holds.
 
-    Words are runs of letters and digits, and case is ignored. A document holds an item if some stretch of it is
-    within `edit_share` times the item's length in inserted, deleted or replaced words. The row has the `doc_id`, a
-    `digest` of the document's text, the `item_id`, and the nearest stretch's `edits` and characters from `start` up
-    to `end`. An item of fewer than `min_words` words proves nothing inside a longer text, so only a document of just
-    those words holds it.
+    Words are runs of letters and digits, or single characters in scripts without spaces, and case is ignored. A
+    document holds an item, however short, if some stretch of it is within `edit_share` times the item's length in
+    inserted, deleted or replaced words. The row has the `doc_id`, a `digest` of the document's text, the `item_id` and
+    its `item_words`, the nearest stretch's `edits` and characters from `start` up to `end`, and whether that stretch is
+    the `whole` document.
 
     The benchmark is searched in blocks of about `block_bytes`, one pass over the corpus each. No text is shuffled,
     and a task's memory does not grow with the number of items or documents that share a phrase.
@@ -50,28 +51,38 @@ def find_leaks(
     found = []
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        found.append(materialize(map_slices(texts, _ItemBlock.of(some, edit_share, min_words).search, _LEAKS)))
+        found.append(materialize(map_slices(texts, _ItemBlock.of(some, edit_share).search, _LEAKS)))
     return reduce(DataFrame.union, found)
 
 
-def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each row of `docs`: `doc_id`, whether it is `contaminated`, `n_items` that it holds, and those `leaks`."""
-    found = F.sort_array(F.collect_set(F.struct("start", "end", "item_id", "edits")))
-    by_document = leaks.groupBy(F.struct("doc_id", "digest").alias("document")).agg(found.alias("leaks"))
+def leak_report(docs: DataFrame, leaks: DataFrame, min_words: int = TELLING_WORDS) -> DataFrame:
+    """For each row of `docs`: `doc_id`, whether it is `contaminated`, by `n_items`, and all its `leaks`.
+
+    An item of fewer than `min_words` is listed, but contaminates only a document that has nothing else.
+    """
+    found = F.struct("start", "end", "item_id", "edits")
+    by_document = leaks.groupBy(F.struct("doc_id", "digest").alias("document")).agg(
+        F.sort_array(F.collect_set(found)).alias("leaks"),
+        F.size(F.collect_set(F.when(_is_telling(min_words), found))).alias("telling"),
+    )
     documents = ids_and_texts(docs).select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document"))
-    held = F.coalesce("leaks", F.array())
-    return documents.join(by_document, "document", "left").select(
-        "document.doc_id", (F.size(held) > 0).alias("contaminated"), F.size(held).alias("n_items"), held.alias("leaks")
+    judged = documents.join(by_document, "document", "left").fillna({"telling": 0})
+    return judged.selectExpr(
+        "document.doc_id", "telling > 0 AS contaminated", "telling AS n_items", "coalesce(leaks, array()) AS leaks"
     )
 
 
-def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `find_leaks` found nothing."""
-    named = broadcast_if_few(leaks.select("doc_id", "digest"), leaks.count())
+def drop_contaminated(docs: DataFrame, leaks: DataFrame, min_words: int = TELLING_WORDS) -> DataFrame:
+    """The rows of `docs`, unchanged, that `leak_report` does not call contaminated."""
+    named = broadcast_if_few(leaks.where(_is_telling(min_words)).select("doc_id", "digest"), leaks.count())
     same = [docs["doc_id"].eqNullSafe(named["doc_id"]), F.xxhash64(valid_text(docs["text"])) == named["digest"]]
     return docs.join(named, same, "left_anti")
 
 
+def _is_telling(min_words: int) -> Column:
+    return (F.col("item_words") >= min_words) | F.col("whole")
+
+
 @dataclass(frozen=True)
 class _ItemBlock:
     """Some items of a benchmark, ready to be searched for."""
@@ -79,31 +90,28 @@ class _ItemBlock:
     item_ids: list[int | None]
     item_words: np.ndarray
     item_offsets: np.ndarray
-    must_stand_alone: np.ndarray
     pieces: PieceIndex
 
     @classmethod
-    def of(cls, benchmark: pa.Table, edit_share: float, min_words: int) -> Self:
-        words = split_plain_words(pa.array(benchmark["text"].to_pylist(), pa.string()))
-        short = words.counts < min_words
-        budgets = np.where(short, 0, np.floor(words.counts * edit_share + 1e-9)).astype(int)
-        return cls(benchmark["item_id"].to_pylist(), words.hashes, words.offsets, short, PieceIndex.of(words, budgets))
+    def of(cls, benchmark: pa.Table, edit_share: float) -> Self:
+        words = split_plain_words(pa.array(benchmark["text"].to_pylist(), pa.string()), part_unspaced=True)
+        budgets = np.floor(words.counts * edit_share + 1e-9).astype(int)
+        return cls(benchmark["item_id"].to_pylist(), words.hashes, words.offsets, PieceIndex.of(words, budgets))
 
     def search(self, docs: pa.RecordBatch) -> Columns:
-        words = split_plain_words(docs["text"])
+        words = split_plain_words(docs["text"], part_unspaced=True)
         nearest: dict[int, dict[int, tuple[int, int, int]]] = {}
         for text, item, low, high in self.pieces.windows(words):
             pattern = self.item_words[self.item_offsets[item] : self.item_offsets[item + 1]].tolist()
-            if self.must_stand_alone[item] and len(words.of(text)) != len(pattern):
-                continue
             if match := best_occurrence(pattern, words.of(text)[low:high].tolist(), self.pieces.budgets[item]):
                 placed, held = (match[0], low + match[1], low + match[2]), nearest.setdefault(text, {})
                 held[item] = min(placed, held.get(item, placed))
-        rows, leaks = [], {"item_id": [], "edits": [], "start": [], "end": []}
+        rows, leaks = [], {"item_id": [], "edits": [], "start": [], "end": [], "item_words": [], "whole": []}
         for text, held in nearest.items():
             edits, firsts, stops = np.array(list(held.values())).T
             rows += [text] * len(held)
             values = [self.item_ids[item] for item in held], edits, *words.characters(text, firsts, stops)
+            values += self.pieces.lengths[list(held)], stops - firsts == len(words.of(text))
             for column, more in zip(leaks.values(), values):
                 column.extend(more)
         rows = pa.array(rows, pa.int64())

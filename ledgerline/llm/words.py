@@ -18,6 +18,18 @@ SPACE = 0x20
 BY_WHITE_SPACE = bytes(SPACE if bytes([byte]).isspace() else byte for byte in range(256)).lower()
 _BY_PUNCTUATION = bytes(byte if byte > 127 or bytes([byte]).isalnum() else SPACE for byte in range(256)).lower()
 
+# The scripts without spaces between words: Thai to Myanmar, Khmer, kana, and Han in three ranges.
+_UNSPACED = (
+    (0xE00, 0x1080),
+    (0x1780, 0x1800),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0x20000, 0x34000),
+)
+_OPENS_UNSPACED = np.zeros((256, 256), bool)
+_OPENS_UNSPACED[tuple(zip(*[chr(point).encode()[:2] for span in _UNSPACED for point in range(*span, 64)]))] = True
+
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -65,22 +77,29 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, folding: bytes = BY_WHITE_SPACE) -> Words:
-    """The words between ASCII white space, with A-Z lower-cased."""
+def split_words(texts: pa.Array, folding: bytes = BY_WHITE_SPACE, part_unspaced: bool = False) -> Words:
+    """The words between ASCII white space, with A-Z lower-cased.
+
+    With `part_unspaced`, each character of a script that is written without spaces is a word of its own.
+    """
     data, bounds = utf8_bytes(texts)
     folded = np.frombuffer(data.tobytes().translate(folding) + b" " * 8, np.uint8)
     inside = folded != SPACE
     continues = np.zeros(len(folded), bool)
     np.logical_and(inside[1:], inside[:-1], out=continues[1:])
     continues[bounds] = False
+    if part_unspaced:
+        wide = np.flatnonzero(folded >= 0xE0)
+        alone = wide[_OPENS_UNSPACED[folded[wide], folded[wide + 1]]]
+        continues[alone] = continues[alone + 3 + (folded[alone] >= 0xF0)] = False
     starts, ends = np.flatnonzero(inside > continues), np.flatnonzero(inside[:-1] > continues[1:]) + 1
     return Words(data, bounds, starts, ends, _hash_words(folded, starts, ends - starts), starts.searchsorted(bounds))
 
 
-def split_plain_words(texts: pa.Array) -> Words:
+def split_plain_words(texts: pa.Array, part_unspaced: bool = False) -> Words:
     """The runs of letters and digits of any script, lower-cased. Characters keep their positions."""
-    lowered = pc.utf8_lower(texts)
-    return split_words(pc.replace_substring_regex(lowered, r"[^\x00-\x7f\pL\pM\pN]", " "), _BY_PUNCTUATION)
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
+    return split_words(plain, _BY_PUNCTUATION, part_unspaced)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

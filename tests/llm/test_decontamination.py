@@ -103,3 +103,14 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a b c d e")]), ([(1, "a b c d e")], [])])
 def test_an_empty_table_gives_no_leaks(spark, docs, items):
     assert find_leaks(table(spark, docs), table(spark, items, ITEMS)).collect() == []
+
+
+def test_short_items_and_those_without_spaces_are_found_inside_longer_texts(spark):
+    items = ["小明有五个苹果，他给了小红两个，请问他还剩下几个苹果？", "Who wrote Pale Fire?", "yes"]
+    texts = [f"练习{items[0]}答案是三个", "quiz: who wrote pale fire, and when", "oh yes it is", items[0].replace("五", "六")]
+    docs = table(spark, enumerate(texts))
+    leaks = find_leaks(docs, table(spark, enumerate(items), ITEMS))
+    expected = [(0, 0, 0, 2, 24), (1, 1, 0, 6, 4), (2, 2, 0, 3, 1), (3, 0, 1, 0, 24)]
+    assert bag(leaks.select("doc_id", "item_id", "edits", "start", "item_words")) == bag(expected)
+    assert [row.doc_id for row in drop_contaminated(docs, leaks).collect()] == [2]
+    assert drop_contaminated(docs, leaks, min_words=1).collect() == []
