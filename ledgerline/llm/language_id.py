@@ -5,26 +5,28 @@ larger sample shortens every parse, so phrases are weighed by the bits that it t
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import offsets_of, ranges, row_sums
-from ledgerline.llm.corpus import Columns, map_groups, text_function, valid_text
-from ledgerline.llm.suffix_automaton import SuffixAutomaton
+from ledgerline.llm.arrays import offsets_of, ranges, row_sums, run_starts
+from ledgerline.llm.corpus import Columns, map_groups, map_slices, text_function, valid_text
+from ledgerline.llm.suffix_automaton import Segments, SuffixAutomaton
 from ledgerline.llm.words import SPACE, utf8_bytes
 
 UNDETERMINED = "und"
 
 _LETTERS_ONLY = bytes(byte if byte > 127 or bytes([byte]).isalpha() else SPACE for byte in range(256)).lower()
-_EXCERPT_CHARACTERS = 256
-_LEAST_EXCERPT_BYTES = 32
-_SEGMENT_BYTES = 1024
+_EXCERPTS = "lang string, turn long, lot long, number long, excerpt binary"
+_EXCERPT_BYTES = 256
+_LANES = 256
 _SLICE_BYTES = 2**23
 _BITS_OF_LENGTH = 8
 
@@ -41,23 +43,15 @@ class LanguageModel:
         """A struct of the likeliest `lang` of a whole text, and its `score`: a share of the likelihood, from 0 to 1.
 
         A text that is null or has no letter is `und` with score 0, as is every text if no language was learned. A tie
-        goes to the first name. Every row is judged by its text alone, so repeated rows agree. Long texts are parsed
-        in full, in segments of 1,024 bytes side by side; each segment opens a new phrase in every language.
+        goes to the first name. Every row is judged by its text alone, so repeated rows agree. Texts of any length
+        are parsed in full, and so is a phrase.
         """
         return text_function(self._predict, "struct<lang string, score double>", _SLICE_BYTES)(text)
 
     def count_phrases(self, texts: pa.Array) -> np.ndarray:
         """The phrases that each text (rows) needs in each language (columns)."""
-        data, bounds = _letters(texts)
-        segments = -(-np.diff(bounds) // _SEGMENT_BYTES)
-        owners = np.repeat(np.arange(len(texts)), segments)
-        starts = bounds[owners] + ranges(np.zeros_like(segments), segments) * _SEGMENT_BYTES
-        lengths = np.minimum(bounds[owners + 1] - starts, _SEGMENT_BYTES)
-        order = np.argsort(-lengths, kind="stable")
-        grid = sliding_window_view(np.pad(data, (0, _SEGMENT_BYTES)), _SEGMENT_BYTES)[starts[order]].T
-        reaching = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=1)))
-        columns = [grid[place, :count].copy() for place, count in enumerate(reaching)]
-        counts = [np.bincount(owners[order], parser.count_phrases(columns), len(texts)) for parser in self.automata]
+        segments = Segments.of(*_letters(texts))
+        counts = [np.bincount(segments.owners, parser.count_phrases(segments), len(texts)) for parser in self.automata]
         return np.column_stack(counts)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
@@ -73,21 +67,21 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, sample_bytes: int = 2**16, max_languages: int = 256) -> LanguageModel:
     """Learn the languages that `lang` names from a sample of `text`: at most `sample_bytes` for each.
 
-    The sample is made of short excerpts from many documents, both chosen by a hash of the text, so that no one
-    document shapes it and repeated texts count once. Rows without a language or without a letter teach nothing, and
-    an empty table gives a model that knows no language. Other columns are ignored. More than `max_languages`
-    languages are refused, which bounds the model that tasks receive.
+    The letters of each text are cut into short excerpts. The texts take turns in giving one, in the order of their
+    hashes, until the sample is full or all are used up. So no one document shapes it, and repeated texts count once.
+    Rows without a language or without a letter teach nothing, and an empty table gives a model that knows no language.
+    Other columns are ignored. More than `max_languages` languages are refused, which bounds the model that tasks get.
     """
-    rows = labelled.select(F.col("lang").cast("string").alias("lang"), valid_text()).where("lang IS NOT NULL")
-    lot, spare = F.xxhash64("text"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
-    excerpt = F.substr("text", (F.pmod(lot, spare + 1) + 1).cast("int"), F.lit(_EXCERPT_CHARACTERS))
-    excerpts = rows.select("lang", lot.alias("lot"), excerpt.alias("text")).where(F.col("text").rlike(r"\p{L}"))
-    slot = F.pmod("lot", F.lit(max(1, sample_bytes // _LEAST_EXCERPT_BYTES)))
-    drawn = excerpts.groupBy("lang", slot.alias("slot")).agg(F.min_by("text", "lot").alias("text"))
+    rows = labelled.select(F.col("lang").cast("string").alias("lang"), valid_text())
+    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    draw = partial(_draw, sample_bytes)
+    drawn = map_slices(rows, _excerpts, _EXCERPTS).mapInArrow(draw, _EXCERPTS)
+    drawn = drawn.repartition(F.pmod("lot", F.lit(_LANES))).mapInArrow(draw, _EXCERPTS)
 
     def build(group: pa.Table) -> Columns:
-        sample = _letters(pa.array([" ".join(group.sort_by("slot")["text"].to_pylist())]))[0][:sample_bytes]
-        automaton = SuffixAutomaton.of(sample.tobytes())
+        excerpts = _first_excerpts(group, sample_bytes).sort_by([("lot", "ascending"), ("number", "ascending")])
+        sample = b"".join(excerpts["excerpt"].to_pylist())[:sample_bytes]
+        automaton = SuffixAutomaton.of(sample)
         return {"lang": group["lang"][:1], "size": [len(sample)], "transitions": [automaton.transitions.tobytes()]}
 
     built = map_groups(drawn, ["lang"], build, "lang string, size long, transitions binary")
@@ -101,6 +95,40 @@ def fit_languages(labelled: DataFrame, sample_bytes: int = 2**16, max_languages:
     )
 
 
+def _excerpts(docs: pa.RecordBatch) -> Columns:
+    """All excerpts of each text by their `number`. Its hash is their `lot`, and decides each one's `turn`."""
+    data, bounds = _letters(pc.binary_join_element_wise(docs["text"].cast(pa.string()), "", " "))
+    lots = np.array([xxhash.xxh3_64_intdigest(data[start:end]) >> 1 for start, end in zip(bounds, bounds[1:])])
+    counts = -(-np.diff(bounds) // _EXCERPT_BYTES)
+    owners, numbers = np.repeat(np.arange(len(docs)), counts), ranges(np.zeros_like(counts), counts)
+    cuts = np.append(bounds[owners] + numbers * _EXCERPT_BYTES, len(data)).astype(np.int32)
+    return {
+        "lang": docs["lang"].take(owners),
+        "turn": (numbers - lots[owners]) % counts[owners],
+        "lot": lots[owners],
+        "number": numbers,
+        "excerpt": pa.Array.from_buffers(pa.binary(), len(owners), [None, pa.py_buffer(cuts), pa.py_buffer(data)]),
+    }
+
+
+def _draw(sample_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The excerpts of a task that could be in a sample. It never holds more than those and one batch."""
+    drawn = []
+    for batch in batches:
+        drawn = _first_excerpts(pa.Table.from_batches([*drawn, batch]), sample_bytes).to_batches()
+    yield from drawn
+
+
+def _first_excerpts(excerpts: pa.Table, sample_bytes: int) -> pa.Table:
+    """Each language's distinct excerpts, by turn and lot, until they fill its sample."""
+    langs = excerpts["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
+    keys = [excerpts["lot"].to_numpy(), excerpts["turn"].to_numpy(), langs]
+    order = np.lexsort(keys)
+    order = order[run_starts(*[key[order] for key in keys])]
+    before = offsets_of(pc.binary_length(excerpts["excerpt"]).to_numpy()[order])[:-1]
+    return excerpts.take(order[before - before[langs[order].searchsorted(langs[order])] < sample_bytes])
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased bytes and offsets of texts, with one space after each word for all other ASCII characters."""
     data, bounds = utf8_bytes(pc.utf8_lower(texts))

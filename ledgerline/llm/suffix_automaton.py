@@ -4,6 +4,41 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from ledgerline.llm.arrays import ranges
+
+_SEGMENT_BYTES = 1024
+_RUN_UP_BYTES = 256
+
+
+@dataclass(frozen=True)
+class Segments:
+    """Strings cut into segments, longest first, and laid side by side so that all can be parsed a byte at a time."""
+
+    data: np.ndarray
+    owners: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    following: np.ndarray
+    """The next segment of the same string, or -1."""
+    columns: list[np.ndarray]
+    """Byte i of every segment that has one."""
+
+    @classmethod
+    def of(cls, data: np.ndarray, bounds: np.ndarray) -> Self:
+        """Cut the strings that lie in `data` at these offsets."""
+        counts = -(-np.diff(bounds) // _SEGMENT_BYTES)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        starts = bounds[owners] + ranges(np.zeros_like(counts), counts) * _SEGMENT_BYTES
+        left = bounds[owners + 1] - starts
+        order = np.argsort(-left, kind="stable")
+        following = np.where(left > _SEGMENT_BYTES, np.roll(np.argsort(order), -1), -1)
+        lengths = np.minimum(left[order], _SEGMENT_BYTES)
+        grid = sliding_window_view(np.pad(data, (0, _SEGMENT_BYTES)), _SEGMENT_BYTES)[starts[order]].T
+        reaching = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+        columns = [grid[place, :count].copy() for place, count in enumerate(reaching)]
+        return cls(data, owners[order], starts[order], lengths, following[order], columns)
 
 
 @dataclass(frozen=True)
@@ -38,18 +73,35 @@ class SuffixAutomaton:
         rows = [(state, byte, target) for state, exits in enumerate(moves) for byte, target in exits.items()]
         return cls(np.array(rows, np.int32).reshape(-1, 3))
 
-    def count_phrases(self, columns: list[np.ndarray]) -> np.ndarray:
-        """Cut many strings greedily into longest substrings of the text, and count these phrases.
+    def count_phrases(self, segments: Segments) -> np.ndarray:
+        """Cut whole strings greedily into longest substrings of the text, and count those that each segment opens.
 
-        `columns[i]` holds byte i of every string that has one, longest strings first, so that all strings advance
-        together. A byte that the text lacks is a phrase of its own.
+        A byte that the text lacks is a phrase of its own. Parses from different places soon fall into step, so the end
+        of one segment nearly always tells the state in which the next begins. Where it has not, that is parsed again.
         """
         letters, table = self._restarting_table()
-        steps = np.full(len(columns[0]), len(table) - letters.max() - 1, np.int32) << 1
-        phrases = np.zeros(len(columns[0]), np.int32)
-        for column in columns:
-            steps = table.take((steps[: len(column)] >> 1) + letters.take(column))
-            phrases[: len(column)] += steps & 1
+        outset = np.full(len(segments.starts), len(table) - letters.max() - 1, np.int32)
+
+        def parse(states: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            states, phrases = states.copy(), np.zeros(len(states), np.int32)
+            for column in columns:
+                steps = table.take(states[: len(column)] + letters.take(column))
+                phrases[: len(column)] += steps & 1
+                np.right_shift(steps, 1, out=states[: len(column)])
+            return states, phrases
+
+        continued, openings = np.flatnonzero(segments.following >= 0), outset.copy()
+        openings[segments.following[continued]] = parse(outset, segments.columns[-_RUN_UP_BYTES:])[0][continued]
+        closings, phrases = parse(openings, segments.columns)
+        moves = memoryview(table)
+        for before in continued[closings[continued] != openings[segments.following[continued]]]:
+            while (segment := segments.following[before]) >= 0 and openings[segment] != closings[before]:
+                state, opened = int(closings[before]), 0
+                for letter in letters[segments.data[segments.starts[segment] :][: segments.lengths[segment]]].tolist():
+                    state, opens = divmod(moves[state + letter], 2)
+                    opened += opens
+                openings[segment], closings[segment], phrases[segment] = closings[before], state, opened
+                before = segment
         return phrases
 
     def _restarting_table(self) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from ledgerline.llm import jobs
 from ledgerline.llm.inputs import read_table
 from ledgerline.llm.language_id import LanguageModel, fit_languages
 from ledgerline.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpora import table, with_clashes
+from tests.llm.corpora import prose, table, with_clashes
 
 LABELLED = "lang string, text string"
 ENGLISH, GREEK = "the weather is fine and the water is warm", "ο καιρός είναι καλός και το νερό ζεστό"
@@ -19,8 +19,10 @@ ENGLISH, GREEK = "the weather is fine and the water is warm", "ο καιρός 
 def greedy_phrases(text, sample):
     phrases, start = 0, 0
     while start < len(text):
-        phrases += 1
-        start = max([start + 1, *[end for end in range(start, len(text) + 1) if text[start:end] in sample]])
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        phrases, start = phrases + 1, end
     return phrases
 
 
@@ -58,3 +60,23 @@ def test_without_examples_every_text_is_undetermined(spark):
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 1 "):
         fit_languages(table(spark, [("en", ENGLISH), ("el", GREEK)], LABELLED), max_languages=1)
+
+
+def test_a_phrase_may_be_longer_than_a_segment():
+    sample, other = (" ".join(prose(900, seed)) for seed in (0, 1))
+    sample += " " + "ab" * 150 + "c" * 7
+    texts = [sample, other, other[:3000] + sample + other, "ab" * 4000, "c" * 6000, sample[:1024], sample[:2048]]
+    model = LanguageModel(["x"], [SuffixAutomaton.of(sample.encode())], np.ones(1))
+    counts = model.count_phrases(pa.array(texts))[:, 0].tolist()
+    assert counts == [greedy_phrases(text, sample) for text in texts] and counts[0] == 1
+
+
+def test_all_letters_are_learned_while_there_is_room_and_predictions_follow_a_plain_parse(spark):
+    samples = {"el": GREEK, "xx": " ".join(prose(1000, 0))}
+    model = fit_languages(table(spark, [(lang, f"{text} {'7' * 9000}") for lang, text in samples.items()], LABELLED))
+    bits = np.array([np.log2(len(text.encode()) + 1) + 8 for text in samples.values()])
+    assert model.languages == list(samples) and model.phrase_bits == pytest.approx(bits)
+    texts = [samples["xx"], "το νερό", "ko το", " ".join(prose(1200, 1))]
+    for text, guess in table(spark, enumerate(texts)).select("text", model.predict()).collect():
+        costs = [greedy_phrases(text.encode(), f"{known} ".encode()) for known in samples.values()] * bits / bits.mean()
+        assert guess == (model.languages[costs.argmin()], pytest.approx(1 / np.exp(costs.min() - costs).sum()))
