@@ -8,7 +8,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,31 +33,27 @@ _PROBES = "shard long, vec_id long, vector array<double>, cells array<long>"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The codebooks, and every indexed `vec_id` and `vector` with its `cell`."""
+    """The codebooks for each length of vector, and every indexed `vec_id` and `vector` with its `cell`."""
 
-    codebooks: Codebooks
+    codebooks: list[Codebooks]
     entries: DataFrame
 
 
-def build_index(embeddings: DataFrame, sample_rows: int = 20_000) -> VectorIndex:
+def build_index(embeddings: DataFrame, sample_rows: int = 20_000, max_lengths: int = 32) -> VectorIndex:
     """Index every usable `embedding` by its `vec_id`. Centroids are fitted on at most `sample_rows` of them.
 
-    A vector takes no part if it or its id is null, if it is empty or zero, if it holds a null or non-finite
-    component, or if its length is not the most common one. Of rows that share an id, that with the least vector
-    counts. Finite components may be of any size. Other columns are ignored, and an empty table gives an empty index.
+    A vector takes no part if it or its id is null, if it is empty or zero, or if it holds a null or non-finite
+    component. Vectors of different lengths have no cosine, so each length is indexed and searched by itself; more than
+    `max_lengths` are refused. Of rows that share an id, that with the least vector counts. Finite components may be of
+    any size. Other columns are ignored, and an empty table gives an empty index.
     """
     with Steps() as steps:
         vectors = steps.store(_usable(embeddings))
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
-        dimension, rows = lengths.first() or (1, 0)
-        vectors = vectors.where(F.size("vector") == dimension)
-        sample = _matrix(_sample(vectors, rows, sample_rows), dimension) if rows else np.ones((1, dimension))
-        codebooks = Codebooks.fit(sample, min(math.isqrt(rows // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS))
-
-        def cells(column: pa.Array) -> pa.Array:
-            return pa.array(codebooks.cells(column.flatten().to_numpy().reshape(-1, dimension)))
-
-        return VectorIndex(codebooks, materialize(vectors.withColumn("cell", F.arrow_udf(cells, "long")("vector"))))
+        lengths = sorted(vectors.groupBy(F.size("vector")).count().limit(max_lengths + 1).collect()) or [(1, 0)]
+        if len(lengths) > max_lengths:
+            raise ValueError(f"the vectors have more than {max_lengths} different lengths")
+        codebooks, entries = zip(*[_index_length(vectors, *length, sample_rows) for length in lengths])
+        return VectorIndex(list(codebooks), materialize(reduce(DataFrame.union, entries)))
 
 
 def nearest_neighbours(
@@ -79,11 +75,37 @@ def nearest_neighbours(
     cut, through crowded cells too, into shards of about `shard_values` numbers, or into smaller ones that occupy all
     cores. A task gets one shard and about `queries_per_task` of the queries that reach it.
     """
-    codebooks, spark = index.codebooks, queries.sparkSession
+    settings = k, recall, trial_rows, shard_values, queries_per_task
+    return reduce(DataFrame.union, [_search(books, index.entries, queries, *settings) for books in index.codebooks])
+
+
+def _index_length(vectors: DataFrame, dimension: int, rows: int, sample_rows: int) -> tuple[Codebooks, DataFrame]:
+    vectors = vectors.where(F.size("vector") == dimension)
+    sample = _matrix(_sample(vectors, rows, sample_rows), dimension) if rows else np.ones((1, dimension))
+    codebooks = Codebooks.fit(sample, min(math.isqrt(rows // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS))
+
+    def cells(column: pa.Array) -> pa.Array:
+        return pa.array(codebooks.cells(column.flatten().to_numpy().reshape(-1, dimension)))
+
+    return codebooks, vectors.withColumn("cell", F.arrow_udf(cells, "long")("vector"))
+
+
+def _search(
+    codebooks: Codebooks,
+    entries: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float,
+    trial_rows: int,
+    shard_values: int,
+    queries_per_task: int,
+) -> DataFrame:
+    """`nearest_neighbours` among the vectors of one length."""
+    entries, spark = entries.where(F.size("vector") == codebooks.dimension), queries.sparkSession
     with Steps() as steps:
         # Equal vectors tie, so only the k + 1 smallest ids among them can be in any answer.
         copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-        entries = steps.store(index.entries.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+        entries = steps.store(entries.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
         filled = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(codebooks.cell_count, int)
         sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()

@@ -78,3 +78,11 @@ def test_huge_and_tiny_vectors_have_the_cosines_of_their_directions(spark):
 def test_without_candidates_there_are_no_rows(spark, rows):
     embeddings = table(spark, rows, VECTORS)
     assert nearest_neighbours(build_index(embeddings), embeddings).collect() == []
+
+
+def test_vectors_of_each_length_find_their_own_kind(spark):
+    embeddings = table(spark, enumerate([[1, 0, 0], [0, 1, 0], [1, 0], [2, 0], [0, 3]]), VECTORS)
+    found = nearest_neighbours(build_index(embeddings), embeddings.where("vec_id IN (0, 2)"))
+    assert bag(found) == bag([(0, 1, 1, 0), (2, 1, 3, 1), (2, 2, 4, 0)])
+    with pytest.raises(ValueError, match="different lengths"):
+        build_index(embeddings, max_lengths=1)
