@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import valid_text
+from ledgerline.llm.corpus import columns_of, valid_text
 from ledgerline.operators.timeline import Timeline, position
 from ledgerline.sources.scratch import Steps, materialize, materialize_measuring
 
@@ -89,6 +89,21 @@ def apply_mix(plan: DataFrame) -> DataFrame:
     return rows.withColumn("text", text).drop("size", "source_size", "target")
 
 
+def mix_documents(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Plan a mix as large as the corpus and apply it.
+
+    Every column of `docs` is kept, whatever its name, except that `taken` and `epoch` replace any of those names.
+    """
+    mixed = apply_mix(plan_mix(docs.select("doc_id", "source", "text", _row_without_text(docs)), weights))
+    row = F.col("document").withField("text", F.col("text"))
+    row = row.withField("taken", F.col("taken")).withField("epoch", F.col("epoch"))
+    return mixed.select(row.alias("document")).select("document.*")
+
+
+def _row_without_text(docs: DataFrame) -> Column:
+    return F.struct(*columns_of(docs)).withField("text", F.lit("")).alias("document")
+
+
 def _source_key() -> Column:
     """The source in a struct, in which a null joins like any other value."""
     return F.struct(F.col("source").cast("string").alias("name")).alias("source")

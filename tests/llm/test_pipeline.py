@@ -43,6 +43,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert sum(len(words_of(row.text)) for row in mixed) == sum(len(words_of(row.text)) for row in left)
     assert {row.epoch for row in mixed if row.source == "b"} == {1, 2, 3}
+    assert {(row["size"], row.source_size, row["row"], row["a.b"]) for row in mixed} == {("extra",) * 4}
 
 
 def test_empty_tables_give_an_empty_mix_and_leave_no_stage_behind(spark, tmp_path, writes):

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +64,18 @@ def test_without_a_bad_example_everything_passes(spark, rows):
     docs = table(spark, rows)
     model = fit_quality(docs, table(spark, [(1, True)], LABELS))
     assert docs.where(model.score(F.col("text")) >= PASS_MARK).count() == len(rows)
+
+
+def test_the_weights_minimise_the_pairwise_loss_as_gradient_descent_does(spark):
+    draw, texts = random.Random(0), [spoiled(number, number / 30) for number in range(30)]
+    contests = [sorted(draw.sample(range(30), 2), reverse=draw.random() < 0.2) for _ in range(300)]
+    weights = fit_strengths(table(spark, enumerate(texts)), table(spark, contests, "winner long, loser long"))
+    features = text_features(pa.array(texts))
+    gaps = np.array([features[winner] - features[loser] for winner, loser in contests])
+    steepest = np.linalg.norm(gaps, 2) ** 2 / len(gaps) / 4 + 1e-4
+    plain = ahead = np.zeros(gaps.shape[1])
+    for _ in range(20_000):
+        slope = 1e-4 * ahead - gaps.T @ np.exp(-np.logaddexp(0, gaps @ ahead)) / len(gaps)
+        plain, previous = ahead - slope / steepest, plain
+        ahead = plain + (1 - 2 * np.sqrt(1e-4 / steepest)) * (plain - previous)
+    assert gaps @ weights == pytest.approx(gaps @ plain, abs=0.01)
