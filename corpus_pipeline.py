@@ -4,8 +4,10 @@ A stage takes the session, the documents that the stage before it kept, and the
 the last return the columns that they were given. Each stage's result is written to the shared folder as Parquet, so a
 lost executor never costs more than part of one stage.
 
-Null texts count as empty, extra columns are carried along whatever their names, and no documents give no documents.
-From the second stage on, rows that share a `doc_id` are one document; rows without an id are never duplicates.
+Null texts count as empty, texts of any length are read whole, and no documents give no documents. Of equal documents
+or passages, that with the smallest `doc_id` stays. From the second stage on, rows that share an id are one document;
+rows without an id are never duplicates. Extra columns are carried along whatever their names, except that the last
+stage's `taken` and `epoch` replace columns of those names.
 """
 
 import sys
@@ -16,7 +18,7 @@ from ledgerline.cli import main
 from ledgerline.llm.decontamination import drop_contaminated, find_leaks
 from ledgerline.llm.inputs import quality_labels, read_table
 from ledgerline.llm.jobs import SOURCE_WEIGHTS
-from ledgerline.llm.mixing import apply_mix, cycled_weights, plan_mix
+from ledgerline.llm.mixing import cycled_weights, mix_documents
 from ledgerline.llm.near_duplicates import drop_near_duplicates
 from ledgerline.llm.passages import cut_repeats, find_repeats
 from ledgerline.llm.quality import PASS_MARK, fit_quality
@@ -45,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row for each time that the mix takes a document, with its `epoch` and the words `taken`."""
-    return apply_mix(plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
+    return mix_documents(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 STAGES = [
