@@ -4,9 +4,8 @@ Positions and lengths count words.
 """
 
 from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import pairwise, permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -143,15 +142,19 @@ def passage_through(
     budget = int(edit_share * longest + TOLERANCE)
     before, after = _flanks(text, match.start, match.end, longest - match.length)
     source_before, source_after = _flanks(source, match.source_start, match.source_end, longest - match.length + budget)
-    early, late = _most_gains(before, source_before, edit_share), _most_gains(after, source_after, edit_share)
     missing, spare = max(min_words - match.length, 0), edit_share * match.length + TOLERANCE
-    early_budgets = _budgets(early, late, missing, edit_share) + spare
-    if early_budgets[0] < 0:
+    for one, other in permutations((before + after, source_before + source_after)):
+        if match.length + sum(map(set(one).__contains__, other)) + TOLERANCE < (1 - edit_share) * min_words:
+            return None
+    early = _most_gains(before, source_before, edit_share, budget)
+    late = _most_gains(after, source_after, edit_share, budget)
+    early_credits = _credits(early, late, missing, spare)
+    if early_credits.max() == -np.inf:
         return None
-    common = Counter(before + after) & Counter(source_before + source_after)
-    if match.length + common.total() + TOLERANCE < (1 - edit_share) * min_words:
-        return None
-    ends = _ends(after, source_after, _budgets(late, early, missing, edit_share) + spare, max_gap, seed_words)
+    early_budgets = _budgets(before, source_before, early_credits, edit_share)
+    late_budgets = _budgets(after, source_after, _credits(late, early, missing, spare), edit_share)
+    before, after = before[: len(early) - 1], after[: len(late) - 1]
+    ends = _ends(after, source_after, late_budgets, max_gap, seed_words)
     passages = (
         Passage(match.start - back, match.end + on, match.source_start - behind, match.source_end + ahead, edits)
         for back, behind, early_edits in _ends(before, source_before, early_budgets, max_gap, seed_words)
@@ -171,18 +174,39 @@ def _flanks(words: Sequence, start: int, end: int, length: int) -> tuple[Sequenc
     return words[max(start - length, 0) : start][::-1], words[end : end + length]
 
 
-def _most_gains(text: Sequence, source: Sequence, edit_share: float) -> np.ndarray:
-    """For each prefix, a bound on its share of edits less its edits: a word that the source lacks always takes one."""
-    held = np.frombuffer(bytes([0, *map(set(source).__contains__, text)]), np.uint8)
-    return held.cumsum(dtype=float) - (1 - edit_share) * np.arange(len(held))
-
+def _most_gains(text: Sequence, source: Sequence, edit_share: float, budget: int) -> np.ndarray:
+    """For each prefix that `budget` edits could reach, a bound on its share of edits less its edits.
 
-def _budgets(gains: np.ndarray, others: np.ndarray, missing: int, edit_share: float) -> np.ndarray:
-    """For each prefix of one side, the most edits that it, its sequel and the other side could ever pay for."""
-    words, beyond = np.arange(len(gains)), np.full(max(len(others), missing + 1), -np.inf)
+    It takes an edit for each word outside its longest common subsequence with as long a prefix of the source. Those
+    are computed in bit-parallel columns (Crochemore et al., 2001).
+    """
+    places: dict[Hashable, int] = {}
+    for place, word in enumerate(source[: len(text)]):
+        places[word] = places.get(word, 0) | 1 << place
+    column, prefix, edits = -1, 0, [0]
+    for word in text:
+        agreeing, prefix = column & places.get(word, 0), 2 * prefix + 1
+        column = (column + agreeing) | (column - agreeing)
+        if (least := (column & prefix).bit_count()) > budget:
+            break
+        edits.append(least)
+    return edit_share * np.arange(len(edits)) - edits
+
+
+def _credits(gains: np.ndarray, others: np.ndarray, missing: int, spare: float) -> np.ndarray:
+    """For each prefix of one side, the most that the rest of a passage that ends there gains; -inf if none can."""
+    beyond = np.full(max(len(others), missing + 1), -np.inf)
     beyond[: len(others)] = np.maximum.accumulate(others[::-1])[::-1]
-    totals = gains + beyond[np.maximum(missing - words, 0)]
-    return np.maximum.accumulate(totals[::-1])[::-1] - gains + edit_share * words
+    credits = beyond[np.maximum(missing - np.arange(len(gains)), 0)] + spare
+    return np.where(gains + credits >= 0, credits, -np.inf)
+
+
+def _budgets(text: Sequence, source: Sequence, credits: np.ndarray, edit_share: float) -> np.ndarray:
+    """For each prefix, the most edits that could ever be paid for: a later word that the source lacks takes another."""
+    held = np.frombuffer(bytes([0, *map(set(source).__contains__, text[: len(credits) - 1])]), np.uint8)
+    shares = edit_share * np.arange(len(credits))
+    gains = held.cumsum(dtype=float) - np.arange(len(credits)) + shares
+    return np.maximum.accumulate((gains + credits)[::-1])[::-1] - gains + shares
 
 
 def _ends(
@@ -229,19 +253,22 @@ def _extend(text: Sequence, source: Sequence, at: int, source_at: int, step: int
     costs 1.
     """
     room, source_room = (len(text) - at, len(source) - source_at) if step > 0 else (at + 1, source_at + 1)
-    best, best_gain = (0, 0, 0), 0.0
-    frontier, edits = {0: 0}, 0
-    while frontier and edits <= best[2] + _PATIENCE:
-        following: dict[int, int] = {}
-        for shift, words in frontier.items():
-            limit = min(room, source_room - shift)
-            if words > limit:
+    best, best_gain, reached, edits = (0, 0, 0), -1.0, [0], 0
+    while edits <= best[2] + _PATIENCE:
+        following = [-1] * (len(reached) + 2)
+        for diagonal, words in enumerate(reached):
+            shift = diagonal - edits
+            limit = room if room < source_room - shift else source_room - shift
+            if not 0 <= words <= limit:
                 continue
             while words < limit and text[at + step * words] == source[source_at + step * (words + shift)]:
                 words += 1
-            if edits == 0 or edit_share * words - edits > best_gain:
+            if edit_share * words - edits > best_gain:
                 best, best_gain = (words, words + shift, edits), edit_share * words - edits
-            for next_shift, reach in ((shift, words + 1), (shift - 1, words + 1), (shift + 1, words)):
-                following[next_shift] = max(reach, following.get(next_shift, 0))
-        frontier, edits = following, edits + 1
+            if following[diagonal] <= words:
+                following[diagonal] = words + 1
+            if following[diagonal + 1] <= words:
+                following[diagonal + 1] = words + 1
+            following[diagonal + 2] = words
+        reached, edits = following, edits + 1
     return best

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import merge_ranges, offsets_of, ranges, run_starts
+from ledgerline.llm.arrays import ranges, run_starts
 from ledgerline.llm.chaining import TOLERANCE, Match, align, chains, core_words, passage_through
 from ledgerline.llm.corpus import (
     Columns,
@@ -30,6 +30,7 @@ from ledgerline.llm.corpus import (
     spread,
     with_ids,
 )
+from ledgerline.llm.flanks import FLANK_WORDS, Core
 from ledgerline.llm.seeds import Runs, seed_hits
 from ledgerline.llm.words import split_words
 from ledgerline.sources.scratch import Steps, materialize
@@ -58,7 +59,22 @@ class PassageRule:
     @property
     def seed_words(self) -> int:
         """The longest exact run that every passage is sure to keep, however its edits are spread: 4 by default."""
-        return max(math.ceil((self.min_words + 1) / (self.edit_share * self.min_words + 1) - TOLERANCE) - 1, 1)
+        sure = math.ceil((self.min_words + 1) / (self.edit_share * self.min_words + 1) - TOLERANCE) - 1
+        return min(max(sure, 1), _LEAST_WORDS - 2 * FLANK_WORDS)
+
+    @property
+    def core(self) -> Core:
+        """What some seed of every passage has around it: by default 7 agreeing words past one edit, and 10 past two.
+
+        Edits cut a passage into runs, and the best two or three neighbouring runs have at least their share of words.
+        """
+
+        def beside_seed(runs: int) -> int:
+            edits = {words: int(self.edit_share * words + TOLERANCE) for words in range(self.min_words, self.reach)}
+            least = min(math.ceil((words - count) / math.ceil((count + 1) / runs)) for words, count in edits.items())
+            return min(max(least - self.seed_words, 0), FLANK_WORDS - 2)
+
+        return Core(self.seed_words, beside_seed(2), beside_seed(3))
 
     @property
     def reach(self) -> int:
@@ -70,10 +86,10 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     """One row for each document that repeats passages of documents with smaller ids.
 
     Words lie between white space, with A-Z lower-cased. Every exact repeat of `rule.min_words` is found, however
-    many documents hold it. An edited one always keeps runs of `rule.seed_words`, and is found from a single one that
-    first occurs in its source, or from two that first occur together there. So it can be missed only if each of those
-    runs, and each two within `rule.reach`, lead to some other earlier text that is too short or too different to
-    count. What a document repeats only of itself stays.
+    many documents hold it. An edited one always keeps a `rule.core`, and is found from a single one whose seed, alone
+    or with its next words, first occurs in its source, or from two that first occur together there. So it can be missed
+    only if each of its cores, and each two within `rule.reach`, lead to some other earlier text that is too short or
+    too different to count. What a document repeats only of itself stays.
 
     The row has the `doc_id`, its `passages`, the number of `removed_words` in them, and the `remainder` of the text
     without them. A passage has its characters from `start` up to `end`, its `words`, the `source_id` of the earlier
@@ -85,7 +101,7 @@ def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     """
     texts = spread(ids_and_texts(one_per_id(docs)).where("doc_id IS NOT NULL"))
     with Steps() as steps:
-        hits = seed_hits(texts, rule.seed_words, rule.min_words, rule.max_gap, rule.reach, steps)
+        hits = seed_hits(texts, rule.core, rule.min_words, rule.max_gap, rule.reach, steps)
         chained, documents = steps.store_measuring(map_batches(hits, partial(_chain, rule), _CHAINS))
         wanted = chained.selectExpr("doc_id", "inline(chains)")
         sources, source_count = steps.store_measuring(wanted.select("source").distinct())
@@ -123,7 +139,7 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame, length_column: str | None =
 def _chain(rule: PassageRule, docs: pa.RecordBatch) -> Columns:
     """The chains of each document that are worth aligning, with the pages of the source that they may reach."""
     ids, runs = docs["doc_id"].to_numpy(), Runs.of(docs["hits"])
-    runs = _promising(rule, runs.take(runs.sources != ids[runs.rows]))
+    runs = runs.take(runs.sources != ids[runs.rows])
     table = np.column_stack([runs.rows, runs.starts, runs.source_starts, runs.ends - runs.starts, runs.sources])
     found, overlap, reach = {}, rule.seed_words // 2, rule.reach
     for row, own in groupby(table.tolist(), key=lambda run: run[0]):
@@ -138,26 +154,6 @@ def _chain(rule: PassageRule, docs: pa.RecordBatch) -> Columns:
     return {"doc_id": list(found), "chains": list(found.values())}
 
 
-def _promising(rule: PassageRule, runs: Runs) -> Runs:
-    """The runs in stretches where earlier documents, taken together, hold as many seeds as a passage must keep.
-
-    An edit spoils at most `seed_words` seeds, so no other stretch can be a passage (Jokinen and Ukkonen, 1991).
-    """
-    size = rule.seed_words
-    density, slack = 1 - size * rule.edit_share, size * rule.edit_share * (size - 1) + TOLERANCE
-    first, ends = merge_ranges(runs.starts, runs.ends - size + 1, runs.rows)
-    rows, starts = runs.rows[first], runs.starts[first]
-    held, width = offsets_of(ends - starts), ends.max(initial=0) + 1
-    opening, closing = held[:-1] - density * starts, held[1:] - density * ends
-    # For each range of seeds, the stop of the longest stretch of ranges from it on that is dense enough.
-    stops, cuts = np.zeros(len(rows), int), [*np.flatnonzero(run_starts(rows)).tolist(), len(rows)]
-    for row in map(slice, cuts, cuts[1:]):
-        stops[row] = row.stop - np.maximum.accumulate(closing[row][::-1]).searchsorted(opening[row] - slack)
-    stops[held[stops] - held[:-1] < density * (rule.min_words - size + 1) - slack] = 0
-    inside = np.maximum.accumulate(stops) > np.arange(len(rows))
-    return runs.take(inside[(rows * width + starts).searchsorted(runs.rows * width + runs.starts, "right") - 1])
-
-
 def _needed(runs: list[tuple[Match, int]], min_words: int) -> Iterator[tuple[Match, int]]:
     """Of sorted runs and their sources: the fewest long ones that cover all long ones, and what lies outside those.
 
@@ -216,9 +212,9 @@ def _passages(rule: PassageRule, document: dict, words: list[int]) -> Iterator[t
         matches = [Match(start, source_start - skipped, length) for start, source_start, length in chain["matches"]]
         source = source.tolist()
         through = cache(lambda match: passage_through(match, words, source, *limits, rule.seed_words))
-        # Most lone seeds agree by chance, and are quickest to rule out this way.
-        lone = len(matches) == 1 and matches[0].length < rule.min_words and not cut[matches[0].start]
-        if lone and not through(matches[0]):
+        # Most short chains are stock phrases, and are quickest to rule out this way.
+        short = matches[-1].end - matches[0].start < rule.min_words and not cut[matches[0].start]
+        if short and not any(map(through, matches)):
             continue
         for passage in align(matches, words, source, *limits):
             cut[passage.start : passage.end] = True

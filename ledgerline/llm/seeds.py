@@ -1,38 +1,46 @@
-"""Finds the exact runs of words that documents share, from seeds that are joined to their first occurrence.
+"""Finds the exact runs of words that documents share, from seeds that are joined to their first occurrences.
 
-Matching an occurrence with the first alone, and not with all others, keeps the join as small as its input however
+Matching an occurrence with a few first ones, and not with all others, keeps the join as small as its input however
 common a seed is. There are several kinds of seeds:
 
-- Every run of `seed_words` is a *short* seed.
+- Every run of `seed_words` is a *short* seed. In a large corpus most of these recur by chance, so each travels with
+  its flanks. It meets the seed's first occurrence, the first with the same flank, and the first with the same next
+  words past one edit. It hits the earliest of these that agrees with it as the core of a passage would, and any
+  later one that agrees clearly further.
 - A long repeat can still be hidden if its parts each occur in yet earlier documents. So wherever a whole window of
   `min_words` is made of shared seeds that do not lead to one earlier place, that window is a *long* seed.
-- An edit spoils long seeds. So any two short seeds within reach of each other that do not lead to one earlier place
-  are a *paired* seed, which leads to the first document that holds both, whatever lies between them.
+- An edit spoils long seeds. So any two hits within reach of each other that do not lead to one earlier place are a
+  *paired* seed, which leads to the first document that holds both, whatever lies between them.
 
-A row for each seed would shuffle many times the size of the text, so seeds and hits travel as packed arrays: seeds to
-a *zone* of their hashes, and hits to a zone of their documents.
+Seeds travel as parcels to a zone of their hashes, very common ones to several, and hits to a zone of their documents.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import merge_ranges, offsets_of, pack, ranges, run_starts, scramble, unpack
+from ledgerline.llm.arrays import GOLDEN, merge_ranges, offsets_of, ranges, rows_of, run_starts, scramble
 from ledgerline.llm.corpus import Columns, map_batches, map_groups, map_slices, with_ids
+from ledgerline.llm.crowds import Crowds, Occurrences
+from ledgerline.llm.flanks import Core, agreement, flanks_of
 from ledgerline.llm.words import SPACE, Words, split_words, utf8_bytes, window_hashes
+from ledgerline.llm.zones import PARCELS, ZONE_ENTRIES, parcels, unpacked, zone_count
 from ledgerline.sources.scratch import Steps
 
-_ZONE_SEEDS = 2**20
-_PARCELS = "zone long, columns array<binary>"
+# Short seeds are matched in this many portions of their hashes, so that only one portion is on disk at a time.
+_PORTIONS = 2
+# Among many copies of a phrase, some always agree for a word or two beyond it by accident.
+_FURTHER_WORDS = 3
 _HITS = "doc_id long, hits array<struct<start int, length int, source long, source_start int>>"
 
-Seeds = tuple[np.ndarray, np.ndarray, np.ndarray]
-"""The hash of each seed, its row in a batch, and the word at which it starts."""
+Seeds = tuple[np.ndarray, ...]
+"""The hash of each seed, its row in a batch, the word at which it starts and, for short seeds, its two flanks."""
 
 
 class Runs(NamedTuple):
@@ -65,24 +73,24 @@ class Runs(NamedTuple):
         return self.take((self.sources != ids[self.rows]) | (self.source_starts != self.starts))
 
 
-def seed_hits(texts: DataFrame, seed_words: int, min_words: int, max_gap: int, reach: int, steps: Steps) -> DataFrame:
+def seed_hits(texts: DataFrame, core: Core, min_words: int, max_gap: int, reach: int, steps: Steps) -> DataFrame:
     """For each `doc_id`, the `hits` of its seeds that other documents hold too; `Runs.of` reads them.
 
-    Every window of `seed_words` or `min_words` that a document with a smaller id holds lies within one run to such a
-    document.
+    Every window of `min_words` that a document with a smaller id holds lies within one run to such a document.
     """
-    words = map_slices(texts, _count_words, "words long").agg(F.sum("words")).first()[0]
-    short = _hits(texts, partial(_short_seeds, seed_words), words, seed_words, steps)
+    words, seed_words = map_slices(texts, _count_words, "words long").agg(F.sum("words")).first()[0], core.seed_words
+    portions = [partial(_short_seeds, seed_words, portion) for portion in range(_PORTIONS)]
+    short = _hits(texts, portions, core, words, seed_words, steps)
     shared_words = F.expr("aggregate(hits, 0L, (words, hit) -> words + hit.length)")
     dense = short.where(shared_words >= min_words)
     documents, words = dense.agg(F.count("*"), F.sum(shared_words)).first()
     suspects = with_ids(texts, dense.select("doc_id"), documents).join(dense, "doc_id")
-    long = _hits(suspects, partial(_long_seeds, min_words), words, min_words, steps)
+    long = _hits(suspects, [partial(_long_seeds, min_words)], core, words, min_words, steps)
     partners = partial(_partners, seed_words, max_gap, reach)
     scattered = map_batches(short, partial(_count_pairs, partners), f"{_HITS}, pairs long").where("pairs > 0")
     scattered, pairs = steps.store_measuring(scattered, F.sum("pairs"))
     scan = partial(map_batches, cut=_pair_slices)
-    paired = _hits(scattered, partial(_paired_seeds, partners), pairs, seed_words, steps, scan)
+    paired = _hits(scattered, [partial(_paired_seeds, partners)], core, pairs, seed_words, steps, scan)
     steps.drop(scattered)
     return _with_hits(_with_hits(short, long), paired)
 
@@ -94,53 +102,99 @@ def _with_hits(hits: DataFrame, more: DataFrame) -> DataFrame:
 
 def _hits(
     documents: DataFrame,
-    seeds_of: Callable[[pa.RecordBatch], Seeds],
+    portions: list[Callable[[pa.RecordBatch], Seeds]],
+    core: Core,
     count: int | None,
     length: int,
     steps: Steps,
     scan: Callable[..., DataFrame] = map_slices,
 ) -> DataFrame:
-    """The hits of about `count` seeds of `length` words, made of each batch into which `scan` cuts documents."""
-    zones = (count or 0) // _ZONE_SEEDS + documents.sparkSession.sparkContext.defaultParallelism
-
-    def send(docs: pa.RecordBatch) -> Columns:
-        seeds, rows, starts = seeds_of(docs)
-        return _parcels(zones, seeds, seeds, docs["doc_id"].to_numpy()[rows], starts)
-
-    hits = map_groups(scan(documents, send, _PARCELS), ["zone"], lambda zone: _match(zones, zone), _PARCELS)
-    return steps.store(map_groups(hits, ["zone"], lambda zone: _gather(length, zone), _HITS))
+    """The hits of about `count` seeds of `length` words, which each portion makes of the batches that `scan` cuts."""
+    zones, matched = zone_count(documents.sparkSession, (count or 0) // len(portions)), []
+    for seeds_of in portions:
+        occurrences = partial(_occurrences, seeds_of)
+        crowds = Crowds.among(documents, scan, occurrences)
+        sent = scan(documents, partial(_send, zones, crowds, occurrences), PARCELS)
+        if len(crowds.seeds):
+            sent = sent.union(crowds.elders(documents, scan, occurrences, partial(_keys, core), zones))
+        matched.append(steps.store(map_groups(sent, ["zone"], partial(_match, zones, core, crowds), PARCELS)))
+    hits = steps.store(map_groups(reduce(DataFrame.union, matched), ["zone"], partial(_gather, length), _HITS))
+    steps.drop(*matched)
+    return hits
+
+
+def _occurrences(seeds_of: Callable[[pa.RecordBatch], Seeds], docs: pa.RecordBatch) -> list[np.ndarray]:
+    seeds, rows, *details = seeds_of(docs)
+    return [seeds, docs["doc_id"].to_numpy()[rows], *details]
+
+
+def _send(zones: int, crowds: Crowds, occurrences: Occurrences, docs: pa.RecordBatch) -> Columns:
+    columns = occurrences(docs)
+    return parcels(zones, crowds.routes(*columns[:2]), *columns)
+
+
+def _match(zones: int, core: Core, crowds: Crowds, zone: pa.Table) -> Columns:
+    """Give the occurrences of each seed that several documents hold their first one or, with flanks, those alike."""
+    seeds, ids, starts, *flanks = unpacked(zone)
+    shared, recurring = crowds.holds(seeds), _may_recur(seeds)
+    shared[recurring] |= _is_shared(_earliest(seeds[recurring]), ids[recurring])
+    order = np.flatnonzero(shared)[np.lexsort((starts[shared], ids[shared]))]
+    ids, starts, seeds, *flanks = ids[order], starts[order], *[some[order].view(np.uint64) for some in (seeds, *flanks)]
+    own, partners = _alike(core, crowds, ids, seeds, flanks) if flanks else (np.arange(len(ids)), _earliest(seeds))
+    return parcels(zones, scramble(ids[own].view(np.uint64)), ids[own], starts[own], ids[partners], starts[partners])
+
+
+def _keys(core: Core, seeds: np.ndarray, *flanks: np.ndarray) -> np.ndarray:
+    """For each occurrence: its seed, and that with the next words of either flank in each way to skip one of them."""
+    gapped = [scramble(seeds + side)[:, None] + core.gapped_keys(flank) * GOLDEN for side, flank in enumerate(flanks)]
+    return np.column_stack([seeds, *gapped])
+
+
+def _alike(
+    core: Core, crowds: Crowds, ids: np.ndarray, seeds: np.ndarray, flanks: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each occurrence with the earliest of its first ones that agrees as a core does, and any that agree much further.
+
+    The first with a flank that others share, or may share in another lane, is paired with itself, which tells its
+    document where to make long seeds.
+    """
+    keys, copied = _keys(core, seeds, *flanks), crowds.holds(seeds)
+    firsts = [_earliest(keys.ravel()).reshape(keys.shape) // keys.shape[1]]
+    for flank in flanks:
+        firsts.append(_earliest(seeds + flank * GOLDEN))
+        copied |= _is_shared(firsts[-1], ids)
+    firsts = np.sort(np.column_stack(firsts))
+    own, places = np.nonzero((np.diff(firsts, prepend=-1) > 0) & (firsts < _earliest(ids)[:, None]))
+    partners = firsts[own, places]
+    words = agreement(*[[flank[side] for flank in flanks] for side in (own, partners)])
+    own, partners, words = (column[words >= core.past_two_edits] for column in (own, partners, words))
+    wanted = run_starts(own) | (words >= words[own.searchsorted(own)] + _FURTHER_WORDS)
+    copied[own] = False
+    return np.append(own[wanted], np.flatnonzero(copied)), np.append(partners[wanted], np.flatnonzero(copied))
 
 
-def _parcels(zones: int, hashes: np.ndarray, *columns: np.ndarray) -> Columns:
-    """Share out 64-bit columns among zones by the leading bits of `hashes`."""
-    targets = ((hashes >> 32) * zones >> 32).astype(np.min_scalar_type(zones))
-    order = np.argsort(targets, kind="stable")
-    cuts = np.flatnonzero(run_starts(targets[order]))
-    parts = [map(pack, np.split(column.view(np.uint64)[order], cuts)[1:]) for column in columns]
-    return {"zone": targets[order[cuts]].astype(np.int64), "columns": list(zip(*parts))}
+def _may_recur(seeds: np.ndarray) -> np.ndarray:
+    """The positions of the seeds whose low 32 bits another has too, which one plain sort finds."""
+    placed = np.sort(seeds << 32 | np.arange(len(seeds)))
+    opens = run_starts(placed >> 32)
+    return placed[~(opens & np.append(opens[1:], True))] & 0xFFFFFFFF
 
 
-def _unpacked(zone: pa.Table) -> list[np.ndarray]:
-    return [np.concatenate(list(map(unpack, parts))).view(np.int64) for parts in zip(*zone["columns"].to_pylist())]
+def _earliest(keys: np.ndarray) -> np.ndarray:
+    """For each key, the first position that has it."""
+    codes = pd.factorize(keys)[0]
+    return np.flatnonzero(run_starts(np.maximum.accumulate(codes)))[codes]
 
 
-def _match(zones: int, zone: pa.Table) -> Columns:
-    """Give each occurrence of a seed that several documents hold the place where it first occurs."""
-    seeds, ids, starts = _unpacked(zone)
-    order = np.argsort(seeds)
-    opens = run_starts(seeds[order])
-    recurring = ~(opens & np.append(opens[1:], True))
-    order, opens = order[recurring], opens[recurring]
-    ids, starts, cuts, groups = ids[order], starts[order], np.flatnonzero(opens), np.cumsum(opens) - 1
-    sources = np.minimum.reduceat(ids, cuts)[groups]
-    source_starts = np.minimum.reduceat(np.where(ids == sources, starts, starts.max(initial=0)), cuts)[groups]
-    shared = np.maximum.reduceat(ids, cuts)[groups] > sources
-    hits = [column[shared] for column in (ids, starts, sources, source_starts)]
-    return _parcels(zones, scramble(hits[0].view(np.uint64)), *hits)
+def _is_shared(earliest: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether the positions with the same earliest one belong to several documents."""
+    shared = np.zeros(len(ids), bool)
+    shared[earliest[ids != ids[earliest]]] = True
+    return shared[earliest]
 
 
 def _gather(length: int, zone: pa.Table) -> Columns:
-    ids, starts, sources, source_starts = _unpacked(zone)
+    ids, starts, sources, source_starts = unpacked(zone)
     ids, starts, ends, sources, source_starts = Runs(ids, starts, starts + length, sources, source_starts).merged()
     fields = starts.astype(np.int32), (ends - starts).astype(np.int32), sources, source_starts.astype(np.int32)
     hits = pa.StructArray.from_arrays(fields, ["start", "length", "source", "source_start"])
@@ -153,9 +207,13 @@ def _count_words(docs: pa.RecordBatch) -> Columns:
     return {"words": [np.count_nonzero(utf8_bytes(docs["text"])[0] <= SPACE) + len(docs)]}
 
 
-def _short_seeds(seed_words: int, docs: pa.RecordBatch) -> Seeds:
+def _short_seeds(seed_words: int, portion: int, docs: pa.RecordBatch) -> Seeds:
     words = split_words(docs["text"])
-    return _windows(words, seed_words, ranges(words.offsets[:-1], np.maximum(words.counts - seed_words + 1, 0)))
+    seeds, offsets = words.ngrams(seed_words)
+    chosen = np.flatnonzero(seeds.astype(np.uint16) % _PORTIONS == portion)
+    rows = rows_of(offsets)[chosen]
+    starts = chosen - offsets[rows]
+    return seeds[chosen], rows, starts, *flanks_of(words, docs["doc_id"].to_numpy(), rows, starts, seed_words)
 
 
 def _long_seeds(min_words: int, docs: pa.RecordBatch) -> Seeds:
@@ -207,11 +265,16 @@ def _count_pairs(partners: Callable, docs: pa.RecordBatch) -> Columns:
 
 def _pair_slices(docs: pa.RecordBatch) -> Iterator[slice]:
     before = offsets_of(docs["pairs"].to_numpy())[:-1]
-    cuts = [*np.flatnonzero(run_starts(before // _ZONE_SEEDS)).tolist(), len(docs)]
+    cuts = [*np.flatnonzero(run_starts(before // ZONE_ENTRIES)).tolist(), len(docs)]
     return map(slice, cuts, cuts[1:])
 
 
 def _paired_seeds(partners: Callable, docs: pa.RecordBatch) -> Seeds:
+    """A seed is paired once with each different partner, however often a repetitive text has that within reach."""
     (hashes, rows, starts), firsts, counts = partners(docs)
-    pairs = scramble(np.repeat(scramble(hashes), counts) + hashes[ranges(firsts, counts)])
-    return pairs, np.repeat(rows, counts), np.repeat(starts, counts)
+    order, previous = np.argsort(hashes, kind="stable"), np.zeros(len(hashes), int)
+    previous[order] = np.where(run_starts(hashes[order]), -1, np.roll(order, 1))
+    own, others = rows_of(offsets_of(counts)), ranges(firsts, counts)
+    is_new = previous[others] < firsts[own]
+    own, others = own[is_new], others[is_new]
+    return scramble(scramble(hashes)[own] + hashes[others]), rows[own], starts[own]

@@ -3,12 +3,17 @@
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from ledgerline.llm import crowds, seeds
 from ledgerline.llm.chaining import Match, align, chain_scores, chains
 from ledgerline.llm.passages import PassageRule, cut_repeats, find_repeats, repeat_report
+from ledgerline.llm.seeds import seed_hits
+from ledgerline.llm.zones import unpacked
+from ledgerline.sources.scratch import Steps
 from tests.llm.corpora import edited, levenshtein, prose, table, with_clashes, words_of
 from tests.tables import bag
 
@@ -154,3 +159,66 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "a"), (2, "a")]])
 def test_nothing_to_find(spark, rows):
     assert find_repeats(table(spark, rows)).collect() == []
+
+
+def test_an_earlier_fragment_with_all_of_a_copys_seeds_does_not_hide_it(spark):
+    # Made-up passages: most of each, then the whole, then a deliberately corrupted copy.
+    texts = []
+    for seed in range(10):
+        passage = prose(60, seed)
+        copy = [f"new{seed}" if place in (49, 53, 57) else word for place, word in enumerate(passage)]
+        texts += [passage[:49], passage, copy]
+    found = find_repeats(table(spark, enumerate(map(" ".join, texts)))).collect()
+    assert {row.doc_id: row.passages[0].source_id for row in found} == {copy: copy - 1 for copy in range(2, 30, 3)}
+
+
+def test_seeds_that_recur_by_chance_are_no_hits_and_hide_no_copy(spark):
+    # Made-up texts of so few different words that most seeds recur, then deliberately corrupted copies of some.
+    draw, vocabulary, rule = random.Random(0), prose(16, 0), PassageRule()
+    texts = [draw.choices(vocabulary, k=100) for _ in range(600)]
+    with Steps() as steps:
+        hits = seed_hits(table(spark, enumerate(map(" ".join, texts))), rule.core, 50, rule.max_gap, rule.reach, steps)
+        assert hits.selectExpr("sum(size(hits))").first()[0] < 600
+    texts += [edited(text[20:80], 9, seed) for seed, text in enumerate(texts[-30:])]
+    found = find_repeats(table(spark, enumerate(map(" ".join, texts)))).collect()
+    assert sorted(row.doc_id for row in found) == list(range(600, 630))
+
+
+def test_no_spread_of_edits_leaves_a_passage_without_a_core():
+    """Finds, over all lengths of runs, the most agreeing words that a text without a core can have."""
+    seed, past_one, past_two = PassageRule().core
+
+    def is_core(a, b, run, c, d):
+        return run >= seed and run + max(b, c) >= seed + past_one and run + max(a + b, b + c, c + d) >= seed + past_two
+
+    most = {(0, 0, 0, 0): 0}
+    for edits in range(25):
+        longer = {}
+        for (runs, words), run in product(most.items(), range(seed + past_two)):
+            if not is_core(*runs, run):
+                longer[*runs[1:], run] = max(words + run, longer.get((*runs[1:], run), 0))
+        most = longer
+        ended = [words for runs, words in most.items() if not is_core(*runs, 0) and not is_core(*runs[1:], 0, 0)]
+        assert max(ended) + edits < max(50, 5 * edits)
+
+
+def test_a_phrase_in_every_document_crowds_no_zone_and_changes_no_result(spark, monkeypatch):
+    phrase, passage = prose(4, 0), prose(60, 1)
+    texts = [passage[:35], passage[25:]]
+    texts += [phrase * 5 + edited(passage, seed % 3, seed) * (seed % 10 == 0) for seed in range(600)]
+    docs, sent, group = table(spark, enumerate(map(" ".join, texts))), [], seeds.map_groups
+    expected = sorted(find_repeats(docs).collect())
+
+    def record(parcels, *rest):
+        if not sent:
+            sent.extend(unpacked(pa.Table.from_pandas(zone))[0] for _, zone in parcels.toPandas().groupby("zone"))
+        return group(parcels, *rest)
+
+    monkeypatch.setattr(seeds, "map_groups", record)
+    monkeypatch.setattr(seeds, "_PORTIONS", 1)
+    monkeypatch.setattr(seeds, "zone_count", lambda *_: 64)
+    monkeypatch.setattr(crowds, "_SAMPLE_ONE_IN", 1)
+    monkeypatch.setattr(crowds, "_LANE_ENTRIES", 20)
+    assert sorted(find_repeats(docs).collect()) == expected and len(expected) >= 59
+    # Unsplit, each of the phrase's four seeds would bring a sixth of all occurrences to one zone.
+    assert max(map(len, sent)) < sum(map(len, sent)) / 20
