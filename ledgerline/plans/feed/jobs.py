@@ -1,6 +1,8 @@
 """Entry points of the feed jobs. Each reads its inputs from `data_dir` and returns its result.
 
-An output location that is left out becomes a new folder under the session's checkpoint folder.
+An output location that is left out becomes a new folder under the session's checkpoint folder. A CSV record that
+cannot be read stops a load, unless a `quarantine` table is named: that then lists each with its file and line, and the
+load goes on if they are no more than the share `max_unreadable` of all records.
 """
 
 from collections.abc import Sequence
@@ -16,6 +18,7 @@ from ledgerline.sources.tables import Table, content_digest, publish
 
 # The load time that applies unless a caller names another.
 LOADED_AT = datetime(2021, 12, 1, 17, 30)
+MAX_UNREADABLE = 0.001
 
 
 def feed_download_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +27,17 @@ def feed_download_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_csv_load(
-    spark: SparkSession, data_dir: str, *, deliveries: Sequence[str], target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: Sequence[str],
+    target: str | None = None,
+    quarantine: str | None = None,
+    max_unreadable: float = MAX_UNREADABLE,
 ) -> DataFrame:
     """Ingest CSV deliveries that have landed below `data_dir` into a table stored by quarter."""
-    return loading.ingest_csv(spark, [f"{data_dir}/{name}" for name in deliveries], target)
+    locations = [f"{data_dir}/{name}" for name in deliveries]
+    return loading.ingest_csv(spark, locations, target, _quarantine(quarantine, max_unreadable))
 
 
 def drug_snapshot_load(
@@ -56,9 +66,12 @@ def publisher_feed_load(
     rejects: str | None = None,
     loaded_at: datetime = LOADED_AT,
     url: str | None = None,
+    quarantine: str | None = None,
+    max_unreadable: float = MAX_UNREADABLE,
 ) -> DataFrame:
     """`drug_snapshot_load` straight from the publisher's CSV file, or a folder of such files."""
-    return _load_snapshot(loading.read_publisher_csv(spark, csv_location), stage, target, rejects, loaded_at, url)
+    lines = loading.read_publisher_csv(spark, csv_location, _quarantine(quarantine, max_unreadable))
+    return _load_snapshot(lines, stage, target, rejects, loaded_at, url)
 
 
 def snapshot_publish_rollback(
@@ -113,6 +126,10 @@ def feed_master_upsert(spark: SparkSession, data_dir: str, *, target: str | None
     return changes.master_list(master)
 
 
+def _quarantine(path: str | None, max_share: float) -> loading.Quarantine | None:
+    return loading.Quarantine(path, max_share) if path else None
+
+
 def _load_snapshot(
     lines: DataFrame, stage: str | None, target: str | None, rejects: str | None, loaded_at: datetime, url: str | None
 ) -> DataFrame:

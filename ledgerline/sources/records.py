@@ -41,37 +41,38 @@ class Records(NamedTuple):
     headers: DataFrame
     """The `file` and `text` of each file's first record."""
     rows: DataFrame
-    """The same of all others."""
+    """The same of all others, with the `line` on which each starts, counted from 1."""
     paths: DataFrame
-    """The `path` of each `file`, to name it in an error."""
+    """The `path` of each `file`. It comes from the listing, so no file is opened for it."""
 
-    def path_of(self, file: int) -> str:
-        """Where a file lies."""
-        return self.paths.where(F.col("file") == file).first()["path"]
 
+def path_of(paths: DataFrame, file: int) -> str:
+    """Where one file lies, to name it in an error."""
+    return paths.where(F.col("file") == file).first()["path"]
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> Records:
-    """The records of UTF-8 files, or folders of them, whose lines end in LF or CRLF. Empty lines are no records."""
-    text = spark.read.text(list(paths), lineSep="\n").selectExpr(
-        "xxhash64(_metadata.file_path) AS file",
-        "_metadata.file_block_start AS split",
-        "make_valid_utf8(value) AS text",
-        "_metadata.file_path AS path",
-    )
-    lines = materialize(_follow_quotes(text.drop("path")))
+
+def read_records(spark: SparkSession, locations: Sequence[str]) -> Records:
+    """The records of UTF-8 files, or folders of them, whose lines end in LF or CRLF. Empty lines are no records.
+
+    A file that ends inside quotes is refused before its lines are joined, since most of it might make one record.
+    """
+    file, locations = "xxhash64(_metadata.file_path) AS file", list(locations)
+    paths = spark.read.format("binaryFile").load(locations).selectExpr(file, "_metadata.file_path AS path")
+    text = spark.read.text(locations, lineSep="\n")
+    text = text.selectExpr(file, "_metadata.file_block_start AS split", "make_valid_utf8(value) AS text")
+    lines = materialize(_follow_quotes(text))
     splits, unclosed = materialize_measuring(_settle_splits(lines), F.min(F.when(F.col("unclosed"), F.col("file"))))
+    if unclosed is not None:
+        raise MalformedFile(f"{path_of(paths, unclosed)} ends inside a quoted value")
     placed = lookup(lines, splits, ["file", "split"], "inner").withColumns(
         {name: F.getbit(name, F.col("opens_in")) == 1 for name in ("starts_in", "ends_in")}
     )
-    placed = placed.withColumn("number", F.col("number") + F.col("lines_before") - F.col("header_line"))
-    records = placed.where("NOT (starts_in OR ends_in)").select("file", "number", "text")
+    before = F.col("number") + F.col("lines_before")
+    placed = placed.withColumn("number", F.when(before == F.col("header_line"), 0).otherwise(before + 1))
+    records = placed.where("NOT (starts_in OR ends_in)").selectExpr("file", "number AS line", "text")
     records = records.union(materialize(_stitch(placed.where("starts_in OR ends_in"))))
     records = records.where(~F.col("text").isin("", "\r")).withColumn("text", F.rtrim("text", F.lit("\r")))
-    headers, rows = (records.where(kind).select("file", "text") for kind in ("number = 0", "number != 0"))
-    found = Records(headers, rows, text.select("file", "path"))
-    if unclosed is not None:
-        raise MalformedFile(f"{found.path_of(unclosed)} ends inside a quoted value")
-    return found
+    return Records(records.where("line = 0").drop("line"), records.where("line > 0"), paths)
 
 
 def _follow_quotes(lines: DataFrame) -> DataFrame:

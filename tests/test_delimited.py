@@ -8,10 +8,13 @@ import random
 import pytest
 from pyspark.sql.types import StructType
 
+from ledgerline.plans.feed.jobs import publisher_feed_load
+from ledgerline.plans.feed.layout import FIELDS
 from ledgerline.sources import records
-from ledgerline.sources.delimited import read_csv, write_csv
+from ledgerline.sources.delimited import read_csv, sift_csv, write_csv
 from ledgerline.sources.records import MalformedFile
 from ledgerline.sources.schemas import SchemaMismatch
+from ledgerline.sources.tables import Table
 from tests.tables import bag, plan_of, rows_written
 
 
@@ -84,3 +87,48 @@ def test_a_broken_file_is_refused(tmp_path, read, text, error, message):
     (tmp_path / "feed.csv").write_bytes(text.encode())
     with pytest.raises(error, match=message):
         read().collect()
+
+
+def test_an_unclosed_quote_is_refused_before_the_rest_of_the_file_is_gathered(tmp_path, writes, read):
+    # This file is corrupted on purpose.
+    (tmp_path / "feed.csv").write_text('id,a,b\n1,"x,y\n' + "2,x,y\n" * 100)
+    with pytest.raises(MalformedFile):
+        read()
+    assert not any("collect_list" in rows._jdf.queryExecution().analyzed().toString() for rows, _ in writes)
+
+
+def test_sifting_places_every_record_as_pythons_reader_does(spark, tmp_path, configure):
+    # Every seventh record or so is corrupted on purpose.
+    text, sound, faulty = "\nb,id,a\n", [], []
+    for key, a, b in random_rows(120):
+        damage = {0: ((b, key), "wrong width"), 7: ((b, key, a, ""), "wrong width"), 14: ((b, "1x", a), "bad id")}
+        (values, fault), record = damage.get(key % 21, ((b, key, a), None)), io.StringIO()
+        csv.writer(record, lineterminator="\n").writerow(values)
+        if fault:
+            faulty.append(("feed.csv", text.count("\n") + 1, fault, record.getvalue()[:-1]))
+        else:
+            sound.append((key, a, b))
+        text += record.getvalue()
+    (tmp_path / "feed.csv").write_bytes(text.encode())
+    (tmp_path / "wide.csv").write_text("id,a,b,c\nNA,x,y,z\n7,x,y\n")
+    configure({"spark.sql.files.maxPartitionBytes": "512"})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(records, "materialize_measuring", with_default_splits(records.materialize_measuring, configure))
+        rows, faults = sift_csv(spark, [str(tmp_path)], StructType.fromDDL("id int, a string, b string"))
+    assert bag(rows) == bag([*sound, (None, "x", "y")])
+    named = [(path.rpartition("/")[2], *rest) for path, *rest in faults.collect()]
+    assert bag(named) == bag([*faulty, ("wide.csv", 3, "wrong width", "7,x,y")])
+
+
+def test_a_load_goes_on_only_while_few_records_are_unreadable(spark, tmp_path):
+    # The second record is corrupted on purpose.
+    empty, delivery = "," * (len(FIELDS) - 1), tmp_path / "feed.csv"
+    lines = [f"2021,{quarter},{ndc}{empty}" for quarter, ndc in (("3", "001"), ("Q4", "002"), ("3", "003"))]
+    delivery.write_text("\n".join([",".join(["Year", "Quarter", *FIELDS]), *lines]))
+    places = {"target": str(tmp_path / "snapshot"), "quarantine": str(tmp_path / "quarantine")}
+    with pytest.raises(MalformedFile, match="1 of 3 records"):
+        publisher_feed_load(spark, str(delivery), **places)
+    assert not Table(spark, places["target"]).exists()
+    assert Table(spark, places["quarantine"]).read().drop("path").collect() == [(3, "bad feed_quarter", lines[1])]
+    loaded = publisher_feed_load(spark, str(delivery), **places, max_unreadable=0.5)
+    assert bag(loaded.select("ndc")) == bag([("001",), ("003",)])
