@@ -1,15 +1,17 @@
 """The three estate audits as one run that can be resumed."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.plans.estate.checkout import covered_files, project_files, read_sources
 from ledgerline.plans.estate.code_rules import audit_sources
-from ledgerline.plans.estate.drift import audit_drift
-from ledgerline.plans.estate.usage import audit_usage
+from ledgerline.plans.estate.drift import RootRule, audit_drift, trace_drift
+from ledgerline.plans.estate.source_tree import UNAUDITED_PROJECTS
+from ledgerline.plans.estate.usage import SEARCHED_PROJECTS, UNSEARCHED_PROJECTS, audit_usage, trace_usage
 from ledgerline.sources.inputs import read_input
 from ledgerline.sources.reports import RunStamp, write_report
 from ledgerline.sources.tables import Table
@@ -31,17 +33,58 @@ AUDITS = {
 }
 
 
+@dataclass(frozen=True)
+class Checkout:
+    """A checked-out tree to audit in place of the table `source_files`, with its layout and its projects' roots."""
+
+    path: str
+    layout: Sequence[str]
+    roots: Sequence[RootRule]
+
+    def audits(self) -> dict[str, Audit]:
+        """The audits as they are built from the `location` and `content` of the tree's files."""
+
+        def sources(files: DataFrame) -> DataFrame:
+            return audit_sources(files.join(project_files(files, UNAUDITED_PROJECTS, self.layout), "location"))
+
+        def usage(captures: DataFrame, files: DataFrame) -> DataFrame:
+            covered = covered_files(files, SEARCHED_PROJECTS, UNSEARCHED_PROJECTS)
+            return trace_usage(captures, files.join(covered, "location", "left_semi"))
+
+        drift = partial(trace_drift, rules=self.roots)
+        builds = {"source_audit": sources, "table_usage_audit": usage, "catalog_drift_audit": drift}
+        return {name: replace(AUDITS[name], build=build) for name, build in builds.items()}
+
+    def files(self, table: Table, label: str) -> DataFrame:
+        """The tree's files as they were when they were first stored in the table under that label."""
+        if not table.has(label):
+            table.replace(read_sources(table.spark, self.path), label)
+        return table.written(label)
+
+
 class AuditRun:
     """Audits under one stamp, each appending to the table of its name in `folder`.
 
-    Names and inputs are checked on creation, so a bad call writes nothing.
+    Names and inputs are checked on creation, so a bad call writes nothing. A checkout is listed and read once for all
+    audits, into the table `checkout`. A resumed run thus reports on the same files, even if the branch has moved on.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str, names: Sequence[str], stamp: RunStamp):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        folder: str,
+        names: Sequence[str],
+        stamp: RunStamp,
+        checkout: Checkout | None = None,
+    ):
         if not names or not set(names) <= AUDITS.keys():
             raise ValueError(f"expected audits among {', '.join(AUDITS)}; got {list(names)}")
-        needed = {table for name in names for table in AUDITS[name].inputs}
+        needed = {table for name in names for table in AUDITS[name].inputs if not checkout or table != "source_files"}
         self._inputs = {table: read_input(spark, data_dir, table) for table in sorted(needed)}
+        if checkout:
+            self._inputs["source_files"] = checkout.files(Table(spark, f"{folder}/checkout"), stamp.label)
+        self._audits = checkout.audits() if checkout else AUDITS
         self._reports = {name: Table(spark, f"{folder}/{name}") for name in names}
         self._stamp = stamp
 
@@ -49,7 +92,7 @@ class AuditRun:
         """Write the reports that this run has not written yet, yielding each one's name and row count."""
         for name, table in self._reports.items():
             if not table.has(self._stamp.label):
-                rows = AUDITS[name].build(*[self._inputs[source] for source in AUDITS[name].inputs])
+                rows = self._audits[name].build(*[self._inputs[source] for source in AUDITS[name].inputs])
                 yield name, write_report(rows, table, self._stamp, label=self._stamp.label).row_count
 
     def finish(self) -> DataFrame:

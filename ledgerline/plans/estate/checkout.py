@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.names import matches_wildcard
-from ledgerline.functions.paths import MANIFEST_SUFFIX, file_name, folder_of, folders_above, has_suffix
+from ledgerline.functions.paths import MANIFEST_SUFFIX, SQL_SUFFIX, file_name, folder_of, folders_above, has_suffix
 from ledgerline.operators.joins import lookup
 from ledgerline.plans.estate.source_tree import EXCLUDED_FOLDER, EXCLUDED_TOP_FOLDERS, is_audited
 from ledgerline.sources.file_tree import list_files, read_files
@@ -48,33 +48,48 @@ def in_projects(listed: DataFrame, roots: DataFrame, nearest: bool = False) -> D
     return placed.select("location", "root", file_name("root").alias("project"), path)
 
 
-def read_checkout(
-    spark: SparkSession, checkout: str, except_projects: Sequence[str] = (), layout: Sequence[str] = FLAT_LAYOUT
-) -> DataFrame:
-    """The `project`, `path`, `content` and project `root` of the audited files and the manifests of a checkout.
+def project_files(listed: DataFrame, except_projects: Sequence[str], layout: Sequence[str]) -> DataFrame:
+    """The `location`, `root`, `project` and `path` of those listed files that are audited or are manifests.
 
     Where projects nest, a file belongs to the innermost, and the excluded folders are counted from there. A project's
-    manifests lie directly in its root. No other file is opened.
+    manifests lie directly in its root.
     """
-    listed = list_files(spark, checkout, enter=~_is_dead_end(layout, except_projects))
-    files = in_projects(listed, find_roots(listed, layout), nearest=True)
-    path = F.col("path")
+    files, path = in_projects(listed, find_roots(listed, layout), nearest=True), F.col("path")
     wanted = is_audited(path) | (has_suffix(path, MANIFEST_SUFFIX) & ~path.contains("/"))
-    files = files.where(wanted & ~matches_wildcard("project", *except_projects))
-    return read_files(files, checkout).select("project", "path", "content", "root")
+    return files.where(wanted & ~matches_wildcard("project", *except_projects))
 
 
-def read_covered_files(
-    spark: SparkSession, checkout: str, projects: Sequence[str], except_projects: Sequence[str] = ()
-) -> DataFrame:
-    """The `location` and `content` of each file that is audited in any project above it, once.
+def covered_files(listed: DataFrame, projects: Sequence[str], except_projects: Sequence[str]) -> DataFrame:
+    """The `location` of each listed file that is audited in any project above it, once.
 
     A project is any folder, at any depth, whose name matches one of the shell-style patterns.
     """
-    listed = list_files(spark, checkout, enter=~matches_wildcard(file_name("location"), EXCLUDED_FOLDER))
     roots = find_roots(listed, [f"**/{name}" for name in projects])
     files = in_projects(listed, roots.where(~matches_wildcard(file_name("root"), *except_projects)))
-    return read_files(files.where(is_audited(F.col("path"))).select("location").distinct(), checkout)
+    return files.where(is_audited(F.col("path"))).select("location").distinct()
+
+
+def read_checkout(
+    spark: SparkSession, checkout: str, except_projects: Sequence[str] = (), layout: Sequence[str] = FLAT_LAYOUT
+) -> DataFrame:
+    """The `project`, `path`, `content` and `root` of a checkout's `project_files`. No other file is opened."""
+    listed = list_files(spark, checkout, enter=~_is_dead_end(layout, except_projects))
+    files = project_files(listed, except_projects, layout)
+    return read_files(files, checkout).select("project", "path", "content", "root")
+
+
+def read_covered_files(
+    spark: SparkSession, checkout: str, projects: Sequence[str], except_projects: Sequence[str] = ()
+) -> DataFrame:
+    """The `location` and `content` of a checkout's `covered_files`. No other file is opened."""
+    listed = list_files(spark, checkout, enter=~matches_wildcard(file_name("location"), EXCLUDED_FOLDER))
+    return read_files(covered_files(listed, projects, except_projects), checkout)
+
+
+def read_sources(spark: SparkSession, checkout: str) -> DataFrame:
+    """The `location` and `content` of every SQL file and manifest: all that any audit could ask of a checkout."""
+    is_source = has_suffix("location", SQL_SUFFIX) | has_suffix("location", MANIFEST_SUFFIX)
+    return read_files(list_files(spark, checkout).where(is_source), checkout)
 
 
 def list_projects(spark: SparkSession, checkout: str, layout: Sequence[str] = FLAT_LAYOUT) -> DataFrame:

@@ -85,7 +85,12 @@ def audit_drift(
     """Whether each deployed object is defined in its own project or, unless that stands alone, in the shared one."""
     rules = [*[RootRule(pattern, ("{P}",)) for pattern in standalone_projects], RootRule("*", ("{P}", shared_project))]
     sources = files.select(F.concat_ws("/", "project", "path").alias("location"), "content")
-    return _trace(catalog, rules, sources, sources.where(_is_table_file())).drop("source_path")
+    return trace_drift(catalog, sources, rules).drop("source_path")
+
+
+def trace_drift(catalog: DataFrame, files: DataFrame, rules: Sequence[RootRule] = CHECKOUT_ROOTS) -> DataFrame:
+    """`audit_checkout_drift` over files that have been read already, given by `location` and `content`."""
+    return _trace(catalog, rules, files, files.where(_is_table_file()))
 
 
 def audit_checkout_drift(catalog: DataFrame, checkout: str, rules: Sequence[RootRule] = CHECKOUT_ROOTS) -> DataFrame:

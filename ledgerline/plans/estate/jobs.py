@@ -12,9 +12,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.names import matches_wildcard
 from ledgerline.functions.times import moment
 from ledgerline.plans.estate import catalog, code_rules, dependencies, drift, impact, properties, retirement, usage
-from ledgerline.plans.estate.audits import AUDITS, AuditRun
+from ledgerline.plans.estate.audits import AUDITS, AuditRun, Checkout
 from ledgerline.plans.estate.checkout import FLAT_LAYOUT, list_projects, read_checkout, read_covered_files
 from ledgerline.plans.estate.snapshot import CatalogSnapshot
 from ledgerline.plans.estate.source_tree import UNAUDITED_PROJECTS
@@ -85,9 +86,16 @@ def catalog_drift_audit(
     branch: str = BRANCH,
     shared_project: str = drift.SHARED_PROJECT,
     standalone_projects: Sequence[str] = drift.STANDALONE_PROJECTS,
+    databases: Sequence[str] = (),
+    snapshot: str | None = None,
 ) -> DataFrame:
-    """Add to a report table whether source control defines each deployed object."""
-    rows = drift.audit_drift(_catalog(spark, data_dir), _files(spark, data_dir), shared_project, standalone_projects)
+    """Add to a report table whether source control defines each deployed object.
+
+    Shell-style patterns may narrow it to some `databases`. Given the `snapshot` that `catalog_snapshot_refresh` keeps,
+    it opens only those.
+    """
+    objects = _deployed(spark, data_dir, databases, snapshot)
+    rows = drift.audit_drift(objects, _files(spark, data_dir), shared_project, standalone_projects)
     return _report(table, rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
 
 
@@ -118,6 +126,8 @@ def checkout_drift_audit(
     *,
     checkout: str,
     roots: Sequence[drift.RootRule] = drift.CHECKOUT_ROOTS,
+    databases: Sequence[str] = (),
+    snapshot: str | None = None,
     target: str | None = None,
     replace: bool = False,
     url: str | None = None,
@@ -127,7 +137,7 @@ def checkout_drift_audit(
     branch: str = BRANCH,
 ) -> DataFrame:
     """Trace each deployed object to its file in a checked-out tree whose folders follow from project names."""
-    rows = drift.audit_checkout_drift(_catalog(spark, data_dir), checkout, roots)
+    rows = drift.audit_checkout_drift(_deployed(spark, data_dir, databases, snapshot), checkout, roots)
     return _report(table, rows, RunStamp(run_at, user, branch), target, replace, url).unstamped()
 
 
@@ -175,13 +185,20 @@ def estate_audit_run(
     *,
     audits: Sequence[str] = tuple(AUDITS),
     folder: str | None = None,
+    checkout: str | None = None,
+    layout: Sequence[str] = ("**/*.sqlproj",),
+    roots: Sequence[drift.RootRule] = drift.CHECKOUT_ROOTS,
     run_at: datetime = RUN_AT,
     user: str = USER,
     branch: str = BRANCH,
 ) -> DataFrame:
-    """Run several audits under one stamp and summarise them. Started again, it writes only what is missing."""
-    stamp = RunStamp(run_at, user, branch)
-    return AuditRun(spark, data_dir, folder or scratch_path(spark, "audits"), audits, stamp).finish()
+    """Run several audits under one stamp and summarise them. Started again, it writes only what is missing.
+
+    Given a `checkout`, it reads that tree, once, in place of `source_files`, and writes the reports of the three
+    checkout audits. For the coding rules, a project is then any folder with a manifest unless `layout` says otherwise.
+    """
+    stamp, tree = RunStamp(run_at, user, branch), Checkout(checkout, layout, roots) if checkout else None
+    return AuditRun(spark, data_dir, folder or scratch_path(spark, "audits"), audits, stamp, tree).finish()
 
 
 def object_dependents(spark: SparkSession, data_dir: str, *, snapshot: str | None = None) -> DataFrame:
@@ -392,6 +409,14 @@ def _property_inputs(spark: SparkSession, data_dir: str, snapshot: str | None) -
     return requests, CatalogSnapshot(spark, snapshot).read(requests.select(F.lower("database_name").alias("database")))
 
 
+def _deployed(spark: SparkSession, data_dir: str, databases: Sequence[str], snapshot: str | None) -> DataFrame:
+    if snapshot is None:
+        objects = _catalog(spark, data_dir)
+        return objects.where(matches_wildcard("database_name", *databases)) if databases else objects
+    stored = CatalogSnapshot(spark, snapshot)
+    return stored.read(stored.databases().where(matches_wildcard("database", *databases)) if databases else None)
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "catalog_objects")
 

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from ledgerline.plans.estate import jobs
+from ledgerline.plans.estate.audits import AUDITS
 from ledgerline.plans.estate.checkout import read_checkout
 from ledgerline.sources.tables import Table
 from tests.tables import bag, land, rows_written
@@ -121,3 +122,17 @@ def test_a_stray_file_of_any_kind_withholds_its_script_and_leaves_the_earlier_on
     ]
     assert b"\r\nDROP INDEX ix ON t\r\n" in (scripts / "_réports/Drop_ABC_001_Objects.sql").read_bytes()
     assert (scripts / "_réports/Drop_ABC_002_Objects.sql").read_text() == "earlier"
+
+
+def test_a_resumed_run_audits_the_tree_as_it_first_read_it(spark, tmp_path, nested):
+    view = {"project": "LoadETL", "database_name": "D", "schema_name": "dbo", "type_code": "V", "type_desc": "VIEW"}
+    views = [{**view, "object_id": key, "object_name": name} for key, name in enumerate(["Listed", "Lost"])]
+    inputs, folder = land(tmp_path, "catalog_objects", views), str(tmp_path / "reports")
+    usage_of(tmp_path, "Codes", "Old")
+    jobs.estate_audit_run(spark, inputs, audits=["source_audit"], folder=folder, checkout=nested)
+    check_out(tmp_path / "nested", {"Load_DB/LoadETL/dbo/Views/Lost.sql": "SELECT 1 FROM [$(Ref)].dbo.Old"})
+    summary = jobs.estate_audit_run(spark, inputs, folder=folder, checkout=nested)
+    assert bag(summary.select("audit", "rows_loaded", "findings")) == bag(zip(AUDITS, (6, 2, 2), (5, 1, 1)))
+    for name in ("table_usage_audit", "catalog_drift_audit"):
+        traced = Table(spark, f"{folder}/{name}").read().select("source_path")
+        assert bag(traced) == bag([("Load_DB/LoadETL/dbo/Views/Listed.sql",), (None,)])

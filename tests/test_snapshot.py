@@ -4,6 +4,7 @@ import random
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerline.operators.patterns import PatternIndex
@@ -38,6 +39,22 @@ def test_a_request_opens_only_the_current_files_of_its_databases(spark, tmp_path
         assert "dynamicpruningexpression" in plan_of(found) and files_opened(found, "/editions/") == len(expected)
 
 
+def test_a_drift_audit_of_some_databases_needs_no_file_of_the_others(spark, tmp_path):
+    view = {"database_id": 5, "project": "P", "schema_name": "dbo", "type_code": "V", "type_desc": "VIEW"}
+    deployed = [("Sales", "kept"), ("SALES_Test", "lost"), ("Other", "lost")]
+    views = [{**view, "object_id": key, "database_name": d, "object_name": o} for key, (d, o) in enumerate(deployed)]
+    land(tmp_path, "source_files", [{"project": "P", "path": "dbo/Views/kept.sql"}])
+    folder, snapshot = land(tmp_path, "catalog_objects", views), CatalogSnapshot(spark, str(tmp_path / "snapshot"))
+    snapshot.refresh(read_input(spark, folder, "catalog_objects"), DAY)
+    # The files of the database that is not asked for are corrupted on purpose.
+    stored = (tmp_path / "snapshot/editions").rglob("part-*.parquet")
+    (other,) = (file for file in stored if pq.ParquetFile(file).read()["database_name"].to_pylist() == ["Other"])
+    other.write_bytes(b"unreadable")
+    for source in (None, snapshot.path):
+        audit = jobs.catalog_drift_audit(spark, folder, databases=["sales*"], snapshot=source)
+        assert bag(audit.select("database_name", "found")) == bag([("Sales", "Y"), ("SALES_Test", "N")])
+
+
 def test_a_refresh_is_all_or_nothing_and_drops_databases_that_are_gone(spark, tmp_path):
     snapshot, catalog = CatalogSnapshot(spark), catalog_of(spark, tmp_path, ["A_Test", "B_Test", "C"])
     snapshot.refresh(catalog, DAY)
