@@ -22,14 +22,18 @@ class Storage:
         matches = self._files.globStatus(self._path(self._root, pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._files.open(self._path(self._root, name))
+    def read_bytes(self, name: str | None = None) -> bytes:
+        """The content of a small file, by default the root itself. No executor has to see it."""
+        stream = self._files.open(self._path(self._root, name) if name else self._root)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that is never seen half-written."""
         draft = self._path(self._root, f"_draft-{uuid.uuid4().hex}")
