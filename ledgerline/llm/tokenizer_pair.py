@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm.arrays import offsets_of, row_sums
 from ledgerline.llm.words import SPACE, utf8_bytes
+from ledgerline.sources.storage import Storage
 
 # How byte-level tokenizers cut a text before they merge.
 _PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,9 +68,8 @@ class TokenizerPair:
 
     @classmethod
     def read(cls, spark: SparkSession, a_path: str, b_path: str) -> Self:
-        """Load a `.json` and a `.model` file from wherever Spark can read."""
-        a_file, b_file = (spark.read.format("binaryFile").load(path).first()["content"] for path in (a_path, b_path))
-        return cls.parse(a_file.decode(), bytes(b_file))
+        """Load a `.json` and a `.model` file from wherever the session can read. Executors need neither."""
+        return cls.parse(Storage(spark, a_path).read_bytes().decode(), Storage(spark, b_path).read_bytes())
 
     @classmethod
     def parse(cls, a_file: str, b_file: bytes) -> Self:
