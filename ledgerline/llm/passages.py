@@ -7,18 +7,20 @@ once, and none of them receives more of it than it needs.
 
 import math
 import string
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import groupby
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import ranges, run_starts
+from ledgerline.llm.arrays import list_array, merge_ranges, offsets_of, ranges, row_sums, rows_of, run_starts
 from ledgerline.llm.chaining import TOLERANCE, Match, align, chains, core_words, passage_through
 from ledgerline.llm.corpus import (
     Columns,
@@ -31,8 +33,9 @@ from ledgerline.llm.corpus import (
     with_ids,
 )
 from ledgerline.llm.flanks import FLANK_WORDS, Core
+from ledgerline.llm.screening import may_be_in_passage
 from ledgerline.llm.seeds import Runs, seed_hits
-from ledgerline.llm.words import split_words
+from ledgerline.llm.words import Words, split_words
 from ledgerline.sources.scratch import Steps, materialize
 
 _LEAST_WORDS = 32
@@ -82,6 +85,16 @@ class PassageRule:
         return math.ceil(core_words(self.min_words, self.max_gap) * (1 + self.edit_share))
 
 
+class _Chain(NamedTuple):
+    """A chain of one row of a batch, with the words of its pages and the matches that a passage may hold."""
+
+    row: int
+    source_id: int
+    source: np.ndarray
+    matches: list[Match]
+    hopeful: list[Match]
+
+
 def find_repeats(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row for each document that repeats passages of documents with smaller ids.
 
@@ -139,38 +152,45 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame, length_column: str | None =
 def _chain(rule: PassageRule, docs: pa.RecordBatch) -> Columns:
     """The chains of each document that are worth aligning, with the pages of the source that they may reach."""
     ids, runs = docs["doc_id"].to_numpy(), Runs.of(docs["hits"])
-    runs = runs.take(runs.sources != ids[runs.rows])
-    table = np.column_stack([runs.rows, runs.starts, runs.source_starts, runs.ends - runs.starts, runs.sources])
-    found, overlap, reach = {}, rule.seed_words // 2, rule.reach
-    for row, own in groupby(table.tolist(), key=lambda run: run[0]):
-        by_source = defaultdict(list)
-        for match, source in _needed(sorted((Match(*run[1:4]), run[4]) for run in own), rule.min_words):
-            by_source[source].append(match)
-        for source, matches in by_source.items():
-            for chain in chains(matches, overlap):
-                first_page = max(chain[0].source_start - reach, 0) // _PAGE_WORDS
-                last_page = (chain[-1].source_end + reach) // _PAGE_WORDS
-                found.setdefault(ids[row], []).append((source, first_page, last_page, chain))
-    return {"doc_id": list(found), "chains": list(found.values())}
-
-
-def _needed(runs: list[tuple[Match, int]], min_words: int) -> Iterator[tuple[Match, int]]:
-    """Of sorted runs and their sources: the fewest long ones that cover all long ones, and what lies outside those.
+    runs = _needed(runs.take(runs.sources != ids[runs.rows]), rule.min_words)
+    runs = runs.take(np.lexsort((pd.factorize(pd.factorize(runs.sources)[0] << 32 | runs.rows)[0], runs.rows)))
+    matches = np.column_stack([runs.starts, runs.source_starts, runs.ends - runs.starts]).astype(np.int32)
+    opens = np.append(run_starts(runs.rows, runs.sources), True)
+    for low, high in pairwise(np.flatnonzero(opens).tolist()):
+        if high - low > 1:
+            in_order = []
+            for chain in chains([*map(Match._make, matches[low:high].tolist())], rule.seed_words // 2):
+                in_order += chain
+                opens[low + len(in_order)] = True
+            matches[low:high] = in_order
+    bounds = np.flatnonzero(opens).astype(np.int32)
+    firsts, source_ends = bounds[:-1], matches[bounds[1:] - 1, 1:].sum(axis=1, dtype=np.int32)
+    fields = {
+        "source": runs.sources[firsts],
+        "first_page": np.maximum(matches[firsts, 1] - rule.reach, 0) // _PAGE_WORDS,
+        "last_page": (source_ends + rule.reach) // _PAGE_WORDS,
+        "matches": pa.ListArray.from_arrays(bounds, list_array(matches)),
+    }
+    found, cuts = pa.StructArray.from_arrays(fields.values(), fields), np.flatnonzero(run_starts(runs.rows[firsts]))
+    offsets = np.append(cuts, len(found)).astype(np.int32)
+    return {"doc_id": ids[runs.rows[firsts[cuts]]], "chains": pa.ListArray.from_arrays(offsets, found)}
+
+
+def _needed(runs: Runs, min_words: int) -> Runs:
+    """The fewest long runs that cover all long ones, and then the short ones that do not lie inside those.
 
     This keeps the work on a text that repeats one phrase in proportion to its length.
     """
-    long, cover = [run for run in runs if run[0].length >= min_words], []
-    for run in long:
-        if cover and run[0].end <= cover[-1][0].end:
-            continue
-        while cover and run[0].start <= max(cover[-1][0].start, cover[-2][0].end if len(cover) > 1 else 0):
+    runs = runs.take(np.lexsort((runs.sources, runs.ends, runs.source_starts, runs.rows << 32 | runs.starts)))
+    starts, ends = runs.rows << 32 | runs.starts, runs.rows << 32 | runs.ends
+    long, cover = np.flatnonzero(ends - starts >= min_words), []
+    for run in long[run_starts(np.maximum.accumulate(ends[long]))].tolist():
+        while cover and starts[run] <= max(starts[cover[-1]], ends[cover[-2]] if len(cover) > 1 else 0):
             cover.pop()
         cover.append(run)
-    covered = np.zeros(max(match.end for match, _ in runs), bool)
-    for match, _ in cover:
-        covered[match.start : match.end] = True
-    yield from cover
-    yield from (run for run in runs if run[0].length < min_words and not covered[run[0].start : run[0].end].all())
+    first, reach = merge_ranges(starts[long], ends[long])
+    outside = ends > np.append(0, reach)[starts[long[first]].searchsorted(starts, "right")]
+    return runs.take(np.append(np.array(cover, int), np.flatnonzero(outside)))
 
 
 def _paginate(docs: pa.RecordBatch) -> Columns:
@@ -186,40 +206,69 @@ def _paginate(docs: pa.RecordBatch) -> Columns:
 def _align_and_cut(rule: PassageRule, docs: pa.RecordBatch) -> Columns:
     words = split_words(docs["text"])
     repeats = {"doc_id": [], "passages": [], "removed_words": [], "remainder": []}
-    for row, document in enumerate(docs.to_pylist()):
-        found = _passages(rule, document, words.of(row).astype(np.uint32).tolist())
+    for row, own in groupby(_screened_chains(rule, docs, words), key=lambda chain: chain.row):
+        found = _passages(rule, list(own), words.of(row).astype(np.uint32).tolist())
         passages = np.array(sorted(found, key=lambda passage: (passage[0], -passage[1], passage[2:])))
         if not len(passages):
             continue
         firsts, stops, edits, sources = passages[run_starts(np.maximum.accumulate(passages[:, 1]))].T
         starts, ends = words.characters(row, firsts, stops)
-        text = document["text"]
+        text = docs["text"][row].as_py()
         between = [text[end:start].lstrip(string.whitespace) for end, start in zip(ends, [*starts[1:], len(text)])]
-        repeats["doc_id"].append(document["doc_id"])
+        repeats["doc_id"].append(docs["doc_id"][row].as_py())
         repeats["passages"].append(list(zip(starts, ends, stops - firsts, edits, sources)))
         repeats["removed_words"].append((stops - np.maximum(firsts, [0, *stops[:-1]])).sum())
         repeats["remainder"].append(text[: starts[0]] + "".join(between))
     return repeats
 
 
-def _passages(rule: PassageRule, document: dict, words: list[int]) -> Iterator[tuple[int, int, int, int]]:
+def _source_words(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all pages in a batch, in order, and where those of each chain start and end."""
+    sources, numbers, packed = docs["pages"].flatten().flatten()
+    chained, first_pages, last_pages, _ = docs["chains"].flatten().flatten()
+    known = np.unique(sources)
+
+    def places(lists: pa.ListArray, ids: pa.Array, pages: pa.Array) -> np.ndarray:
+        pairs = pc.list_parent_indices(lists).to_numpy() * len(known) + known.searchsorted(ids)
+        return pairs * (2**32 // _PAGE_WORDS) + pages.to_numpy()
+
+    held, order = np.unique(places(docs["pages"], sources, numbers), return_index=True)
+    words = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)[order]), np.uint32)
+    bounds = offsets_of(pc.binary_length(packed).to_numpy()[order]) // words.itemsize
+    lows = bounds[held.searchsorted(places(docs["chains"], chained, first_pages))]
+    return words, lows, bounds[held.searchsorted(places(docs["chains"], chained, last_pages), "right")]
+
+
+def _screened_chains(rule: PassageRule, docs: pa.RecordBatch, words: Words) -> Iterator[_Chain]:
+    """The chains of a batch, row by row, without the short ones of which no match can lie in a passage."""
+    source_ids, first_pages, _, lists = docs["chains"].flatten().flatten()
+    source, lows, highs = _source_words(docs)
+    rows, offsets = pc.list_parent_indices(docs["chains"]).to_numpy(), offsets_of(lists.value_lengths().to_numpy())
+    matches, owners = lists.flatten().flatten().to_numpy().reshape(-1, 3).astype(int), rows_of(offsets)
+    matches[:, 1] -= first_pages.to_numpy()[owners] * _PAGE_WORDS
+    placed = matches + np.column_stack([words.offsets[rows], lows, np.zeros_like(lows)])[owners]
+    hopeful = may_be_in_passage(placed, words.hashes, source, rule.min_words, rule.edit_share, rule.max_gap)
+    spans = matches[offsets[1:] - 1, ::2].sum(axis=1) - matches[offsets[:-1], 0]
+    for chain in np.flatnonzero((spans >= rule.min_words) | (row_sums(hopeful, offsets) > 0)).tolist():
+        some = slice(offsets[chain], offsets[chain + 1])
+        own = [*map(Match._make, matches[some].tolist())]
+        likely = [match for match, passes in zip(own, hopeful[some].tolist()) if passes]
+        yield _Chain(rows[chain], source_ids[chain].as_py(), source[lows[chain] : highs[chain]], own, likely)
+
+
+def _passages(rule: PassageRule, found: list[_Chain], words: list[int]) -> Iterator[tuple[int, int, int, int]]:
     """The first word, stop, edits and source of each passage along a document's chains."""
-    pages = {(page["source"], page["page"]): page["words"] for page in document["pages"]}
     limits, cut = (rule.min_words, rule.edit_share, rule.max_gap), np.zeros(len(words), bool)
-    for chain in sorted(document["chains"], key=lambda chain: -sum(length for *_, length in chain["matches"])):
-        numbers, skipped = range(chain["first_page"], chain["last_page"] + 1), chain["first_page"] * _PAGE_WORDS
-        source = np.frombuffer(b"".join(pages.get((chain["source"], page), b"") for page in numbers), np.uint32)
-        matches = [Match(start, source_start - skipped, length) for start, source_start, length in chain["matches"]]
-        source = source.tolist()
+    for chain in sorted(found, key=lambda chain: -sum(match.length for match in chain.matches)):
+        source, matches = chain.source.tolist(), chain.matches
         through = cache(lambda match: passage_through(match, words, source, *limits, rule.seed_words))
-        # Most short chains are stock phrases, and are quickest to rule out this way.
         short = matches[-1].end - matches[0].start < rule.min_words and not cut[matches[0].start]
-        if short and not any(map(through, matches)):
+        if short and not any(map(through, chain.hopeful)):
             continue
         for passage in align(matches, words, source, *limits):
             cut[passage.start : passage.end] = True
-            yield passage.start, passage.end, passage.edits, chain["source"]
-        for match in matches:
+            yield passage.start, passage.end, passage.edits, chain.source_id
+        for match in chain.hopeful:
             if not cut[match.start : match.end].all() and (passage := through(match)):
                 cut[passage.start : passage.end] = True
-                yield passage.start, passage.end, passage.edits, chain["source"]
+                yield passage.start, passage.end, passage.edits, chain.source_id

@@ -181,9 +181,18 @@ def _may_recur(seeds: np.ndarray) -> np.ndarray:
 
 
 def _earliest(keys: np.ndarray) -> np.ndarray:
-    """For each key, the first position that has it."""
-    codes = pd.factorize(keys)[0]
-    return np.flatnonzero(run_starts(np.maximum.accumulate(codes)))[codes]
+    """For each key, the first position that has it.
+
+    One plain sort of part of each hash with its position is quicker than a hash table. The few keys that share that
+    part with an earlier, different one are then settled among themselves.
+    """
+    bits = len(keys).bit_length()
+    placed = np.sort((keys.view(np.uint64) * GOLDEN >> bits << bits).view(np.int64) | np.arange(len(keys)))
+    places, opens, earliest = placed & (2**bits - 1), np.flatnonzero(run_starts(placed >> bits)), np.empty_like(placed)
+    earliest[places] = np.repeat(places[opens], np.diff(opens, append=len(keys)))
+    if len(clashing := np.flatnonzero(keys[earliest] != keys)):
+        earliest[clashing] = clashing[_earliest(keys[clashing])]
+    return earliest
 
 
 def _is_shared(earliest: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -193,9 +202,18 @@ def _is_shared(earliest: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return shared[earliest]
 
 
+def _linked_up(hits: Runs) -> Runs:
+    """Unite equally long hits that follow one another word by word. That leaves few for the slower `Runs.merged`."""
+    hits = hits.take(np.argsort(pd.factorize(hits.rows)[0] << 32 | hits.starts))
+    steps = np.arange(len(hits.rows))
+    opens = run_starts(hits.rows, hits.sources, hits.starts - steps, hits.source_starts - steps)
+    return hits.take(opens)._replace(ends=hits.ends[np.roll(opens, -1)])
+
+
 def _gather(length: int, zone: pa.Table) -> Columns:
     ids, starts, sources, source_starts = unpacked(zone)
-    ids, starts, ends, sources, source_starts = Runs(ids, starts, starts + length, sources, source_starts).merged()
+    runs = Runs(ids, starts, starts + length, sources, source_starts)
+    ids, starts, ends, sources, source_starts = _linked_up(runs).merged()
     fields = starts.astype(np.int32), (ends - starts).astype(np.int32), sources, source_starts.astype(np.int32)
     hits = pa.StructArray.from_arrays(fields, ["start", "length", "source", "source_start"])
     cuts = np.flatnonzero(run_starts(ids))

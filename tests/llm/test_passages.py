@@ -3,14 +3,17 @@
 import random
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerline.llm import crowds, seeds
-from ledgerline.llm.chaining import Match, align, chain_scores, chains
+from ledgerline.llm import crowds, passages, seeds
+from ledgerline.llm.arrays import GOLDEN
+from ledgerline.llm.chaining import Match, align, chain_scores, chains, passage_through
 from ledgerline.llm.passages import PassageRule, cut_repeats, find_repeats, repeat_report
+from ledgerline.llm.screening import may_be_in_passage
 from ledgerline.llm.seeds import seed_hits
 from ledgerline.llm.zones import unpacked
 from ledgerline.sources.scratch import Steps
@@ -222,3 +225,31 @@ def test_a_phrase_in_every_document_crowds_no_zone_and_changes_no_result(spark,
     assert sorted(find_repeats(docs).collect()) == expected and len(expected) >= 59
     # Unsplit, each of the phrase's four seeds would bring a sixth of all occurrences to one zone.
     assert max(map(len, sent)) < sum(map(len, sent)) / 20
+
+
+@pytest.mark.parametrize("limits", [(50, 0.2, 16), (32, 0.1, 4), (150, 0.3, 16)])
+def test_screening_keeps_every_match_that_alignment_can_use(limits):
+    # Made-up texts and deliberately corrupted copies, which keep one seed.
+    draw, vocabulary, outcomes = random.Random(0), prose(300, 0), []
+    for seed in range(300):
+        sides = [draw.choices(vocabulary, k=draw.randint(1, 130)) for _ in range(2)]
+        before, after = (edited(side, int(len(side) * draw.choice([0.1, 0.25, 0.4, 0.9])), seed) for side in sides)
+        text, source = [*before, *"seed", *after], [*sides[0], *"seed", *sides[1]]
+        match, codes = Match(len(before), len(sides[0]), 4), np.unique(text + source, return_inverse=True)[1] + 2
+        (hopeful,) = may_be_in_passage(np.array([match]), codes[: len(text)], codes[len(text) :], *limits)
+        usable = passage_through(match, text, source, *limits, 4) or list(align([match], text, source, *limits))
+        outcomes.append((bool(usable), hopeful))
+    assert (True, False) not in outcomes
+    assert min(outcomes.count((True, True)), outcomes.count((False, limits[0] > 128))) > 20
+
+
+@given(st.lists(st.integers(0, 40)))
+def test_keys_whose_hashes_almost_agree_keep_their_own_first_position(values):
+    keys = np.array(values, np.uint64) * np.uint64(pow(int(GOLDEN), -1, 2**64))
+    assert seeds._earliest(keys).tolist() == [values.index(value) for value in values]
+
+
+def test_a_batch_of_first_holders_alone_has_no_chains():
+    hits = [[{"start": 0, "length": 60, "source": 1, "source_start": 0}]]
+    chained = passages._chain(PassageRule(), pa.RecordBatch.from_pydict({"doc_id": [1], "hits": hits}))
+    assert pa.table(chained).to_pylist() == []
