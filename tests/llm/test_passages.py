@@ -250,6 +250,7 @@ def test_keys_whose_hashes_almost_agree_keep_their_own_first_position(values):
 
 
 def test_a_batch_of_first_holders_alone_has_no_chains():
-    hits = [[{"start": 0, "length": 60, "source": 1, "source_start": 0}]]
+    hit = pa.struct([(name, pa.int64()) for name in ("start", "length", "source", "source_start")])
+    hits = pa.array([[(0, 60, 1, 0)]], pa.list_(hit))
     chained = passages._chain(PassageRule(), pa.RecordBatch.from_pydict({"doc_id": [1], "hits": hits}))
     assert pa.table(chained).to_pylist() == []
