@@ -9,6 +9,7 @@ from ledgerline.plans.enrolment import jobs as enrolment
 from ledgerline.plans.estate import jobs as estate
 from ledgerline.plans.feed import jobs as feed
 from ledgerline.plans.logs import jobs as logs
+from ledgerline.sources.tables import Table
 from ledgerline.streaming import jobs as streaming
 from tests.tables import bag, land
 
@@ -377,3 +378,98 @@ def test_the_model_job_can_be_run_again(run, tmp_path):
     first = run(enrolment.reinstatement_model, options, eligibility_events=given)
     assert run(enrolment.reinstatement_model, options) == first
     assert sorted(path.name for path in (tmp_path / "model").iterdir()) == ["00000001", "00000002"]
+
+
+def test_gaps_follow_one_order_across_runs_ties_and_empty_days(run):
+    late = 3 * 86_400
+    log = entries(
+        (4, 1, "a", "END", 30),
+        (9, 2, "b", "START", 0),
+        (2, 2, "b", "END", 30),
+        (2, 2, "b", "END", 30),
+        (1, 3, None, None, late),
+    )
+    assert run(logs.log_entry_gaps, step_log=log) == bag(
+        [
+            (9, 1, 2, 30 * SECOND, 0),
+            (2, 2, 4, 0, 30 * SECOND),
+            (4, 3, 1, (late - 30) * SECOND, 30 * SECOND),
+            (1, 4, None, None, late * SECOND),
+        ]
+    )
+
+
+def test_nested_groups_count_at_their_least_depth_and_circles_end(run):
+    user, computer, group = 805306368, 805306369, 268435456
+    accounts = rows(
+        "dn account_type member_of control_flags",
+        ("ann", user, ["desk", "desk", None, "gone"]),
+        ("bob", user, ["desk", "site", "pc"], 2),
+        ("service", user, ["desk"], 65536),
+        ("pc", computer, ["secret"]),
+        ("desk", group, ["floor"]),
+        ("floor", group, ["site", "desk"]),
+        ("site", group, ["FLOOR"]),
+    )
+    depths = {
+        "ann": {"desk": 1, "gone": 1, "floor": 2, "site": 3, "FLOOR": 4},
+        "bob": {"desk": 1, "site": 1, "pc": 1, "floor": 2, "FLOOR": 2},
+    }
+    expected = [(name, *membership) for name, groups in depths.items() for membership in groups.items()]
+    assert run(directory.nested_group_memberships, directory_accounts=accounts) == bag(expected)
+
+
+def test_comments_neither_nest_nor_respect_quotes(run):
+    cases = {
+        "line.sql": ("a -- b /* c\r\nd */", "a  \nd */", 1),
+        "bin/block.SQL": ("a/* b /* -- c */d*/", "a d*/", 1),
+        "quoted.sql": ("'--x'\n'/*'*/", "' \n' ", 2),
+        "open.sql": ("a /*/ b", "a  ", 1),
+        "plain.sql": ("a - b / c", "a - b / c", 0),
+        "null.sql": (None, "", 0),
+    }
+    files = rows("path content", *[(path, case[0]) for path, case in cases.items()], ("a.txt", "-- b"), project="P")
+    expected = [("P", path, code, comments) for path, (_, code, comments) in cases.items()]
+    assert run(estate.uncommented_sources, source_files=files) == bag(expected)
+
+
+def test_values_just_inside_and_just_outside_their_types(run):
+    feed_lines = rows(
+        "line_id market_date units_per_pkg_size unit_type",
+        (1, "02/29/2020", "9999999999.4", "äöü"),
+        (2, "2021-02-29", "9999999999.5", "TAB "),
+        (3, "N/A", "NaN", "NULL"),
+        (4, "2/1/2020", "-5", "Null"),
+    )
+    assert run(feed.feed_contract_violations, drug_feed=feed_lines) == bag(
+        [
+            (2, "market_date", "2021-02-29", "bad_date"),
+            (2, "units_per_pkg_size", "9999999999.5", "bad_number"),
+            (2, "unit_type", "TAB ", "too_long"),
+            (4, "market_date", "2/1/2020", "bad_date"),
+            (4, "units_per_pkg_size", "-5", "bad_number"),
+            (4, "unit_type", "Null", "too_long"),
+        ]
+    )
+
+
+def test_a_report_keeps_the_runs_since_it_was_last_replaced(spark, tmp_path):
+    captures = rows(
+        "table_name captured_at last_update",
+        ("T", at(1), None),
+        ("t", at(7), at(6)),
+        ("U", at(7, 2), at(7)),
+        database_name="D",
+        schema_name="s",
+        index_no=1,
+    )
+    folder, target = land(tmp_path, "index_usage", captures), str(tmp_path / "report")
+    estate.last_write_audit(spark, folder, target=target, run_at=at(1))
+    estate.last_write_audit(spark, folder, target=target, run_at=datetime(2016, 2, 1, 5, 5), replace=True)
+    estate.last_write_audit(spark, folder, target=target, run_at=at(7), user="jo", branch="release/summer")
+    assert bag(Table(spark, target).read()) == bag(
+        [
+            ("2016-02-01 12:05:00 AM", "auditor", "main", "d", "s", "t", NEVER),
+            ("2016-06-30 08:00:00 PM", "jo", "summer", "d", "s", "t", at(6)),
+        ]
+    )
