@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from ledgerline.llm.arrays import offsets_of, row_sums
 from ledgerline.llm.corpus import text_function
 from ledgerline.llm.words import SPACE, utf8_bytes
+from ledgerline.sources.storage import Storage
 
 _SPACE_MARK = "▁"
 _NO_MERGE = 2**30
@@ -52,8 +53,8 @@ class BytePairVocabulary:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Self:
-        """Load a `.model` file from wherever Spark can read."""
-        return cls.parse(bytes(spark.read.format("binaryFile").load(path).first()["content"]))
+        """Load a `.model` file from wherever the session can read. No executor has to see it."""
+        return cls.parse(Storage(spark, path).read_bytes())
 
     @classmethod
     def parse(cls, model: bytes) -> Self:

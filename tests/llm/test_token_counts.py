@@ -68,3 +68,13 @@ def test_a_model_that_would_count_otherwise_is_refused(model):
     # A further normaliser message, made up for the test, that switches the leading space off.
     with pytest.raises(ValueError, match="byte-pair"):
         BytePairVocabulary.parse(model + b"\x1a\x02\x18\x00")
+
+
+def test_the_model_is_read_without_a_task(spark, vocabulary):
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "reading the model")
+    try:
+        read = BytePairVocabulary.read(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert read.pairs.equals(vocabulary.pairs) and jobs_run("reading the model") == []
