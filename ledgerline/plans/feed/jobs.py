@@ -2,7 +2,8 @@
 
 An output location that is left out becomes a new folder under the session's checkpoint folder. A CSV record that
 cannot be read stops a load, unless a `quarantine` table is named: that then lists each with its file and line, and the
-load goes on if they are no more than the share `max_unreadable` of all records.
+load goes on if they are no more than the share `max_unreadable` of all records. CSV files are UTF-8, unless the
+`encoding` names a code page such as `cp1252`.
 """
 
 from collections.abc import Sequence
@@ -34,10 +35,11 @@ def feed_csv_load(
     target: str | None = None,
     quarantine: str | None = None,
     max_unreadable: float = MAX_UNREADABLE,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Ingest CSV deliveries that have landed below `data_dir` into a table stored by quarter."""
     locations = [f"{data_dir}/{name}" for name in deliveries]
-    return loading.ingest_csv(spark, locations, target, _quarantine(quarantine, max_unreadable))
+    return loading.ingest_csv(spark, locations, target, _quarantine(quarantine, max_unreadable), encoding)
 
 
 def drug_snapshot_load(
@@ -68,9 +70,10 @@ def publisher_feed_load(
     url: str | None = None,
     quarantine: str | None = None,
     max_unreadable: float = MAX_UNREADABLE,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """`drug_snapshot_load` straight from the publisher's CSV file, or a folder of such files."""
-    lines = loading.read_publisher_csv(spark, csv_location, _quarantine(quarantine, max_unreadable))
+    lines = loading.read_publisher_csv(spark, csv_location, _quarantine(quarantine, max_unreadable), encoding)
     return _load_snapshot(lines, stage, target, rejects, loaded_at, url)
 
 

@@ -8,13 +8,14 @@ file settles which case is true. The files are read once, and only records of se
 Unlike a plain count of quotes, this is not led astray by one inside an unquoted value, as in `5" nail`.
 """
 
+import codecs
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import lookup
@@ -28,7 +29,8 @@ _LEFT_OPEN = rf'(?:{_VALUE},)*"(?:[^"]|"")*'
 _ENDS_INSIDE = (rf"\A{_LEFT_OPEN}\z", rf'\A(?:(?:[^"]|"")*|{_CLOSING},{_LEFT_OPEN})\z')
 
 # `starts_in` and `ends_in` tell whether the line does so inside quotes: bit 0 if its split opens outside, else bit 1.
-_LINES = "file long, split long, text string, number long, starts_in byte, ends_in byte"
+_LINES = "file long, split long, text string, garbled boolean, number long, starts_in byte, ends_in byte"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
 class MalformedFile(ValueError):
@@ -41,9 +43,11 @@ class Records(NamedTuple):
     headers: DataFrame
     """The `file` and `text` of each file's first record."""
     rows: DataFrame
-    """The same of all others, with the `line` on which each starts, counted from 1."""
+    """The same of all others, with the `line` on which each starts, counted from 1, and whether it is `garbled`."""
     paths: DataFrame
     """The `path` of each `file`. It comes from the listing, so no file is opened for it."""
+    first_garbled: Row | None
+    """The `file` and `line` of the first bytes that are no text in the files' encoding, if there are any."""
 
 
 def path_of(paths: DataFrame, file: int) -> str:
@@ -51,17 +55,24 @@ def path_of(paths: DataFrame, file: int) -> str:
     return paths.where(F.col("file") == file).first()["path"]
 
 
-def read_records(spark: SparkSession, locations: Sequence[str]) -> Records:
-    """The records of UTF-8 files, or folders of them, whose lines end in LF or CRLF. Empty lines are no records.
+def read_records(spark: SparkSession, locations: Sequence[str], encoding: str = "utf-8") -> Records:
+    """The records of files, or folders of them, whose lines end in LF or CRLF. Empty lines are no records.
+
+    The `encoding` is UTF-8 or a code page of single bytes that extends ASCII, such as `cp1252`. Bytes that it does not
+    allow become replacement characters, and their record is marked as garbled.
 
     A file that ends inside quotes is refused before its lines are joined, since most of it might make one record.
     """
+    if not locations:
+        raise ValueError("no CSV delivery was named")
+    decoded, garbled = _decode(F.col("value"), encoding)
     file, locations = "xxhash64(_metadata.file_path) AS file", list(locations)
     paths = spark.read.format("binaryFile").load(locations).selectExpr(file, "_metadata.file_path AS path")
     text = spark.read.text(locations, lineSep="\n")
-    text = text.selectExpr(file, "_metadata.file_block_start AS split", "make_valid_utf8(value) AS text")
-    lines = materialize(_follow_quotes(text))
-    splits, unclosed = materialize_measuring(_settle_splits(lines), F.min(F.when(F.col("unclosed"), F.col("file"))))
+    text = text.selectExpr(file, "_metadata.file_block_start AS split", "value")
+    lines = materialize(_follow_quotes(text.select("file", "split", decoded.alias("text"), garbled.alias("garbled"))))
+    first_faults = F.struct(F.min(F.when(F.col("unclosed"), F.col("file"))), F.min("first_garbled"))
+    splits, (unclosed, first_garbled) = materialize_measuring(_settle_splits(lines), first_faults)
     if unclosed is not None:
         raise MalformedFile(f"{path_of(paths, unclosed)} ends inside a quoted value")
     placed = lookup(lines, splits, ["file", "split"], "inner").withColumns(
@@ -69,10 +80,25 @@ def read_records(spark: SparkSession, locations: Sequence[str]) -> Records:
     )
     before = F.col("number") + F.col("lines_before")
     placed = placed.withColumn("number", F.when(before == F.col("header_line"), 0).otherwise(before + 1))
-    records = placed.where("NOT (starts_in OR ends_in)").selectExpr("file", "number AS line", "text")
+    records = placed.where("NOT (starts_in OR ends_in)").selectExpr("file", "number AS line", "text", "garbled")
     records = records.union(materialize(_stitch(placed.where("starts_in OR ends_in"))))
     records = records.where(~F.col("text").isin("", "\r")).withColumn("text", F.rtrim("text", F.lit("\r")))
-    return Records(records.where("line = 0").drop("line"), records.where("line > 0"), paths)
+    return Records(records.where("line = 0").select("file", "text"), records.where("line > 0"), paths, first_garbled)
+
+
+def _decode(line: Column, encoding: str) -> tuple[Column, Column]:
+    """The text of a line's bytes, and whether any of them had to be replaced.
+
+    Spark knows few code pages, so each is read as Latin-1, which keeps the bytes apart, and then translated.
+    """
+    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
+        return F.make_valid_utf8(line), ~F.is_valid_utf8(line)
+    latin = bytes(range(256)).decode("latin-1")
+    page = "".join(codecs.getincrementaldecoder(encoding)("replace").decode(bytes([byte])) for byte in range(256))
+    if len(page) != 256 or page[:128] != latin[:128]:
+        raise ValueError(f"{encoding} is neither UTF-8 nor a code page of single bytes that extends ASCII")
+    text = F.translate(F.decode(line.cast("binary"), "ISO-8859-1"), latin[128:], page[128:])
+    return text, text.contains(_REPLACEMENT)
 
 
 def _follow_quotes(lines: DataFrame) -> DataFrame:
@@ -105,15 +131,19 @@ def _follow_quotes(lines: DataFrame) -> DataFrame:
 def _settle_splits(lines: DataFrame) -> DataFrame:
     """For each split whether it `opens_in` quotes (1 or 0), the `lines_before` it, and its file's `header_line`.
 
+    It also has the place of its `first_garbled` line, if any.
+
     A split, too, forces, keeps or flips the state. The windows hold one row per split of a file.
     """
     splits = lines.groupBy("file", "split").agg(
         F.count("*").alias("lines"),
         F.max_by("ends_in", "number").alias("ends_in"),
         F.min(F.when(~F.col("text").isin("", "\r"), F.col("number"))).alias("first_filled"),
+        F.min(F.when(F.col("garbled"), F.col("number"))).alias("garbled"),
     )
     along, whole = Window.partitionBy("file").orderBy("split"), Window.partitionBy("file")
     flips, ends_in = F.col("flips"), F.col("ends_in")
+    garbled_at = F.struct("file", (F.col("lines_before") + F.col("garbled") + 1).alias("line"))
     forced = F.when(ends_in.isin(0b00, 0b11), ends_in + flips)
     return (
         splits.withColumn("flips", F.count_if(ends_in == 0b01).over(along))
@@ -126,6 +156,7 @@ def _settle_splits(lines: DataFrame) -> DataFrame:
             F.lag("closes_in", default=0).over(along).cast("int").alias("opens_in"),
             F.min(F.col("lines_before") + F.col("first_filled")).over(whole).alias("header_line"),
             (F.lead("split").over(along).isNull() & (F.col("closes_in") == 1)).alias("unclosed"),
+            F.when(F.isnotnull("garbled"), garbled_at).alias("first_garbled"),
         )
     )
 
@@ -142,4 +173,4 @@ def _stitch(lines: DataFrame) -> DataFrame:
     opened = lines.withColumn("opened", F.max(opening).over(Window.partitionBy("file", "split").orderBy("number")))
     records = opened.join(carried, ["file", "split"]).groupBy("file", F.coalesce("opened", "carried").alias("first"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "\n")
-    return records.agg(text).toDF("file", "number", "text")
+    return records.agg(text, F.bool_or("garbled")).toDF("file", "number", "text", "garbled")

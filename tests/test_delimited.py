@@ -132,3 +132,35 @@ def test_a_load_goes_on_only_while_few_records_are_unreadable(spark, tmp_path):
     assert Table(spark, places["quarantine"]).read().drop("path").collect() == [(3, "bad feed_quarter", lines[1])]
     loaded = publisher_feed_load(spark, str(delivery), **places, max_unreadable=0.5)
     assert bag(loaded.select("ndc")) == bag([("001",), ("003",)])
+
+
+def test_bytes_that_are_not_utf8_are_never_loaded_silently(spark, tmp_path, read):
+    # Lines 4 and 6 are corrupted on purpose. The replacement character on line 2 is the publisher's own.
+    (tmp_path / "feed.csv").write_bytes(b'id,a,b\n1,\xef\xbf\xbd,x\n2,"two\nl\xefnes",x\n3,\xc3\xa9,x\n4,caf\xe9,x\n')
+    with pytest.raises(MalformedFile, match="feed.csv: line 4 is not utf-8 text"):
+        read()
+    rows, faults = sift_csv(spark, [str(tmp_path)], StructType.fromDDL("id int, a string"))
+    assert bag(rows) == bag([(1, "\ufffd"), (3, "é")])
+    expected = [(3, "wrong encoding", '2,"two\nl\ufffdnes",x'), (6, "wrong encoding", "4,caf\ufffd,x")]
+    assert bag(faults.drop("path")) == bag(expected)
+
+
+@pytest.mark.parametrize("encoding", ["cp1252", "latin-1", "koi8-r", "ascii"])
+def test_every_byte_of_a_code_page_is_decoded_as_python_does(spark, encoding):
+    lines = spark.range(256, numPartitions=1).selectExpr("CAST(unhex(hex(id)) AS string) AS value")
+    expected = [(text, text == "\ufffd") for text in bytes(range(256)).decode(encoding, "replace")]
+    assert lines.select(*records._decode(lines["value"], encoding)).collect() == expected
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "shift_jis", "iso2022_jp", "cp037"])
+def test_an_encoding_that_cannot_be_cut_into_lines_byte_by_byte_is_refused(spark, tmp_path, encoding):
+    with pytest.raises(ValueError, match="single bytes"):
+        read_csv(spark, [str(tmp_path)], StructType.fromDDL("id int"), encoding=encoding)
+
+
+def test_a_delivery_in_a_code_page_is_published_with_its_accents(spark, tmp_path):
+    name, delivery = "Crème “Œil”,\n5 €", tmp_path / "feed.csv"
+    line = f'2021,3,001,"{name}"' + "," * (len(FIELDS) - 2)
+    delivery.write_bytes("\r\n".join([",".join(["Year", "Quarter", *FIELDS]), line]).encode("cp1252"))
+    loaded = publisher_feed_load(spark, str(delivery), encoding="cp1252")
+    assert loaded.select("ndc", "labeler_name").collect() == [("001", name)]
