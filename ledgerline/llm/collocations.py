@@ -52,24 +52,25 @@ def mine_collocations(docs: DataFrame, rule: PhraseRule = PhraseRule(), max_widt
     Occurrences may overlap. Of equally weak cuts the first counts. Equal scores are ranked by the greater count and
     then by the phrase's UTF-8 bytes. The arithmetic is exact.
 
-    A pass looks into at most `max_width` prefixes, and only those go to the driver and on to the tasks. The others
-    wait in the frontier, so the width decides the number of passes and never the result.
+    A pass looks into at most `max_width` prefixes. Only those, and the hashes of as many common words, go to the driver
+    and on to the tasks. The others wait in the frontier, so the width decides the cost and never the result.
 
     A null language is `und`, and a null or empty text has no words. Texts of any length are read whole. Every row
     counts, repeated or not, with or without an id. Other columns are ignored, and no documents give no rows.
     """
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit("und")).alias("lang")
     with Steps() as steps:
-        blocks = steps.store(coded_blocks(spread(docs).select(lang, valid_text())))
+        blocks, size = steps.store_measuring(coded_blocks(spread(docs).select(lang, valid_text())))
         vocabulary, waiting = steps.store_measuring(_frequent_words(blocks, rule))
+        common = vocabulary.orderBy(F.desc("count")).select("word").limit(max_width).toArrow()["word"].to_numpy()
         frontier = steps.store(_roots(vocabulary))
         best, width = steps.store(docs.sparkSession.createDataFrame([], _RESULT).limit(0)), rule.top
         while waiting:
             width = min(width * _WIDENING, max_width)
             chosen, taken = steps.store_measuring(_most_promising(frontier, width, max_width))
             log.info("looking into %d of %d prefixes", taken, waiting)
-            counts = count_around(blocks, _phrases_to_count(chosen, rule).toArrow())
-            counts = steps.store(counts.where(F.col("count") >= rule.min_count))
+            phrases = _phrases_to_count(chosen, rule).toArrow()
+            counts = steps.store(count_around(blocks, size, phrases, common, rule.min_count))
             spent = [best, frontier, chosen, counts]
             best = steps.store(_ranked(best.drop("rank").unionByName(_survivors(chosen, counts, rule)), rule))
             grown = frontier.join(chosen, "key", "left_anti").unionByName(_children(chosen, counts, vocabulary, rule))
@@ -120,8 +121,15 @@ def _cuts(prefixes: DataFrame) -> DataFrame:
 
 
 def _phrases_to_count(chosen: DataFrame, rule: PhraseRule) -> DataFrame:
-    grow = (F.col("k") == 0) & (F.size("words") < rule.max_words)
-    return _cuts(chosen).select(F.xxhash64("rest").alias("key"), F.col("rest").alias("words"), grow.alias("grow"))
+    """Every rest of the chosen prefixes. A word that absorbs a prefix misses at most `slack` of its `occurrences`."""
+    occurrences = F.element_at("counts", -1)
+    return _cuts(chosen).select(
+        F.xxhash64("rest").alias("key"),
+        F.col("rest").alias("words"),
+        ((F.col("k") == 0) & (F.size("words") < rule.max_words)).alias("grow"),
+        occurrences.alias("occurrences"),
+        F.call_function("div", occurrences * (100 - rule.absorbed_percent), F.lit(100)).alias("slack"),
+    )
 
 
 def _survivors(chosen: DataFrame, counts: DataFrame, rule: PhraseRule) -> DataFrame:

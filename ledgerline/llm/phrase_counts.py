@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrays import GOLDEN, offsets_of, pack, ranges, rows_of, scramble, unpack
-from ledgerline.llm.corpus import Columns, map_batches, map_slices, single_rows
+from ledgerline.llm.corpus import Columns, map_slices
+from ledgerline.llm.pair_tallies import Tally, frequent_pairs
 from ledgerline.llm.words import SPACE, split_words
 
 # The characters at which a piece of text ends. No phrase crosses one.
@@ -23,7 +24,7 @@ _BLOCK_BYTES = 2**23
 _BLOCKS = "vocabulary array<struct<lang string, word long, spelling string, count long>>, codes binary"
 _TALLIES = "key long, side byte, word long, count long"
 
-BEFORE, ITSELF, AFTER = -1, 0, 1
+SIDES = BEFORE, ITSELF, AFTER = range(3)
 
 
 def coded_blocks(texts: DataFrame) -> DataFrame:
@@ -41,16 +42,20 @@ def word_counts(blocks: DataFrame) -> DataFrame:
     return words.groupBy("lang", "word", "spelling").agg(F.sum("count").alias("count"))
 
 
-def count_around(blocks: DataFrame, phrases: pa.Table) -> DataFrame:
-    """Counts over the whole corpus for phrases given as a `key`, their `words`, and whether they are to `grow`.
+def count_around(blocks: DataFrame, size: int, phrases: pa.Table, common: np.ndarray, min_count: int) -> DataFrame:
+    """Counts of at least `min_count`, over all `size` blocks, for phrases given as a `key` and their `words`.
 
-    A row has the `key`, a `side` and a `count`. On side `ITSELF` that is the phrase's own count. A phrase that grows
-    also has a row for each `word` that comes `AFTER` it and, unless it is one word, for each that comes `BEFORE` it.
-    Blocks count for themselves first, so the commonest phrase sends one row per block.
+    A row has the `key`, a `side` and a `count`. On side `ITSELF` that is the phrase's own count. A phrase that is to
+    `grow` also has a row for each `word` that comes `AFTER` it and, unless it is one word, for those that come `BEFORE`
+    all but `slack` of its `occurrences`. Other words before it may be counted short or left out.
+
+    Blocks count for themselves first, so the commonest phrase sends one entry per block. The `common` words travel as
+    their places in that list, and all others as their hashes.
     """
-    coded = blocks.selectExpr("vocabulary.word AS words", "codes")
-    tallies = map_batches(coded, _PhraseTrie.of(phrases).tally, _TALLIES, single_rows)
-    return tallies.groupBy("key", "side", "word").agg(F.sum("count").alias("count"))
+    trie, coded = _PhraseTrie.of(phrases, common), blocks.selectExpr("vocabulary.word AS words", "codes")
+    followed = phrases["occurrences"].to_numpy()[phrases["grow"].to_numpy()]
+    entries = int(followed.sum()) + len(phrases["key"].unique()) * size
+    return frequent_pairs(coded, trie.tally, entries, min_count, trie.describe, _TALLIES)
 
 
 def _encode(docs: pa.RecordBatch) -> Columns:
@@ -78,12 +83,13 @@ def _encode(docs: pa.RecordBatch) -> Columns:
 
 
 class _Level(NamedTuple):
-    """The distinct prefixes of one length, and for each that is a whole phrase its key and whether it grows."""
+    """The distinct prefixes of one length, and for each that is a whole phrase what is asked about it."""
 
     prefixes: pd.Index
     whole: np.ndarray
     keys: np.ndarray
     grows: np.ndarray
+    slack: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -91,40 +97,58 @@ class _PhraseTrie:
     """Finds all phrases at once: every position is followed, a word at a time, while it starts one of them."""
 
     levels: list[_Level]
+    common: pd.Index
 
     @classmethod
-    def of(cls, phrases: pa.Table) -> Self:
-        lists, keys, grow = phrases["words"].combine_chunks(), phrases["key"].to_numpy(), phrases["grow"].to_numpy()
+    def of(cls, phrases: pa.Table, common: np.ndarray) -> Self:
+        lists = phrases["words"].combine_chunks()
+        keys, grow, slack = (phrases[name].to_numpy() for name in ("key", "grow", "slack"))
         lengths, words = lists.value_lengths().to_numpy(), lists.flatten().to_numpy().view(np.uint64)
         starts, prefixes, levels = offsets_of(lengths)[:-1], np.zeros(len(lengths), np.uint64), []
         for depth in range(lengths.max(initial=0)):
             rows = np.flatnonzero(lengths > depth)
             prefixes[rows] = prefixes[rows] * GOLDEN + words[starts[rows] + depth]
             nodes, distinct = pd.factorize(prefixes[rows])
-            level = _Level(pd.Index(distinct), *(np.zeros(len(distinct), kind) for kind in (bool, np.int64, bool)))
+            level = _Level(pd.Index(distinct), *(np.zeros(len(distinct), kind) for kind in (bool, int, bool, int)))
             ending = lengths[rows] == depth + 1
+            growing = ending & grow[rows]
             level.whole[nodes[ending]] = True
             level.keys[nodes[ending]] = keys[rows[ending]]
-            level.grows[nodes[ending & grow[rows]]] = True
+            level.grows[nodes[growing]] = True
+            level.slack[nodes[growing]] = slack[rows[growing]]
             levels.append(level)
-        return cls(levels)
+        return cls(levels, pd.Index(common))
 
-    def tally(self, block: pa.RecordBatch) -> Columns:
+    def tally(self, block: pa.RecordBatch) -> Tally:
+        """A block's counts, as pairs of a *slot*, which is one side of one node, and a word."""
         words = np.append(0, block["words"].flatten().to_numpy())
         hashes, codes = words.view(np.uint64), unpack(block["codes"][0].as_py()).view(np.int64)
-        nodes, places, found = self.levels[0].prefixes.get_indexer(hashes)[codes], np.arange(len(codes)), []
+        ranks = self.common.get_indexer(words)
+        names, first_node, found = np.where(ranks < 0, words, ranks), 0, []
+        nodes, places = self.levels[0].prefixes.get_indexer(hashes)[codes], np.arange(len(codes))
         for depth, level in enumerate(self.levels):
             if depth:
                 prefixes = self.levels[depth - 1].prefixes.to_numpy()[nodes]
                 nodes = level.prefixes.get_indexer(prefixes * GOLDEN + hashes[codes[places + depth]])
+                first_node += len(self.levels[depth - 1].keys)
             nodes, places = nodes[nodes >= 0], places[nodes >= 0]
-            counts = np.bincount(nodes, minlength=len(level.keys)) * level.whole
-            seen = np.flatnonzero(counts)
-            found.append((level.keys[seen], np.full(len(seen), ITSELF, np.int8), np.zeros_like(seen), counts[seen]))
+            own = np.bincount(nodes, minlength=len(level.keys)) * level.whole
+            seen = np.flatnonzero(own)
+            found.append(((first_node + seen) * len(SIDES) + ITSELF, np.zeros_like(seen), own[seen]))
             growing = level.grows[nodes]
             for side, step in [(AFTER, depth + 1), (BEFORE, -1)] if depth else [(AFTER, 1)]:
                 neighbours = codes[places[growing] + step]
                 pairs, counts = np.unique((nodes[growing] << 32 | neighbours)[neighbours > 0], return_counts=True)
-                sides = np.full(len(pairs), side, np.int8)
-                found.append((level.keys[pairs >> 32], sides, words[pairs & 0xFFFFFFFF], counts))
-        return dict(zip(("key", "side", "word", "count"), map(np.concatenate, zip(*found))))
+                if side == BEFORE:
+                    within_slack = own[pairs >> 32] - counts <= level.slack[pairs >> 32]
+                    pairs, counts = pairs[within_slack], counts[within_slack]
+                found.append(((first_node + (pairs >> 32)) * len(SIDES) + side, names[pairs & 0xFFFFFFFF], counts))
+        return Tally(*map(np.concatenate, zip(*found)))
+
+    def describe(self, totals: Tally) -> Columns:
+        """Slots as keys and sides again, and common words as their hashes."""
+        (nodes, sides), words = np.divmod(totals.firsts, len(SIDES)), totals.seconds.copy()
+        listed = (sides != ITSELF) & (words >= 0) & (words < len(self.common))
+        words[listed] = self.common.to_numpy()[words[listed]]
+        keys = np.concatenate([level.keys for level in self.levels])
+        return {"key": keys[nodes], "side": sides.astype(np.int8), "word": words, "count": totals.counts}
