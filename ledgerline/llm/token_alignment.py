@@ -63,7 +63,7 @@ class TokenAlignment:
         return map_batches(blocks, partial(_report, self.vocabularies.identity, self.same, best), _REPORT, single_rows)
 
 
-def align_tokens(docs: DataFrame, pair: TokenizerPair, block_bytes: int = 2**23) -> TokenAlignment:
+def align_tokens(docs: DataFrame, pair: TokenizerPair, block_bytes: int = 2**22) -> TokenAlignment:
     """Encode every `text`, with a space before it and without special tokens, by both tokenizers and align the two.
 
     The strings of special tokens are plain text. A text that is null or empty, or whose tokens do not give back its
